@@ -55,3 +55,8 @@ def payment_totals(transactions: DataFrame) -> DataFrame:
 def listening_totals(logs: DataFrame) -> DataFrame:
     """Songs, seconds and dated log rows for each user; null keys form one row."""
     return add_up(listening_activity(logs))
+
+
+def user_totals(transactions: DataFrame, logs: DataFrame) -> DataFrame:
+    """All eight totals of each user in one shuffle; those of a table without the user are null."""
+    return add_up(all_activity(transactions, logs))

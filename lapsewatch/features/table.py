@@ -5,73 +5,40 @@ distinct rows with a number of `copies` before they are joined, so a user brings
 rows to any join however often they are listed. The copies are written out last.
 """
 
-from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.features.history import listening_totals, payment_totals
+from lapsewatch.features.history import user_totals
 from lapsewatch.features.members import clean_members
 from lapsewatch.functions.dates import is_valid_day_until
 from lapsewatch.operators.skew import count_copies, repeat_rows
 from lapsewatch.schemas import FEATURE_TABLE_COLUMNS, MEMBER_FEATURES
 from lapsewatch.sources.raw import RawTables
 
-Watcher = Callable[[str, DataFrame], DataFrame]
-
-
-def _unwatched(stage: str, rows: DataFrame) -> DataFrame:
-    return rows
-
-
-def counted_labels(labels: DataFrame) -> DataFrame:
-    """Each user's distinct labels with their `copies`."""
-    return count_copies(labels.select("msno", "is_churn"))
-
 
 def counted_profiles(members: DataFrame, name: str = "copies") -> DataFrame:
-    """Each user's distinct cleaned profiles, of which there are a few hundred possible."""
+    """Each user's distinct cleaned profiles, of which only a few hundred are possible."""
     return count_copies(clean_members(members).select("msno", *MEMBER_FEATURES), name)
 
 
-def attach_profiles(counted: DataFrame, members: DataFrame) -> DataFrame:
-    """Pair counted rows with their user's member rows; without one, the gender flags are 0."""
-    return (
-        counted.join(counted_profiles(members, "profiles"), "msno", "left")
+def features_from_totals(labels: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
+    """The feature table from per-user totals. Without a member row, the gender flags are 0."""
+    counted = (
+        count_copies(labels.select("msno", "is_churn"), "labels")
+        .join(totals, "msno", "left")
+        .join(counted_profiles(members, "profiles"), "msno", "left")
         .fillna({"is_male": 0, "is_female": 0, "profiles": 1})
-        .withColumn("copies", F.col("copies") * F.col("profiles"))
-        .drop("profiles")
+        .withColumn("copies", F.col("labels") * F.col("profiles"))
     )
-
-
-def counted_features(raw: RawTables, watch: Watcher = _unwatched) -> DataFrame:
-    """The distinct rows of the feature table with their `copies`.
-
-    `watch` is handed each of the six audited stages and may attach observations to it.
-    """
-    payments = watch("transaction_features", payment_totals(raw.user_transactions))
-    listening = watch("usage_features", listening_totals(raw.user_logs))
-    rows = watch("train", counted_labels(raw.train_labels))
-    for stage, totals in (("joined_transactions", payments), ("joined_usage", listening)):
-        rows = watch(stage, rows.join(totals, "msno", "left"))
-    return watch("joined_members", attach_profiles(rows, raw.members))
-
-
-def write_out_copies(counted: DataFrame) -> DataFrame:
-    """Turn counted feature rows into the feature table."""
     return repeat_rows(counted, ["msno"]).select(*FEATURE_TABLE_COLUMNS)
 
 
-def build_features(raw: RawTables, watch: Watcher = _unwatched) -> DataFrame:
+def build_features(raw: RawTables) -> DataFrame:
     """The feature table. A user without rows in a history table has nulls from it, not zeros."""
-    return write_out_copies(counted_features(raw, watch))
-
-
-def features_from_totals(labels: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
-    """The feature table from stored per-user totals, without reading any history."""
-    rows = counted_labels(labels).join(totals, "msno", "left")
-    return write_out_copies(attach_profiles(rows, members))
+    totals = user_totals(raw.user_transactions, raw.user_logs)
+    return features_from_totals(raw.train_labels, raw.members, totals)
 
 
 def history_until(raw: RawTables, cutoff: int) -> RawTables:

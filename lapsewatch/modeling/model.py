@@ -20,7 +20,8 @@ from lapsewatch.operators.skew import count_copies
 from lapsewatch.schemas import FEATURES
 from lapsewatch.session import materialize
 
-DEFAULT_SETTING = Setting(n_estimators=20, max_depth=4, learning_rate=0.1, subsample=1.0)
+# Eleven smooth features need few trees, and every level of every tree is a pass over the rows.
+DEFAULT_SETTING = Setting(n_estimators=12, max_depth=3, learning_rate=0.25, subsample=1.0)
 # A leaf needs this many distinct rows, or a fiftieth of a small training set.
 MIN_LEAF_ROWS = 100
 

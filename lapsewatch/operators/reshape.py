@@ -27,7 +27,8 @@ def feature_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str]
 
 def names_frame(spark: SparkSession, label: str, names: Sequence[str]) -> DataFrame:
     """The names as rows, for reports that list each of them even without data."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias(label))
+    listed = F.lit(list(names)).cast("array<string>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias(label))
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.features.as_of import month_end_totals
+from lapsewatch.features.history import user_totals
 from lapsewatch.features.subscriptions import TRAINING_CUTOFF, derive_labels
-from lapsewatch.features.table import build_features
+from lapsewatch.features.table import features_from_totals
 from lapsewatch.modeling.examples import fill_gaps, learn_fills
 from lapsewatch.operators.skew import use_all_cores
 from lapsewatch.plans.outputs import store
-from lapsewatch.quality.row_counts import StageCounter, audit_stages
+from lapsewatch.quality.row_counts import audit_stages
 from lapsewatch.schemas import DELIVERED_TABLES, INT, TEXT, schema_of
 from lapsewatch.session import materialize, run_together, small_frame
 from lapsewatch.sources.raw import RawTables
@@ -24,13 +25,19 @@ log = logging.getLogger(__name__)
 
 
 def run_feature_job(raw: RawTables, output: str) -> dict[str, int]:
-    """Replace `<output>/features` in one pass, and return the row count of each audited stage."""
-    counter = StageCounter()
-    Table(raw.members.sparkSession, f"{output}/features").replace(build_features(raw, counter.watch))
-    counts = counter.counts()
-    for stage, n_rows in counts.items():
-        log.info("%s: %d rows", stage, n_rows)
-    return counts
+    """Replace `<output>/features`, and log and return the row count of each audited stage.
+
+    History is read once. Its per-user totals then serve both the table and the audit.
+    """
+    inputs = raw.train_labels, raw.members, materialize(user_totals(raw.user_transactions, raw.user_logs))
+    table = Table(raw.members.sparkSession, f"{output}/features")
+    _, audit = run_together(
+        table.spark,
+        [lambda: table.replace(features_from_totals(*inputs)), lambda: audit_stages(*inputs).collect()],
+    )
+    for stage, n_rows, n_users in audit:
+        log.info("%s: %d rows of %d users", stage, n_rows, n_users)
+    return {stage: n_rows for stage, n_rows, _ in audit}
 
 
 def run_versioned_feature_job(datasets: DatasetStore, version: int | None, output: str) -> dict[str, int]:
@@ -50,7 +57,8 @@ def run_versioned_feature_job(datasets: DatasetStore, version: int | None, outpu
 
 def run_audit_job(raw: RawTables, output: str) -> DataFrame:
     """Replace `<output>/audit` by the rows and users of each stage of the feature job."""
-    return store(audit_stages(raw), f"{output}/audit")
+    totals = user_totals(raw.user_transactions, raw.user_logs)
+    return store(audit_stages(raw.train_labels, raw.members, totals), f"{output}/audit")
 
 
 def run_label_job(transactions: DataFrame, output: str, cutoff: int = TRAINING_CUTOFF) -> DataFrame:

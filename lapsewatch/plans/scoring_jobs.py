@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.features.history import add_up, all_activity
+from lapsewatch.features.history import user_totals
 from lapsewatch.features.table import counted_profiles, features_from_totals
 from lapsewatch.functions.cleaning import is_labelled, is_missing
 from lapsewatch.functions.numbers import count_true
@@ -40,7 +40,7 @@ def run_member_scoring(raw: RawTables, output: str) -> DataFrame:
     The model and its fill values are learned from the labelled users of the train side, and are
     logged under `<output>/run_log`.
     """
-    totals = materialize(add_up(all_activity(raw.user_transactions, raw.user_logs)))
+    totals = materialize(user_totals(raw.user_transactions, raw.user_logs))
     labels = raw.train_labels.where(is_labelled() & (key_side() == TRAIN))
     training = materialize(features_from_totals(labels, raw.members, totals))
     with RunLog(totals.sparkSession, f"{output}/run_log").recording(MEMBER_EXPERIMENT) as run:

@@ -13,33 +13,26 @@ from lapsewatch.sources.raw import RawTables
 HEAVY_SHARE = 0.005
 
 
-def rows_by_user(raw: RawTables) -> DataFrame:
-    """How many rows each key, null included, has in each raw table. One shuffle, no join."""
-    tables = {
-        "label_rows": raw.train_labels,
-        "member_rows": raw.members,
-        "transaction_rows": raw.user_transactions,
-        "log_rows": raw.user_logs,
-    }
-    marked = union_all(rows.select("msno", F.lit(1).alias(name)) for name, rows in tables.items())
-    return marked.groupBy("msno").agg(*(F.count(name).alias(name) for name in tables))
-
-
 def key_overlap(raw: RawTables) -> DataFrame:
     """Users and their history rows for each combination of tables that they occur in."""
+    tables = {
+        "labels": raw.train_labels,
+        "members": raw.members,
+        "transactions": raw.user_transactions,
+        "logs": raw.user_logs,
+    }
+    keys = union_all(
+        rows.select("msno", F.lit(at).alias("source")) for at, rows in enumerate(tables.values())
+    )
     return (
-        rows_by_user(raw)
-        .where("msno IS NOT NULL")
-        .groupBy(
-            (F.col("label_rows") > 0).alias("in_labels"),
-            (F.col("member_rows") > 0).alias("in_members"),
-            (F.col("transaction_rows") > 0).alias("in_transactions"),
-            (F.col("log_rows") > 0).alias("in_logs"),
-        )
+        keys.where("msno IS NOT NULL")
+        .groupBy("msno")
+        .agg(*(F.count_if(F.col("source") == at).alias(name) for at, name in enumerate(tables)))
+        .groupBy(*((F.col(name) > 0).alias(f"in_{name}") for name in tables))
         .agg(
             F.count("*").alias("n_users"),
-            F.sum("transaction_rows").alias("transaction_rows"),
-            F.sum("log_rows").alias("log_rows"),
+            F.sum("transactions").alias("transaction_rows"),
+            F.sum("logs").alias("log_rows"),
         )
     )
 

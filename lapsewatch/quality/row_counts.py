@@ -1,50 +1,40 @@
 """Row counts at the six stages of the feature job, which show lost or multiplied users."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import flag, sum_or_zero
-from lapsewatch.operators.reshape import stack
-from lapsewatch.quality.keys import rows_by_user
-from lapsewatch.sources.raw import RawTables
-
-
-def _rows_of_one_user() -> dict[str, Column]:
-    labels = F.col("label_rows")
-    return {
-        "train": labels,
-        "transaction_features": flag(F.col("transaction_rows") > 0),
-        "usage_features": flag(F.col("log_rows") > 0),
-        "joined_transactions": labels,
-        "joined_usage": labels,
-        "joined_members": labels * F.greatest("member_rows", F.lit(1)),
-    }
-
-
-def audit_stages(raw: RawTables) -> DataFrame:
-    """The rows and distinct users that each stage must have, from the key columns alone."""
-    stages = _rows_of_one_user()
-    keyed = F.col("msno").isNotNull()
-    totals = rows_by_user(raw).agg(
-        *(sum_or_zero(n).alias(f"{stage}_rows") for stage, n in stages.items()),
-        *(F.count_if(keyed & (n > 0)).alias(f"{stage}_users") for stage, n in stages.items()),
+from lapsewatch.operators.reshape import stack, union_all
+
+# The rows that one user has at each stage, from their rows in each input.
+STAGE_ROWS = {
+    "train": "labels",
+    "transaction_features": "payments",
+    "usage_features": "listening",
+    "joined_transactions": "labels * greatest(payments, 1)",
+    "joined_usage": "labels * greatest(payments, 1) * greatest(listening, 1)",
+    "joined_members": "labels * greatest(payments, 1) * greatest(listening, 1) * greatest(members, 1)",
+}
+
+
+def audit_stages(labels: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
+    """The rows and distinct users of each stage, from one grouping of the keys.
+
+    Unlike counters attached to the job itself, these stay exact when lost tasks are run again.
+    """
+    inputs = union_all(
+        [
+            labels.selectExpr("msno", "1 AS labels"),
+            members.selectExpr("msno", "1 AS members"),
+            totals.selectExpr("msno", "transaction_count AS payments", "listening_day_count AS listening"),
+        ]
     )
-    cases = {stage: {"n_rows": f"{stage}_rows", "n_users": f"{stage}_users"} for stage in stages}
-    return totals.select(stack("stage", cases))
-
-
-class StageCounter:
-    """Counts the rows that pass each stage while the feature table is written, in the same pass."""
-
-    def __init__(self) -> None:
-        self._observations: dict[str, Observation] = {}
-
-    def watch(self, stage: str, rows: DataFrame) -> DataFrame:
-        """Attach a counter to one stage."""
-        self._observations[stage] = Observation()
-        n_rows = sum_or_zero("copies") if "copies" in rows.columns else F.count("*")
-        return rows.observe(self._observations[stage], n_rows.alias("n_rows"))
-
-    def counts(self) -> dict[str, int]:
-        """The count of each stage, once an action has produced rows from all of them."""
-        return {stage: self._observations[stage].get["n_rows"] for stage in _rows_of_one_user()}
+    users = inputs.groupBy("msno").agg(*(F.count(name).alias(name) for name in inputs.columns[1:]))
+    counts = users.selectExpr(
+        *(
+            f"struct(zeroifnull(sum({rows})) AS n_rows,"
+            f" count_if(msno IS NOT NULL AND {rows} > 0) AS n_users) AS {stage}"
+            for stage, rows in STAGE_ROWS.items()
+        )
+    )
+    stages = stack("stage", {stage: {"counts": stage} for stage in STAGE_ROWS})
+    return counts.select(stages).select("stage", "counts.*")

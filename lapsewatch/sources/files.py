@@ -24,6 +24,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, with its parents, unless it is there."""
+    system, path = _locate(spark, location)
+    system.mkdirs(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly within a folder; none if it is absent."""
     system, path = _locate(spark, folder)

@@ -33,6 +33,7 @@ def _open(location: str) -> tuple[FileSystem, str]:
 def land_files(dataset_files: DataFrame, landing: str) -> int:
     """Have the executors write the raw tables' files into a landing folder; returns how many."""
     landing = files.qualified(dataset_files.sparkSession, landing)
+    files.make_folder(dataset_files.sparkSession, landing)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(landing)
@@ -57,6 +58,18 @@ def _identified(landed: DataFrame) -> DataFrame:
     return landed.withColumns(dict(zip(_IDENTITY, identity))).dropna(subset=_IDENTITY)
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Session settings for reading very many small files.
+
+    By default Spark lists each file of a batch in a task of its own, and reads only 32 in a task.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "64k",
+    }
+
+
 def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """The files arriving in a landing folder, one to a row."""
     landed = (
@@ -79,9 +92,6 @@ def _list_empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 class CsvArrivals(StreamJob):
     """Four typed tables by version, a quarantine of bad lines, and a ledger of every file."""
 
-    # Spark's default charges 4 MB for opening a file, which makes a task of every few small ones.
-    settings = {"spark.sql.files.openCostInBytes": "64k"}
-
     def __init__(self, spark: SparkSession, location: str, landing: str):
         super().__init__(spark, location)
         self.landing = files.qualified(spark, landing)

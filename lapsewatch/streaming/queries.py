@@ -9,9 +9,14 @@ from lapsewatch.features.queries import feature_table
 from lapsewatch.modeling.training import Holdout
 from lapsewatch.operators.skew import estimated_bytes
 from lapsewatch.plans.queries import saved_default_model
-from lapsewatch.session import run_together, scratch_folder
+from lapsewatch.session import run_together, scratch_folder, session_settings
 from lapsewatch.sources.raw import read_table
-from lapsewatch.streaming.csv_arrivals import CsvArrivals, land_files, read_landing
+from lapsewatch.streaming.csv_arrivals import (
+    CsvArrivals,
+    land_files,
+    read_landing,
+    small_file_settings,
+)
 from lapsewatch.streaming.lapses import LapseAlerts
 from lapsewatch.streaming.requests import RequestHealth, RequestScoring
 from lapsewatch.streaming.runner import StreamJob, read_stream
@@ -43,7 +48,8 @@ def backfill(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
     spark = job.spark
     streams = run_together(spark, [partial(replay_table, spark, data_dir, name) for name in names])
     partitions = max(_partitions_for(read_table(spark, data_dir, name)) for name in names)
-    job.start(*streams, settings={"spark.sql.shuffle.partitions": str(partitions)}).awaitTermination()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        job.start(*streams).awaitTermination()
     return job.read()
 
 
@@ -93,5 +99,7 @@ def csv_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = scratch_folder(spark, "landing")
     n_files = land_files(read_table(spark, data_dir, "dataset_files"), landing)
     job = CsvArrivals(spark, scratch_folder(spark, "ingested"), landing)
-    job.start(read_landing(spark, landing, math.ceil(n_files / BACKFILL_BATCHES))).awaitTermination()
+    with session_settings(spark, small_file_settings(spark)):
+        landed = read_landing(spark, landing, math.ceil(n_files / BACKFILL_BATCHES))
+        job.start(landed).awaitTermination()
     return job.read()

@@ -5,7 +5,7 @@ No stream has a watermark, because a late row must still correct its own day, ho
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +29,6 @@ def read_stream(
     return file_source(spark, files_per_batch).schema(TABLES[name]).parquet(folder)
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class StreamJob(ABC):
     """A stream with its checkpoint and its tables in one folder.
 
@@ -50,8 +38,6 @@ class StreamJob(ABC):
 
     # The main result. It is written last, so a batch that it contains is complete.
     table: Table
-    # Session settings that this stream alone runs with.
-    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -69,12 +55,7 @@ class StreamJob(ABC):
         """The result as of the last complete batch."""
         return self.table.read()
 
-    def start(
-        self,
-        *streams: DataFrame,
-        every: str | None = None,
-        settings: Mapping[str, str] | None = None,
-    ) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: with `every`, such as "1 minute", for good, else until caught up."""
         checkpoint = f"{self.location}/checkpoint"
         source = self._stream_id(checkpoint)
@@ -89,9 +70,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(handle)
-        # A query keeps a copy of the settings that are in force when it starts.
-        with _session_settings(self.spark, {**self.settings, **(settings or {})}):
-            return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
     def _stream_id(self, checkpoint: str) -> str:
         """A name that lasts as long as the checkpoint, and so as long as its batch numbers."""

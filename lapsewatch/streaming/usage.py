@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.features.history import add_up, all_activity
+from lapsewatch.features.history import user_totals
 from lapsewatch.features.listening import band_counts, play_band, play_defect
 from lapsewatch.functions.dates import day_number
 from lapsewatch.schemas import LOG_MEASURES
@@ -17,7 +17,7 @@ class RunningTotals(UpsertStream):
     table_name, keys = "totals", ("msno",)
 
     def changes(self, transactions: DataFrame, logs: DataFrame) -> DataFrame:
-        return add_up(all_activity(transactions, logs).where("msno IS NOT NULL"))
+        return user_totals(transactions, logs).where("msno IS NOT NULL")
 
 
 class DailyUsage(UpsertStream):
