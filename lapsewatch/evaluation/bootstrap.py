@@ -36,7 +36,8 @@ _SUMS = (*CLASSES, "positive_errors", "negative_errors")
 
 def _pools(outcomes: DataFrame) -> DataFrame:
     """Users, class sizes and wrongly ordered pairs for each model and pool of users."""
-    ranks = running_totals(by_score(outcomes, ["run_id"]), ["run_id"], ["score"], CLASSES).selectExpr(
+    scores = by_score(outcomes, ["run_id"])
+    ranks = running_totals(scores, ["run_id"], ["score"], CLASSES).selectExpr(
         "run_id",
         "score",
         "negatives_total - negatives_before - negatives / 2 AS negatives_above",

@@ -8,19 +8,25 @@ from lapsewatch.features.members import SEGMENT_DIMENSIONS, classes_by_segment
 from lapsewatch.features.subscriptions import user_classes, user_labels
 from lapsewatch.functions.dates import day_number
 from lapsewatch.operators.reshape import stack
-from lapsewatch.operators.roc import CLASSES, binned_auc, exact_auc, outcome_columns
+from lapsewatch.operators.roc import CLASSES, binned_auc, class_sums, exact_auc, outcome_columns
 from lapsewatch.session import materialize
 
 DAILY_AUC_TOLERANCE = 0.004
 
 
 def auc_in_segments(score_log: DataFrame, labels: DataFrame, members: DataFrame) -> DataFrame:
-    """Each model's exact AUC within every city, age band and gender."""
-    outcomes = score_outcomes(score_log, classes_by_segment(user_classes(labels), members))
+    """Each model's exact AUC within every city, age band and gender.
+
+    A score meets each segment of its user once, however many conflicting profiles name it.
+    """
     segments = stack("dimension", {name: {"segment": name} for name in SEGMENT_DIMENSIONS})
-    return exact_auc(
-        outcomes.select("run_id", "score", *CLASSES, segments), ["run_id", "dimension", "segment"]
+    classes = (
+        classes_by_segment(user_classes(labels), members)
+        .select("msno", *CLASSES, segments)
+        .groupBy("msno", "dimension", "segment")
+        .agg(*class_sums())
     )
+    return exact_auc(score_outcomes(score_log, classes), ["run_id", "dimension", "segment"])
 
 
 def auc_by_day(outcomes: DataFrame, tolerance: float = DAILY_AUC_TOLERANCE) -> DataFrame:
@@ -41,7 +47,7 @@ def compare_models(score_log: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("msno")
         .agg(F.sort_array(F.collect_list(F.struct("run_id", "score"))).alias("scores"))
         .join(user_labels(labels), "msno")
-        .select("is_churn", F.col("scores.run_id").alias("runs"), F.col("scores.score").alias("scores"))
+        .selectExpr("is_churn", "scores.run_id AS runs", "scores.score AS scores")
     )
     right = F.transform("scores", lambda score: prediction(score) == F.col("is_churn"))
     verdict = F.explode(F.map_from_arrays("runs", "right"))

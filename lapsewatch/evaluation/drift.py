@@ -27,11 +27,12 @@ def baseline_bins(features: DataFrame) -> DataFrame:
         return F.least(quotient(n_values * BINS, F.col("n_total")), F.lit(BINS - 1))
 
     through = F.col("n_before") + F.col("n")
+    cut = F.struct("value", through.alias("through"))
     cuts = (
         running_totals(counted, ["feature"], ["value"], ["n"])
         .where(deciles_within(through) > deciles_within(F.col("n_before")))
         .groupBy("feature", F.col("n_total").alias("n_base"))
-        .agg(F.sort_array(F.collect_list(F.struct("value", through.alias("through")))).alias("cuts"))
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
     )
     counts = F.zip_with(
         F.array_append("cuts.through", F.col("n_base")),

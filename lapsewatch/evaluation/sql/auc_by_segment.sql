@@ -6,7 +6,8 @@ SELECT run_id, dimension, segment,
 FROM (
     SELECT *,
            (rank() OVER (PARTITION BY run_id, dimension, segment ORDER BY score)
-               + count(*) OVER (PARTITION BY run_id, dimension, segment ORDER BY score)) / 2 AS mid_rank
+               + count(*) OVER (PARTITION BY run_id, dimension, segment ORDER BY score)
+           ) / 2 AS mid_rank
     FROM (UNPIVOT label_segments ON city, age_band, gender INTO NAME dimension VALUE segment)
     JOIN score_log USING (msno)
     WHERE score BETWEEN 0 AND 1

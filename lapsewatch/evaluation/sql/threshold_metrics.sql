@@ -5,7 +5,8 @@ WITH best AS (
     JOIN (SELECT run_id, sum(is_churn) AS positives FROM score_pairs GROUP BY run_id) USING (run_id)
     QUALIFY 1 = row_number() OVER (
         PARTITION BY run_id
-        ORDER BY true_positives / (true_positives + false_positives + positives) DESC, threshold DESC
+        ORDER BY true_positives / (true_positives + false_positives + positives) DESC,
+                 threshold DESC
     )
 )
 SELECT run_id, rule_name, threshold,

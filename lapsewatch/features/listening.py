@@ -74,9 +74,11 @@ def measure_sums() -> list[Column]:
 
 def compact_log(logs: DataFrame) -> DataFrame:
     """One row for each user and day: exact copies count once, different devices add up."""
-    distinct = count_copies(logs.where(log_defect().isNull()).select("msno", "log_date", *LOG_MEASURES))
-    return distinct.groupBy("msno", "log_date").agg(
-        *measure_sums(), F.sum("copies").alias("source_rows")
+    placed = logs.where(log_defect().isNull()).select("msno", "log_date", *LOG_MEASURES)
+    return (
+        count_copies(placed)
+        .groupBy("msno", "log_date")
+        .agg(*measure_sums(), F.sum("copies").alias("source_rows"))
     )
 
 
@@ -86,7 +88,7 @@ def recent_engagement(labels: DataFrame, logs: DataFrame, cutoff: int) -> DataFr
     A user's active days are kept as bits, one for each day of the longest window. That makes
     distinct days and idle runs part of a single aggregation, with no sorting of the log.
     """
-    span, age = max(RECENT_WINDOWS), F.col("age")
+    span, age, seconds = max(RECENT_WINDOWS), F.col("age"), finite("total_secs")
     words = {f"days_from_{first}": first for first in range(0, span, 64)}
     usage = (
         logs.where(is_valid_day_until("log_date", cutoff))
@@ -94,7 +96,7 @@ def recent_engagement(labels: DataFrame, logs: DataFrame, cutoff: int) -> DataFr
         .groupBy("msno")
         .agg(
             F.min(age).alias("days_since_last"),
-            *(F.sum(F.when(age < n, finite("total_secs"))).alias(f"secs_{n}") for n in RECENT_WINDOWS),
+            *(F.sum(F.when(age < n, seconds)).alias(f"secs_{n}") for n in RECENT_WINDOWS),
             *(
                 F.bit_or(F.when(age.between(first, first + 63), bit_at(age))).alias(name)
                 for name, first in words.items()
@@ -104,6 +106,10 @@ def recent_engagement(labels: DataFrame, logs: DataFrame, cutoff: int) -> DataFr
     # One character for each day, the cutoff first: 1 if the user listened.
     calendar = F.concat(*(F.reverse(F.lpad(F.bin(F.zeroifnull(name)), 64, "0")) for name in words))
     idle_runs = F.transform(F.split(F.substring("calendar", 1, span), "1"), F.length)
+
+    def active_days(n_days: int) -> Column:
+        return F.length(F.replace(F.substring("calendar", 1, n_days), F.lit("0")))
+
     return (
         labels.select("msno")
         .distinct()
@@ -111,10 +117,7 @@ def recent_engagement(labels: DataFrame, logs: DataFrame, cutoff: int) -> DataFr
         .withColumn("calendar", calendar)
         .select(
             "msno",
-            *(
-                F.length(F.replace(F.substring("calendar", 1, n), F.lit("0"))).alias(f"active_days_{n}")
-                for n in RECENT_WINDOWS
-            ),
+            *(active_days(n).alias(f"active_days_{n}") for n in RECENT_WINDOWS),
             *(F.zeroifnull(f"secs_{n}").alias(f"secs_{n}") for n in RECENT_WINDOWS),
             "days_since_last",
             F.array_max(idle_runs).alias(f"longest_idle_{span}"),

@@ -6,7 +6,8 @@ WITH gaps AS (
     ) AS gap
     FROM purchases
 ), started AS (
-    SELECT *, max(made) FILTER (gap IS NULL OR gap > 30) OVER (PARTITION BY msno ORDER BY made) AS began
+    SELECT *, max(made) FILTER (gap IS NULL OR gap > 30)
+              OVER (PARTITION BY msno ORDER BY made) AS began
     FROM gaps
 )
 SELECT msno,

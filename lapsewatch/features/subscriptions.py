@@ -111,7 +111,8 @@ def payment_habits(transactions: DataFrame, cutoff: int = TRAINING_CUTOFF) -> Da
     discounted = (F.col("is_cancel") == 0) & (discount > 0)
     latest = F.max(F.struct("transaction_date", "is_cancel", "membership_expire_date"))
     return (
-        transactions.where(F.col("msno").isNotNull() & is_valid_day_until("transaction_date", cutoff))
+        transactions.where("msno IS NOT NULL")
+        .where(is_valid_day_until("transaction_date", cutoff))
         .groupBy("msno")
         .agg(
             F.count("*").alias("n_transactions"),

@@ -44,4 +44,5 @@ def is_missing(name: str) -> Column:
 
 def is_complete(features: Sequence[str] = FEATURES) -> Column:
     """Whether a row has a value for every feature."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in features))
+    present = (f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in features)
+    return F.expr(" AND ".join(present))

@@ -7,6 +7,7 @@ and `true` then reach Spark as `12|`, `|12` and `true|`, digit for digit. The re
 repairs invalid JSON nor breaks valid JSON.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -22,20 +23,24 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_A_SCALAR = rf'(?:[^":]++|"{_CONTENT}"|:(?={_SPACE}[\[{{n]))*+:{_SPACE}'
 _NEXT_SCALAR = rf'\G({_UP_TO_A_SCALAR})(?:({_NUMBER}|true|false)|"({_CONTENT})")'
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "_end"
+_MARK, _BROKEN = "_mark", "_broken"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _BROKEN,
+}
 
 
 def parse_members(text: Column | str, names: Sequence[str]) -> Column:
-    """Parse the text followed by an end mark, as input to `sole_object`.
+    """Parse the text in a list between two marks, as input to `sole_object`.
 
-    The mark has no `|`, so no text can imitate it: it is read as the second element only if the
-    text was exactly one JSON value.
+    A mark has no `|`, so no text can imitate it: the marks are read as the first and the third
+    item only if the text was exactly one JSON value.
     """
-    tagged = F.regexp_replace(text, _NEXT_SCALAR, '$1"$2|$3"')
-    members = schema_of(**dict.fromkeys([*names, _END], TEXT))
-    framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END}":"{_END}"}}]'))
-    return F.from_json(framed, ArrayType(members), _STRICT)
+    tagged, mark = F.regexp_replace(text, _NEXT_SCALAR, '$1"$2|$3"'), json.dumps({_MARK: _MARK})
+    framed = F.concat(F.lit('{"items":[' + mark + ","), tagged, F.lit("," + mark + "]}"))
+    members = schema_of(**dict.fromkeys([*names, _MARK], TEXT))
+    return F.from_json(framed, schema_of(items=ArrayType(members), **{_BROKEN: TEXT}), _STRICT)
 
 
 def sole_object(parsed: Column) -> Column:
@@ -43,7 +48,10 @@ def sole_object(parsed: Column) -> Column:
 
     Names match in exact case, and of a repeated name the last counts.
     """
-    return F.when(F.get(parsed, 1)[_END] == _END, F.get(parsed, 0))
+    first, members, third = (F.get(parsed["items"], at) for at in range(3))
+    # Spark reads on after an error within a nested value, and only flags the text as broken.
+    intact = parsed[_BROKEN].isNull() & (first[_MARK] == _MARK) & (third[_MARK] == _MARK)
+    return F.when(intact, members)
 
 
 def number_text(member: Column) -> Column:
@@ -65,8 +73,9 @@ def whole_value(number: Column) -> Column:
 
     `30.0` and `3e2` are whole. The test is made on the digits, so nothing is lost to rounding.
     """
-    mantissa = F.substring_index(F.lower(number), "e", 1)
-    exponent = F.when(mantissa == number, "0").otherwise(F.substring_index(F.lower(number), "e", -1))
+    lowered = F.lower(number)
+    mantissa = F.substring_index(lowered, "e", 1)
+    exponent = F.when(mantissa == number, "0").otherwise(F.substring_index(lowered, "e", -1))
     up_to_last_nonzero = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
     decimals = F.length(up_to_last_nonzero) - F.length(F.substring_index(mantissa, ".", 1))
     return (

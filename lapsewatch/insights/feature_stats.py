@@ -69,12 +69,12 @@ def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     One pass; each task sends on one row of moments for each two columns.
     """
     names = sorted(columns)
-    positions = (F.expr(f"struct({a} AS a, {b} AS b)") for a, b in combinations(range(len(names)), 2))
+    positions = (f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
     values = rows.select(F.array(*(finite(name).cast("double") for name in names)).alias("values"))
     # A row without values keeps every two columns in the report when the table is empty.
     padded = union_all([values, rows.sparkSession.range(1, numPartitions=1).select()])
     first, second = F.get("values", "a"), F.get("values", "b")
-    pairs = padded.select("values", F.inline(F.array(*positions))).select(
+    pairs = padded.selectExpr("values", f"inline(array({', '.join(positions)}))").select(
         "a",
         "b",
         F.when(second.isNotNull(), first).alias("x"),
@@ -102,7 +102,9 @@ def auc_of_each_feature(features: DataFrame) -> DataFrame:
     return exact_auc(classed.select("feature", *outcome_columns("value")), ["feature"])
 
 
-def churn_by_decile(features: DataFrame, measures: Sequence[str] = ENGAGEMENT_FEATURES) -> DataFrame:
+def churn_by_decile(
+    features: DataFrame, measures: Sequence[str] = ENGAGEMENT_FEATURES
+) -> DataFrame:
     """Churn in each tenth of each measure, lowest first. Equal values share a tenth."""
     counted = (
         ranked_values(features.where(is_labelled()), ["is_churn"], measures)

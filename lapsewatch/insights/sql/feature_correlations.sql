@@ -1,7 +1,10 @@
 -- uses: feature_table, feature_names
 WITH cells AS MATERIALIZED (
     SELECT *
-    FROM (SELECT row_number() OVER () AS row_no, COLUMNS(* EXCLUDE (msno))::DOUBLE FROM feature_table)
+    FROM (
+        SELECT row_number() OVER () AS row_no, COLUMNS(* EXCLUDE (msno))::DOUBLE
+        FROM feature_table
+    )
     UNPIVOT (v FOR name IN (COLUMNS(* EXCLUDE (row_no))))
     WHERE isfinite(v)
 ), names AS (

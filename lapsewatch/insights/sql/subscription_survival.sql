@@ -15,5 +15,6 @@ WITH lengths AS (
     FROM lengths
 )
 SELECT spell_kind, tenure_days, at_risk, churned, censored,
-       product(1 - churned / at_risk) OVER (PARTITION BY spell_kind ORDER BY tenure_days) AS survival
+       product(1 - churned / at_risk)
+           OVER (PARTITION BY spell_kind ORDER BY tenure_days) AS survival
 FROM risks

@@ -119,7 +119,10 @@ def monthly_percentiles(logs: DataFrame, percentiles: Sequence[int] = PERCENTILE
         .groupBy(month_number("log_date").alias("log_month"))
         .agg(
             *(F.count(value).alias(f"{name}_n") for name, value in values.items()),
-            *(F.percentile_approx(v, shares, RANK_ACCURACY).alias(name) for name, v in values.items()),
+            *(
+                F.percentile_approx(value, shares, RANK_ACCURACY).alias(name)
+                for name, value in values.items()
+            ),
         )
     )
     cases = {name: {"n_values": f"{name}_n", "estimates": name} for name in values}

@@ -51,7 +51,9 @@ def shuffle_each_feature(
     )
 
 
-def permutation_importance(model: ChurnModel, examples: DataFrame, n_shuffles: int = 2) -> DataFrame:
+def permutation_importance(
+    model: ChurnModel, examples: DataFrame, n_shuffles: int = 2
+) -> DataFrame:
     """The AUC that the model loses on `examples` when each feature is shuffled."""
     variants = union_all(
         [

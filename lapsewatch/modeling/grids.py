@@ -1,6 +1,7 @@
 """Settings of the boosted trees, grids of them, and reports on logged searches."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import product, starmap
 
 from pyspark.sql import DataFrame, Window
@@ -27,10 +28,10 @@ class Setting:
 class Grid:
     """The values to try for each part of a setting, and the number of folds to try them on."""
 
-    n_estimators: tuple[int, ...]
-    max_depth: tuple[int, ...]
-    learning_rate: tuple[float, ...]
-    subsample: tuple[float, ...]
+    n_estimators: Sequence[int]
+    max_depth: Sequence[int]
+    learning_rate: Sequence[float]
+    subsample: Sequence[float]
     n_folds: int
     name: str = "custom"
 
@@ -38,6 +39,11 @@ class Grid:
         if self.n_folds < 2 or not self.settings():
             raise ValueError("a grid needs at least one setting and two folds")
 
+    def changed(self, **parts: object) -> "Grid":
+        """The grid with those parts replaced that are not None; a changed preset loses its name."""
+        given = {name: value for name, value in parts.items() if value is not None}
+        return replace(self, **given, name=Grid.name) if given else self
+
     def settings(self) -> list[Setting]:
         """Every combination of the values, in order of preference."""
         axes = (getattr(self, name) for name in SETTING_COLUMNS)
@@ -68,8 +74,8 @@ def rank_settings(trials: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("run_id", complete).orderBy(
         F.round("mean_auc", TIE_DECIMALS).desc(), *SETTING_COLUMNS
     )
-    ranked = settings.join(folds, "run_id")
-    return ranked.withColumn("place", F.when(complete, F.row_number().over(best_first))).drop("run_folds")
+    place = F.when(complete, F.row_number().over(best_first))
+    return settings.join(folds, "run_id").withColumn("place", place).drop("run_folds")
 
 
 def winning_settings(runs: DataFrame, trials: DataFrame) -> DataFrame:
@@ -98,4 +104,5 @@ def missing_trials(runs: DataFrame, trials: DataFrame) -> DataFrame:
         )
         planned = planned.withColumn(axis, F.explode(F.coalesce(*choices)))
     done = trials.where(is_probability("auc"))
-    return planned.join(done, ["run_id", *SETTING_COLUMNS, "fold"], "left_anti").select(planned.columns)
+    missing = planned.join(done, ["run_id", *SETTING_COLUMNS, "fold"], "left_anti")
+    return missing.select(planned.columns)

@@ -42,9 +42,10 @@ def _input_stages(features: Sequence[str], fills: Mapping[str, float]) -> list:
         value = f"if(`{name}` IS NULL OR isnan(`{name}`), {fills.get(name, 'NULL')}, {clipped})"
         return f"float({value}) AS `{_INPUT_PREFIX}{name}`"
 
+    statement = f"SELECT *, {', '.join(map(model_input, features))} FROM __THIS__"
     inputs = [_INPUT_PREFIX + name for name in features]
     return [
-        SQLTransformer(statement=f"SELECT *, {', '.join(map(model_input, features))} FROM __THIS__"),
+        SQLTransformer(statement=statement),
         VectorAssembler(inputCols=inputs, outputCol=VECTOR, handleInvalid="keep"),
     ]
 
@@ -64,6 +65,11 @@ class ChurnModel:
         """Save as an ordinary Spark ML pipeline to a location that does not exist yet."""
         self.pipeline.save(location)
 
+    def publish(self, location: str) -> "ChurnModel":
+        """Save the model and return it as loaded back, so that what scores is what was saved."""
+        self.save(location)
+        return self.load(location)
+
     @property
     def trees(self) -> GBTClassificationModel:
         """The classifier at the end of the pipeline."""

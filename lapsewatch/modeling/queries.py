@@ -95,9 +95,11 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return cross_fitted_scores(feature_table(spark, data_dir))
 
 
-def boosting_rounds_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and validation quality after each of a hundred trees."""
-    return learning_curve(Holdout.by_user(feature_table(spark, data_dir)), CURVE_SETTING)
+def boosting_rounds_curve(
+    spark: SparkSession, data_dir: str, setting: Setting = CURVE_SETTING
+) -> DataFrame:
+    """Fit and validation quality after every added tree, to choose the number of trees."""
+    return learning_curve(Holdout.by_user(feature_table(spark, data_dir)), setting)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         return unread if name in REQUIRED_FEATURES else unread & record[name].isNotNull()
 
     failing = F.concat_ws(",", *(F.when(fails(name), name) for name in sorted(FEATURES)))
-    status = F.when(record.isNull(), MALFORMED).when(F.col("failing") != "", INVALID).otherwise(VALID)
+    status = (
+        F.when(record.isNull(), MALFORMED).when(F.col("failing") != "", INVALID).otherwise(VALID)
+    )
     valid = F.col("status") == VALID
     return (
         requests.withColumn("parsed", _computed_once(parse_members("body", FEATURES)))

@@ -1,6 +1,7 @@
 """The log of training runs, the models saved with them, and the choice of one to serve."""
 
 import datetime
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,7 +18,10 @@ from lapsewatch.session import small_frame
 from lapsewatch.sources import files
 from lapsewatch.sources.tables import KeyedTable, Table
 
+log = logging.getLogger(__name__)
+
 RUNNING, FINISHED, FAILED = "RUNNING", "FINISHED", "FAILED"
+DEFAULT_EXPERIMENT = "churn"
 
 RUN_FIGURES = schema_of(
     input_rows=LONG,
@@ -94,6 +98,7 @@ class RunLog:
         if run_id and self.is_finished(run_id):
             raise ValueError(f"run {run_id} has already finished")
         record(RUNNING)
+        log.info("run %s of experiment %s has started", run.run_id, experiment)
         model_path = f"{self.location}/models/{uuid.uuid4().hex}"
         try:
             yield run

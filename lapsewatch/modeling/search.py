@@ -10,7 +10,7 @@ from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from lapsewatch.modeling.examples import ClassCounts, count_classes
 from lapsewatch.modeling.grids import SETTING_COLUMNS, Grid, Setting
@@ -19,7 +19,7 @@ from lapsewatch.modeling.runs import utc_now
 from lapsewatch.modeling.splits import key_fold
 from lapsewatch.modeling.trees import staged_log_odds
 from lapsewatch.operators.roc import exact_auc, outcome_columns, overall_auc
-from lapsewatch.schemas import DOUBLE, LONG, TABLES, schema_of
+from lapsewatch.schemas import BOOLEAN, DOUBLE, LONG, TABLES, schema_of
 from lapsewatch.session import run_together, small_frame
 from lapsewatch.sources.tables import Table
 
@@ -27,7 +27,10 @@ log = logging.getLogger(__name__)
 
 PARALLEL_FITS = 8
 TRIAL_SCHEMA = StructType([*TABLES["cv_trials"], *schema_of(fit_rows=LONG, held_rows=LONG)])
-_REPORTED = (*SETTING_COLUMNS, "fold", "fit_rows", "held_rows", "auc")
+REPORT_SCHEMA = StructType(
+    [TRIAL_SCHEMA[name] for name in (*SETTING_COLUMNS, "fold", "fit_rows", "held_rows", "auc")]
+    + schema_of(mean_auc=DOUBLE, is_best=BOOLEAN).fields
+)
 
 
 @dataclass(frozen=True)
@@ -65,13 +68,13 @@ class SearchResult:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row for each trial, with its setting's `mean_auc` and whether that `is_best`."""
         best = self.best
+        verdicts = {s: {"mean_auc": self.mean_auc(s), "is_best": s == best} for s in self.aucs}
         records = [
-            fold.trial(setting, auc) | {"mean_auc": self.mean_auc(setting), "is_best": setting == best}
+            fold.trial(setting, auc) | verdicts[setting]
             for setting, aucs in self.aucs.items()
             for fold, auc in zip(self.folds, aucs)
         ]
-        verdict = schema_of(mean_auc=DOUBLE, is_best=BooleanType())
-        return small_frame(spark, records, StructType([*(TRIAL_SCHEMA[n] for n in _REPORTED), *verdict]))
+        return small_frame(spark, records, REPORT_SCHEMA)
 
 
 class GridSearch:
@@ -81,7 +84,9 @@ class GridSearch:
     first trees are judged for the smaller ones; that saves about half the trees of a preset grid.
     """
 
-    def __init__(self, examples: DataFrame, pos_weight: float | None, grid: Grid, trials: Table, run_id: str):
+    def __init__(
+        self, examples: DataFrame, pos_weight: float | None, grid: Grid, trials: Table, run_id: str
+    ):
         self._examples, self._pos_weight, self._grid = examples, pos_weight, grid
         self._trials, self._run_id = trials, run_id
         self._fold = key_fold(grid.n_folds)
@@ -95,11 +100,13 @@ class GridSearch:
             for fold in folds:
                 if (setting, fold) not in aucs:
                     missing[fold, replace(setting, n_estimators=0)].append(setting)
-        log.info("search %s: %d trials logged, %d fits to go", self._run_id, len(aucs), len(missing))
+        log.info("run %s: %d trials logged, %d fits to go", self._run_id, len(aucs), len(missing))
         needed = list({fold for fold, _ in missing})
         prepared = run_together(spark, [partial(self._training_set, fold) for fold in needed])
         training = dict(zip(needed, prepared))
-        fits = [partial(self._try, training[fold], fold, alike) for (fold, _), alike in missing.items()]
+        fits = [
+            partial(self._try, training[fold], fold, alike) for (fold, _), alike in missing.items()
+        ]
         for finished in run_together(spark, fits, parallel_fits):
             aucs |= finished
         return SearchResult(folds, {s: [aucs[s, fold] for fold in folds] for s in settings})
@@ -139,11 +146,14 @@ class GridSearch:
         self._trials.append(small_frame(self._trials.spark, records, TRIAL_SCHEMA))
         return {(setting, fold): auc for setting, auc in zip(alike, areas)}
 
-    def _held_aucs(self, training: TrainingSet, fold: Fold, alike: Sequence[Setting]) -> list[float | None]:
+    def _held_aucs(
+        self, training: TrainingSet, fold: Fold, alike: Sequence[Setting]
+    ) -> list[float | None]:
         model, held = training.fit(max(alike)), self._examples.where(self._fold == fold.number)
         if len(alike) == 1:
             return [overall_auc(model.score(held))]
         sizes = [setting.n_estimators for setting in alike]
-        outcomes = staged_log_odds(model, held, sizes).select("n_trees", *outcome_columns("log_odds"))
+        staged = staged_log_odds(model, held, sizes)
+        outcomes = staged.select("n_trees", *outcome_columns("log_odds"))
         areas = dict(exact_auc(outcomes, ["n_trees"]).select("n_trees", "auc").collect())
         return [areas[size] for size in sizes]

@@ -18,4 +18,5 @@ SELECT settings.*,
                     n_estimators, max_depth, learning_rate, subsample
        ) END::INT AS place
 FROM settings
-JOIN (SELECT run_id, count(DISTINCT fold) AS run_folds FROM cv_trials GROUP BY run_id) USING (run_id)
+JOIN (SELECT run_id, count(DISTINCT fold) AS run_folds FROM cv_trials GROUP BY run_id)
+    USING (run_id)

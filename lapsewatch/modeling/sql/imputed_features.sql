@@ -14,5 +14,6 @@ SELECT msno, is_churn,
        coalesce(listening_day_count, 0) AS listening_day_count,
        coalesce(age_cleaned, median_age) AS age_cleaned,
        is_male, is_female,
-       (len(regexp_extract_all(missing_features, '[^,]+')) - (median_age IS NULL)::INT)::INT AS n_imputed
+       (len(regexp_extract_all(missing_features, '[^,]+')) - (median_age IS NULL)::INT)::INT
+           AS n_imputed
 FROM filled

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from lapsewatch.features.subscriptions import GRACE_DAYS
 from lapsewatch.functions.dates import as_date, date_literal, month_number
@@ -17,11 +16,11 @@ from lapsewatch.modeling.training import Holdout
 from lapsewatch.modeling.trees import staged_log_odds
 from lapsewatch.operators.reshape import union_all
 from lapsewatch.operators.roc import exact_auc, outcome_columns, overall_auc
-from lapsewatch.schemas import DOUBLE, INT, LONG, TOTALS, schema_of
+from lapsewatch.schemas import BOOLEAN, DOUBLE, INT, LONG, TOTALS, schema_of
 from lapsewatch.session import materialize, run_together, small_frame
 
 CURVE_SCHEMA = schema_of(
-    n_trees=INT, fit_rows=LONG, held_rows=LONG, fit_loss=DOUBLE, held_auc=DOUBLE, is_best=BooleanType()
+    n_trees=INT, fit_rows=LONG, held_rows=LONG, fit_loss=DOUBLE, held_auc=DOUBLE, is_best=BOOLEAN
 )
 BACKTEST_SCHEMA = schema_of(
     test_month=INT, fit_rows=LONG, fit_churners=LONG, test_rows=LONG, test_churners=LONG, auc=DOUBLE
@@ -54,7 +53,8 @@ def _log_loss(log_odds: Column) -> Column:
 
 def learning_curve(holdout: Holdout, setting: Setting, n_folds: int = 4) -> DataFrame:
     """The fit's loss and the AUC on a held-out fold after every tree of a single model."""
-    spark, examples, is_held = holdout.rows.sparkSession, holdout.examples(TRAIN), key_fold(n_folds) == 0
+    spark = holdout.rows.sparkSession
+    examples, is_held = holdout.examples(TRAIN), key_fold(n_folds) == 0
     fitted, held = count_classes(examples, ~is_held, is_held)
     model = TrainingSet(examples.where(~is_held), fitted, holdout.pos_weight).fit(setting)
     sizes = range(1, setting.n_estimators + 1)
@@ -68,15 +68,18 @@ def learning_curve(holdout: Holdout, setting: Setting, n_folds: int = 4) -> Data
     losses, areas = map(dict, run_together(spark, [rows.collect for rows in by_size]))
     best = max(sizes, key=lambda n: areas.get(n) or 0.0)
     points = ((n, fitted.n_rows, held.n_rows, losses[n], areas.get(n), n == best) for n in sizes)
-    return small_frame(spark, [dict(zip(CURVE_SCHEMA.names, point)) for point in points], CURVE_SCHEMA)
+    records = [dict(zip(CURVE_SCHEMA.names, point)) for point in points]
+    return small_frame(spark, records, CURVE_SCHEMA)
 
 
-def backtest(expiries: DataFrame, months: Sequence[int], setting: Setting = DEFAULT_SETTING) -> DataFrame:
+def backtest(
+    expiries: DataFrame, months: Sequence[int], setting: Setting = DEFAULT_SETTING
+) -> DataFrame:
     """Rank each month's expiries (yyyyMM) by a model of the outcomes known before it began.
 
     `expiries` are labelled rows with the totals from before their `expire_date`.
     """
-    rows = materialize(expiries)
+    rows, fills = materialize(expiries), dict.fromkeys(TOTALS, 0)
 
     def test_month(month: int) -> dict[str, object]:
         known = F.date_add(as_date("expire_date"), GRACE_DAYS) < date_literal(month * 100 + 1)
@@ -84,7 +87,7 @@ def backtest(expiries: DataFrame, months: Sequence[int], setting: Setting = DEFA
         past, tested = count_classes(rows, known, due)
         auc = None
         if past.has_both and tested.has_both:
-            training = TrainingSet(rows.where(known), past, features=TOTALS, fills=dict.fromkeys(TOTALS, 0))
+            training = TrainingSet(rows.where(known), past, features=TOTALS, fills=fills)
             auc = overall_auc(training.fit(setting).score(rows.where(due)))
         figures = (month, past.n_rows, past.positives, tested.n_rows, tested.positives, auc)
         return dict(zip(BACKTEST_SCHEMA.names, figures))

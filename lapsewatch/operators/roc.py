@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import flag, ratio, sum_or_zero
+from lapsewatch.functions.numbers import column, flag, ratio, sum_or_zero
 from lapsewatch.operators.ordering import SLICE, in_slices, sum_before
 from lapsewatch.operators.skew import lookup_join
 from lapsewatch.session import materialize, scratch_table
@@ -22,7 +22,7 @@ def outcome_columns(score: Column | str) -> list[Column]:
     """The outcome of a row with `is_churn`; a row without a class counts for neither."""
     label = F.col("is_churn")
     return [
-        (F.col(score) if isinstance(score, str) else score).alias("score"),
+        column(score).alias("score"),
         flag(label == 1).alias("positives"),
         flag(label == 0).alias("negatives"),
     ]
@@ -42,7 +42,9 @@ def _pairs() -> Column:
     return F.col("positives").cast("double") * F.col("negatives")
 
 
-def _merge_in_order(parts: DataFrame, groups: Sequence[str], order: str, *extra: Column) -> DataFrame:
+def _merge_in_order(
+    parts: DataFrame, groups: Sequence[str], order: str, *extra: Column
+) -> DataFrame:
     """Join score ranges: a range keeps its own `wins` and beats the negatives of lower ones."""
     lower = sum_before("negatives", Window.partitionBy(*groups).orderBy(order))
     return (

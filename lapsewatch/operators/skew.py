@@ -1,8 +1,10 @@
 """Joins and row multiplication for tables in which one key may hold a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,7 +83,8 @@ def lookup_join(
     n_parts = F.coalesce(F.try_element_at(parts_by_bucket, key_bucket(keys)), F.lit(1))
     # The partition number separates exact copies of a row; unlike a random number or the row's
     # position, it is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), n_parts))
+    draw = F.hash(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("_salt", F.pmod(draw, n_parts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
@@ -91,6 +94,23 @@ def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
 
 
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Let each key of a stream through once; rows with equal keys must be copies.
+
+    Spark sends every copy to the one task that remembers the key. So copies that are read together
+    are dropped first, and a storm of redeliveries shrinks to a trickle before the shuffle.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            numbered = rows.select(keys).append_column("_row", [np.arange(len(rows))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield from rows.take(firsts["_row_min"]).to_batches()
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(keys)
+
+
 def repeat_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Undo `count_copies`: each row `copies` times, numbered from 0 in `copy_no`.
 

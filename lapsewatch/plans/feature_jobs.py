@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,44 +16,45 @@ from lapsewatch.operators.skew import use_all_cores
 from lapsewatch.plans.outputs import store
 from lapsewatch.quality.row_counts import audit_stages
 from lapsewatch.schemas import DELIVERED_TABLES, INT, TEXT, schema_of
-from lapsewatch.session import materialize, run_together, small_frame
+from lapsewatch.session import materialize, run_together, scratch_table, small_frame
 from lapsewatch.sources.raw import RawTables
-from lapsewatch.sources.tables import PartitionedTable, Table
+from lapsewatch.sources.tables import PartitionedTable
 from lapsewatch.versioning.lines import accepted_rows, judged_lines, rejected_lines
 from lapsewatch.versioning.store import DatasetStore
 
 log = logging.getLogger(__name__)
 
+FILL_SCHEMA = schema_of(feature=TEXT, fill_value=INT)
+
 
 def run_feature_job(raw: RawTables, output: str) -> dict[str, int]:
     """Replace `<output>/features`, and log and return the row count of each audited stage.
 
     History is read once. Its per-user totals then serve both the table and the audit.
     """
-    inputs = raw.train_labels, raw.members, materialize(user_totals(raw.user_transactions, raw.user_logs))
-    table = Table(raw.members.sparkSession, f"{output}/features")
-    _, audit = run_together(
-        table.spark,
-        [lambda: table.replace(features_from_totals(*inputs)), lambda: audit_stages(*inputs).collect()],
-    )
+    totals = materialize(user_totals(raw.user_transactions, raw.user_logs))
+    features = features_from_totals(raw.train_labels, raw.members, totals)
+    stages = audit_stages(raw.train_labels, raw.members, totals)
+    write = partial(store, features, f"{output}/features")
+    _, audit = run_together(totals.sparkSession, [write, stages.collect])
     for stage, n_rows, n_users in audit:
         log.info("%s: %d rows of %d users", stage, n_rows, n_users)
     return {stage: n_rows for stage, n_rows, _ in audit}
 
 
-def run_versioned_feature_job(datasets: DatasetStore, version: int | None, output: str) -> dict[str, int]:
-    """The feature job over one stored version's CSV files; bad lines go to `<output>/features_quarantine`."""
-    spark = datasets.manifest.spark
-    lines = judged_lines(use_all_cores(datasets.checkout(version)), ["file_id", "file_path"])
-    raw = RawTables(**{name: accepted_rows(lines, source) for source, name in DELIVERED_TABLES.items()})
-    counts, _ = run_together(
-        spark,
-        [
-            lambda: run_feature_job(raw, output),
-            lambda: store(rejected_lines(lines), f"{output}/features_quarantine"),
-        ],
-    )
-    return counts
+def run_versioned_feature_job(
+    datasets: DatasetStore, version: int | None, output: str
+) -> dict[str, int]:
+    """The feature job over the CSV files of one stored version.
+
+    The store is read and its lines are judged once. Bad ones go to `<output>/features_quarantine`.
+    """
+    judged = judged_lines(use_all_cores(datasets.checkout(version)), ["file_id", "file_path"])
+    lines = scratch_table(judged, "judged-lines", partition_by=["source_table"])
+    tables = {name: accepted_rows(lines, source) for source, name in DELIVERED_TABLES.items()}
+    build = partial(run_feature_job, RawTables(**tables), output)
+    quarantine = partial(store, rejected_lines(lines), f"{output}/features_quarantine")
+    return run_together(lines.sparkSession, [build, quarantine])[0]
 
 
 def run_audit_job(raw: RawTables, output: str) -> DataFrame:
@@ -80,5 +82,5 @@ def run_imputation_job(features: DataFrame, output: str) -> DataFrame:
     spark, features = features.sparkSession, materialize(features)
     fills = learn_fills(features)
     records = [{"feature": name, "fill_value": value} for name, value in fills.items()]
-    store(small_frame(spark, records, schema_of(feature=TEXT, fill_value=INT)), f"{output}/fill_values")
+    store(small_frame(spark, records, FILL_SCHEMA), f"{output}/fill_values")
     return fill_gaps(features, fills)

@@ -31,6 +31,12 @@ from lapsewatch.versioning.lines import (
 )
 
 
+def _with_status(accepted: DataFrame, status: str, quarantined: DataFrame) -> DataFrame:
+    """A table and its quarantine as one list, in which a reason serves as the `status`."""
+    refused = quarantined.withColumnRenamed("reason", "status")
+    return union_all([accepted.withColumn("status", F.lit(status)), refused])
+
+
 def run_csv_load(files: DataFrame, source_table: str, output: str) -> DataFrame:
     """Load one table's CSV files, of all versions, into `<output>/<source_table>`.
 
@@ -47,17 +53,19 @@ def run_csv_load(files: DataFrame, source_table: str, output: str) -> DataFrame:
             Table(spark, f"{output}/{source_table}_quarantine"): rejected_lines(lines),
         }
     )
-    every_line = [typed.withColumn("status", F.lit(OK)), rejected.withColumnRenamed("reason", "status")]
-    return union_all(every_line).select("file_id", "line_no", "status", *delivered_schema(source_table).names)
+    columns = delivered_schema(source_table).names
+    return _with_status(typed, OK, rejected).select("file_id", "line_no", "status", *columns)
 
 
 def run_request_validation(requests: DataFrame, output: str) -> DataFrame:
     """Write valid requests, typed, to `<output>/records`. Returns every request's verdict."""
     validated = materialize(validate_requests(distinct_requests(requests)))
     valid = validated.where(F.col("status") == VALID).select("request_id", "received_at", *FEATURES)
-    typed, rejected = store_with_quarantine(valid, rejected_requests(validated), f"{output}/records")
-    verdicts = [typed.withColumn("status", F.lit(VALID)), rejected.withColumnRenamed("reason", "status")]
-    return union_all(verdicts).select("request_id", "status", "bad_fields", *FEATURES)
+    typed, rejected = store_with_quarantine(
+        valid, rejected_requests(validated), f"{output}/records"
+    )
+    verdicts = _with_status(typed, VALID, rejected)
+    return verdicts.select("request_id", "status", "bad_fields", *FEATURES)
 
 
 def run_play_rollup(plays: DataFrame, output: str) -> DataFrame:

@@ -15,13 +15,14 @@ from lapsewatch.session import run_together, scratch_table
 from lapsewatch.sources.raw import RawTables
 from lapsewatch.sources.tables import KeyedTable, PartitionedTable, Receipt, Table
 from lapsewatch.versioning.lines import accepted_rows, judged_lines, rejected_lines
+from lapsewatch.versioning.store import newest_version
 
 # `merge_action` tells how a stored row last changed; a row is `KEPT` as it was first loaded.
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
 class FeatureStore:
-    """A feature table kept current from per-user totals, so that old history is never read again."""
+    """A feature table kept current from per-user totals; old history is never read again."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.totals = Table(spark, f"{location}/totals")
@@ -86,10 +87,15 @@ class MemberTable:
         """Start the table from existing members, repeated keys included."""
         self.table.replace(members.withColumn("merge_action", F.lit(KEPT)))
 
-    def upsert_files(self, delivery: str, files: DataFrame) -> None:
-        """Give each user in the member files the values of their last line, by path and number."""
-        receipt = Receipt(delivery)
-        lines = judged_lines(files.where("source_table = 'members'"), ["file_id", "file_path"])
+    def upsert_version(self, files: DataFrame, version: int | None = None) -> None:
+        """Apply the member files of a version, by default the newest, unless that was done before.
+
+        Each user gets the values of their last line, by path and line number.
+        """
+        version = newest_version(files) if version is None else version
+        receipt = Receipt(f"version-{version}")
+        delivered = files.where(F.col("version_no") == version).where("source_table = 'members'")
+        lines = judged_lines(delivered, ["file_id", "file_path"])
         keyless = (F.col("status") == OK) & F.col("line").startswith(",")
         lines = lines.withColumn("status", F.when(keyless, "no_user").otherwise(F.col("status")))
         values = F.struct(*TABLES["members"].names[1:])

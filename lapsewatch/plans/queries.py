@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from lapsewatch.features.queries import feature_table
 from lapsewatch.functions.numbers import count_true
 from lapsewatch.modeling.grids import Grid
-from lapsewatch.modeling.model import ChurnModel
-from lapsewatch.modeling.runs import RUN_FIGURES, RunLog
+from lapsewatch.modeling.runs import DEFAULT_EXPERIMENT, RunLog
 from lapsewatch.modeling.search import GridSearch
 from lapsewatch.modeling.splits import TEST, TRAIN
-from lapsewatch.modeling.training import Holdout, train_fixed, train_tuned
+from lapsewatch.modeling.training import Holdout, train_fixed
 from lapsewatch.operators.reshape import union_all
 from lapsewatch.plans import feature_jobs, ingest_jobs, scoring_jobs
 from lapsewatch.plans.merge_jobs import FeatureStore, ListeningLog, MemberTable
-from lapsewatch.plans.raw_to_scores import DEFAULT_EXPERIMENT, RawToScores
+from lapsewatch.plans.raw_to_scores import RawToScores
+from lapsewatch.plans.training_job import run_training_job
 from lapsewatch.session import scratch_folder
 from lapsewatch.sources.raw import read_raw, read_table
 from lapsewatch.sources.tables import Table, read_stored
@@ -128,40 +128,34 @@ def user_logs_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def members_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored member table after the newest member files have been applied to it."""
-    files = read_table(spark, data_dir, "dataset_files")
-    version, stored = newest_version(files), MemberTable(spark, scratch_folder(spark, "members"))
+    stored = MemberTable(spark, scratch_folder(spark, "members"))
     stored.load(read_table(spark, data_dir, "members"))
-    stored.upsert_files(f"version-{version}", files.where(F.col("version_no") == version))
+    stored.upsert_version(read_table(spark, data_dir, "dataset_files"))
     return stored.table.read()
 
 
-def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_training_job(spark: SparkSession, data_dir: str, grid: Grid = TRAINING_GRID) -> DataFrame:
     """Tune, test, save and log a model of the stored feature table, and return the run's record."""
-    run_log = RunLog(spark, scratch_folder(spark, "run-log"))
-    holdout = Holdout.by_row(feature_table_job(spark, data_dir))
-    run_id = train_tuned(holdout, run_log, DEFAULT_EXPERIMENT, TRAINING_GRID)
-    return run_log.record_of(run_id).select("run_id", *RUN_FIGURES.names, "auc_on_test_set")
+    output = scratch_folder(spark, "training")
+    feature_jobs.run_feature_job(read_raw(spark, data_dir), output)
+    run_log = RunLog(spark, f"{output}/run_log")
+    return run_training_job(run_log, f"{output}/features", DEFAULT_EXPERIMENT, grid)
 
 
-def resumable_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def resumable_grid_search(
+    spark: SparkSession, data_dir: str, grid: Grid = SEARCH_GRID
+) -> DataFrame:
     """Every trial of a logged, cross-validated search on the train side."""
     holdout = Holdout.by_user(feature_table(spark, data_dir))
     trials = Table(spark, scratch_folder(spark, "trials"))
-    search = GridSearch(holdout.examples(TRAIN), holdout.pos_weight, SEARCH_GRID, trials, "search")
+    search = GridSearch(holdout.examples(TRAIN), holdout.pos_weight, grid, trials, "search")
     return search.run().to_frame(spark)
 
 
-def saved_default_model(holdout: Holdout) -> ChurnModel:
-    """The default model of the train side, as loaded back after saving it."""
-    location = scratch_folder(holdout.rows.sparkSession, "model")
-    holdout.fit().save(location)
-    return ChurnModel.load(location)
-
-
 def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores for the test users from a model that never saw them."""
     holdout = Holdout.by_user(feature_table(spark, data_dir))
-    scored = saved_default_model(holdout).score(holdout.examples(TEST))
+    scored = holdout.fit().publish(scratch_folder(spark, "model")).score(holdout.examples(TEST))
     return scored.select("msno", "is_churn", "probability", "prediction")
 
 

@@ -5,8 +5,10 @@ import logging
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.modeling.grids import Setting
+from lapsewatch.modeling.model import DEFAULT_SETTING
 from lapsewatch.modeling.requests import score_status
-from lapsewatch.modeling.runs import RunLog
+from lapsewatch.modeling.runs import DEFAULT_EXPERIMENT, RunLog
 from lapsewatch.modeling.splits import key_side
 from lapsewatch.modeling.training import Holdout, train_fixed
 from lapsewatch.plans.feature_jobs import run_feature_job
@@ -16,7 +18,6 @@ from lapsewatch.sources.tables import Receipt, Table
 log = logging.getLogger(__name__)
 
 STAGES = ("features", "train", "score")
-DEFAULT_EXPERIMENT = "churn"
 
 
 class RawToScores:
@@ -34,9 +35,10 @@ class RawToScores:
         work: str,
         input_format: str = "parquet",
         experiment: str = DEFAULT_EXPERIMENT,
+        setting: Setting = DEFAULT_SETTING,
     ):
         self._spark, self._source, self._input_format = spark, source, input_format
-        self._work, self._experiment = work, experiment
+        self._work, self._experiment, self._setting = work, experiment, setting
         self.features = Table(spark, f"{work}/features")
         self.run_log = RunLog(spark, f"{work}/run_log")
         self.scores = Table(spark, f"{work}/scores")
@@ -75,7 +77,7 @@ class RawToScores:
     def _train(self) -> None:
         if not self._is_done("train"):
             holdout = Holdout.by_user(self.features.read())
-            train_fixed(holdout, self.run_log, self._experiment, run_id=self._run_id())
+            train_fixed(holdout, self.run_log, self._experiment, self._setting, self._run_id())
 
     def _score(self) -> None:
         run_id = self.run_log.run_to_serve(self._experiment)

@@ -8,7 +8,8 @@ from lapsewatch.features.table import counted_profiles, features_from_totals
 from lapsewatch.functions.cleaning import is_labelled, is_missing
 from lapsewatch.functions.numbers import count_true
 from lapsewatch.modeling.examples import count_classes, learn_fills
-from lapsewatch.modeling.model import TrainingSet
+from lapsewatch.modeling.grids import Setting
+from lapsewatch.modeling.model import DEFAULT_SETTING, TrainingSet
 from lapsewatch.modeling.requests import (
     answer_requests,
     distinct_requests,
@@ -26,7 +27,9 @@ from lapsewatch.sources.raw import RawTables
 MEMBER_EXPERIMENT = "all_members"
 
 
-def run_request_scoring(run_log: RunLog, run_id: str, requests: DataFrame, output: str) -> DataFrame:
+def run_request_scoring(
+    run_log: RunLog, run_id: str, requests: DataFrame, output: str
+) -> DataFrame:
     """Answer every request with a logged run's model into `<output>/answers`, and return that."""
     model = run_log.load_model(run_id)
     validated = materialize(validate_requests(distinct_requests(requests)))
@@ -34,7 +37,9 @@ def run_request_scoring(run_log: RunLog, run_id: str, requests: DataFrame, outpu
     return store_with_quarantine(answers, rejected_requests(validated), f"{output}/answers")[0]
 
 
-def run_member_scoring(raw: RawTables, output: str) -> DataFrame:
+def run_member_scoring(
+    raw: RawTables, output: str, setting: Setting = DEFAULT_SETTING
+) -> DataFrame:
     """Score every member row into `<output>/member_scores` with a model that fills gaps.
 
     The model and its fill values are learned from the labelled users of the train side, and are
@@ -46,10 +51,12 @@ def run_member_scoring(raw: RawTables, output: str) -> DataFrame:
     with RunLog(totals.sparkSession, f"{output}/run_log").recording(MEMBER_EXPERIMENT) as run:
         (counts,) = count_classes(training, True)
         fills = dict.fromkeys(FEATURES, 0) | learn_fills(training)
-        run.model = TrainingSet(training, counts, fills=fills).fit()
+        run.model = TrainingSet(training, counts, fills=fills).fit(setting)
         run.figures.update(train_rows=counts.n_rows, pos_weight=counts.pos_weight)
     trained = labels.select("msno", F.lit(True).alias("in_training")).distinct()
-    profiles = counted_profiles(raw.members).join(totals, "msno", "left").join(trained, "msno", "left")
+    profiles = (
+        counted_profiles(raw.members).join(totals, "msno", "left").join(trained, "msno", "left")
+    )
     scores = run.model.score(repeat_rows(profiles, ["msno"])).select(
         "msno",
         count_true(map(is_missing, FEATURES)).alias("n_missing"),

@@ -5,7 +5,8 @@ WITH changes AS (
     WHERE source_table = 'members' AND msno IS NOT NULL
     QUALIFY 1 = row_number() OVER (PARTITION BY msno ORDER BY file_path DESC, line_no DESC)
 )
-SELECT *, CASE WHEN msno IN (SELECT msno FROM members) THEN 'updated' ELSE 'inserted' END AS merge_action
+SELECT *,
+       if(msno IN (SELECT msno FROM members), 'updated', 'inserted') AS merge_action
 FROM changes
 UNION ALL
 SELECT *, 'kept' FROM members ANTI JOIN changes USING (msno)

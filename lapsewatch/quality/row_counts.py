@@ -12,7 +12,9 @@ STAGE_ROWS = {
     "usage_features": "listening",
     "joined_transactions": "labels * greatest(payments, 1)",
     "joined_usage": "labels * greatest(payments, 1) * greatest(listening, 1)",
-    "joined_members": "labels * greatest(payments, 1) * greatest(listening, 1) * greatest(members, 1)",
+    "joined_members": (
+        "labels * greatest(payments, 1) * greatest(listening, 1) * greatest(members, 1)"
+    ),
 }
 
 
@@ -25,7 +27,9 @@ def audit_stages(labels: DataFrame, members: DataFrame, totals: DataFrame) -> Da
         [
             labels.selectExpr("msno", "1 AS labels"),
             members.selectExpr("msno", "1 AS members"),
-            totals.selectExpr("msno", "transaction_count AS payments", "listening_day_count AS listening"),
+            totals.selectExpr(
+                "msno", "transaction_count AS payments", "listening_day_count AS listening"
+            ),
         ]
     )
     users = inputs.groupBy("msno").agg(*(F.count(name).alias(name) for name in inputs.columns[1:]))

@@ -5,7 +5,10 @@ SELECT msno, given_label, derived_label, expire_date,
             WHEN given_label IS NULL THEN 'derived_only'
             ELSE 'given_only' END AS verdict
 FROM (
-    SELECT msno, max(is_churn) AS given_label FROM train_labels WHERE is_churn IN (0, 1) GROUP BY msno
+    SELECT msno, max(is_churn) AS given_label
+    FROM train_labels
+    WHERE is_churn IN (0, 1)
+    GROUP BY msno
 )
 FULL JOIN (
     SELECT msno, is_churn AS derived_label, expire_date

@@ -1,6 +1,7 @@
 """Declared schemas of the input tables, and the names of the model's features."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -12,7 +13,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, INT, LONG, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
-INSTANT = TimestampNTZType()
+BOOLEAN, INSTANT = BooleanType(), TimestampNTZType()
 
 
 def schema_of(**columns: DataType) -> StructType:

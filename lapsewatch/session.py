@@ -21,7 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Call-site tracking and a class loader for each session slow down the planning of every query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # No row is too late for the streams, so their state outgrows the heap and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,10 +79,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
-    """Like `materialize`, but as Parquet, so that later plans see its real size."""
+def scratch_table(
+    rows: DataFrame, purpose: str, partition_by: list[str] | None = None
+) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later plans see its size and can prune it."""
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

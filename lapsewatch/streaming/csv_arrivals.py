@@ -1,100 +1,44 @@
 """Ingesting CSV files as they land at `<landing>/<version_no>/<source_table>/<file_id>.csv`."""
 
-import re
-from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.csv_fields import BAD_VALUE, FIELD_COUNT, OK
-from lapsewatch.operators.reshape import names_frame, union_all
+from lapsewatch.operators.reshape import union_all
 from lapsewatch.operators.skew import use_all_cores
 from lapsewatch.schemas import DELIVERED_TABLES
 from lapsewatch.session import run_together
-from lapsewatch.sources import files
+from lapsewatch.sources.folders import TextFolder
 from lapsewatch.sources.tables import PartitionedTable, Receipt, Table
 from lapsewatch.streaming.runner import StreamJob, cached, file_source
 from lapsewatch.versioning.lines import accepted_rows, judged_lines, rejected_lines
 
-_LANDED = rf"/(-?\d+)/({'|'.join(DELIVERED_TABLES)})/(-?\d+)\.csv$"
+_LANDED = rf"^(-?\d+)/({'|'.join(DELIVERED_TABLES)})/(-?\d+)\.csv$"
 _IDENTITY = ["file_id", "version_no", "source_table"]
 
 
-def _open(location: str) -> tuple[FileSystem, str]:
-    """The file system and path, for use inside a task, of a location as Hadoop spells it."""
-    if location.startswith("file:"):
-        return LocalFileSystem(), re.sub("^file:/*", "/", location)
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
-
-
-def land_files(dataset_files: DataFrame, landing: str) -> int:
-    """Have the executors write the raw tables' files into a landing folder; returns how many."""
-    landing = files.qualified(dataset_files.sparkSession, landing)
-    files.make_folder(dataset_files.sparkSession, landing)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = _open(landing)
-        for batch in batches:
-            for file in batch.to_pylist():
-                folder = f"{root}/{file['version_no']}/{file['source_table']}"
-                system.create_dir(folder)
-                # A name that starts with a dot is hidden from the stream until it is complete.
-                draft = f"{folder}/.{file['file_id']}.draft"
-                with system.open_output_stream(draft) as stream:
-                    stream.write(file["csv_text"].encode())
-                system.move(draft, f"{folder}/{file['file_id']}.csv")
-            yield batch.select(["file_id"])
-
+def land_files(dataset_files: DataFrame, landing: TextFolder) -> int:
+    """Write the raw tables' files into a landing folder, and return how many there are."""
     known = dataset_files.where(F.col("source_table").isin(*DELIVERED_TABLES))
-    return use_all_cores(known.select(*_IDENTITY, "csv_text")).mapInArrow(write, "file_id long").count()
+    path = F.format_string("%d/%s/%d.csv", "version_no", "source_table", "file_id")
+    return landing.write(use_all_cores(known.withColumn("file_path", path)))
 
 
 def _identified(landed: DataFrame) -> DataFrame:
-    version, table, number = (F.regexp_extract("path", _LANDED, group) for group in (1, 2, 3))
+    """The files with what their paths say about them; any that are named otherwise are left."""
+    version, table, number = (F.regexp_extract("file_path", _LANDED, part) for part in (1, 2, 3))
     identity = (number.try_cast("long"), version.try_cast("int"), table)
     return landed.withColumns(dict(zip(_IDENTITY, identity))).dropna(subset=_IDENTITY)
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Session settings for reading very many small files.
-
-    By default Spark lists each file of a batch in a task of its own, and reads only 32 in a task.
-    """
-    listing_tasks = 2 * spark.sparkContext.defaultParallelism
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-        "spark.sql.files.openCostInBytes": "64k",
-    }
-
-
-def read_landing(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files arriving in a landing folder, one to a row."""
-    landed = (
-        file_source(spark, files_per_batch)
-        .format("binaryFile")
-        .schema("path string, modificationTime timestamp, length long, content binary")
-        .load(landing, recursiveFileLookup=True)
-    )
-    return _identified(landed).select(*_IDENTITY, F.col("content").cast("string").alias("csv_text"))
-
-
-def _list_empty_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for system, folder in map(_open, batch["folder"].to_pylist()):
-            found = system.get_file_info(FileSelector(folder, recursive=True))
-            paths = [info.path for info in found if info.is_file and info.size == 0]
-            yield pa.record_batch({"path": pa.array(paths, pa.string())})
-
-
 class CsvArrivals(StreamJob):
     """Four typed tables by version, a quarantine of bad lines, and a ledger of every file."""
 
-    def __init__(self, spark: SparkSession, location: str, landing: str):
+    def __init__(self, spark: SparkSession, location: str, landing: TextFolder):
         super().__init__(spark, location)
-        self.landing = files.qualified(spark, landing)
+        self.landing = landing
         self.table = Table(spark, f"{location}/ledger")
         self.quarantine = Table(spark, f"{location}/quarantine")
         self.typed = {
@@ -102,17 +46,22 @@ class CsvArrivals(StreamJob):
             for name in DELIVERED_TABLES
         }
 
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stream of new files in the landing folder."""
+        return self.landing.scan(file_source(self.spark, files_per_batch))
+
     def changes(self, landed: DataFrame) -> DataFrame:
-        return landed
+        return _identified(landed)
 
-    def store(self, batch: DataFrame, receipt: Receipt) -> None:
+    def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         with cached(batch):
             lines = judged_lines(batch, ["file_id", "version_no"])
             contents = {self.quarantine: rejected_lines(lines)} | {
                 table: accepted_rows(lines, name, ["version_no", "file_id", "line_no"])
                 for name, table in self.typed.items()
             }
-            run_together(self.spark, [partial(t.append, rows, receipt) for t, rows in contents.items()])
+            appends = [partial(table.append, rows, receipt) for table, rows in contents.items()]
+            run_together(self.spark, appends)
             statuses = (OK, FIELD_COUNT, BAD_VALUE)
             counts = (F.count_if(F.col("status") == s).alias(f"{s}_lines") for s in statuses)
             entries = union_all([lines, batch.select(_IDENTITY), self._unlisted_empty_files()])
@@ -120,8 +69,7 @@ class CsvArrivals(StreamJob):
 
     def _unlisted_empty_files(self) -> DataFrame:
         """Files of no bytes that the ledger lacks. They start a batch but yield no row in it."""
-        names = files.list_names(self.spark, self.landing)
-        versions = [f"{self.landing}/{name}" for name in names if re.fullmatch(r"-?\d+", name)]
-        folders = names_frame(self.spark, "folder", versions)
-        empty = _identified(folders.mapInArrow(_list_empty_files, "path string")).select(_IDENTITY)
-        return empty.join(self.table.read(), "file_id", "left_anti") if self.table.exists() else empty
+        empty = _identified(self.landing.empty_files()).select(_IDENTITY)
+        if not self.table.exists():
+            return empty
+        return empty.join(self.table.read(), "file_id", "left_anti")

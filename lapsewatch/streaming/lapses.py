@@ -33,6 +33,7 @@ class LapseAlerts(UpsertStream):
     Only users with new purchases are judged again, and only alerts that differ are written.
     """
 
+    inputs = ("user_transactions",)
     table_name, keys = "alerts", ("msno", "expire_date")
 
     def __init__(self, spark: SparkSession, location: str, cutoff: int = TRAINING_CUTOFF):
@@ -43,7 +44,7 @@ class LapseAlerts(UpsertStream):
     def changes(self, transactions: DataFrame) -> DataFrame:
         return purchases(transactions).select("msno", "transaction_date", "expire_date")
 
-    def store(self, batch: DataFrame, receipt: Receipt) -> None:
+    def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         self.purchases.append(earliest_purchases(batch), receipt)
         buyers = batch.select("msno").distinct()
 

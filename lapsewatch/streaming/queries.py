@@ -1,105 +1,63 @@
 """Each stream backfilled from a folder of input tables, in several batches."""
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features.queries import feature_table
 from lapsewatch.modeling.training import Holdout
-from lapsewatch.operators.skew import estimated_bytes
-from lapsewatch.plans.queries import saved_default_model
-from lapsewatch.session import run_together, scratch_folder, session_settings
+from lapsewatch.session import scratch_folder, session_settings
+from lapsewatch.sources.folders import TextFolder, small_file_settings
 from lapsewatch.sources.raw import read_table
-from lapsewatch.streaming.csv_arrivals import (
-    CsvArrivals,
-    land_files,
-    read_landing,
-    small_file_settings,
-)
+from lapsewatch.streaming.backfill import BACKFILL_BATCHES, backfill
+from lapsewatch.streaming.csv_arrivals import CsvArrivals, land_files
 from lapsewatch.streaming.lapses import LapseAlerts
 from lapsewatch.streaming.requests import RequestHealth, RequestScoring
-from lapsewatch.streaming.runner import StreamJob, read_stream
 from lapsewatch.streaming.scores import LatestScores, ScoreOutcomes
 from lapsewatch.streaming.usage import DailyUsage, RunningTotals
 
-BACKFILL_BATCHES = 3
-# Every state partition writes files in every batch, so each should get at least this much input.
-MIN_PARTITION_BYTES = 256 << 10
-
-
-def _partitions_for(rows: DataFrame) -> int:
-    allowed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(allowed, 1 + math.ceil(estimated_bytes(rows) / MIN_PARTITION_BYTES))
-
-
-def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table as a stream. One with too few files to make the batches is split up first."""
-    rows, folder = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
-    files_per_batch = len(rows.inputFiles()) // BACKFILL_BATCHES
-    if not files_per_batch:
-        folder, files_per_batch = scratch_folder(spark, name), math.ceil(_partitions_for(rows) / 2)
-        rows.repartition(BACKFILL_BATCHES * files_per_batch).write.parquet(folder)
-    return read_stream(spark, folder, name, files_per_batch)
-
-
-def backfill(job: StreamJob, data_dir: str, *names: str) -> DataFrame:
-    """Stream the named tables through a job until it has caught up, and return its result."""
-    spark = job.spark
-    streams = run_together(spark, [partial(replay_table, spark, data_dir, name) for name in names])
-    partitions = max(_partitions_for(read_table(spark, data_dir, name)) for name in names)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        job.start(*streams).awaitTermination()
-    return job.read()
-
 
 def daily_usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily listening log, kept current from single plays."""
-    return backfill(DailyUsage(spark, scratch_folder(spark, "usage")), data_dir, "play_events")
+    return backfill(DailyUsage(spark, scratch_folder(spark, "usage")), data_dir)
 
 
 def running_features_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's totals, kept current from payments and listening."""
-    job = RunningTotals(spark, scratch_folder(spark, "totals"))
-    return backfill(job, data_dir, "user_transactions", "user_logs")
+    return backfill(RunningTotals(spark, scratch_folder(spark, "totals")), data_dir)
 
 
 def request_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's scoring traffic and how much of it cannot be scored."""
-    job = RequestHealth(spark, scratch_folder(spark, "health"))
-    return backfill(job, data_dir, "score_requests")
+    return backfill(RequestHealth(spark, scratch_folder(spark, "health")), data_dir)
 
 
 def request_scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """One answer for each arriving request, from a model that was saved and loaded back."""
-    model = saved_default_model(Holdout.by_user(feature_table(spark, data_dir)))
-    job = RequestScoring(spark, scratch_folder(spark, "answers"), model)
-    return backfill(job, data_dir, "score_requests")
+    output = scratch_folder(spark, "answers")
+    model = Holdout.by_user(feature_table(spark, data_dir)).fit().publish(f"{output}/model")
+    return backfill(RequestScoring(spark, output, model), data_dir)
 
 
 def latest_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current score, from scores that arrive out of order."""
-    return backfill(LatestScores(spark, scratch_folder(spark, "scores")), data_dir, "score_log")
+    return backfill(LatestScores(spark, scratch_folder(spark, "scores")), data_dir)
 
 
 def score_outcome_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each score with its user's next payment, as early feedback on a served model."""
-    job = ScoreOutcomes(spark, scratch_folder(spark, "outcomes"))
-    return backfill(job, data_dir, "score_log", "user_transactions")
+    return backfill(ScoreOutcomes(spark, scratch_folder(spark, "outcomes")), data_dir)
 
 
 def lapse_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for unrenewed expiries that stand once all payments have arrived."""
-    job = LapseAlerts(spark, scratch_folder(spark, "alerts"))
-    return backfill(job, data_dir, "user_transactions")
+    return backfill(LapseAlerts(spark, scratch_folder(spark, "alerts")), data_dir)
 
 
 def csv_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after every delivered CSV file has landed in a folder and been ingested."""
-    landing = scratch_folder(spark, "landing")
+    landing = TextFolder(spark, scratch_folder(spark, "landing"))
     n_files = land_files(read_table(spark, data_dir, "dataset_files"), landing)
     job = CsvArrivals(spark, scratch_folder(spark, "ingested"), landing)
     with session_settings(spark, small_file_settings(spark)):
-        landed = read_landing(spark, landing, math.ceil(n_files / BACKFILL_BATCHES))
-        job.start(landed).awaitTermination()
-    return job.read()
+        return job.catch_up(job.arrivals(math.ceil(n_files / BACKFILL_BATCHES)))

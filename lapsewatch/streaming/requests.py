@@ -14,6 +14,7 @@ from lapsewatch.modeling.requests import (
     rejected_requests,
     validate_requests,
 )
+from lapsewatch.operators.skew import first_arrivals
 from lapsewatch.sources.tables import Receipt, Table
 from lapsewatch.streaming.runner import StreamJob, UpsertStream, cached
 
@@ -21,6 +22,8 @@ from lapsewatch.streaming.runner import StreamJob, UpsertStream, cached
 class RequestScoring(StreamJob):
     """One answer for each request, however often it is delivered. State is the ids seen."""
 
+    inputs = ("score_requests",)
+
     def __init__(self, spark: SparkSession, location: str, model: ChurnModel):
         super().__init__(spark, location)
         self.model = model
@@ -28,9 +31,9 @@ class RequestScoring(StreamJob):
         self.quarantine = Table(spark, f"{location}/answers_quarantine")
 
     def changes(self, requests: DataFrame) -> DataFrame:
-        return validate_requests(requests.dropDuplicates(["request_id"]))
+        return validate_requests(first_arrivals(requests, ["request_id"]))
 
-    def store(self, batch: DataFrame, receipt: Receipt) -> None:
+    def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         with cached(batch):
             self.quarantine.append(rejected_requests(batch), receipt)
             self.table.append(answer_requests(batch, self.model), receipt)
@@ -39,12 +42,13 @@ class RequestScoring(StreamJob):
 class RequestHealth(UpsertStream):
     """Each hour's requests, counted by whether and why they cannot be scored."""
 
+    inputs = ("score_requests",)
     table_name, keys = "hours", ("hour_start",)
 
     def changes(self, requests: DataFrame) -> DataFrame:
         status = F.col("status")
         return (
-            validate_requests(requests.dropDuplicates(["request_id"]))
+            validate_requests(first_arrivals(requests, ["request_id"]))
             .groupBy(hour_start("received_at").alias("hour_start"))
             .agg(
                 F.count("*").alias("n_requests"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lapsewatch.schemas import TABLES
+from lapsewatch.session import small_frame
 from lapsewatch.sources import files
 from lapsewatch.sources.tables import KeyedTable, Receipt, Table
 
@@ -36,6 +37,8 @@ class StreamJob(ABC):
     so that batch is completed where it is missing and ignored elsewhere.
     """
 
+    # The input tables whose streams `changes` takes, in order.
+    inputs: tuple[str, ...] = ()
     # The main result. It is written last, so a batch that it contains is complete.
     table: Table
 
@@ -48,13 +51,20 @@ class StreamJob(ABC):
         """The streaming plan, whose batches go to `store`."""
 
     @abstractmethod
-    def store(self, batch: DataFrame, receipt: Receipt) -> None:
+    def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         """Write one batch to the tables."""
 
     def read(self) -> DataFrame:
         """The result as of the last complete batch."""
         return self.table.read()
 
+    def read_inputs(self, data_dir: str, files_per_batch: int | None = None) -> list[DataFrame]:
+        """A stream of each input table, from the files arriving in `<data_dir>/<name>.parquet`."""
+        return [
+            read_stream(self.spark, f"{data_dir}/{name}.parquet", name, files_per_batch)
+            for name in self.inputs
+        ]
+
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: with `every`, such as "1 minute", for good, else until caught up."""
         checkpoint = f"{self.location}/checkpoint"
@@ -72,6 +82,13 @@ class StreamJob(ABC):
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(handle)
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
+    def catch_up(self, *streams: DataFrame) -> DataFrame:
+        """Take all that has arrived, stop, and return the result, which may be an empty table."""
+        self.start(*streams).awaitTermination()
+        if not self.table.exists():
+            self.store(small_frame(self.spark, [], self.changes(*streams).schema), None)
+        return self.read()
+
     def _stream_id(self, checkpoint: str) -> str:
         """A name that lasts as long as the checkpoint, and so as long as its batch numbers."""
         location = f"{checkpoint}/stream-id.json"
@@ -91,7 +108,7 @@ class UpsertStream(StreamJob):
         super().__init__(spark, location)
         self.table = KeyedTable(spark, f"{location}/{self.table_name}", self.keys)
 
-    def store(self, batch: DataFrame, receipt: Receipt) -> None:
+    def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         self.table.upsert(batch, receipt)
 
 

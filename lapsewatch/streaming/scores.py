@@ -21,6 +21,7 @@ _BLOCK = ["msno", "block"]
 class LatestScores(UpsertStream):
     """Each user's newest score, whatever order the scores arrive in."""
 
+    inputs = ("score_log",)
     table_name, keys = "latest_scores", ("msno",)
 
     def changes(self, score_log: DataFrame) -> DataFrame:
@@ -62,6 +63,7 @@ class ScoreOutcomes(UpsertStream):
     scores are never paired with its payments.
     """
 
+    inputs = ("score_log", "user_transactions")
     table_name, keys = "outcomes", ("score_id",)
 
     def __init__(self, spark: SparkSession, location: str):
@@ -69,15 +71,16 @@ class ScoreOutcomes(UpsertStream):
         self.calendars = Table(spark, f"{location}/payment_calendars")
 
     def changes(self, score_log: DataFrame, transactions: DataFrame) -> DataFrame:
-        scores = usable_scores(score_log).withColumn("day", F.to_date("scored_at")).drop("scored_at")
+        scores = usable_scores(score_log).withColumn("day", F.to_date("scored_at"))
         payments = purchases(transactions).select("msno", as_date("transaction_date").alias("day"))
-        return union_all([scores, payments])
+        return union_all([scores.drop("scored_at"), payments])
 
-    def store(self, batch: DataFrame, receipt: Receipt) -> None:
+    def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         payments = _calendars(batch.where("score_id IS NULL"))
         self.calendars.append(payments, receipt)
         scores = batch.where("score_id IS NOT NULL").withColumn("block", _block_of_day())
-        known = lookup_join(self.calendars.read(), scores.select(_BLOCK).distinct(), _BLOCK, "left_semi")
+        wanted = scores.select(_BLOCK).distinct()
+        known = lookup_join(self.calendars.read(), wanted, _BLOCK, "left_semi")
         changed = [lookup_join(scores, _merged(known), _BLOCK, "left")]
         if self.table.exists():
             sooner = _days_to_payment() < F.coalesce("days_to_payment", F.lit(FOLLOW_UP_DAYS + 1))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapsewatch.features.history import user_totals
 from lapsewatch.features.listening import band_counts, play_band, play_defect
 from lapsewatch.functions.dates import day_number
+from lapsewatch.operators.skew import first_arrivals
 from lapsewatch.schemas import LOG_MEASURES
 from lapsewatch.sources.tables import Receipt, Table
 from lapsewatch.streaming.runner import UpsertStream, cached
@@ -14,6 +15,7 @@ from lapsewatch.streaming.runner import UpsertStream, cached
 class RunningTotals(UpsertStream):
     """Every user's payment and listening totals, from a stream of each."""
 
+    inputs = ("user_transactions", "user_logs")
     table_name, keys = "totals", ("msno",)
 
     def changes(self, transactions: DataFrame, logs: DataFrame) -> DataFrame:
@@ -28,6 +30,7 @@ class DailyUsage(UpsertStream):
     each day, never a set of songs that grows with a busy account.
     """
 
+    inputs = ("play_events",)
     table_name, keys = "daily_log", ("msno", "log_date")
 
     def __init__(self, spark: SparkSession, location: str):
@@ -51,7 +54,7 @@ class DailyUsage(UpsertStream):
             )
         )
         return (
-            facts.dropDuplicates([*self.keys, "fact", "id"])
+            first_arrivals(facts, [*self.keys, "fact", "id"])
             .groupBy(*self.keys, "unusable")
             .agg(
                 *band_counts(),
@@ -60,7 +63,7 @@ class DailyUsage(UpsertStream):
             )
         )
 
-    def store(self, batch: DataFrame, receipt: Receipt) -> None:
+    def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         with cached(batch):
             unusable = F.col("unusable").isNotNull()
             self.quarantine.append(batch.where(unusable).select("unusable.*"), receipt)

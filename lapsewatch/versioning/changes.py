@@ -78,10 +78,11 @@ def row_changes(files: DataFrame) -> DataFrame:
         .drop("digest")
     )
     texts = use_all_cores(files.select("file_id", "csv_text"))
-    lines = data_lines(texts.join(scratch_table(changed, "changed-files"), "file_id"), [*table, "sign"])
+    changed_texts = texts.join(scratch_table(changed, "changed-files"), "file_id")
     sign = F.col("sign")
     return (
-        lines.groupBy(*table, "line")
+        data_lines(changed_texts, [*table, "sign"])
+        .groupBy(*table, "line")
         .agg(surplus)
         .where("sign != 0")
         .groupBy(*table, F.substring_index("line", ",", 1).alias("msno"))

@@ -27,8 +27,8 @@ def delivered_schema(source_table: str) -> StructType:
 
 def numbered_lines(files: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """Every `line` of every file with its `line_no`, from 1. An empty file has one empty line."""
-    lines = files.select(*keep, F.posexplode(F.split("csv_text", LINE_END)).alias("line_no", "line"))
-    return lines.withColumn("line_no", F.col("line_no").cast("long") + 1)
+    lines = F.posexplode(F.split("csv_text", LINE_END)).alias("line_no", "line")
+    return files.select(*keep, lines).withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 
 def is_data_line() -> Column:
@@ -44,11 +44,12 @@ def data_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
 def judged_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The data lines of the four raw tables' files, each with its `status` under its schema."""
     source, line = F.col("source_table"), F.col("line")
-    status = F.coalesce(
-        *(F.when(source == name, line_status(line, delivered_schema(name))) for name in DELIVERED_TABLES)
+    by_table = (
+        F.when(source == name, line_status(line, delivered_schema(name)))
+        for name in DELIVERED_TABLES
     )
     known = files.where(source.isin(*DELIVERED_TABLES))
-    return data_lines(known, [*keep, "source_table"]).withColumn("status", status)
+    return data_lines(known, [*keep, "source_table"]).withColumn("status", F.coalesce(*by_table))
 
 
 def accepted_rows(judged: DataFrame, source_table: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH headers AS (
     SELECT file_id, version_no, source_table, string_split(first_line, ',') AS names
     FROM (
-        SELECT *, regexp_replace(regexp_extract(csv_text, '^[^\r\n]*'), '^\x{FEFF}', '') AS first_line
+        SELECT *,
+               regexp_replace(regexp_extract(csv_text, '^[^\r\n]*'), '^\x{FEFF}', '') AS first_line
         FROM dataset_files
     )
     WHERE first_line <> ''

@@ -10,5 +10,6 @@ SELECT *,
             ELSE 'bad_value' END AS status
 FROM (SELECT *, [nullif(field, '') FOR field IN string_split(line, ',')] AS f FROM data_lines)
 JOIN (
-    VALUES ('train', 'ti'), ('members', 'tiit'), ('transactions', 'tiddiiii'), ('user_logs', 'tiiiiiiid')
+    VALUES ('train', 'ti'), ('members', 'tiit'),
+           ('transactions', 'tiddiiii'), ('user_logs', 'tiiiiiiid')
 ) tables(source_table, kinds) USING (source_table)

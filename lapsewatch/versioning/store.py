@@ -10,12 +10,27 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.skew import lookup_join
 from lapsewatch.schemas import TABLES
 from lapsewatch.session import scratch_table
+from lapsewatch.sources.folders import TextFolder
 from lapsewatch.sources.tables import Table
 
 # Copies of one content that add up to more than this are read by several tasks.
 SPLIT_BYTES = 32 << 20
 
 
+def read_delivery(folder: TextFolder, version: int) -> DataFrame:
+    """A folder's files as one dataset version.
+
+    A path starts with the name of its table, as in `train.csv` or `user_logs/march.csv`.
+    """
+    return folder.read().select(
+        F.xxhash64(F.lit(version), "file_path").alias("file_id"),
+        F.lit(version).alias("version_no"),
+        F.regexp_extract("file_path", "^[^./]*", 0).alias("source_table"),
+        "file_path",
+        "csv_text",
+    )
+
+
 def newest_version(files: DataFrame) -> int | None:
     """The highest version among files or manifest entries, or None without any."""
     return files.agg(F.max("version_no")).first()[0]

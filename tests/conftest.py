@@ -1,13 +1,37 @@
-"""The shared session and the folders of input tables."""
+"""The shared session, the folders of input tables, and a way to run test cases side by side."""
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from lapsewatch.session import build_session, session_settings
+from lapsewatch.session import build_session
 from tests.hostile import hostile_tables
 from tests.support import write_tables
 
+CASES_AT_ONCE = 8
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Start all cases of a `side_by_side` test with the first; each mostly waits for Spark.
+
+    The cases share their fixtures, so those must have module or session scope.
+    """
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.obj
+        names = inspect.signature(test).parameters
+        with ThreadPoolExecutor(CASES_AT_ONCE) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.obj is test):
+                values = pyfuncitem.funcargs | case.callspec.params
+                case.stash[_OUTCOME] = pool.submit(test, *(values[name] for name in names))
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,47 +40,27 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tiny inputs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
     )
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
-@pytest.fixture
-def as_if_large(spark):
-    """Plan as for large data: nothing is broadcast and shuffles keep all their partitions."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, large):
-        yield
-
-
-@pytest.fixture(scope="session")
-def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
-def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def large_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-
-
-@pytest.fixture(scope="session")
-def hostile_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables())
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def inputs(tmp_path_factory):
+    """Folders of input tables by kind: three delivered sizes, odd rows, and no rows."""
+    sizes = {"tiny": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}
+    return {
+        **{kind: os.path.join(os.environ["TEST_DATA_DIR"], name) for kind, name in sizes.items()},
+        "hostile": write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }

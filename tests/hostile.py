@@ -97,13 +97,15 @@ class _Maker(random.Random):
             *(f"run{number}", self.choice(["churn", "Churn", "other"])),
             self.choice(["local", "cluster", "Local", None]),
             *(self.mostly("FINISHED", ["FAILED", "finished"], 0.3), self.moment(0, 1)),
-            *(self.mostly(self.choice([0.7, 0.8]), [None, nan, 1.5], 0.3), self.mostly("path", [None])),
+            self.mostly(self.choice([0.7, 0.8]), [None, nan, 1.5], 0.3),
+            self.mostly("path", [None]),
         )
 
     def trial(self, trial_id):
         setting = self.choice([100, 300]), self.choice([5, 7]), self.choice([0.1, 0.05]), 1.0
         auc = self.mostly(self.choice([0.1, 0.7]), [None, nan, -0.1])
-        return trial_id, f"run{self.randrange(6)}", *setting, self.randrange(2), auc, self.moment(0, 1)
+        run, fold = f"run{self.randrange(6)}", self.randrange(2)
+        return trial_id, run, *setting, fold, auc, self.moment(0, 1)
 
     def csv_line(self, row):
         fields = ["" if value is None else str(value) for value in row]

@@ -9,26 +9,40 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapsewatch.definitions import sql_definition
 from lapsewatch.schemas import TABLES
 from lapsewatch.sources import files
 
 
-def _arrow_table(name, rows):
-    schema = to_arrow_schema(TABLES[name])
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+def as_if_large(spark):
+    """A session that plans as for large data: no broadcasts, and shuffles keep their partitions."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+def _arrow_table(schema, rows):
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def rows_of(spark, columns, rows):
+    """Tuples as a DataFrame with columns written like `name string, n int`."""
+    return spark.createDataFrame(_arrow_table(StructType.fromDDL(columns), rows))
 
 
 def frame(spark, name, rows):
     """Tuples as a DataFrame with the schema of the input table `name`."""
-    return spark.createDataFrame(_arrow_table(name, rows), TABLES[name])
+    return spark.createDataFrame(_arrow_table(TABLES[name], rows), TABLES[name])
 
 
 def write_rows(path, name, rows):
     """Tuples as one Parquet file with the schema of the input table `name`."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(name, rows), path)
+    pq.write_table(_arrow_table(TABLES[name], rows), path)
 
 
 def write_tables(folder, **tables):
@@ -92,20 +106,28 @@ def brute_force_auc(scores, labels):
     return float((np.sign(gaps).mean() + 1) / 2) if gaps.size else None
 
 
+def brute_force_isotonic(trials, hits):
+    """Each point's fit: the greatest, over all starts, of the least rate of a range through it."""
+    trials, hits = (np.concatenate([[0], np.cumsum(counts)]) for counts in (trials, hits))
+    fit = np.zeros(len(trials) - 1)
+    for start in range(len(fit)):
+        rates = (hits[start + 1 :] - hits[start]) / (trials[start + 1 :] - trials[start])
+        fit[start:] = np.maximum(fit[start:], np.minimum.accumulate(rates[::-1])[::-1])
+    return fit.tolist()
+
+
 class Stop(Exception):
     """Stands for a job being stopped."""
 
 
 @contextmanager
-def stopping_before_commit(table_name, after=0):
+def stopping_before_commit(table_name):
     """Stop a job when it has written rows for a table, but before they become part of it."""
-    create, seen = files.create_json, []
+    create = files.create_json
 
     def create_or_stop(spark, location, value):
         if f"/{table_name}/commits/" in location:
-            seen.append(location)
-            if len(seen) > after:
-                raise Stop(f"stopped before {location}")
+            raise Stop(f"stopped before {location}")
         create(spark, location, value)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before"):

@@ -8,10 +8,9 @@ from lapsewatch.insights import queries as insights
 from lapsewatch.modeling import queries as modeling
 from lapsewatch.plans import queries as plans
 from lapsewatch.quality import queries as quality
-from lapsewatch.session import session_settings
 from lapsewatch.streaming import queries as streaming
 from lapsewatch.versioning import queries as versioning
-from tests.support import assert_same_rows, defined
+from tests.support import as_if_large, assert_same_rows, defined
 
 NAMED_LIKE_THEIR_DEFINITION = [
     features.transaction_features,
@@ -82,28 +81,16 @@ DEFINITIONS = {query: query.__name__ for query in NAMED_LIKE_THEIR_DEFINITION} |
     streaming.score_outcome_stream: "score_outcomes",
 }
 
-each_query = pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
 
-
-def assert_matches_definition(spark, query, data_dir):
-    actual, expected = query(spark, data_dir).toArrow(), defined(data_dir, DEFINITIONS[query])
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("query", DEFINITIONS)
+@pytest.mark.parametrize("kind", ["hostile", "sample", "empty"])
+def test_a_query_matches_its_definition(spark, inputs, kind, query):
+    session = as_if_large(spark) if kind == "hostile" else spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    actual = query(session, inputs[kind]).toArrow()
+    expected = defined(inputs[kind], DEFINITIONS[query])
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
-    return actual.num_rows
-
-
-@each_query
-def test_on_the_sample_tables(spark, sample_dir, query):
-    assert assert_matches_definition(spark, query, sample_dir) > 0
-
-
-@each_query
-def test_on_odd_rows_in_another_time_zone(spark, hostile_dir, as_if_large, query):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert assert_matches_definition(spark, query, hostile_dir) > 0
-
-
-@each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_definition(spark, query, empty_dir)
+    assert actual.num_rows > 0 or kind == "empty"
