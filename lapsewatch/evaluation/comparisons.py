@@ -1,6 +1,6 @@
-"""Where a model ranks badly, how two models differ, and whom to contact first."""
+"""Where and when a model ranks badly, and how two models differ."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.scores import latest_scores, prediction, score_outcomes
@@ -80,17 +80,3 @@ def compare_models(score_log: DataFrame, labels: DataFrame) -> DataFrame:
         )
     )
     return agreement.join(areas, ["run_a", "run_b"])
-
-
-def riskiest_by_city(score_log: DataFrame, members: DataFrame, places: int = 50) -> DataFrame:
-    """The users with the highest current scores in each city.
-
-    Spark applies the limit within each task before the shuffle, so a large city stays spread out.
-    """
-    residents = members.where("city IS NOT NULL").select("msno", "city").distinct()
-    by_risk = Window.partitionBy("city").orderBy(F.desc("score"), "msno")
-    return (
-        residents.join(latest_scores(score_log, ["msno"]), "msno")
-        .select("city", F.row_number().over(by_risk).alias("place"), "msno", "score")
-        .where(F.col("place") <= places)
-    )

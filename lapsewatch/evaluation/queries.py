@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.bootstrap import auc_intervals
-from lapsewatch.evaluation.comparisons import (
-    auc_by_day,
-    auc_in_segments,
-    compare_models,
-    riskiest_by_city,
-)
+from lapsewatch.evaluation.comparisons import auc_by_day, auc_in_segments, compare_models
 from lapsewatch.evaluation.curves import (
     calibration_bins,
     judge_thresholds,
@@ -18,6 +13,7 @@ from lapsewatch.evaluation.curves import (
     roc_points,
 )
 from lapsewatch.evaluation.drift import daily_drift
+from lapsewatch.evaluation.retention import riskiest_by_city, upcoming_renewals
 from lapsewatch.evaluation.scores import score_outcomes
 from lapsewatch.features.queries import feature_table
 from lapsewatch.features.subscriptions import user_classes
@@ -25,6 +21,9 @@ from lapsewatch.modeling.requests import VALID, distinct_requests, validate_requ
 from lapsewatch.operators.roc import exact_auc
 from lapsewatch.sources.raw import read_table
 
+# The last day before the month of expiries that the logged scores were made for.
+CAMPAIGN_DAY = 20170131
+
 
 def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = user_classes(read_table(spark, data_dir, "train_labels"))
@@ -89,6 +88,12 @@ def top_risk_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return riskiest_by_city(scores, read_table(spark, data_dir, "members"))
 
 
+def renewals_due(spark: SparkSession, data_dir: str, today: int = CAMPAIGN_DAY) -> DataFrame:
+    """The memberships that are about to run out, with their score and the money at stake."""
+    transactions = read_table(spark, data_dir, "user_transactions")
+    return upcoming_renewals(transactions, read_table(spark, data_dir, "score_log"), today)
+
+
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how far the requested features have drifted from the training table."""
     requests = validate_requests(distinct_requests(read_table(spark, data_dir, "score_requests")))

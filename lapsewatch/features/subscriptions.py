@@ -47,23 +47,23 @@ def user_classes(labels: DataFrame) -> DataFrame:
     )
 
 
-def earliest_purchases(bought: DataFrame) -> DataFrame:
+def earliest_purchases(bought: DataFrame, *extra: Column) -> DataFrame:
     """The first `transaction_date` for each user and expiry; later ones change no label."""
     first = F.min("transaction_date").alias("transaction_date")
-    return bought.groupBy("msno", "expire_date").agg(first)
+    return bought.groupBy("msno", "expire_date").agg(first, *extra)
 
 
-def label_expiries(bought: DataFrame, cutoff: int) -> DataFrame:
+def label_expiries(bought: DataFrame, cutoff: int, *extra: Column) -> DataFrame:
     """Each user's expiries up to `cutoff`, with `is_churn` and the user's `first_purchase` date.
 
     `extended_on` is the date of the earliest purchase that runs beyond the expiry. The user has
-    churned unless that is within the grace period.
+    churned unless that is within the grace period. `extra` aggregates the expiry's own purchases.
     """
     user, earliest = Window.partitionBy("msno"), F.min("transaction_date")
     longer = user.orderBy(F.desc("expire_date")).rowsBetween(Window.unboundedPreceding, -1)
     renewed = _days_between("expire_date", "extended_on") <= GRACE_DAYS
     return (
-        earliest_purchases(bought)
+        earliest_purchases(bought, *extra)
         .withColumns({"extended_on": earliest.over(longer), "first_purchase": earliest.over(user)})
         .where(F.col("expire_date") <= cutoff)
         .withColumn("is_churn", 1 - flag(renewed))

@@ -56,10 +56,12 @@ def sole_object(parsed: Column) -> Column:
 
 def number_text(member: Column) -> Column:
     """The JSON number that a tagged member holds, bare or quoted; booleans are 1 and 0."""
+    quoted = F.regexp_substr(F.substr(member, F.lit(2)), F.lit(rf"\A{_NUMBER}\z"))
     return (
-        F.when(member.rlike(rf"\A(?:{_NUMBER}\||\|{_NUMBER})\z"), F.btrim(member, F.lit("|")))
-        .when(member == "true|", "1")
+        F.when(member == "true|", "1")
         .when(member == "false|", "0")
+        .when(member.startswith("|"), quoted)
+        .when(member.endswith("|"), F.substring_index(member, "|", 1))
     )
 
 
@@ -78,10 +80,9 @@ def whole_value(number: Column) -> Column:
     exponent = F.when(mantissa == number, "0").otherwise(F.substring_index(lowered, "e", -1))
     up_to_last_nonzero = F.rtrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
     decimals = F.length(up_to_last_nonzero) - F.length(F.substring_index(mantissa, ".", 1))
-    return (
-        F.when(number.rlike(r"\A-?[0-9]++\z"), number.try_cast("long"))
-        .when(up_to_last_nonzero.isin("", "-"), 0)
-        .when(
-            exponent.try_cast("int") >= decimals, number.try_cast("decimal(38,0)").try_cast("long")
-        )
+    has_no_fraction = exponent.try_cast("int") >= decimals
+    return F.coalesce(
+        number.try_cast("long"),
+        F.when(up_to_last_nonzero.isin("", "-"), 0),
+        F.when(has_no_fraction, number.try_cast("decimal(38,0)").try_cast("long")),
     )

@@ -1,4 +1,4 @@
-"""Who churns and when: by segment, by cohort and by length of membership."""
+"""Who churns and when: by segment, by plan, by cohort and by length of membership."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,18 @@ def churn_by_segment(labels: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def churn_by_plan(transactions: DataFrame, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
+    """Churn by the plan length and auto-renewal of the latest purchase that set each expiry."""
+    latest = F.max(F.struct("transaction_date", "payment_plan_days", "is_auto_renew"))
+    return (
+        label_expiries(purchases(transactions), cutoff, latest.alias("plan"))
+        .selectExpr("plan.payment_plan_days AS plan_days", "plan.is_auto_renew", "is_churn")
+        .groupBy("plan_days", "is_auto_renew")
+        .agg(F.count("*").alias("expiries"), F.sum("is_churn").alias("churned"))
+        .withColumn("churn_rate", ratio("churned", "expiries"))
+    )
+
+
 def churn_by_cohort(transactions: DataFrame, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
     """For users who first paid in one month: how many were due, and churned, in each month."""
     return (

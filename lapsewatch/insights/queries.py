@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features.queries import feature_table
-from lapsewatch.insights.churn_rates import churn_by_cohort, churn_by_segment, survival_curves
+from lapsewatch.insights.churn_rates import (
+    churn_by_cohort,
+    churn_by_plan,
+    churn_by_segment,
+    survival_curves,
+)
 from lapsewatch.insights.feature_stats import (
     auc_of_each_feature,
     churn_by_decile,
@@ -46,6 +51,11 @@ def segment_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn_by_segment(labels, read_table(spark, data_dir, "members"))
 
 
+def plan_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn at the end of each kind of plan, with and without automatic renewal."""
+    return churn_by_plan(read_table(spark, data_dir, "user_transactions"))
+
+
 def cohort_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly churn of each cohort of first-time payers."""
     return churn_by_cohort(read_table(spark, data_dir, "user_transactions"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.features.subscriptions import purchases
 from lapsewatch.functions.dates import as_date, is_valid_day, month_number
-from lapsewatch.functions.numbers import finite, sum_or_zero
+from lapsewatch.functions.numbers import finite, quotient, sum_or_zero
 from lapsewatch.operators.reshape import stack, union_all
 
 ACTIVITY_WINDOWS = (1, 7, 30)
@@ -15,8 +15,9 @@ ACTIVITY_WINDOWS = (1, 7, 30)
 SKETCH_BITS = 14
 DAILY_MEASURES = ("num_100", "num_unq", "total_secs")
 PERCENTILES = (1, 25, 50, 75, 99)
-# A percentile is off by at most one position in this many.
-RANK_ACCURACY = 4000
+# A KLL sketch of this size misplaces a percentile by under 0.02% of the values, 99 times in 100.
+RANK_SKETCH_SIZE = 16_384
+SKETCHES_PER_MERGE = 1024
 
 
 def _user_days(logs: DataFrame) -> DataFrame:
@@ -111,24 +112,26 @@ def song_variety(plays: DataFrame) -> DataFrame:
 
 
 def monthly_percentiles(logs: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Estimated percentiles of the daily measures in each month, from mergeable summaries."""
-    shares = [pct / 100 for pct in percentiles]
-    values = {name: finite(name).cast("double") for name in DAILY_MEASURES}
-    months = (
-        logs.where(is_valid_day("log_date"))
-        .groupBy(month_number("log_date").alias("log_month"))
-        .agg(
-            *(F.count(value).alias(f"{name}_n") for name, value in values.items()),
-            *(
-                F.percentile_approx(value, shares, RANK_ACCURACY).alias(name)
-                for name, value in values.items()
-            ),
-        )
+    """Estimated percentiles of the daily measures in each month, from KLL sketches.
+
+    The tasks' sketches are merged in two steps, so that no task takes in all of a month's.
+    """
+    sketches = (
+        F.kll_sketch_agg_double(finite(name).cast("double"), RANK_SKETCH_SIZE).alias(name)
+        for name in DAILY_MEASURES
     )
-    cases = {name: {"n_values": f"{name}_n", "estimates": name} for name in values}
-    by_pct = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates"))
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([p / 100 for p in percentiles]))
+    by_pct = F.explode(F.map_from_arrays(F.lit(list(percentiles)), estimates))
     return (
-        months.select("log_month", stack("measure", cases))
-        .select("log_month", "measure", "n_values", by_pct.alias("pct", "estimate"))
+        logs.where(is_valid_day("log_date"))
+        .withColumn("pool", quotient(F.spark_partition_id(), SKETCHES_PER_MERGE))
+        .groupBy(month_number("log_date").alias("log_month"), "pool")
+        .agg(*sketches)
+        .select("log_month", stack("measure", {name: {"sketch": name} for name in DAILY_MEASURES}))
+        .groupBy("log_month", "measure")
+        .agg(F.kll_merge_agg_double("sketch", RANK_SKETCH_SIZE).alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .where("n_values > 0")
+        .select("*", by_pct.alias("pct", "estimate"))
         .select("log_month", "measure", "pct", "n_values", "estimate")
     )

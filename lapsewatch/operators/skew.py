@@ -8,8 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KEY_BUCKETS = 4096
+KEY_BUCKETS = 65_536
 # A bucket is split once it holds this many times its fair share, and at least this many rows.
+# On a large table a part is thus 1/8192 of the rows at most, which keeps thousands of cores busy.
 CROWDING = 8
 SPLIT_ROWS = 20_000
 COPIES_PER_RUN = 10_000
@@ -38,9 +39,9 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if few_splits else rows
 
 
-def key_bucket(keys: Sequence[str]) -> Column:
-    """Which of the `KEY_BUCKETS` a row's key falls in."""
-    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+def key_bucket(keys: Sequence[str], n_buckets: int = KEY_BUCKETS) -> Column:
+    """Which hash bucket a row's key falls in."""
+    return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
 
 
 def crowded_buckets(
@@ -51,7 +52,8 @@ def crowded_buckets(
     One pass over the key columns; a task sends on, and the result holds, at most `KEY_BUCKETS`
     sums.
     """
-    loads = dict(rows.groupBy(key_bucket(keys)).agg(F.sum(load)).collect())
+    counted = rows.groupBy(key_bucket(keys)).agg(F.sum(load)).toArrow()
+    loads = dict(zip(*counted.to_pydict().values()))
     part_load = max(split_load, CROWDING * sum(loads.values()) / KEY_BUCKETS)
     return {bucket: math.ceil(n / part_load) for bucket, n in loads.items() if n > part_load}
 

@@ -11,6 +11,8 @@ from lapsewatch.operators.skew import count_copies, key_bucket
 from lapsewatch.sources.raw import RawTables
 
 HEAVY_SHARE = 0.005
+# An ordinary bucket holds this fraction of what would make it suspect.
+BUCKET_FILL = 0.05
 
 
 def key_overlap(raw: RawTables) -> DataFrame:
@@ -62,7 +64,7 @@ def heavy_accounts(tables: Mapping[str, DataFrame], share: float = HEAVY_SHARE)
         name: rows.where("msno IS NOT NULL").select(F.lit(name).alias("source_table"), "msno")
         for name, rows in tables.items()
     }
-    bucket = key_bucket(["msno"])
+    bucket = key_bucket(["msno"], round(1 / (share * BUCKET_FILL)))
     loads = union_all(keys.values()).groupBy("source_table", bucket).count().collect()
 
     def heavy_in(name: str) -> DataFrame:

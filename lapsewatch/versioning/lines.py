@@ -16,7 +16,6 @@ from lapsewatch.functions.csv_fields import (
 )
 from lapsewatch.schemas import DELIVERED_TABLES, TABLES
 
-LINE_END = r"\r\n?|\n"
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -26,8 +25,13 @@ def delivered_schema(source_table: str) -> StructType:
 
 
 def numbered_lines(files: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
-    """Every `line` of every file with its `line_no`, from 1. An empty file has one empty line."""
-    lines = F.posexplode(F.split("csv_text", LINE_END)).alias("line_no", "line")
+    """Every `line` of every file with its `line_no`, from 1. An empty file has one empty line.
+
+    Lines end at CRLF, LF or CR. Making them alike first is twice as fast as splitting by pattern.
+    """
+    line_feed = F.lit("\n")
+    text = F.replace(F.replace("csv_text", F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
+    lines = F.posexplode(F.split(text, line_feed)).alias("line_no", "line")
     return files.select(*keep, lines).withColumn("line_no", F.col("line_no").cast("long") + 1)
 
 

@@ -42,6 +42,7 @@ NAMED_LIKE_THEIR_DEFINITION = [
     insights.single_feature_auc,
     insights.churn_by_engagement_decile,
     insights.segment_churn_rates,
+    insights.plan_churn_rates,
     insights.cohort_churn_rates,
     insights.subscription_survival,
     insights.usage_by_plan,
@@ -61,6 +62,7 @@ NAMED_LIKE_THEIR_DEFINITION = [
     evaluation.lift_deciles,
     evaluation.model_comparison,
     evaluation.top_risk_by_city,
+    evaluation.renewals_due,
     evaluation.request_feature_drift,
 ]
 DEFINITIONS = {query: query.__name__ for query in NAMED_LIKE_THEIR_DEFINITION} | {
