@@ -77,7 +77,8 @@ def auc_intervals(outcomes: DataFrame, level: float = 0.95, seed: int = 42) -> D
     )
     weight = count_true(F.col("draw") >= edge for edge in _POISSON_CDF)
     intervals = (
-        pools.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(REPLICATES))))
+        pools.repartition(outcomes.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(REPLICATES))))
         .withColumn("draw", uniform_draw(seed, "pool", "replicate"))
         .withColumn("weight", weight)
         .groupBy("run_id", "replicate")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lapsewatch.features.subscriptions import (
     GRACE_DAYS,
@@ -41,12 +42,27 @@ class LapseAlerts(UpsertStream):
         self.cutoff = cutoff
         self.purchases = Table(spark, f"{location}/purchases")
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start or resume. With a later cutoff, the expiries that have come due are judged first.
+
+        A lapsed user sends no payment, so nothing in the stream would bring them up.
+        """
+        receipt = Receipt("cutoff", self.cutoff)
+        if self.table.exists() and not self.table.has_applied(receipt):
+            judged_until = self.table.head().applied.get(receipt.source, 0)
+            come_due = F.col("expire_date").between(judged_until + 1, self.cutoff)
+            self._judge_buyers(self.purchases.read().where(come_due), receipt)
+        return super().start(*streams, every=every)
+
     def changes(self, transactions: DataFrame) -> DataFrame:
         return purchases(transactions).select("msno", "transaction_date", "expire_date")
 
     def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         self.purchases.append(earliest_purchases(batch), receipt)
-        buyers = batch.select("msno").distinct()
+        self._judge_buyers(batch, receipt)
+
+    def _judge_buyers(self, bought: DataFrame, receipt: Receipt | None) -> None:
+        buyers = bought.select("msno").distinct()
 
         def of_buyers(table: Table) -> DataFrame:
             return lookup_join(table.read(), buyers, ["msno"], "left_semi")

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.numbers import quotient
 from lapsewatch.operators.skew import lookup_join
 from lapsewatch.schemas import TABLES
 from lapsewatch.session import scratch_table
@@ -15,6 +16,7 @@ from lapsewatch.sources.tables import Table
 
 # Copies of one content that add up to more than this are read by several tasks.
 SPLIT_BYTES = 32 << 20
+LINES_PER_PAGE = 4096
 
 
 def read_delivery(folder: TextFolder, version: int) -> DataFrame:
@@ -51,10 +53,10 @@ def describe_files(files: DataFrame) -> DataFrame:
 def _hash_listings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     digests = {}
     for batch in batches:
-        for version, entry in zip(batch["version_no"].to_pylist(), batch["entry"].to_pylist()):
+        for version, text in zip(batch["version_no"].to_pylist(), batch["text"].to_pylist()):
             if version not in digests:
                 digests[version] = hashlib.md5(usedforsecurity=False)
-            digests[version].update(entry.encode())
+            digests[version].update(text.encode())
     versions = pa.array(digests, pa.int32())
     texts = pa.array((digest.hexdigest() for digest in digests.values()), pa.string())
     yield pa.record_batch({"version_no": versions, "version_md5": texts})
@@ -63,14 +65,18 @@ def _hash_listings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _listing_digests(manifest: DataFrame) -> DataFrame:
     """The MD5 of each version's listing of digests and paths, in path order.
 
-    MD5 cannot be taken in parts, so a version's listing, one short line for each file, is sorted
-    by Spark and streamed through the hash. It is never held in memory.
+    The lines are sorted and joined into pages in parallel. MD5 cannot be taken in parts, so one
+    task then streams a version's pages through the hash, without holding them in memory.
     """
-    entry = F.concat("digest", F.lit(" "), "file_path", F.lit("\n"))
+    line = F.concat("digest", F.lit(" "), "file_path", F.lit("\n"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
     return (
-        manifest.repartition("version_no")
-        .sortWithinPartitions("version_no", "file_path", "digest")
-        .select("version_no", entry.alias("entry"))
+        manifest.orderBy("version_no", "file_path", "digest")
+        .select("version_no", F.monotonically_increasing_id().alias("position"), line.alias("line"))
+        .groupBy("version_no", quotient("position", LINES_PER_PAGE).alias("page"))
+        .agg(F.array_join(in_order, "").alias("text"))
+        .repartition("version_no")
+        .sortWithinPartitions("version_no", "page")
         .mapInArrow(_hash_listings, "version_no int, version_md5 string")
     )
 

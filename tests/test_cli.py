@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from lapsewatch.cli.main import main
+from lapsewatch.definitions import sql_definition
 from lapsewatch.schemas import TABLES
 from lapsewatch.sources.tables import Table, read_stored
 from tests.support import assert_same_rows, defined, run_sql, stopping_before_commit, tuples
@@ -58,6 +59,34 @@ def test_a_command_writes_its_table(
     assert_same_rows(read_stored(spark, f"{output}/{table}"), defined(inputs["tiny"], definition))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("command", "table", "counted"),
+    [
+        (f"score-members {STUMPS}", "member_scores", "members"),
+        ("validate-requests", "records", "request_validation WHERE status = 'valid'"),
+        ("load-csv --source-table user_logs", "user_logs", "typed_log_lines WHERE status = 'ok'"),
+    ],
+)
+def test_a_command_writes_all_its_rows(spark, inputs, tmp_path_factory, command, table, counted):
+    output, names = tmp_path_factory.mktemp(table), ("request_validation", "typed_log_lines")
+    run(f"{command} --source {inputs['hostile']} --output {output}")
+    views = ", ".join(f"{name} AS ({sql_definition(name)})" for name in names)
+    expected = run_sql(inputs["hostile"], f"WITH {views} FROM {counted}")
+    assert read_stored(spark, f"{output}/{table}").count() == expected.num_rows
+
+
+def test_a_landed_file_is_ingested_and_shown(spark, tmp_path, capsys):
+    (tmp_path / "landing/4/train").mkdir(parents=True)
+    (tmp_path / "landing/4/train/9.csv").write_text("msno,is_churn\nsomeone,1\n")
+    run(f"stream-csv --source {tmp_path}/landing --output {tmp_path}/tables")
+    run(f"show --table {tmp_path}/tables/train")
+    assert "|someone|" in capsys.readouterr().out
+    run(f"folders --table {tmp_path}/tables/train")
+    kind, folder = capsys.readouterr().out.split()
+    assert kind == "current" and tuples(spark.read.parquet(folder)) == [(4, 9, 2, "someone", 1)]
+
+
 def test_from_a_folder_of_csv_files_to_plain_parquet(spark, inputs, tmp_path):
     newest = "SELECT file_path, csv_text FROM dataset_files WHERE version_no = 7"
     for path, text in tuples(run_sql(inputs["hostile"], newest)):
@@ -69,17 +98,19 @@ def test_from_a_folder_of_csv_files_to_plain_parquet(spark, inputs, tmp_path):
     run(f"export --table {tmp_path}/features --output {tmp_path}/plain")
     expected = defined(inputs["hostile"], "versioned_feature_table")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/plain"), expected)
+    run(f"impute --table {tmp_path}/plain --output {tmp_path}")
+    assert read_stored(spark, f"{tmp_path}/imputed_features").count() == expected.num_rows
     with pytest.raises(LookupError, match="no version 2"):
         run(f"versioned-features {store} --version 2 --output {tmp_path}")
 
 
-def test_a_stopped_run_keeps_its_stages_and_its_model_serves(spark, inputs, tmp_path, capsys):
-    source, run_log = f"--source {inputs['hostile']}", f"--run-log {tmp_path}/run_log"
+def test_from_a_stopped_run_to_served_models(spark, inputs, source, tmp_path, capsys):
+    hostile, run_log = f"--source {inputs['hostile']}", f"--run-log {tmp_path}/run_log"
     finished = [Table(spark, f"{tmp_path}/{name}") for name in ("features", "run_log/runs")]
     with stopping_before_commit("scores"):
-        run(f"raw-to-scores {source} --output {tmp_path} {STUMPS}")
+        run(f"raw-to-scores {hostile} --output {tmp_path} {STUMPS}")
     commits = [table.head() for table in finished]
-    run(f"raw-to-scores {source} --output {tmp_path} {STUMPS}")
+    run(f"raw-to-scores {hostile} --output {tmp_path} {STUMPS}")
     assert [table.head() for table in finished] == commits
     scores = read_stored(spark, f"{tmp_path}/scores")
     assert scores.count() == defined(inputs["hostile"], "feature_table").num_rows
@@ -87,7 +118,10 @@ def test_a_stopped_run_keeps_its_stages_and_its_model_serves(spark, inputs, tmp_
     grid = "--n-estimators 1 --max-depth 2 --learning-rate 0.1 --subsample 1 --folds 2"
     run(f"train --features {tmp_path}/features {run_log} --experiment tuned --run-id mine {grid}")
     assert "|mine " in capsys.readouterr().out
-    run(f"score-requests {source} {run_log} --experiment tuned --output {tmp_path}")
+    run(f"score-requests {hostile} {run_log} --experiment tuned --output {tmp_path}")
     expected = run_sql(inputs["hostile"], "SELECT DISTINCT request_id, 'mine' FROM score_requests")
     answers = read_stored(spark, f"{tmp_path}/answers")
     assert_same_rows(answers.select("request_id", "run_id"), expected)
+    run(f"stream-scores --source {source} {run_log} --run-id mine --output {tmp_path}/live")
+    expected = run_sql(inputs["tiny"], "SELECT DISTINCT request_id FROM score_requests")
+    assert_same_rows(read_stored(spark, f"{tmp_path}/live/answers").select("request_id"), expected)

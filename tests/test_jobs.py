@@ -1,5 +1,6 @@
 """Batch jobs account for every row, and can be stopped, run again and replayed."""
 
+import hashlib
 from dataclasses import replace
 
 import pytest
@@ -10,8 +11,16 @@ from lapsewatch.plans.merge_jobs import FeatureStore, ListeningLog, MemberTable
 from lapsewatch.schemas import TOTALS
 from lapsewatch.sources.raw import RawTables, read_raw, read_table
 from lapsewatch.sources.tables import read_stored
-from lapsewatch.versioning.store import DatasetStore
-from tests.support import assert_same_rows, defined, frame, run_sql, stopping_before_commit, tuples
+from lapsewatch.versioning.store import LINES_PER_PAGE, DatasetStore, summarize_versions
+from tests.support import (
+    as_if_large,
+    assert_same_rows,
+    defined,
+    frame,
+    run_sql,
+    stopping_before_commit,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -125,6 +134,18 @@ def test_the_dataset_store_adds_only_what_is_missing(spark, hostile, output):
     assert_same_rows(datasets.checkout(3), files.where("version_no = 3"))
 
 
+def test_a_listing_of_many_pages_is_hashed_in_path_order(spark):
+    manifest = (
+        as_if_large(spark)
+        .range(20 * LINES_PER_PAGE)
+        .selectExpr("1 AS version_no", "string(id) AS file_path", "0 AS n_bytes")
+        .withColumn("digest", F.md5("file_path"))
+    )
+    listing = "".join(f"{digest} {path}\n" for _, path, _, digest in sorted(tuples(manifest)))
+    (version,) = summarize_versions(manifest).collect()
+    assert version.version_md5 == hashlib.md5(listing.encode()).hexdigest()
+
+
 def test_bad_lines_are_quarantined_whole(spark, hostile, output):
     ingest_jobs.run_csv_load(read_table(spark, hostile, "dataset_files"), "transactions", output)
     expected = [

@@ -70,7 +70,7 @@ def test_landed_files_are_ingested_once_across_a_stop(spark, inputs, tmp_path):
     assert_same_rows(stored, zip(places, lines.file_id, lines.line_no))
 
 
-def test_a_late_renewal_withdraws_its_alert(spark, tmp_path):
+def test_alerts_follow_late_renewals_and_a_moving_cutoff(spark, tmp_path):
     job = LapseAlerts(spark, str(tmp_path / "output"))
 
     def alerts_after_buying(bought_on, expiry):
@@ -81,3 +81,6 @@ def test_a_late_renewal_withdraws_its_alert(spark, tmp_path):
     assert alerts_after_buying(20161201, 20170101) == [("a", 20170101, 20170201, None)]
     assert alerts_after_buying(20170201, 20170301) == [("a", 20170101, 20170201, 20170201)]
     assert alerts_after_buying(20170131, 20170302) == []
+    job = LapseAlerts(spark, job.location, cutoff=20170331)
+    alerts = job.catch_up(*job.read_inputs(str(tmp_path)))
+    assert tuples(alerts) == [("a", 20170302, 20170402, None)]
