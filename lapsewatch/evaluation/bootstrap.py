@@ -1,92 +1,107 @@
 """Confidence intervals for AUC by resampling users, at about the cost of one exact AUC.
 
-Three steps avoid ranking the scores again for each replicate:
+Spark ranks a model's scores once and reduces them to a table of `POOLS` by `BANDS` cells at most.
+Replicates are then drawn from that table, whose size does not depend on the data.
 
-1. One ranking tells how many wrongly ordered pairs each user's positives, and each user's
-   negatives, take part in. A replicate's count of such pairs is the product of the two reweighted
-   totals over the original count. That is exact for any change of weights within one class, and
-   right to first order otherwise.
-2. Users are hashed into a fixed number of pools, which are resampled in their place. A very heavy
-   user dominates their pool and so keeps their effect on the interval.
-3. Pools get independent Poisson(1) weights instead of being drawn with replacement.
-
-The last two follow Chamandy et al., "Estimating Uncertainty for Massive Data Streams" (2012).
+* Users are hashed into pools, which are resampled in their place, as in Chamandy et al.,
+  "Estimating Uncertainty for Massive Data Streams" (2012). A very heavy user dominates their pool
+  and so keeps their effect on the interval.
+* Scores are cut into bands. A replicate's wrongly ordered pairs across bands follow exactly from
+  its class counts in each band.
+* Within a band, the ranking tells how many such pairs each pool's positives, and its negatives,
+  take part in. A replicate has the product of the two reweighted totals over the original count.
+  That is exact for any change of weights within one class, and right to first order otherwise.
 """
 
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from lapsewatch.functions.hashing import uniform_draw
-from lapsewatch.functions.numbers import count_true, ratio
 from lapsewatch.operators.ordering import running_totals
 from lapsewatch.operators.roc import CLASSES, by_score, class_sums
-from lapsewatch.operators.skew import lookup_join
+from lapsewatch.operators.skew import key_bucket, lookup_join
+from lapsewatch.schemas import DOUBLE, TEXT, schema_of
 from lapsewatch.session import materialize
 
 POOLS = 2048
-REPLICATES = 600
+BANDS = 64
+REPLICATES = 2000
 MIN_USERS_PER_CLASS = 30
 
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(10)))
-_SUMS = (*CLASSES, "positive_errors", "negative_errors")
+_CELL_SUMS = (*CLASSES, "positive_errors", "negative_errors")
+_INTERVAL_SCHEMA = schema_of(run_id=TEXT, auc=DOUBLE, ci_low=DOUBLE, ci_high=DOUBLE)
 
 
-def _pools(outcomes: DataFrame) -> DataFrame:
-    """Users, class sizes and wrongly ordered pairs for each model and pool of users."""
-    scores = by_score(outcomes, ["run_id"])
-    ranks = running_totals(scores, ["run_id"], ["score"], CLASSES).selectExpr(
+def _cells(outcomes: DataFrame) -> DataFrame:
+    """Class sizes and wrongly ordered pairs for each model, pool of users and band of scores."""
+    scores = by_score(outcomes, ["run_id"]).withColumn("rank", F.lit(1))
+    ranks = running_totals(scores, ["run_id"], ["score"], [*CLASSES, "rank"]).selectExpr(
         "run_id",
         "score",
+        f"{BANDS} * rank_before div rank_total AS band",
         "negatives_total - negatives_before - negatives / 2 AS negatives_above",
         "positives_before + positives / 2 AS positives_below",
     )
-    users = (
+    return (
         lookup_join(outcomes, ranks, ["run_id", "score"])
-        .groupBy("run_id", "msno")
+        .groupBy("run_id", key_bucket(["msno"], POOLS).alias("pool"), "band")
         .agg(
             *class_sums(),
             F.sum(F.col("positives") * F.col("negatives_above")).alias("positive_errors"),
             F.sum(F.col("negatives") * F.col("positives_below")).alias("negative_errors"),
         )
     )
-    return users.groupBy("run_id", F.pmod(F.xxhash64("msno"), F.lit(POOLS)).alias("pool")).agg(
-        F.count("*").alias("n_users"),
-        *(F.count_if(F.col(name) > 0).alias(f"users_with_{name}") for name in CLASSES),
-        *(F.sum(name).cast("double").alias(name) for name in _SUMS),
-    )
 
 
-def _resampled_auc(weight: Column) -> Column:
-    drawn = {name: F.sum(weight * F.col(name)) for name in _SUMS}
-    errors = ratio(drawn["positive_errors"] * drawn["negative_errors"], F.sum("positive_errors"))
-    pairs = drawn["positives"] * drawn["negatives"]
-    return 1 - ratio(F.least(F.zeroifnull(errors), pairs), pairs)
+def _in_lower_bands(counts: np.ndarray) -> np.ndarray:
+    return counts.cumsum(axis=-1) - counts
+
+
+def _reweighted_aucs(sums: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The AUC under each row of pool `weights` that leaves both classes present."""
+    positives, negatives, positive_errors, negative_errors = sums
+    above = _in_lower_bands(negatives.sum(axis=0)[::-1])[::-1]
+    positive_errors = positive_errors - positives * above
+    negative_errors = negative_errors - negatives * _in_lower_bands(positives.sum(axis=0))
+    # A tie is half a wrongly ordered pair, so a band with any has at least this many.
+    original = np.maximum(positive_errors.sum(axis=0), 0.5)
+    positives, negatives = weights @ positives, weights @ negatives
+    within = (weights @ positive_errors) * (weights @ negative_errors) / original
+    errors = within.clip(0, positives * negatives) + negatives * _in_lower_bands(positives)
+    pairs = positives.sum(axis=1) * negatives.sum(axis=1)
+    return 1 - errors.sum(axis=1)[pairs > 0] / pairs[pairs > 0]
+
+
+def _resample(cells: pa.Table, level: float, seed: int) -> pa.Table:
+    """One model's AUC and the ends of its interval; all are null if it lacks a class."""
+    pools, pool = np.unique(cells["pool"].to_numpy(), return_inverse=True)
+    sums, once = np.zeros((len(_CELL_SUMS), len(pools), BANDS)), np.ones(len(pools))
+    sums[:, pool, cells["band"].to_numpy()] = [cells[name].to_numpy() for name in _CELL_SUMS]
+    record, observed = {"run_id": cells["run_id"][0].as_py()}, _reweighted_aucs(sums, once[None])
+    if observed.size:
+        draws = np.random.default_rng(seed).multinomial(len(pools), once / len(pools), REPLICATES)
+        low, high = np.quantile(_reweighted_aucs(sums, draws), [(1 - level) / 2, (1 + level) / 2])
+        record |= {"auc": observed[0], "ci_low": low, "ci_high": high}
+    return pa.Table.from_pylist([record], to_arrow_schema(_INTERVAL_SCHEMA))
 
 
 def auc_intervals(outcomes: DataFrame, level: float = 0.95, seed: int = 42) -> DataFrame:
     """Each model's exact `auc` and its percentile interval, which is null with too few users."""
-    pools = materialize(_pools(materialize(outcomes.select("run_id", "msno", "score", *CLASSES))))
-    pairs = F.sum("positives") * F.sum("negatives")
-    runs = pools.groupBy("run_id").agg(
-        F.sum("n_users").alias("n_users"),
-        ratio(pairs - F.sum("positive_errors"), pairs).alias("auc"),
-        F.least(*(F.sum(f"users_with_{name}") for name in CLASSES)).alias("smaller_class"),
-    )
-    weight = count_true(F.col("draw") >= edge for edge in _POISSON_CDF)
-    intervals = (
-        pools.repartition(outcomes.sparkSession.sparkContext.defaultParallelism)
-        .withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(REPLICATES))))
-        .withColumn("draw", uniform_draw(seed, "pool", "replicate"))
-        .withColumn("weight", weight)
-        .groupBy("run_id", "replicate")
-        .agg(_resampled_auc(F.col("weight")).alias("auc"))
+    outcomes = materialize(outcomes.select("run_id", "msno", "score", *CLASSES))
+    smaller_class = F.least(*(F.count_if(F.col(name) > 0) for name in CLASSES))
+    users = (
+        outcomes.groupBy("run_id", "msno")
+        .agg(*class_sums())
         .groupBy("run_id")
-        .agg(F.percentile("auc", [(1 - level) / 2, (1 + level) / 2]).alias("ends"))
+        .agg(F.count("*").alias("n_users"), (smaller_class >= MIN_USERS_PER_CLASS).alias("enough"))
     )
-    ends = F.when(F.col("smaller_class") >= MIN_USERS_PER_CLASS, F.col("ends"))
-    return runs.join(intervals, "run_id").select(
-        "run_id", "n_users", "auc", ends[0].alias("ci_low"), ends[1].alias("ci_high")
+    ends = (F.when(F.col("enough"), F.col(end)).alias(end) for end in ("ci_low", "ci_high"))
+    return (
+        _cells(outcomes)
+        .groupBy("run_id")
+        .applyInArrow(lambda cells: _resample(cells, level, seed), _INTERVAL_SCHEMA)
+        .join(users, "run_id")
+        .select("run_id", "n_users", "auc", *ends)
     )

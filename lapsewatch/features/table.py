@@ -49,3 +49,21 @@ def history_until(raw: RawTables, cutoff: int) -> RawTables:
         user_transactions=raw.user_transactions.where(paid_in_time),
         user_logs=raw.user_logs.where(is_valid_day_until("log_date", cutoff)),
     )
+
+
+def history_between(raw: RawTables, after: int | None, until: int | None) -> RawTables:
+    """The raw tables with one period of their activity; None leaves that end of it open.
+
+    Dates count as plain numbers and undated rows come first, so adjoining periods lose no row.
+    """
+
+    def in_period(rows: DataFrame, name: str) -> DataFrame:
+        day = F.col(name)
+        rows = rows if after is None else rows.where(day > after)
+        return rows if until is None else rows.where(day.isNull() | (day <= until))
+
+    return replace(
+        raw,
+        user_transactions=in_period(raw.user_transactions, "transaction_date"),
+        user_logs=in_period(raw.user_logs, "log_date"),
+    )

@@ -1,12 +1,12 @@
 """Each batch job run on a folder of input tables, writing to a new place in the shared folder."""
 
-from dataclasses import replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.features.queries import feature_table
-from lapsewatch.functions.numbers import count_true
+from lapsewatch.features.table import history_between
 from lapsewatch.modeling.grids import Grid
 from lapsewatch.modeling.runs import DEFAULT_EXPERIMENT, RunLog
 from lapsewatch.modeling.search import GridSearch
@@ -102,18 +102,9 @@ def user_day_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the feature store delivery by delivery, and return its state after each."""
     raw, store = read_raw(spark, data_dir), FeatureStore(spark, scratch_folder(spark, "refresh"))
-
-    def delivered(rows: DataFrame, day: str, number: int) -> DataFrame:
-        return rows.where(1 + count_true(F.col(day) > end for end in DELIVERY_ENDS) == number)
-
     states = []
-    for number in range(1, len(DELIVERY_ENDS) + 2):
-        delivery = replace(
-            raw,
-            user_transactions=delivered(raw.user_transactions, "transaction_date", number),
-            user_logs=delivered(raw.user_logs, "log_date", number),
-        )
-        store.apply(f"delivery-{number}", delivery)
+    for number, (after, until) in enumerate(pairwise([None, *DELIVERY_ENDS, None]), start=1):
+        store.apply(f"delivery-{number}", history_between(raw, after, until))
         states.append(store.features.read().select(F.lit(number).alias("delivery_no"), "*"))
     return union_all(states)
 

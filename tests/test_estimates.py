@@ -20,6 +20,7 @@ from tests.support import (
     brute_force_auc,
     brute_force_isotonic,
     defined,
+    rows_of,
     run_sql,
     tuples,
 )
@@ -160,12 +161,21 @@ def test_a_report_keeps_its_promise(spark, inputs, check, kind):
     check(as_if_large(spark) if kind == "hostile" else spark, inputs[kind])
 
 
-def test_the_interval_reflects_a_user_with_a_third_of_the_scores(spark):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("n_users", "separation", "heavy_users"),
+    [
+        pytest.param(6000, 1, [("venue", 1, 2)], id="one heavy churner"),
+        pytest.param(600, 1, [("venue", 1, -4), ("venue", 0, -4)], id="one with both labels"),
+        pytest.param(600, 1, [("venue", 1, -3), ("gym", 0, 3)], id="one in each class"),
+        pytest.param(7 * MIN_USERS_PER_CLASS, 2, [], id="just enough churners"),
+        pytest.param(600, 15, [], id="a perfect model"),
+    ],
+)
+def test_the_interval_holds_in_hard_cases(spark, n_users, separation, heavy_users):
+    users = [(str(n), int(n % 7 == 0), separation * (n % 7 == 0)) for n in range(n_users)]
     draw = np.random.default_rng(6)
-    user = np.concatenate([np.arange(6000), np.zeros(3000, int)])
-    churned = (user % 7 == 0).astype(int)
-    score = 1 / (1 + np.exp(-draw.normal(churned + (user == 0))))
-    rows = [("run", str(u), c, s) for u, c, s in zip(user, churned.tolist(), score.tolist())]
-    pairs = spark.createDataFrame(rows, "run_id string, msno string, is_churn int, score double")
+    rows = [("run", user, label, draw.normal(at)) for user, label, at in users + heavy_users * 3000]
+    pairs = rows_of(spark, "run_id string, msno string, is_churn int, score double", rows)
     intervals = auc_intervals(pairs.select("run_id", "msno", *outcome_columns("score")))
     assert_intervals_match(intervals, pairs.toArrow().to_pandas())

@@ -6,9 +6,11 @@ import pytest
 
 from lapsewatch.evaluation import queries as evaluation
 from lapsewatch.features import queries as features
+from lapsewatch.features.table import history_between
 from lapsewatch.insights import queries as insights
 from lapsewatch.modeling import queries as modeling
 from lapsewatch.quality import queries as quality
+from lapsewatch.sources.raw import read_raw
 from lapsewatch.versioning import queries as versioning
 from tests.support import as_if_large
 
@@ -54,6 +56,11 @@ def test_the_feature_table_reads_each_input_once_and_pushes_its_cutoff_down(plan
     assert "LessThanOrEqual(log_date,20170228)" in plan
 
 
+def test_a_delivery_skips_earlier_history_at_the_scan(plan_of):
+    plan = plan_of(lambda *place: history_between(read_raw(*place), 20170131, None).user_logs)
+    assert "GreaterThan(log_date,20170131)" in plan
+
+
 def test_cleaning_members_needs_no_shuffle(plan_of):
     assert "Exchange" not in plan_of(features.member_cleaning)
 
