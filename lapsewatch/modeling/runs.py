@@ -110,7 +110,7 @@ class RunLog:
 
     def record_of(self, run_id: str) -> DataFrame:
         """The run's current record."""
-        return self.runs.read().where(F.col("run_id") == run_id)
+        return self.runs.read(F.col("run_id") == run_id)
 
     def is_finished(self, run_id: str) -> bool:
         """Whether the run is logged with a saved model."""

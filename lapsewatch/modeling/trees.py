@@ -37,16 +37,25 @@ def _leaves_below(nodes: dict[int, Row], at: int, scale: float, path: dict) -> I
         yield from _leaves_below(nodes, child, scale, {**path, feature: (*span, passed)})
 
 
-def leaves_by_tree(spark: SparkSession, model: ChurnModel) -> list[list[Leaf]]:
-    """Each tree's leaves from left to right, read from the node table that Spark ML saves."""
+def _nodes(spark: SparkSession, model: ChurnModel) -> DataFrame:
+    """The node table that Spark ML saves. Within a tree, leaf ids rise from left to right."""
     folder = scratch_folder(spark, "trees")
     model.trees.save(folder)
-    weights = model.trees.treeWeights
-    trees: list[dict[int, Row]] = [{} for _ in weights]
-    for row in spark.read.parquet(f"{folder}/data").collect():
-        trees[row.treeID][row.nodeData.id] = row.nodeData
-    # The ensemble's weighted sum is half the log odds.
-    return [list(_leaves_below(nodes, 0, 2 * weight, {})) for nodes, weight in zip(trees, weights)]
+    return spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+
+
+def _tree_scales(model: ChurnModel) -> np.ndarray:
+    """What turns each tree's prediction into log odds; the weighted sum is half of those."""
+    return 2 * np.array(model.trees.treeWeights)
+
+
+def leaves_by_tree(spark: SparkSession, model: ChurnModel) -> list[list[Leaf]]:
+    """Each tree's leaves with the ways to them."""
+    scales = _tree_scales(model).tolist()
+    trees: list[dict[int, Row]] = [{} for _ in scales]
+    for node in _nodes(spark, model).collect():
+        trees[node.treeID][node.id] = node
+    return [list(_leaves_below(nodes, 0, scale, {})) for nodes, scale in zip(trees, scales)]
 
 
 def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -60,9 +69,12 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
 
 def staged_log_odds(model: ChurnModel, rows: DataFrame, tree_counts: Sequence[int]) -> DataFrame:
     """Each row once for each of `tree_counts`, with the `log_odds` from its first `n_trees`."""
-    trees = leaves_by_tree(rows.sparkSession, model)
-    values = np.array([leaf.log_odds for leaves in trees for leaf in leaves])
-    first_leaf = np.cumsum([0, *map(len, trees[:-1])])
+    ends = _nodes(rows.sparkSession, model).where("leftChild < 0")
+    in_order = [("treeID", "ascending"), ("id", "ascending")]
+    table = ends.select("treeID", "id", "prediction").toArrow().sort_by(in_order)
+    tree = table["treeID"].to_numpy()
+    values = _tree_scales(model)[tree] * table["prediction"].to_numpy()
+    first_leaf = np.unique(tree, return_index=True)[1]
     wanted = np.array(tree_counts) - 1
 
     @F.arrow_udf("array<double>")

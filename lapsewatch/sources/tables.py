@@ -203,12 +203,13 @@ class KeyedTable(Table):
         super().__init__(spark, location, max_writes)
         self.keys = list(keys)
 
-    def read(self) -> DataFrame:
+    def read(self, among: Column | str = "true") -> DataFrame:
+        """The current rows of the keys that meet `among`, a condition that reaches every scan."""
         head = self.head()
-        rows = self._scan(head, head.folders[:1])
+        rows = self._scan(head, head.folders[:1]).where(among)
         if len(head.folders) > 1:
-            changes = self._newest_changes(head)
-            changed_keys = self._scan(head, head.folders[1:]).select(*self.keys)
+            changes = self._newest_changes(head).where(among)
+            changed_keys = self._scan(head, head.folders[1:]).select(*self.keys).where(among)
             untouched = lookup_join(rows, changed_keys, self.keys, "left_anti")
             rows = changes.unionByName(untouched)
         return rows.where("NOT _withdrawn").drop("_change_no", "_withdrawn")

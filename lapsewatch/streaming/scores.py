@@ -60,11 +60,11 @@ class ScoreOutcomes(UpsertStream):
 
     Payment days are kept as bit masks over overlapping blocks of days, so a score's whole
     follow-up period lies in a single row. The range join becomes a lookup, and a busy account's
-    scores are never paired with its payments.
+    scores are never paired with its payments. A batch reads only the stored blocks that it touches.
     """
 
     inputs = ("score_log", "user_transactions")
-    table_name, keys = "outcomes", ("score_id",)
+    table_name, keys = "outcomes", ("block", "score_id")
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -76,15 +76,17 @@ class ScoreOutcomes(UpsertStream):
         return union_all([scores.drop("scored_at"), payments])
 
     def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
+        blocks = {row[0] for row in batch.select(_block_of_day()).distinct().collect()}
+        touched = F.col("block").isin(blocks | {block - 1 for block in blocks})
         payments = _calendars(batch.where("score_id IS NULL"))
         self.calendars.append(payments, receipt)
         scores = batch.where("score_id IS NOT NULL").withColumn("block", _block_of_day())
         wanted = scores.select(_BLOCK).distinct()
-        known = lookup_join(self.calendars.read(), wanted, _BLOCK, "left_semi")
+        known = lookup_join(self.calendars.read().where(touched), wanted, _BLOCK, "left_semi")
         changed = [lookup_join(scores, _merged(known), _BLOCK, "left")]
         if self.table.exists():
             sooner = _days_to_payment() < F.coalesce("days_to_payment", F.lit(FOLLOW_UP_DAYS + 1))
-            changed.append(lookup_join(self.table.read(), payments, _BLOCK).where(sooner))
+            changed.append(lookup_join(self.table.read(touched), payments, _BLOCK).where(sooner))
         outcomes = union_all(changed).withColumn("days_to_payment", _days_to_payment())
         paid_on = day_number(F.date_add("day", "days_to_payment"))
         self.table.upsert(outcomes.withColumn("paid_on", paid_on).drop("paid_days"), receipt)
