@@ -54,7 +54,7 @@ class TextFolder:
         )
 
     def empty_files(self) -> DataFrame:
-        """The files that `scan` leaves out. Each entry of the folder is listed by its own task."""
+        """The files that `scan` leaves out. The tasks share the listing of the subfolders."""
         location, entries = self.location, files.list_names(self.spark, self.location)
 
         def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,12 +62,14 @@ class TextFolder:
             for at in (at for batch in batches for at in batch["id"].to_pylist()):
                 found = system.get_file_info([f"{root}/{entries[at]}"])
                 if not found[0].is_file:
-                    found = system.get_file_info(FileSelector(found[0].path, True, recursive=True))
+                    below = FileSelector(found[0].path, allow_not_found=True, recursive=True)
+                    found = system.get_file_info(below)
                 paths = [f.path[len(root) + 1 :] for f in found if f.is_file and f.size == 0]
                 yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
 
+        n_tasks = min(len(entries), self.spark.sparkContext.defaultParallelism) or 1
         return (
-            self.spark.range(len(entries), numPartitions=max(len(entries), 1))
+            self.spark.range(len(entries), numPartitions=n_tasks)
             .mapInArrow(list_empty, "file_path string")
             .where(~F.col("file_path").rlike("(^|/)[._]"))
             .withColumn("csv_text", F.lit(""))
