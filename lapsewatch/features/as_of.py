@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lapsewatch.features.history import add_up, all_activity
-from lapsewatch.features.subscriptions import TRAINING_CUTOFF, derive_labels
+from lapsewatch.features.history import add_up, all_activity, total_sums
+from lapsewatch.features.subscriptions import TRAINING_CUTOFF, label_expiries, purchases
 from lapsewatch.functions.dates import is_valid_day_until, month_number
 from lapsewatch.operators.reshape import union_all
 from lapsewatch.schemas import TOTALS
@@ -47,14 +47,20 @@ def month_end_totals(transactions: DataFrame, logs: DataFrame, months: Sequence[
 def totals_before_expiry(
     transactions: DataFrame, logs: DataFrame, cutoff: int = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Every expiry up to `cutoff` with its label and the totals of strictly earlier days."""
-    expiries = derive_labels(transactions, cutoff).withColumnRenamed("expire_date", "day")
-    days = add_up(_activity_until(transactions, logs, cutoff), "day")
-    # An expiry sorts before the activity of its own day, which therefore does not reach it.
-    timeline = Window.partitionBy("msno").orderBy("day", F.asc_nulls_last("is_churn"))
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        union_all([expiries, days])
-        .select("msno", F.col("day").alias("expire_date"), "is_churn", *_accumulated(so_far))
-        .where("is_churn IS NOT NULL")
+    """Every expiry up to `cutoff` with its label and the totals of strictly earlier days.
+
+    Expiries are days on the same timeline as the activity, so they are labelled where their
+    totals are accumulated, without a join or another shuffle.
+    """
+    activity = _activity_until(transactions, logs, cutoff)
+    expiries = purchases(transactions).selectExpr("msno", "expire_date AS day", "transaction_date")
+    earlier = Window.partitionBy("msno").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = (
+        union_all([activity, expiries])
+        .groupBy("msno", "day")
+        .agg(F.min("transaction_date").alias("transaction_date"), *total_sums(activity))
+        .select("msno", "day", "transaction_date", *_accumulated(earlier))
+        .where("transaction_date IS NOT NULL")
+        .withColumnRenamed("day", "expire_date")
     )
+    return label_expiries(known, cutoff).select("msno", "expire_date", "is_churn", *TOTALS)

@@ -5,7 +5,7 @@ skip nulls and can be added again, so one definition serves whole tables, single
 deliveries and streams, and a very active account collapses before any shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.reshape import union_all
@@ -41,10 +41,14 @@ def all_activity(transactions: DataFrame, logs: DataFrame) -> DataFrame:
     return union_all([payment_activity(transactions), listening_activity(logs)])
 
 
+def total_sums(activity: DataFrame) -> list[Column]:
+    """Aggregates that add up whichever totals `activity` holds."""
+    return [F.sum(name).alias(name) for name in TOTALS if name in activity.columns]
+
+
 def add_up(activity: DataFrame, *keys: str) -> DataFrame:
-    """Sum whichever totals `activity` holds, by user and any further keys."""
-    sums = (F.sum(name).alias(name) for name in TOTALS if name in activity.columns)
-    return activity.groupBy("msno", *keys).agg(*sums)
+    """The totals by user and any further keys."""
+    return activity.groupBy("msno", *keys).agg(*total_sums(activity))
 
 
 def payment_totals(transactions: DataFrame) -> DataFrame:

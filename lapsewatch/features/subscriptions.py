@@ -48,23 +48,23 @@ def user_classes(labels: DataFrame) -> DataFrame:
 
 
 def earliest_purchases(bought: DataFrame, *extra: Column) -> DataFrame:
-    """The first `transaction_date` for each user and expiry; later ones change no label."""
+    """One row for each user and expiry: its first `transaction_date`, and `extra` aggregates."""
     first = F.min("transaction_date").alias("transaction_date")
     return bought.groupBy("msno", "expire_date").agg(first, *extra)
 
 
-def label_expiries(bought: DataFrame, cutoff: int, *extra: Column) -> DataFrame:
-    """Each user's expiries up to `cutoff`, with `is_churn` and the user's `first_purchase` date.
+def label_expiries(expiries: DataFrame, cutoff: int) -> DataFrame:
+    """The `earliest_purchases` up to `cutoff`, with `is_churn` and the user's `first_purchase`.
 
     `extended_on` is the date of the earliest purchase that runs beyond the expiry. The user has
-    churned unless that is within the grace period. `extra` aggregates the expiry's own purchases.
+    churned unless that is within the grace period.
     """
     user, earliest = Window.partitionBy("msno"), F.min("transaction_date")
     longer = user.orderBy(F.desc("expire_date")).rowsBetween(Window.unboundedPreceding, -1)
     renewed = _days_between("expire_date", "extended_on") <= GRACE_DAYS
     return (
-        earliest_purchases(bought, *extra)
-        .withColumns({"extended_on": earliest.over(longer), "first_purchase": earliest.over(user)})
+        expiries.withColumn("extended_on", earliest.over(longer))
+        .withColumn("first_purchase", earliest.over(user))
         .where(F.col("expire_date") <= cutoff)
         .withColumn("is_churn", 1 - flag(renewed))
     )
@@ -72,7 +72,8 @@ def label_expiries(bought: DataFrame, cutoff: int, *extra: Column) -> DataFrame:
 
 def derive_labels(transactions: DataFrame, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
     """The churn label of every user and expiry date up to `cutoff`."""
-    return label_expiries(purchases(transactions), cutoff).select("msno", "expire_date", "is_churn")
+    expiries = earliest_purchases(purchases(transactions))
+    return label_expiries(expiries, cutoff).select("msno", "expire_date", "is_churn")
 
 
 def membership_spells(transactions: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapsewatch.features.members import SEGMENT_DIMENSIONS, classes_by_segment
 from lapsewatch.features.subscriptions import (
     TRAINING_CUTOFF,
+    earliest_purchases,
     label_expiries,
     membership_spells,
     purchases,
@@ -39,7 +40,7 @@ def churn_by_plan(transactions: DataFrame, cutoff: int = TRAINING_CUTOFF) -> Dat
     """Churn by the plan length and auto-renewal of the latest purchase that set each expiry."""
     latest = F.max(F.struct("transaction_date", "payment_plan_days", "is_auto_renew"))
     return (
-        label_expiries(purchases(transactions), cutoff, latest.alias("plan"))
+        label_expiries(earliest_purchases(purchases(transactions), latest.alias("plan")), cutoff)
         .selectExpr("plan.payment_plan_days AS plan_days", "plan.is_auto_renew", "is_churn")
         .groupBy("plan_days", "is_auto_renew")
         .agg(F.count("*").alias("expiries"), F.sum("is_churn").alias("churned"))
@@ -50,7 +51,7 @@ def churn_by_plan(transactions: DataFrame, cutoff: int = TRAINING_CUTOFF) -> Dat
 def churn_by_cohort(transactions: DataFrame, cutoff: int = TRAINING_CUTOFF) -> DataFrame:
     """For users who first paid in one month: how many were due, and churned, in each month."""
     return (
-        label_expiries(purchases(transactions), cutoff)
+        label_expiries(earliest_purchases(purchases(transactions)), cutoff)
         .groupBy(
             "msno",
             month_number("first_purchase").alias("cohort_month"),

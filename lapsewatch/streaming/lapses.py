@@ -21,7 +21,7 @@ def lapse_alerts(bought: DataFrame, cutoff: int) -> DataFrame:
     """Each churned expiry, the day on which its grace period was over, and any later return."""
     alert_date = day_number(F.date_add(as_date("expire_date"), GRACE_DAYS + 1))
     return (
-        label_expiries(bought, cutoff)
+        label_expiries(earliest_purchases(bought), cutoff)
         .where("is_churn = 1")
         .withColumns({"alert_date": alert_date, "returned_on": F.col("extended_on")})
         .select("msno", "expire_date", "alert_date", "returned_on")

@@ -31,22 +31,22 @@ class LatestScores(UpsertStream):
         )
 
 
-def _block_of_day() -> Column:
-    return F.floor(F.unix_date("day") / _BLOCK_DAYS)
-
-
 def _day_in_block() -> Column:
     return (F.unix_date("day") - F.col("block") * _BLOCK_DAYS).cast("int")
 
 
-def _merged(calendars: DataFrame) -> DataFrame:
-    return calendars.groupBy(_BLOCK).agg(F.bit_or("paid_days").alias("paid_days"))
-
-
 def _calendars(payments: DataFrame) -> DataFrame:
     """For each user and block, one bit for each of the 64 days from its start: did they pay?"""
-    blocks = payments.withColumn("block", F.explode(F.array(_block_of_day() - 1, _block_of_day())))
-    return _merged(blocks.withColumn("paid_days", bit_at(_day_in_block())))
+    return (
+        payments.withColumn("block", F.explode(F.array(F.col("block") - 1, "block")))
+        .groupBy(_BLOCK)
+        .agg(F.bit_or(bit_at(_day_in_block())).alias("paid_days"))
+    )
+
+
+def _near(blocks: set[int], step: int) -> Column:
+    """Whether a row lies in one of the blocks or in its neighbour `step` further on."""
+    return F.col("block").isin(blocks | {block + step for block in blocks})
 
 
 def _days_to_payment() -> Column:
@@ -58,7 +58,7 @@ def _days_to_payment() -> Column:
 class ScoreOutcomes(UpsertStream):
     """Each score with its user's next payment, whichever of the two streams delivers first.
 
-    Payment days are kept as bit masks over overlapping blocks of days, so a score's whole
+    Payment days are turned into bit masks over overlapping blocks of days, so a score's whole
     follow-up period lies in a single row. The range join becomes a lookup, and a busy account's
     scores are never paired with its payments. A batch reads only the stored blocks that it touches.
     """
@@ -68,25 +68,22 @@ class ScoreOutcomes(UpsertStream):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.calendars = Table(spark, f"{location}/payment_calendars")
+        self.payments = Table(spark, f"{location}/payments")
 
     def changes(self, score_log: DataFrame, transactions: DataFrame) -> DataFrame:
         scores = usable_scores(score_log).withColumn("day", F.to_date("scored_at"))
         payments = purchases(transactions).select("msno", as_date("transaction_date").alias("day"))
-        return union_all([scores.drop("scored_at"), payments])
+        events = union_all([scores.drop("scored_at"), payments])
+        return events.withColumn("block", F.floor(F.unix_date("day") / _BLOCK_DAYS))
 
     def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
-        blocks = {row[0] for row in batch.select(_block_of_day()).distinct().collect()}
-        touched = F.col("block").isin(blocks | {block - 1 for block in blocks})
-        payments = _calendars(batch.where("score_id IS NULL"))
-        self.calendars.append(payments, receipt)
-        scores = batch.where("score_id IS NOT NULL").withColumn("block", _block_of_day())
-        wanted = scores.select(_BLOCK).distinct()
-        known = lookup_join(self.calendars.read().where(touched), wanted, _BLOCK, "left_semi")
-        changed = [lookup_join(scores, _merged(known), _BLOCK, "left")]
+        is_score = F.col("score_id").isNotNull()
+        blocks = batch.select("block", is_score).distinct().collect()
+        payments = batch.where(~is_score).select("msno", "day", "block")
+        self.payments.append(payments, receipt)
+        changed = [self._new_scores(batch.where(is_score), {b for b, scored in blocks if scored})]
         if self.table.exists():
-            sooner = _days_to_payment() < F.coalesce("days_to_payment", F.lit(FOLLOW_UP_DAYS + 1))
-            changed.append(lookup_join(self.table.read(touched), payments, _BLOCK).where(sooner))
+            changed.append(self._answered(payments, {b for b, scored in blocks if not scored}))
         outcomes = union_all(changed).withColumn("days_to_payment", _days_to_payment())
         paid_on = day_number(F.date_add("day", "days_to_payment"))
         self.table.upsert(outcomes.withColumn("paid_on", paid_on).drop("paid_days"), receipt)
@@ -94,3 +91,15 @@ class ScoreOutcomes(UpsertStream):
     def read(self) -> DataFrame:
         outcomes = self.table.read()
         return outcomes.select("score_id", "run_id", "msno", "score", "paid_on", "days_to_payment")
+
+    def _new_scores(self, scores: DataFrame, blocks: set[int]) -> DataFrame:
+        """The scores, which fall in `blocks`, with all `paid_days` that are known so far."""
+        in_time = self.payments.read().where(_near(blocks, +1))
+        known = lookup_join(in_time, scores.select("msno").distinct(), ["msno"], "left_semi")
+        return lookup_join(scores, _calendars(known), _BLOCK, "left")
+
+    def _answered(self, payments: DataFrame, blocks: set[int]) -> DataFrame:
+        """The stored scores that new payments, made in `blocks`, answer sooner than before."""
+        stored = self.table.read(_near(blocks, -1))
+        sooner = _days_to_payment() < F.coalesce("days_to_payment", F.lit(FOLLOW_UP_DAYS + 1))
+        return lookup_join(stored, _calendars(payments), _BLOCK).where(sooner)

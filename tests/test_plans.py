@@ -61,6 +61,11 @@ def test_a_delivery_skips_earlier_history_at_the_scan(plan_of):
     assert "GreaterThan(log_date,20170131)" in plan
 
 
+def test_past_totals_and_their_labels_share_one_timeline(plan_of):
+    plan = plan_of(features.point_in_time_training_set)
+    assert plan.count("Exchange") == 2 and "Join" not in plan
+
+
 def test_cleaning_members_needs_no_shuffle(plan_of):
     assert "Exchange" not in plan_of(features.member_cleaning)
 
