@@ -15,11 +15,11 @@ from lapsewatch.evaluation.curves import (
 from lapsewatch.evaluation.drift import daily_drift
 from lapsewatch.evaluation.retention import riskiest_by_city, upcoming_renewals
 from lapsewatch.evaluation.scores import score_outcomes
-from lapsewatch.features.queries import feature_table
 from lapsewatch.features.subscriptions import user_classes
+from lapsewatch.features.table import settled_features
 from lapsewatch.modeling.requests import VALID, distinct_requests, validate_requests
 from lapsewatch.operators.roc import exact_auc
-from lapsewatch.sources.raw import read_table
+from lapsewatch.sources.raw import read_raw, read_table
 
 # The last day before the month of expiries that the logged scores were made for.
 CAMPAIGN_DAY = 20170131
@@ -97,4 +97,5 @@ def renewals_due(spark: SparkSession, data_dir: str, today: int = CAMPAIGN_DAY)
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, how far the requested features have drifted from the training table."""
     requests = validate_requests(distinct_requests(read_table(spark, data_dir, "score_requests")))
-    return daily_drift(feature_table(spark, data_dir), requests.where(F.col("status") == VALID))
+    features = settled_features(read_raw(spark, data_dir))
+    return daily_drift(features, requests.where(F.col("status") == VALID))

@@ -15,6 +15,7 @@ from lapsewatch.features.members import clean_members
 from lapsewatch.functions.dates import is_valid_day_until
 from lapsewatch.operators.skew import count_copies, repeat_rows
 from lapsewatch.schemas import FEATURE_TABLE_COLUMNS, MEMBER_FEATURES
+from lapsewatch.session import materialize
 from lapsewatch.sources.raw import RawTables
 
 
@@ -41,6 +42,15 @@ def build_features(raw: RawTables) -> DataFrame:
     return features_from_totals(raw.train_labels, raw.members, totals)
 
 
+def settled_features(raw: RawTables) -> DataFrame:
+    """The feature table, materialized for plans that shuffle it by its values.
+
+    If a lost task is run again, a sum of doubles may differ in its last digit. Its row would then
+    go to another partition than before, and be counted twice or not at all.
+    """
+    return materialize(build_features(raw))
+
+
 def history_until(raw: RawTables, cutoff: int) -> RawTables:
     """The raw tables without activity that is undated or later than `cutoff` (yyyyMMdd)."""
     paid_in_time = is_valid_day_until("transaction_date", cutoff)

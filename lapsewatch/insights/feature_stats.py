@@ -1,7 +1,8 @@
 """Descriptions of the feature table: distributions, correlations and how features split churners.
 
 Exact order statistics are taken over counted distinct values with `running_totals`, so no
-feature's values are ever gathered in one task.
+feature's values are ever gathered in one task. That shuffles by value, so give these functions a
+stored feature table or `settled_features`.
 """
 
 from collections.abc import Sequence

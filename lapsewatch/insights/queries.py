@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features.queries import feature_table
+from lapsewatch.features.table import settled_features
 from lapsewatch.insights.churn_rates import (
     churn_by_cohort,
     churn_by_plan,
@@ -22,12 +23,12 @@ from lapsewatch.insights.usage import (
     song_variety,
 )
 from lapsewatch.schemas import FEATURES
-from lapsewatch.sources.raw import read_table
+from lapsewatch.sources.raw import read_raw, read_table
 
 
 def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, range, centre and spread of every feature, for churners and stayers."""
-    return profile_features(feature_table(spark, data_dir))
+    return profile_features(settled_features(read_raw(spark, data_dir)))
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +38,12 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each feature alone separates churners from stayers."""
-    return auc_of_each_feature(feature_table(spark, data_dir))
+    return auc_of_each_feature(settled_features(read_raw(spark, data_dir)))
 
 
 def churn_by_engagement_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn in each tenth of the listening measures."""
-    return churn_by_decile(feature_table(spark, data_dir))
+    return churn_by_decile(settled_features(read_raw(spark, data_dir)))
 
 
 def segment_churn_rates(spark: SparkSession, data_dir: str) -> DataFrame:

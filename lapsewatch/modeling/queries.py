@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features.queries import feature_table, point_in_time_training_set
+from lapsewatch.features.table import settled_features
 from lapsewatch.functions.cleaning import is_complete
 from lapsewatch.modeling.examples import (
     balance_report,
@@ -26,8 +27,7 @@ from lapsewatch.modeling.splits import (
 )
 from lapsewatch.modeling.training import Holdout
 from lapsewatch.modeling.validation import backtest, cross_fitted_scores, learning_curve
-from lapsewatch.session import materialize
-from lapsewatch.sources.raw import read_table
+from lapsewatch.sources.raw import read_raw, read_table
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +42,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input for each complete feature row; the number of others is logged."""
-    features = materialize(feature_table(spark, data_dir))
+    features = settled_features(read_raw(spark, data_dir))
     everything, dropped = count_classes(features, True, ~is_complete())
     log.info("dropped %d of %d feature rows for gaps", dropped.n_rows, everything.n_rows)
     return weighted_vectors(features, everything.pos_weight)
@@ -55,7 +55,7 @@ def skipped_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table split 80/20 at random, repeatably."""
-    return split_rows(feature_table(spark, data_dir))
+    return split_rows(settled_features(read_raw(spark, data_dir)))
 
 
 def key_split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,7 +56,7 @@ def split_rows(
     """Add a `side` drawn for each row on its own, repeated rows included.
 
     The draw is a hash of the row's identity; `randomSplit` would give other sides whenever the
-    partitioning changed.
+    partitioning changed. Rows are shuffled by value, so they must be stored or materialized.
     """
     training = uniform_draw(seed, "msno", "row_no") < train_percent / 100
     sided = number_within_user(features).withColumn("side", F.when(training, TRAIN).otherwise(TEST))

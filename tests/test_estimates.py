@@ -161,6 +161,12 @@ def test_a_report_keeps_its_promise(spark, inputs, check, kind):
     check(as_if_large(spark) if kind == "hostile" else spark, inputs[kind])
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("check", [check_active_users, check_unique_songs, check_usage_quantiles])
+def test_a_sketch_keeps_its_promise_once_it_is_too_full_to_be_exact(spark, inputs, check):
+    check(spark, inputs["large"])
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("n_users", "separation", "heavy_users"),
