@@ -12,7 +12,7 @@ from math import inf, nan
 from lapsewatch.schemas import FEATURES
 
 HOT_USER = "venue"
-USERS = [f"user{n}" for n in range(40)] + ["", " ", "User1", "user1 ", "é", "é", "～", "😀"]
+USERS = [f"user{n}" for n in range(40)] + ["", " ", "User1", "user1 ", "é", "e\u0301", "～", "😀"]
 ODD_DAYS = [
     *(None, 0, -20170101, 2017011, 120170101, 20170229, 20170431, 20171301, 20170100, 19000229),
     *(20160229, 19700101, 10000101, 99991231, 15821010, 2**31 - 1, -(2**31)),
@@ -22,7 +22,7 @@ ODD_REALS = [None, nan, inf, -inf, -0.0, -12.5, 86400.0, 86400.5]
 ODD_FIELDS = [
     *("", " 1", "1 ", "+7", "-0", "007", "00000000000012", "2147483647", "2147483648"),
     *("-2147483648", "9223372036854775808", "1.", ".5", "1.5", "1e3", "1E+3", "1e", "NaN"),
-    *("1d", "0x1F", "１２", "7 ", "7\x85", '"7"', "+", "n/a"),
+    *("1d", "0x1F", "１２", "7\u2028", "7\x85", '"7"', "+", "n/a"),
 ]
 HEADERS = {
     "train": "msno,is_churn",
@@ -113,7 +113,7 @@ class _Maker(random.Random):
         return ",".join(self.mostly(fields, [fields[1:], [*fields, ""], [""], [" "]], 0.08))
 
     def csv_text(self, table, lines):
-        header = self.mostly(HEADERS[table], ["﻿" + HEADERS[table], "", "﻿", "a,a"], 0.3)
+        header = self.mostly(HEADERS[table], ["\ufeff" + HEADERS[table], "", "\ufeff", "a,a"], 0.3)
         end = self.choice(["\n", "\r\n", "\r"])
         return self.mostly(end.join([header, *lines]) + self.choice([end, ""]), ["", header], 0.15)
 

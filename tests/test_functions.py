@@ -32,7 +32,7 @@ FLAGS = '"is_male":0,"is_female":1'
 BODIES = [
     *(None, "", " ", "null", "7", '"{}"', "[]", "{}", f"[{{{FLAGS}}}]", f"{{{FLAGS}"),
     *(f" \t\r\n{{ {FLAGS} }}\n", f"{{{FLAGS}}}x", f"{{{FLAGS}}}{{}}", f"{{{FLAGS}}},{{}}"),
-    *(f"{{{FLAGS},}}", f"{{{FLAGS}}}]", f"﻿{{{FLAGS}}}", f"{{{FLAGS}}}\x00"),
+    *(f"{{{FLAGS},}}", f"{{{FLAGS}}}]", f"\ufeff{{{FLAGS}}}", f"{{{FLAGS}}}\x00"),
     *(f'{{}}],"items":[{{"_mark":"_mark"}},{{{FLAGS}}}', f'{{"age_cleaned":["7"-],{FLAGS}}}'),
     *(f'{{{FLAGS}}},{{"_mark":"_mark"}}', f'{{{FLAGS},"is_male":null}}', f"{{{FLAGS}/**/}}"),
     *(f'{{"is_male":"x",{FLAGS}}}', '{"IS_MALE":1,"is_female":0}', f'{{"user":{{{FLAGS}}}}}'),

@@ -66,6 +66,11 @@ def test_past_totals_and_their_labels_share_one_timeline(plan_of):
     assert plan.count("Exchange") == 2 and "Join" not in plan
 
 
+def test_percentiles_read_only_the_date_and_their_measures(plan_of):
+    columns = "log_date:int,num_100:int,num_unq:int,total_secs:double"
+    assert f"ReadSchema: struct<{columns}>" in plan_of(insights.usage_quantiles_approx)
+
+
 def test_cleaning_members_needs_no_shuffle(plan_of):
     assert "Exchange" not in plan_of(features.member_cleaning)
 

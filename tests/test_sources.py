@@ -65,7 +65,7 @@ def test_catalog_tables_are_read_by_name(spark, inputs):
 
 def test_csv_columns_are_found_by_name(spark, tmp_path):
     # The file, with its unreadable age, is made up for the test.
-    text = "﻿gender,signed_up,msno,bd,city\r\nmale,2015,a,30,1\r\n,2016,b,old,2\r\n"
+    text = "\ufeffgender,signed_up,msno,bd,city\r\nmale,2015,a,30,1\r\n,2016,b,old,2\r\n"
     (tmp_path / "members.csv").write_bytes(text.encode())
     members = read_csv(spark, str(tmp_path), "members")
     assert_same_rows(members, [("a", 1, 30, "male"), ("b", 2, None, None)])
@@ -82,7 +82,7 @@ def test_csv_files_that_disagree_on_their_columns_fail(spark, tmp_path):
 
 def test_a_folder_of_texts_reads_back_byte_for_byte(spark, tmp_path):
     texts = [
-        ("train.csv", "﻿msno,is_churn\r\na,1"),
+        ("train.csv", "\ufeffmsno,is_churn\r\na,1"),
         ("empty.csv", ""),
         ("user logs/100% new.csv", "é\r\r\n\n"),
         ("user logs/deeper/empty.csv", ""),
