@@ -52,10 +52,11 @@ def crowded_buckets(
     One pass over the key columns; a task sends on, and the result holds, at most `KEY_BUCKETS`
     sums.
     """
-    counted = rows.groupBy(key_bucket(keys)).agg(F.sum(load)).toArrow()
-    loads = dict(zip(*counted.to_pydict().values()))
-    part_load = max(split_load, CROWDING * sum(loads.values()) / KEY_BUCKETS)
-    return {bucket: math.ceil(n / part_load) for bucket, n in loads.items() if n > part_load}
+    counted = rows.groupBy(key_bucket(keys).alias("bucket")).agg(F.sum(load).alias("load"))
+    large = F.collect_list(F.when(F.col("load") > split_load, F.struct("bucket", "load")))
+    total, loads = counted.agg(F.sum("load"), large).first()
+    part_load = max(split_load, CROWDING * (total or 0) / KEY_BUCKETS)
+    return {bucket: math.ceil(n / part_load) for bucket, n in loads if n > part_load}
 
 
 def lookup_join(
