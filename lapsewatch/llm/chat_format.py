@@ -60,7 +60,7 @@ class ChatTemplate:
 
     def __post_init__(self):
         controls = self.control_strings
-        if len(controls) > 9 or any(_ESCAPE in text or text[:1] in string.digits for text in controls):
+        if len(controls) > 9 or any(_ESCAPE in s or s[:1] in string.digits for s in controls):
             raise ValueError("give up to 9 control strings without a backslash or a leading digit")
         if not all(any(text in mark for text in controls) for mark in self._marks):
             raise ValueError("the start and the end of a turn must each hold a control string")
@@ -102,7 +102,7 @@ class ChatTemplate:
 
     def allows(self, state: Column, role: Column) -> Column:
         """Whether the machine has a transition for `role` in `state`."""
-        moves = {state: list(known.followed_by) for state, known in enumerate(self.roles.values(), 1)}
+        moves = {n: list(known.followed_by) for n, known in enumerate(self.roles.values(), 1)}
         moves[_START] = [name for name, known in self.roles.items() if known.may_open]
         return F.coalesce(F.array_contains(_look_up(moves, state), role), F.lit(False))
 

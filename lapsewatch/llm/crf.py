@@ -57,10 +57,10 @@ class ChainModel:
             into_1 = (best[0] + after_0[1], best[1] + after_1[1])
             came_from.append((into_0[1] > into_0[0], into_1[1] > into_1[0]))
             best = (max(into_0), max(into_1) + sum(map(self.weights.get, names, repeat(0.0))))
-        label, labels = best[1] > best[0], []
+        label, labels = int(best[1] > best[0]), []
         for previous in reversed(came_from):
-            labels.append(int(label))
-            label = previous[label]
+            labels.append(label)
+            label = int(previous[label])
         return labels[::-1]
 
 

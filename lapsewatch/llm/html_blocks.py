@@ -12,7 +12,9 @@ BLOCK_TAGS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 UNSHOWN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title "
     "video".split()
@@ -49,6 +51,7 @@ REGION_WORDS = {
     "header": "byline head header logo masthead meta top topbar",
     "content": "article body content entry main post story text",
 }
+PLAIN_REGIONS = frozenset({"none", "content"})
 
 _REGION_OF_WORD = {word: name for name, words in REGION_WORDS.items() for word in words.split()}
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -83,9 +86,9 @@ class Block(NamedTuple):
 
 
 def _own_region(tag: str, attributes: dict[str, str | None]) -> str | None:
-    if not attributes or tag in ("html", "body"):
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    if not names or tag in ("html", "body"):
         return REGION_OF_TAG.get(tag)
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
     words = _NAME_WORDS.findall(_STATE_CLASS.sub("", names))
     found = {REGION_OF_TAG.get(tag), *(_REGION_OF_WORD.get(word.lower()) for word in words)}
     return next((name for name in REGION_WORDS if name in found), None)
@@ -117,14 +120,18 @@ class _BlockReader(HTMLParser):
         if tag in VOID_TAGS:
             return
         outer, attributes = self._open[-1], dict(attrs)
+        region = _own_region(tag, attributes)
         element = Element(tag, self._container, in_link=outer.in_link or tag == "a")
         element.shown = outer.shown and tag not in UNSHOWN_TAGS and not _is_hidden(attributes)
         self._open.append(element)
         self._open_tags[tag] += 1
-        if tag in BLOCK_TAGS:
-            element.region = _own_region(tag, attributes) or self._container.region
+        # An advert is a block of its own even if its tag is an inline one.
+        if tag in BLOCK_TAGS or region == "advert":
+            if self._pieces:
+                self.end_block()
+            element.region = region or self._container.region
             element.regions = self._container.regions | {element.region}
-            element.tags = self._container.tags | {tag}
+            element.tags = self._container.tags | (BLOCK_TAGS & {tag})
             element.first_block = len(self.blocks)
             self._container = element
 
@@ -175,7 +182,7 @@ def _landmarks(blocks: list[Block]) -> tuple[Element | None, Element | None, Ele
     """The element with the most prose, the headline, and what holds that and the prose after it."""
     mass: Counter[Element | None] = Counter()
     for block in blocks:
-        weight = 1 if block.element.regions <= {"none", "content"} else 0.02
+        weight = 1 if block.element.regions <= PLAIN_REGIONS else 0.02
         mass[block.element.parent] += weight * len(block.text) * (1 - block.link_share)
     core = max(mass, key=mass.get)
     end = core.stop_block if core else len(blocks)
@@ -191,14 +198,16 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     if not blocks:
         return []
     core, headline, story = _landmarks(blocks)
+    # A region around both the headline and the prose, such as a page-wide form, only frames them.
+    frames = (core.regions & headline.regions) - PLAIN_REGIONS if core and headline else set()
     return [
         [
             "bias",
             f"tag={element.tag}",
             f"parent={element.parent and element.parent.tag}",
-            f"nearest={element.region},{element.tag == 'h1'}",
+            f"nearest={'none' if element.region in frames else element.region},{element.tag == 'h1'}",
             *(f"ancestor={tag}" for tag in sorted(element.tags)),
-            *(f"region={region}" for region in sorted(element.regions)),
+            *(f"region={region}" for region in sorted(element.regions - frames)),
             f"words={min((text.count(' ') + 1).bit_length(), 7)}",
             f"links={min(int(link_share * 4 + 0.99), 4)}",
             f"sentence={text[-1] in '.!?'}",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.crf import Chain, ChainModel, fit_chain_model
 from lapsewatch.llm.fitting import bounded_sample
-from lapsewatch.llm.html_blocks import N_GAPS, Block, block_features, leaf_blocks
+from lapsewatch.llm.html_blocks import N_GAPS, PLAIN_REGIONS, Block, block_features, leaf_blocks
 from lapsewatch.session import materialize
 
 # Longer pages are fitted in pieces of this many blocks. They are always decoded whole.
@@ -19,7 +19,7 @@ CHAIN_BLOCKS = 48
 
 def _is_marked_as_main(block: Block) -> bool:
     in_article = not block.element.tags.isdisjoint({"article", "main"})
-    allowed = {"none", "content", "header"} if block.element.tag == "h1" else {"none", "content"}
+    allowed = PLAIN_REGIONS | {"header"} if block.element.tag == "h1" else PLAIN_REGIONS
     return in_article and block.element.regions <= allowed and block.link_share < 0.9
 
 
@@ -66,8 +66,8 @@ def fit_extractor(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for html, main_text in zip(*batch.columns):
-                if chains := [piece._asdict() for piece in _chains(html.as_py(), main_text.as_py())]:
+            for html, text in zip(*batch.columns):
+                if chains := [piece._asdict() for piece in _chains(html.as_py(), text.as_py())]:
                     yield pa.RecordBatch.from_pylist(chains)
 
     pages = labelled_pages.select(*map(F.make_valid_utf8, [html_column, text_column]))

@@ -171,7 +171,7 @@ def fit_quality_model(
 def score_quality(
     docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """Each row's `doc_id`, the `score` of its whole text from 0 to 1, and the passages' `attention`.
+    """Each row's `doc_id`, its whole text's `score` from 0 to 1, and the passages' `attention`.
 
     A null text is scored like an empty one. Every row is scored, also a repeated one or one with
     a null id. No other column is read, and no rows give no rows.

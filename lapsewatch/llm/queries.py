@@ -32,7 +32,8 @@ def is_held_out() -> Column:
 
 def corpus_quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
     """The quality classifier of `docs`, from the labels that are not held out."""
-    return fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return fit_quality_model(docs, labels.where(~is_held_out()))
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

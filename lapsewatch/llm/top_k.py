@@ -120,7 +120,7 @@ def top_k_by_inner_product(
     vector_column: str = "embedding",
     block_components: int = BLOCK_COMPONENTS,
 ) -> DataFrame:
-    """The `k` best candidates of each query, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, `vec_id`, `score`.
 
     Vectors hold integers, see `quantize`. Ties go to the smaller id, and a candidate with the
     query's own id is passed over. A block holds about `block_components` numbers.
