@@ -1,5 +1,6 @@
 """The leaf blocks of a page's DOM, and the features by which the extractor knows them."""
 
+import math
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -200,21 +201,24 @@ def block_features(blocks: list[Block]) -> list[list[str]]:
     core, headline, story = _landmarks(blocks)
     # A region around both the headline and the prose, such as a page-wide form, only frames them.
     frames = (core.regions & headline.regions) - PLAIN_REGIONS if core and headline else set()
-    return [
-        [
+
+    def describe(number: int, block: Block) -> list[str]:
+        text, element, link_share, _ = block
+        nearest = "none" if element.region in frames else element.region
+        return [
             "bias",
             f"tag={element.tag}",
             f"parent={element.parent and element.parent.tag}",
-            f"nearest={'none' if element.region in frames else element.region},{element.tag == 'h1'}",
+            f"nearest={nearest},{element.tag == 'h1'}",
             *(f"ancestor={tag}" for tag in sorted(element.tags)),
             *(f"region={region}" for region in sorted(element.regions - frames)),
             f"words={min((text.count(' ') + 1).bit_length(), 7)}",
-            f"links={min(int(link_share * 4 + 0.99), 4)}",
+            f"links={min(math.ceil(link_share * 4), 4)}",
             f"sentence={text[-1] in '.!?'}",
             f"copyright={'©' in text}",
             f"core={_place(number, core)},{element.parent is core}",
             f"headline={_place(number, headline)}",
             f"story={_place(number, story)},{element.parent is story}",
         ]
-        for number, (text, element, link_share, _) in enumerate(blocks)
-    ]
+
+    return [describe(number, block) for number, block in enumerate(blocks)]
