@@ -1,6 +1,5 @@
 """The churn model: class-weighted gradient-boosted trees in a Spark ML pipeline."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -8,7 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.evaluation.scores import prediction
@@ -16,14 +15,12 @@ from lapsewatch.functions.cleaning import is_complete
 from lapsewatch.modeling.examples import ClassCounts, class_weight
 from lapsewatch.modeling.grids import Setting
 from lapsewatch.modeling.splits import SEED
-from lapsewatch.operators.skew import count_copies
+from lapsewatch.operators.skew import count_copies, repeat_rows
 from lapsewatch.schemas import FEATURES
 from lapsewatch.session import materialize
 
 # Eleven smooth features need few trees, and every level of every tree is a pass over the rows.
 DEFAULT_SETTING = Setting(n_estimators=12, max_depth=3, learning_rate=0.25, subsample=1.0)
-# A leaf needs this many distinct rows, or a fiftieth of a small training set.
-MIN_LEAF_ROWS = 100
 
 VECTOR, LEAVES = "model_vector", "model_leaves"
 _INPUT_PREFIX, _CHANCES = "model_input_", "model_chances"
@@ -103,11 +100,17 @@ class ChurnModel:
         )
 
 
+def tasks_per_fit(spark: SparkSession, fits_at_once: int) -> int:
+    """An even share of the session's cores for each of several fits that run side by side."""
+    return -(-spark.sparkContext.defaultParallelism // fits_at_once)
+
+
 class TrainingSet:
     """Labelled rows laid out once for any number of fits.
 
-    Equal rows become one weighted row, so no repeated user can overload a task. The rest are
-    hashed and sorted by value, which makes a fit independent of the input's order and files.
+    Rows are hashed and sorted by value and by their number among equal rows. That makes a fit
+    independent of the input's order and files, and spreads a repeated user over all tasks. Every
+    level of every tree is a job of `n_tasks` tasks, by default one for each core of the session.
     """
 
     def __init__(
@@ -117,17 +120,18 @@ class TrainingSet:
         pos_weight: float | None = None,
         features: Sequence[str] = FEATURES,
         fills: Mapping[str, float] | None = None,
+        n_tasks: int | None = None,
     ):
         counts.require_both("the training rows")
-        self._counts = counts
+        n_tasks = n_tasks or examples.sparkSession.sparkContext.defaultParallelism
         self._stages = _input_stages(features, fills or {})
         clean, assemble = self._stages
-        identity = [*assemble.getInputCols(), "is_churn"]
-        # Every level of every tree is a Spark job; this balances its tasks against their rows.
-        n_tasks = max(2, math.ceil(math.sqrt(counts.n_rows) / 50))
-        distinct = count_copies(clean.transform(examples).select(identity))
-        ordered = distinct.repartition(n_tasks, *identity).sortWithinPartitions(identity)
-        weight = F.col("copies") * class_weight(pos_weight or counts.pos_weight)
+        values = [*assemble.getInputCols(), "is_churn"]
+        numbered = repeat_rows(count_copies(clean.transform(examples).select(values)), values)
+        ordered = numbered.repartition(n_tasks, *numbered.columns).sortWithinPartitions(
+            numbered.columns
+        )
+        weight = class_weight(pos_weight or counts.pos_weight)
         self._rows = materialize(
             assemble.transform(ordered).select(
                 VECTOR, F.col("is_churn").alias("label"), weight.alias("weight")
@@ -143,9 +147,12 @@ class TrainingSet:
             maxDepth=setting.max_depth,
             stepSize=setting.learning_rate,
             subsamplingRate=setting.subsample,
-            minInstancesPerNode=max(1, min(MIN_LEAF_ROWS, self._counts.n_rows // 50)),
             seed=seed,
         )
         trees = classifier.fit(self._rows)
         trees.setProbabilityCol(_CHANCES).setRawPredictionCol("").setPredictionCol("")
         return ChurnModel(PipelineModel([*self._stages, trees]))
+
+    def losses(self, model: ChurnModel) -> list[float]:
+        """The weighted mean log loss on these rows after each tree. Spark ML counts it double."""
+        return [loss / 2 for loss in model.trees.evaluateEachIteration(self._rows)]

@@ -49,13 +49,15 @@ class Holdout:
         """The labelled, complete rows of one side."""
         return self.rows.where(is_example() & (F.col("side") == side))
 
-    def fit(self, setting: Setting = DEFAULT_SETTING) -> ChurnModel:
+    def fit(self, setting: Setting = DEFAULT_SETTING, n_tasks: int | None = None) -> ChurnModel:
         """A class-weighted model of the whole train side."""
-        return TrainingSet(self.examples(TRAIN), self.train, self.pos_weight).fit(setting)
+        training = TrainingSet(self.examples(TRAIN), self.train, self.pos_weight, n_tasks=n_tasks)
+        return training.fit(setting)
 
 
-def _fit_and_test(run: Run, holdout: Holdout, setting: Setting) -> None:
-    run.model = holdout.fit(setting)
+def fit_and_test(run: Run, holdout: Holdout, setting: Setting, n_tasks: int | None = None) -> None:
+    """Give a run its model of the train side, with its sizes and its AUC on the test side."""
+    run.model = holdout.fit(setting, n_tasks)
     run.figures.update(
         asdict(setting),
         input_rows=holdout.everything.n_rows,
@@ -76,7 +78,7 @@ def train_fixed(
 ) -> str:
     """Fit one setting, test it, save the model and log the run. Returns the run's id."""
     with run_log.recording(experiment, run_id=run_id) as run:
-        _fit_and_test(run, holdout, setting)
+        fit_and_test(run, holdout, setting)
     return run.run_id
 
 
@@ -96,5 +98,5 @@ def train_tuned(
         holdout.train.require_both("the complete rows of the train side")
         examples = holdout.examples(TRAIN)
         search = GridSearch(examples, holdout.pos_weight, grid, run_log.trials, run.run_id)
-        _fit_and_test(run, holdout, search.run(parallel_fits).best)
+        fit_and_test(run, holdout, search.run(parallel_fits).best)
     return run.run_id

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.features.subscriptions import GRACE_DAYS
 from lapsewatch.functions.dates import as_date, date_literal, month_number
-from lapsewatch.modeling.examples import ClassCounts, class_weight, count_classes, is_example
+from lapsewatch.modeling.examples import ClassCounts, count_classes, is_example
 from lapsewatch.modeling.grids import Setting
-from lapsewatch.modeling.model import DEFAULT_SETTING, TrainingSet
+from lapsewatch.modeling.model import DEFAULT_SETTING, TrainingSet, tasks_per_fit
 from lapsewatch.modeling.splits import TRAIN, key_fold
 from lapsewatch.modeling.training import Holdout
 from lapsewatch.modeling.trees import staged_log_odds
@@ -32,13 +32,14 @@ def cross_fitted_scores(
 ) -> DataFrame:
     """Score every example by a model of the other folds; null if those lack a class."""
     examples = materialize(features.where(is_example()).withColumn("fold", key_fold(n_folds)))
-    fold = F.col("fold")
+    fold, n_tasks = F.col("fold"), tasks_per_fit(features.sparkSession, n_folds)
 
     def score_fold(number: int, others: ClassCounts) -> DataFrame:
         held = examples.where(fold == number)
         if not others.has_both:
             return held.withColumn("probability", F.lit(None).cast("double"))
-        return TrainingSet(examples.where(fold != number), others).fit(setting).score(held)
+        training = TrainingSet(examples.where(fold != number), others, n_tasks=n_tasks)
+        return training.fit(setting).score(held)
 
     counts = count_classes(examples, *(fold != number for number in range(n_folds)))
     fits = [partial(score_fold, number, others) for number, others in enumerate(counts)]
@@ -46,26 +47,17 @@ def cross_fitted_scores(
     return scored.select("msno", "is_churn", "fold", "probability")
 
 
-def _log_loss(log_odds: Column) -> Column:
-    against = F.when(F.col("is_churn") == 1, -log_odds).otherwise(log_odds)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against)))
-
-
 def learning_curve(holdout: Holdout, setting: Setting, n_folds: int = 4) -> DataFrame:
     """The fit's loss and the AUC on a held-out fold after every tree of a single model."""
     spark = holdout.rows.sparkSession
     examples, is_held = holdout.examples(TRAIN), key_fold(n_folds) == 0
     fitted, held = count_classes(examples, ~is_held, is_held)
-    model = TrainingSet(examples.where(~is_held), fitted, holdout.pos_weight).fit(setting)
-    sizes = range(1, setting.n_estimators + 1)
-    staged, weight = staged_log_odds(model, examples, sizes), class_weight(holdout.pos_weight)
-    loss = F.sum(weight * _log_loss(F.col("log_odds"))) / F.sum(weight)
-    outcomes = staged.where(is_held).select("n_trees", *outcome_columns("log_odds"))
-    by_size = [
-        staged.where(~is_held).groupBy("n_trees").agg(loss),
-        exact_auc(outcomes, ["n_trees"]).select("n_trees", "auc"),
-    ]
-    losses, areas = map(dict, run_together(spark, [rows.collect for rows in by_size]))
+    training = TrainingSet(examples.where(~is_held), fitted, holdout.pos_weight)
+    model, sizes = training.fit(setting), range(1, setting.n_estimators + 1)
+    losses = dict(zip(sizes, training.losses(model)))
+    staged = staged_log_odds(model, examples.where(is_held), sizes)
+    outcomes = staged.select("n_trees", *outcome_columns("log_odds"))
+    areas = dict(exact_auc(outcomes, ["n_trees"]).select("n_trees", "auc").collect())
     best = max(sizes, key=lambda n: areas.get(n) or 0.0)
     points = ((n, fitted.n_rows, held.n_rows, losses[n], areas.get(n), n == best) for n in sizes)
     records = [dict(zip(CURVE_SCHEMA.names, point)) for point in points]
@@ -80,6 +72,7 @@ def backtest(
     `expiries` are labelled rows with the totals from before their `expire_date`.
     """
     rows, fills = materialize(expiries), dict.fromkeys(TOTALS, 0)
+    n_tasks = tasks_per_fit(rows.sparkSession, len(months) or 1)
 
     def test_month(month: int) -> dict[str, object]:
         known = F.date_add(as_date("expire_date"), GRACE_DAYS) < date_literal(month * 100 + 1)
@@ -87,7 +80,7 @@ def backtest(
         past, tested = count_classes(rows, known, due)
         auc = None
         if past.has_both and tested.has_both:
-            training = TrainingSet(rows.where(known), past, features=TOTALS, fills=fills)
+            training = TrainingSet(rows.where(known), past, None, TOTALS, fills, n_tasks)
             auc = overall_auc(training.fit(setting).score(rows.where(due)))
         figures = (month, past.n_rows, past.positives, tested.n_rows, tested.positives, auc)
         return dict(zip(BACKTEST_SCHEMA.names, figures))
