@@ -1,6 +1,6 @@
 """Member profiles: cleaned for the model, and banded for reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.cleaning import GENDERS, cleaned_age, cleaned_gender
@@ -12,15 +12,16 @@ SEGMENT_DIMENSIONS = ("city", "age_band", "gender")
 UNKNOWN = "unknown"
 
 
+def member_features() -> list[Column]:
+    """What the model learns of a member: the cleaned age and one 0/1 column for each gender."""
+    flags = (flag(F.col("gender") == gender).alias(f"is_{gender}") for gender in GENDERS)
+    return [cleaned_age().alias("age_cleaned"), *flags]
+
+
 def clean_members(members: DataFrame) -> DataFrame:
     """Null out age outliers and odd genders, and add one 0/1 column for each gender."""
-    return members.select(
-        "msno",
-        "city",
-        cleaned_age().alias("age_cleaned"),
-        cleaned_gender().alias("gender_cleaned"),
-        *(flag(F.col("gender") == gender).alias(f"is_{gender}") for gender in GENDERS),
-    )
+    age, *flags = member_features()
+    return members.select("msno", "city", age, cleaned_gender().alias("gender_cleaned"), *flags)
 
 
 def classes_by_segment(user_classes: DataFrame, members: DataFrame) -> DataFrame:

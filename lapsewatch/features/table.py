@@ -11,35 +11,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.features.history import user_totals
-from lapsewatch.features.members import clean_members
+from lapsewatch.features.members import member_features
 from lapsewatch.functions.dates import is_valid_day_until
+from lapsewatch.operators.reshape import union_all
 from lapsewatch.operators.skew import count_copies, repeat_rows
-from lapsewatch.schemas import FEATURE_TABLE_COLUMNS, MEMBER_FEATURES
+from lapsewatch.schemas import FEATURE_TABLE_COLUMNS
 from lapsewatch.session import materialize
 from lapsewatch.sources.raw import RawTables
 
 
-def counted_profiles(members: DataFrame, name: str = "copies") -> DataFrame:
+def counted_profiles(members: DataFrame) -> DataFrame:
     """Each user's distinct cleaned profiles, of which only a few hundred are possible."""
-    return count_copies(clean_members(members).select("msno", *MEMBER_FEATURES), name)
+    return count_copies(members.select("msno", *member_features()))
+
+
+def _labelled_profiles(labels: DataFrame, members: DataFrame) -> DataFrame:
+    """Each user's distinct labels with each of their distinct profiles, and how many `copies`."""
+    both = union_all(
+        [
+            labels.select("msno", F.struct("is_churn").alias("label")),
+            members.where("msno IS NOT NULL").select(
+                "msno", F.struct(*member_features()).alias("profile")
+            ),
+        ]
+    )
+    variants = (
+        F.collect_list(F.col(kind).withField("copies", F.col("copies"))).alias(kind)
+        for kind in ("label", "profile")
+    )
+    return (
+        count_copies(both)
+        .groupBy("msno")
+        .agg(*variants)
+        .withColumn("label", F.explode("label"))
+        .withColumn("profile", F.explode_outer("profile"))
+        .selectExpr(
+            "msno",
+            "label.is_churn",
+            "profile.age_cleaned",
+            "coalesce(profile.is_male, 0) AS is_male",
+            "coalesce(profile.is_female, 0) AS is_female",
+            "label.copies * coalesce(profile.copies, 1) AS copies",
+        )
+    )
+
+
+def _numbered_features(labels: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
+    counted = _labelled_profiles(labels, members).join(totals, "msno", "left")
+    return repeat_rows(counted, ["msno"]).select(*FEATURE_TABLE_COLUMNS, "copy_no")
 
 
 def features_from_totals(labels: DataFrame, members: DataFrame, totals: DataFrame) -> DataFrame:
     """The feature table from per-user totals. Without a member row, the gender flags are 0."""
-    counted = (
-        count_copies(labels.select("msno", "is_churn"), "labels")
-        .join(totals, "msno", "left")
-        .join(counted_profiles(members, "profiles"), "msno", "left")
-        .fillna({"is_male": 0, "is_female": 0, "profiles": 1})
-        .withColumn("copies", F.col("labels") * F.col("profiles"))
-    )
-    return repeat_rows(counted, ["msno"]).select(*FEATURE_TABLE_COLUMNS)
+    return _numbered_features(labels, members, totals).drop("copy_no")
+
+
+def numbered_features(raw: RawTables) -> DataFrame:
+    """The feature table with a `copy_no` that tells equal rows apart."""
+    totals = user_totals(raw.user_transactions, raw.user_logs)
+    return _numbered_features(raw.train_labels, raw.members, totals)
 
 
 def build_features(raw: RawTables) -> DataFrame:
     """The feature table. A user without rows in a history table has nulls from it, not zeros."""
-    totals = user_totals(raw.user_transactions, raw.user_logs)
-    return features_from_totals(raw.train_labels, raw.members, totals)
+    return numbered_features(raw).drop("copy_no")
 
 
 def settled_features(raw: RawTables) -> DataFrame:

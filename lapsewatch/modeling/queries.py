@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.features.queries import feature_table, point_in_time_training_set
-from lapsewatch.features.table import settled_features
+from lapsewatch.features.table import numbered_features, settled_features
 from lapsewatch.functions.cleaning import is_complete
 from lapsewatch.modeling.examples import (
     balance_report,
@@ -23,7 +23,7 @@ from lapsewatch.modeling.splits import (
     assign_by_key,
     deal_into_folds,
     key_side,
-    split_rows,
+    split_copies,
 )
 from lapsewatch.modeling.training import Holdout
 from lapsewatch.modeling.validation import backtest, cross_fitted_scores, learning_curve
@@ -55,7 +55,7 @@ def skipped_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table split 80/20 at random, repeatably."""
-    return split_rows(settled_features(read_raw(spark, data_dir)))
+    return split_copies(numbered_features(read_raw(spark, data_dir)))
 
 
 def key_split_and_folds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from lapsewatch.features.subscriptions import user_labels
 from lapsewatch.functions.hashing import md5_number, uniform_draw
 from lapsewatch.operators.ordering import number_rows, sum_before
 from lapsewatch.operators.skew import count_copies, repeat_rows
+from lapsewatch.schemas import MEMBER_FEATURES
 
 TRAIN, TEST = "train", "test"
 TRAIN_PERCENT = 80
@@ -50,14 +51,20 @@ def number_within_user(features: DataFrame) -> DataFrame:
     return rows.select(*features.columns, (F.col("earlier") + F.col("copy_no")).alias("row_no"))
 
 
-def split_rows(
-    features: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+def split_copies(
+    numbered: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> DataFrame:
-    """Add a `side` drawn for each row on its own, repeated rows included.
+    """Replace the `copy_no` of feature rows by a `side`, drawn for each copy on its own.
 
-    The draw is a hash of the row's identity; `randomSplit` would give other sides whenever the
-    partitioning changed. Rows are shuffled by value, so they must be stored or materialized.
+    The draw is a hash of the user, the profile and that number, and needs no shuffle.
+    `randomSplit` would give other sides whenever the partitioning changed.
     """
-    training = uniform_draw(seed, "msno", "row_no") < train_percent / 100
-    sided = number_within_user(features).withColumn("side", F.when(training, TRAIN).otherwise(TEST))
-    return sided.drop("row_no")
+    training = uniform_draw(seed, "msno", *MEMBER_FEATURES, "copy_no") < train_percent / 100
+    return numbered.withColumn("side", F.when(training, TRAIN).otherwise(TEST)).drop("copy_no")
+
+
+def split_rows(
+    features: DataFrame, train_percent: int = TRAIN_PERCENT, seed: int = SEED
+) -> DataFrame:
+    """The same sides for a stored feature table, whose copies take one shuffle to number again."""
+    return split_copies(repeat_rows(count_copies(features), ["msno"]), train_percent, seed)

@@ -117,14 +117,13 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
 def repeat_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Undo `count_copies`: each row `copies` times, numbered from 0 in `copy_no`.
 
-    A row with very many copies is first cut into runs that different tasks write out.
+    Only a row with very many copies is shuffled: it is cut into runs that different tasks write
+    out. Both kinds of rows come from the same shuffle below, which Spark runs once.
     """
-    last = F.col("copies") - 1
-    starts = F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_PER_RUN).cast("long"))
+    last, many = F.col("copies") - 1, F.col("copies") > COPIES_PER_RUN
+    zero = F.lit(0).cast("long")
+    starts = F.sequence(zero, last, F.lit(COPIES_PER_RUN).cast("long"))
     run = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_RUN - 1), last))
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .repartition(*keys, "_start")
-        .withColumn("copy_no", F.explode(run))
-        .drop("_start", "copies")
-    )
+    dealt = rows.where(many).withColumn("_start", F.explode(starts)).repartition(*keys, "_start")
+    runs = rows.where(~many).withColumn("_start", zero).union(dealt)
+    return runs.withColumn("copy_no", F.explode(run)).drop("_start", "copies")

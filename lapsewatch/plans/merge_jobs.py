@@ -65,14 +65,23 @@ class ListeningLog:
             return
         changes = scratch_table(roll_up_plays(plays), "rolled-up-plays")
         months = {row[0] for row in changes.select(self.table.part).distinct().collect()}
-        stored, changed = self.table.read_parts(months), changes.select(keys)
-        action = F.when(F.count("*") > 1, UPDATED).otherwise(INSERTED)
+        # Under a key that is never null, both uses of the join share its scan and its shuffle.
+        user_day = F.struct(*keys).alias("user_day")
+        marked = lookup_join(
+            self.table.read_parts(months).select("*", user_day),
+            changes.select(user_day, F.lit(True).alias("gains_plays")),
+            ["user_day"],
+            "left",
+        ).drop("user_day")
+        touched, untouched = (
+            marked.where(f"gains_plays IS {test}").drop("gains_plays") for test in ("TRUE", "NULL")
+        )
+        action = F.when(F.count("merge_action") > 0, UPDATED).otherwise(INSERTED)
         merged = (
-            union_all([changes, lookup_join(stored, changed, keys, "left_semi")])
+            union_all([changes, touched])
             .groupBy(keys)
             .agg(*measure_sums(), action.alias("merge_action"))
         )
-        untouched = lookup_join(stored, changed, keys, "left_anti")
         self.table.replace_parts(untouched.unionByName(merged), months, receipt)
 
 
