@@ -5,6 +5,10 @@ passes numbers through doubles, and cannot tell `true` from `"true"`. So every s
 first rewritten as the string `<bare token>|<string content>`, one side being empty. `12`, `"12"`
 and `true` then reach Spark as `12|`, `|12` and `true|`, digit for digit. The rewrite neither
 repairs invalid JSON nor breaks valid JSON.
+
+Spark's parser has fixed guards against hostile input. It refuses a text, valid or not, that nests
+about 1,000 deep, or holds a name of over 50,000 characters or, in an array, a number of over 1,000
+digits.
 """
 
 import json

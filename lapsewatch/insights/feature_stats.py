@@ -5,6 +5,7 @@ feature's values are ever gathered in one task. That shuffles by value, so give
 stored feature table or `settled_features`.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import combinations
 
@@ -31,14 +32,23 @@ def ranked_values(rows: DataFrame, keep: Sequence[str], features: Sequence[str])
     return feature_values(rows, keep, features).withColumn("value", rounded)
 
 
+def _unit_for(largest: float | None) -> float:
+    """A power of two near the largest magnitude; in this unit no square overflows or vanishes."""
+    return math.ldexp(0.5, math.frexp(largest or 1.0)[1])
+
+
 def profile_features(features: DataFrame) -> DataFrame:
     """Gaps, range, mean, spread and exact median of each feature, for churners and stayers."""
     groups, value, n = ["is_churn", "feature"], F.col("value"), F.col("n")
+    values = feature_values(features.where(is_labelled()), ["is_churn"], FEATURES)
+    name = F.concat_ws(" ", *groups)
+    largest = dict(values.groupBy(name).agg(F.max(F.abs(value))).collect())
+    units = {"": 1.0} | {group: _unit_for(magnitude) for group, magnitude in largest.items()}
+    unit = F.map_from_arrays(F.lit(list(units)), F.lit(list(units.values())))[name]
     counted = (
-        feature_values(features.where(is_labelled()), ["is_churn"], FEATURES)
-        .groupBy(*groups, "value")
+        values.groupBy(*groups, "value")
         .agg(F.count(value).alias("n"), F.count_if(value.isNull()).alias("gaps"))
-        .withColumn("mass", value * n)
+        .withColumn("mass", value / unit * n)
     )
 
     def value_at(position: Column) -> Column:
@@ -46,7 +56,7 @@ def profile_features(features: DataFrame) -> DataFrame:
         return F.max(F.when((before <= position) & (position < before + n), value))
 
     mean = ratio("mass_total", "n_total")
-    squares = F.sum(n * (value - mean) * (value - mean))
+    squares = F.sum(n * F.pow(value / unit - mean, 2))
     spread = F.when(F.min(value) < F.max(value), squares).otherwise(0.0)
     middles = [value_at(quotient(F.col("n_total") - step, 2)) for step in (1, 0)]
     return (
@@ -57,8 +67,8 @@ def profile_features(features: DataFrame) -> DataFrame:
             F.sum("gaps").alias("n_missing"),
             F.min(value).alias("min_value"),
             F.max(value).alias("max_value"),
-            F.max(mean).alias("mean_value"),
-            F.when(F.sum(n) > 1, F.sqrt(ratio(spread, F.sum(n) - 1))).alias("stddev_value"),
+            (F.max(mean) * unit).alias("mean_value"),
+            F.when(F.sum(n) > 1, F.sqrt(ratio(spread, F.sum(n) - 1)) * unit).alias("stddev_value"),
             (middles[0] / 2 + middles[1] / 2).alias("median_value"),
         )
     )
@@ -67,7 +77,8 @@ def profile_features(features: DataFrame) -> DataFrame:
 def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of every two columns over the rows where both are finite.
 
-    One pass; each task sends on one row of moments for each two columns.
+    A first pass finds the magnitudes and a second the moments. In both, each task sends on one
+    row for each two columns.
     """
     names = sorted(columns)
     positions = (f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
@@ -82,7 +93,13 @@ def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.when(first.isNotNull(), second).alias("y"),
     )
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
-    pearson = ratio(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    units = [1.0] * len(names) ** 2
+    magnitudes = pairs.groupBy("a", "b").agg(F.max(F.abs("x")), F.max(F.abs("y")))
+    for a, b, *largest in magnitudes.collect():
+        units[a * len(names) + b], units[b * len(names) + a] = map(_unit_for, largest)
+    x = F.col("x") / F.lit(units)[F.col("a") * len(names) + F.col("b")]
+    y = F.col("y") / F.lit(units)[F.col("b") * len(names) + F.col("a")]
+    pearson = ratio(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return (
         pairs.groupBy("a", "b")
         .agg(F.count("x").alias("n_rows"), F.when(both_vary, pearson).alias("correlation"))

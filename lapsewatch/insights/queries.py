@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.features.queries import feature_table
+from lapsewatch.features.subscriptions import derive_labels
 from lapsewatch.features.table import settled_features
 from lapsewatch.insights.churn_rates import (
     churn_by_cohort,
@@ -18,6 +18,7 @@ from lapsewatch.insights.feature_stats import (
 )
 from lapsewatch.insights.usage import (
     active_users,
+    listening_before_expiry,
     listening_by_plan,
     monthly_percentiles,
     song_variety,
@@ -33,7 +34,7 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the features and the label, to spot redundant or leaking inputs."""
-    return correlate_columns(feature_table(spark, data_dir), [*FEATURES, "is_churn"])
+    return correlate_columns(settled_features(read_raw(spark, data_dir)), [*FEATURES, "is_churn"])
 
 
 def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,3 +87,9 @@ def usage_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def unique_songs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's estimated variety of music, which adding up daily unique counts overstates."""
     return song_variety(read_table(spark, data_dir, "play_events"))
+
+
+def usage_before_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening on each of the 60 days before an expiry, for churners and stayers."""
+    expiries = derive_labels(read_table(spark, data_dir, "user_transactions"))
+    return listening_before_expiry(expiries, read_table(spark, data_dir, "user_logs"))

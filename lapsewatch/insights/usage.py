@@ -9,6 +9,7 @@ from lapsewatch.features.subscriptions import purchases
 from lapsewatch.functions.dates import as_date, is_valid_day, month_number
 from lapsewatch.functions.numbers import finite, quotient, sum_or_zero
 from lapsewatch.operators.reshape import stack, union_all
+from lapsewatch.session import materialize
 
 ACTIVITY_WINDOWS = (1, 7, 30)
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
@@ -135,3 +136,48 @@ def monthly_percentiles(logs: DataFrame, percentiles: Sequence[int] = PERCENTILE
         .select("*", by_pct.alias("pct", "estimate"))
         .select("log_month", "measure", "pct", "n_values", "estimate")
     )
+
+
+def listening_before_expiry(expiries: DataFrame, logs: DataFrame, days: int = 60) -> DataFrame:
+    """By month and label: how many expiries had listening, and how much, on each day before them.
+
+    The log is first summed to one row for each user and day. Both sides then meet by user and block
+    of `days` days, so even the busiest account brings only that many rows to a key of the join.
+    """
+    groups, day = ["expire_month", "is_churn"], F.col("day")
+    ends = materialize(
+        expiries.select(
+            "msno",
+            "is_churn",
+            month_number("expire_date").alias("expire_month"),
+            F.unix_date(as_date("expire_date")).alias("end"),
+        )
+    )
+    heard = (
+        _user_days(logs)
+        .groupBy("msno", F.unix_date(as_date("log_date")).alias("day"))
+        .agg(F.sum(finite("total_secs")).alias("seconds"))
+        .withColumn("block", F.floor(day / days))
+    )
+    last_block, before = F.floor(F.col("end") / days), F.col("end") - day
+    active = (
+        ends.withColumn("block", F.explode(F.array(last_block - 1, last_block)))
+        .join(heard, ["msno", "block"])
+        .where(before.between(1, days))
+        .select(*groups, before.alias("days_before"), "day", "seconds")
+    )
+    every_day = (
+        ends.groupBy(groups)
+        .agg(F.count("*").alias("n_expiries"))
+        .withColumn("days_before", F.explode(F.sequence(F.lit(1), F.lit(days))))
+    )
+    return (
+        union_all([every_day, active])
+        .groupBy(*groups, "days_before")
+        .agg(
+            F.max("n_expiries").alias("n_expiries"),
+            F.count(day).alias("n_active"),
+            (F.count(day) / F.max("n_expiries")).alias("active_share"),
+            sum_or_zero("seconds").alias("total_secs"),
+        )
+    )
