@@ -9,15 +9,12 @@ from lapsewatch.features.subscriptions import TRAINING_CUTOFF
 from lapsewatch.features.table import history_until
 from lapsewatch.plans import feature_jobs, ingest_jobs, outputs
 from lapsewatch.plans.merge_jobs import FeatureStore, ListeningLog, MemberTable
-from lapsewatch.sources.folders import TextFolder
-from lapsewatch.sources.raw import read_raw, read_raw_by_digest, read_table
+from lapsewatch.plans.raw_inputs import load_by_digest, load_raw
+from lapsewatch.sources.folders import Folder
+from lapsewatch.sources.raw import read_table
 from lapsewatch.sources.tables import read_stored
-from lapsewatch.versioning.store import (
-    DatasetStore,
-    newest_version,
-    read_delivery,
-    summarize_versions,
-)
+from lapsewatch.versioning.digests import summarize_versions
+from lapsewatch.versioning.store import DatasetStore, newest_version
 
 
 def features(
@@ -30,43 +27,53 @@ def features(
 ) -> None:
     """Build the per-user feature table from the four raw tables, as OUTPUT/features."""
     if digest:
-        raw = read_raw_by_digest(spark, source, dict(digest))
+        raw = load_by_digest(spark, source, dict(digest), output)
     else:
-        raw = read_raw(spark, source, input_format)
+        raw = load_raw(spark, source, input_format, output)
     feature_jobs.run_feature_job(history_until(raw, cutoff) if cutoff else raw, output)
 
 
 def add_version(spark: SparkSession, source: str, store: str, version: int) -> DataFrame:
-    """Put a folder of CSV files into the dataset store as one version."""
+    """Put a folder of files of any size into the dataset store as one version."""
     datasets = DatasetStore(spark, store)
-    datasets.add(read_delivery(TextFolder(spark, source), version))
+    datasets.add_folder(Folder(spark, source), version)
     return summarize_versions(datasets.manifest.read()).orderBy(F.desc("version_no"))
 
 
+def _stored_version(datasets: DatasetStore, version: int | None) -> int:
+    listed = datasets.manifest.read()
+    version = newest_version(listed) if version is None else version
+    if listed.where(F.col("version_no") == version).isEmpty():
+        raise LookupError(f"{datasets.manifest.location} has no version {version}")
+    return version
+
+
+def check_out(spark: SparkSession, store: str, output: str, version: int | None = None) -> None:
+    """Copy a stored version, by default the newest, byte for byte into the empty folder OUTPUT."""
+    datasets = DatasetStore(spark, store)
+    datasets.check_out(_stored_version(datasets, version), Folder(spark, output))
+
+
 def versioned_features(
     spark: SparkSession, store: str, output: str, version: int | None = None
 ) -> None:
     """Build the feature table from a stored dataset version, by default the newest."""
     datasets = DatasetStore(spark, store)
-    listed = datasets.manifest.read()
-    version = newest_version(listed) if version is None else version
-    if listed.where(F.col("version_no") == version).isEmpty():
-        raise LookupError(f"{store} has no version {version}")
-    feature_jobs.run_versioned_feature_job(datasets, version, output)
+    feature_jobs.run_versioned_feature_job(datasets, _stored_version(datasets, version), output)
 
 
 def refresh_features(
     spark: SparkSession, source: str, delivery: str, output: str, input_format: str = "parquet"
 ) -> None:
     """Merge a delivery of new payments and listening into OUTPUT/features."""
-    FeatureStore(spark, output).apply(delivery, read_raw(spark, source, input_format))
+    FeatureStore(spark, output).apply(delivery, load_raw(spark, source, input_format, output))
 
 
 def audit(
     spark: SparkSession, source: str, output: str, input_format: str = "parquet"
 ) -> DataFrame:
     """Count rows and users at each stage of the feature job, as OUTPUT/audit."""
-    return feature_jobs.run_audit_job(read_raw(spark, source, input_format), output)
+    return feature_jobs.run_audit_job(load_raw(spark, source, input_format, output), output)
 
 
 def labels(spark: SparkSession, source: str, output: str, cutoff: int = TRAINING_CUTOFF) -> None:
@@ -129,6 +136,7 @@ def upsert_members(
 COMMANDS = (
     features,
     add_version,
+    check_out,
     versioned_features,
     refresh_features,
     audit,

@@ -8,10 +8,13 @@ from lapsewatch.modeling.grids import PRESET_GRIDS, Setting
 from lapsewatch.modeling.model import DEFAULT_SETTING
 from lapsewatch.modeling.runs import DEFAULT_EXPERIMENT, RunLog
 from lapsewatch.modeling.search import PARALLEL_FITS
-from lapsewatch.plans import scoring_jobs
+from lapsewatch.plans import run_import, scoring_jobs
+from lapsewatch.plans.promotion import CANDIDATE_SETTING, Promotion
+from lapsewatch.plans.raw_inputs import load_raw
 from lapsewatch.plans.raw_to_scores import RawToScores
 from lapsewatch.plans.training_job import run_training_job
-from lapsewatch.sources.raw import read_raw, read_table
+from lapsewatch.sources.raw import read_table
+from lapsewatch.versioning.store import DatasetStore
 
 
 def train(
@@ -61,7 +64,7 @@ def score_requests(
 ) -> DataFrame:
     """Answer every request, as OUTPUT/answers, with a run's model or the experiment's best."""
     runs, requests = RunLog(spark, run_log), read_table(spark, source, "score_requests")
-    served = run_id or runs.run_to_serve(experiment)
+    served = run_id or Promotion(runs, experiment).run_to_serve()
     answers = scoring_jobs.run_request_scoring(runs, served, requests, output)
     return answers.groupBy("run_id", "status").count()
 
@@ -74,7 +77,7 @@ def score_members(
     setting: Setting = DEFAULT_SETTING,
 ) -> None:
     """Train a model that fills gaps and score every member, as OUTPUT/member_scores."""
-    scoring_jobs.run_member_scoring(read_raw(spark, source, input_format), output, setting)
+    scoring_jobs.run_member_scoring(load_raw(spark, source, input_format, output), output, setting)
 
 
 def raw_to_scores(
@@ -94,4 +97,23 @@ def raw_to_scores(
         job.run()
 
 
-COMMANDS = (train, score_requests, score_members, raw_to_scores)
+def retrain(
+    spark: SparkSession,
+    store: str,
+    run_log: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    setting: Setting = CANDIDATE_SETTING,
+) -> DataFrame:
+    """Train on each new dataset version, and serve its model if that beats the served one."""
+    promotion = Promotion(RunLog(spark, run_log), experiment)
+    return promotion.catch_up(DatasetStore(spark, store), setting).orderBy("version_no")
+
+
+def import_runs(spark: SparkSession, source: str, run_log: str) -> DataFrame:
+    """Add the earlier runs and trials of the source to a run log, and show all its runs."""
+    runs, trials = (read_table(spark, source, name) for name in ("model_runs", "cv_trials"))
+    run_import.import_runs(runs, trials, run_log)
+    return run_import.logged_runs(RunLog(spark, run_log))
+
+
+COMMANDS = (train, retrain, import_runs, score_requests, score_members, raw_to_scores)

@@ -3,9 +3,9 @@
 from lapsewatch.cli.reports import REPORTS
 from lapsewatch.cli.streams import STREAMS
 from lapsewatch.modeling.grids import PRESET_GRIDS, Setting
+from lapsewatch.plans.raw_inputs import INPUT_FORMATS
 from lapsewatch.plans.raw_to_scores import STAGES
 from lapsewatch.schemas import DELIVERED_TABLES
-from lapsewatch.sources.raw import INPUT_FORMATS
 
 
 def name_and_value(text: str) -> tuple[str, str]:

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.modeling.runs import DEFAULT_EXPERIMENT, RunLog
+from lapsewatch.plans.promotion import Promotion
 from lapsewatch.session import session_settings
-from lapsewatch.sources.folders import TextFolder, small_file_settings
+from lapsewatch.sources.folders import Folder, small_file_settings
 from lapsewatch.streaming.csv_arrivals import CsvArrivals
 from lapsewatch.streaming.lapses import LapseAlerts
 from lapsewatch.streaming.requests import RequestHealth, RequestScoring
@@ -68,7 +69,8 @@ def stream_scores(
 ) -> None:
     """Answer requests as they arrive, with a run's model or the experiment's best."""
     runs = RunLog(spark, run_log)
-    job = RequestScoring(spark, output, runs.load_model(run_id or runs.run_to_serve(experiment)))
+    served = run_id or Promotion(runs, experiment).run_to_serve()
+    job = RequestScoring(spark, output, runs.load_model(served))
     _run(job, job.read_inputs(source, files_per_batch), every)
 
 
@@ -78,11 +80,12 @@ def stream_csv(
     output: str,
     every: str | None = None,
     files_per_batch: int | None = None,
-) -> None:
-    """Ingest CSV files as they land at SOURCE/<version>/<table>/<file id>.csv."""
-    job = CsvArrivals(spark, output, TextFolder(spark, source))
+) -> DataFrame:
+    """Ingest CSV files as they land at SOURCE/<version>/<table>/<file id>.csv; show all others."""
+    job = CsvArrivals(spark, output, Folder(spark, source))
     with session_settings(spark, small_file_settings(spark)):
         _run(job, [job.arrivals(files_per_batch)], every)
+    return job.passed_over()
 
 
 COMMANDS = (stream, stream_alerts, stream_scores, stream_csv)

@@ -33,6 +33,14 @@ def split_fields(line: Column | str) -> Column:
     return F.split(line, ",")
 
 
+def split_quoted_fields(line: Column) -> Column:
+    """Like `split_fields`, but a field in double quotes loses them and may hold commas."""
+    field = r'(?:"([^"]*+)"|([^,]*+)),'
+    one_to_a_line = F.regexp_replace(F.concat(line, F.lit(",")), field, "\n$1$2")
+    unquoted = F.split(F.substr(one_to_a_line, F.lit(2)), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(split_fields(line))
+
+
 def fits(field: Column, kind: DataType) -> Column:
     """Whether a non-empty field is a value of the type."""
     if kind == TEXT:

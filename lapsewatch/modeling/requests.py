@@ -71,6 +71,11 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def without_valid_bodies(validated: DataFrame) -> DataFrame:
+    """Null out the bodies that no quarantine needs, before the requests are stored."""
+    return validated.withColumn("body", F.when(F.col("status") != VALID, F.col("body")))
+
+
 def rejected_requests(validated: DataFrame) -> DataFrame:
     """The requests that failed validation, with their body and the reason."""
     return validated.where(F.col("status") != VALID).selectExpr(

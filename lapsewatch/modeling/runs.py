@@ -16,7 +16,7 @@ from lapsewatch.modeling.model import ChurnModel
 from lapsewatch.schemas import DOUBLE, INT, LONG, TABLES, TEXT, schema_of
 from lapsewatch.session import small_frame
 from lapsewatch.sources import files
-from lapsewatch.sources.tables import KeyedTable, Table
+from lapsewatch.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,14 @@ RUN_FIGURES = schema_of(
     subsample=DOUBLE,
 )
 RUN_SCHEMA = StructType(
-    [*TABLES["model_runs"], *RUN_FIGURES, *schema_of(parameters=MapType(TEXT, TEXT))]
+    [
+        *TABLES["model_runs"],
+        *RUN_FIGURES,
+        *schema_of(parameters=MapType(TEXT, TEXT), version_no=INT, version_md5=TEXT),
+    ]
+)
+TRIAL_SCHEMA = StructType(
+    [*TABLES["cv_trials"], *schema_of(fit_rows=LONG, held_rows=LONG, fingerprint=TEXT)]
 )
 
 
@@ -71,13 +78,21 @@ class Run:
 
 
 class RunLog:
-    """A folder with a table of runs, a table of their trials, and their saved models."""
+    """A folder of run records, their trials and their saved models, which many jobs may share."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualified(spark, location)
-        self.runs = KeyedTable(spark, f"{location}/runs", ["run_id"])
-        self.trials = Table(spark, f"{location}/trials")
+        self.records = Journal(spark, f"{location}/runs", RUN_SCHEMA)
+        self.trials = Journal(spark, f"{location}/trials", TRIAL_SCHEMA)
+
+    def runs(self) -> DataFrame:
+        """One record for each run: the finished one, or else the last of its latest attempt."""
+        status = F.col("run_status")
+        progress = (status == FINISHED, F.col("started_at"), status != RUNNING)
+        furthest_first = Window.partitionBy("run_id").orderBy(*map(F.desc, progress))
+        ranked = self.records.read().withColumn("age", F.row_number().over(furthest_first))
+        return ranked.where("age = 1").drop("age")
 
     @contextmanager
     def recording(
@@ -93,7 +108,7 @@ class RunLog:
 
         def record(status: str, **details: object) -> None:
             row = {"run_id": run.run_id, "run_status": status, **started, **details}
-            self.runs.upsert(small_frame(self.spark, [row], RUN_SCHEMA))
+            self.records.append(small_frame(self.spark, [row], RUN_SCHEMA))
 
         if run_id and self.is_finished(run_id):
             raise ValueError(f"run {run_id} has already finished")
@@ -110,7 +125,7 @@ class RunLog:
 
     def record_of(self, run_id: str) -> DataFrame:
         """The run's current record."""
-        return self.runs.read(F.col("run_id") == run_id)
+        return self.runs().where(F.col("run_id") == run_id)
 
     def is_finished(self, run_id: str) -> bool:
         """Whether the run is logged with a saved model."""
@@ -125,12 +140,12 @@ class RunLog:
 
     def run_to_serve(self, experiment: str) -> str:
         """The id of the experiment's best run, or of its newest if none could be tested."""
-        runs = self.runs.read().where(F.col("experiment") == experiment)
+        runs = self.runs().where(F.col("experiment") == experiment)
         chosen = best_runs(runs).first() or _with_models(runs).orderBy(F.desc("started_at")).first()
         if chosen is None:
             raise LookupError(f"{self.location} has no finished run of experiment {experiment!r}")
         return chosen.run_id
 
     def _model_path(self, run_id: str) -> str | None:
-        records = _with_models(self.record_of(run_id)).collect() if self.runs.exists() else []
+        records = _with_models(self.record_of(run_id)).collect()
         return records[0].model_path if records else None

@@ -5,7 +5,7 @@ import secrets
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 from statistics import fmean
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +14,18 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.modeling.examples import ClassCounts, count_classes
 from lapsewatch.modeling.grids import SETTING_COLUMNS, Grid, Setting
-from lapsewatch.modeling.model import TrainingSet
-from lapsewatch.modeling.runs import utc_now
+from lapsewatch.modeling.model import TrainingSet, tasks_per_fit
+from lapsewatch.modeling.runs import TRIAL_SCHEMA, utc_now
 from lapsewatch.modeling.splits import key_fold
 from lapsewatch.modeling.trees import staged_log_odds
 from lapsewatch.operators.roc import exact_auc, outcome_columns, overall_auc
-from lapsewatch.schemas import BOOLEAN, DOUBLE, LONG, TABLES, schema_of
+from lapsewatch.schemas import BOOLEAN, DOUBLE, FEATURES, schema_of
 from lapsewatch.session import run_together, small_frame
-from lapsewatch.sources.tables import Table
+from lapsewatch.sources.journal import Journal
 
 log = logging.getLogger(__name__)
 
 PARALLEL_FITS = 8
-TRIAL_SCHEMA = StructType([*TABLES["cv_trials"], *schema_of(fit_rows=LONG, held_rows=LONG)])
 REPORT_SCHEMA = StructType(
     [TRIAL_SCHEMA[name] for name in (*SETTING_COLUMNS, "fold", "fit_rows", "held_rows", "auc")]
     + schema_of(mean_auc=DOUBLE, is_best=BOOLEAN).fields
@@ -82,10 +81,16 @@ class GridSearch:
 
     Folds are cut by user. Settings that differ only in their number of trees share one fit, whose
     first trees are judged for the smaller ones; that saves about half the trees of a preset grid.
+    A logged trial is used again only if it was made with the same examples, folds and class weight.
     """
 
     def __init__(
-        self, examples: DataFrame, pos_weight: float | None, grid: Grid, trials: Table, run_id: str
+        self,
+        examples: DataFrame,
+        pos_weight: float | None,
+        grid: Grid,
+        trials: Journal,
+        run_id: str,
     ):
         self._examples, self._pos_weight, self._grid = examples, pos_weight, grid
         self._trials, self._run_id = trials, run_id
@@ -102,8 +107,10 @@ class GridSearch:
                     missing[fold, replace(setting, n_estimators=0)].append(setting)
         log.info("run %s: %d trials logged, %d fits to go", self._run_id, len(aucs), len(missing))
         needed = list({fold for fold, _ in missing})
-        prepared = run_together(spark, [partial(self._training_set, fold) for fold in needed])
-        training = dict(zip(needed, prepared))
+        n_fits = len(folds) * len({replace(setting, n_estimators=0) for setting in settings})
+        n_tasks = tasks_per_fit(spark, min(parallel_fits, n_fits))
+        layouts = [partial(self._training_set, fold, n_tasks) for fold in needed]
+        training = dict(zip(needed, run_together(spark, layouts)))
         fits = [
             partial(self._try, training[fold], fold, alike) for (fold, _), alike in missing.items()
         ]
@@ -117,28 +124,32 @@ class GridSearch:
         counts = count_classes(self._examples, *scopes)
         return list(map(Fold, numbers, counts[::2], counts[1::2]))
 
+    @cached_property
+    def _fingerprint(self) -> str:
+        """All that a trial depends on beside its setting. Values count as the trees see them."""
+        values = (F.col(name).cast("float") for name in FEATURES)
+        row_hash = F.xxhash64("msno", "is_churn", *values).cast("decimal(28,0)")
+        n_rows, checksum = self._examples.agg(F.count("*"), F.sum(row_hash)).first()
+        return f"{n_rows}/{checksum}/{self._grid.n_folds}/{self._pos_weight}"
+
     def _logged_aucs(self, folds: Sequence[Fold]) -> dict[tuple[Setting, Fold], float | None]:
-        """This run's earlier trials, except any made on folds of other sizes."""
-        if not self._trials.exists():
-            return {}
-        by_size = {(fold.number, fold.fitted.n_rows, fold.held.n_rows): fold for fold in folds}
+        own = (F.col("run_id") == self._run_id) & (F.col("fingerprint") == self._fingerprint)
         return {
-            (Setting(*(row[name] for name in SETTING_COLUMNS)), fold): row.auc
-            for row in self._trials.read().where(F.col("run_id") == self._run_id).collect()
-            if (fold := by_size.get((row.fold, row.fit_rows, row.held_rows)))
+            (Setting(*(row[name] for name in SETTING_COLUMNS)), folds[row.fold]): row.auc
+            for row in self._trials.read().where(own).collect()
         }
 
-    def _training_set(self, fold: Fold) -> TrainingSet | None:
+    def _training_set(self, fold: Fold, n_tasks: int) -> TrainingSet | None:
         if not (fold.fitted.has_both and fold.held.has_both):
             return None
         fitted = self._examples.where(self._fold != fold.number)
-        return TrainingSet(fitted, fold.fitted, self._pos_weight)
+        return TrainingSet(fitted, fold.fitted, self._pos_weight, n_tasks=n_tasks)
 
     def _try(
         self, training: TrainingSet | None, fold: Fold, alike: Sequence[Setting]
     ) -> dict[tuple[Setting, Fold], float | None]:
         areas = self._held_aucs(training, fold, alike) if training else [None] * len(alike)
-        stamp = {"run_id": self._run_id, "finished_at": utc_now()}
+        stamp = {"run_id": self._run_id, "fingerprint": self._fingerprint, "finished_at": utc_now()}
         records = [
             {"trial_id": secrets.randbits(63), **stamp, **fold.trial(setting, auc)}
             for setting, auc in zip(alike, areas)

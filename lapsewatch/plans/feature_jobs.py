@@ -12,14 +12,14 @@ from lapsewatch.features.history import user_totals
 from lapsewatch.features.subscriptions import TRAINING_CUTOFF, derive_labels
 from lapsewatch.features.table import features_from_totals
 from lapsewatch.modeling.examples import fill_gaps, learn_fills
-from lapsewatch.operators.skew import use_all_cores
 from lapsewatch.plans.outputs import store
+from lapsewatch.plans.raw_inputs import accounted
 from lapsewatch.quality.row_counts import audit_stages
-from lapsewatch.schemas import DELIVERED_TABLES, INT, TEXT, schema_of
-from lapsewatch.session import materialize, run_together, scratch_table, small_frame
+from lapsewatch.schemas import INT, TEXT, schema_of
+from lapsewatch.session import materialize, run_together, small_frame
+from lapsewatch.sources.csv_files import CsvLoad
 from lapsewatch.sources.raw import RawTables
 from lapsewatch.sources.tables import PartitionedTable
-from lapsewatch.versioning.lines import accepted_rows, judged_lines, rejected_lines
 from lapsewatch.versioning.store import DatasetStore
 
 log = logging.getLogger(__name__)
@@ -45,16 +45,9 @@ def run_feature_job(raw: RawTables, output: str) -> dict[str, int]:
 def run_versioned_feature_job(
     datasets: DatasetStore, version: int | None, output: str
 ) -> dict[str, int]:
-    """The feature job over the CSV files of one stored version.
-
-    The store is read and its lines are judged once. Bad ones go to `<output>/features_quarantine`.
-    """
-    judged = judged_lines(use_all_cores(datasets.checkout(version)), ["file_id", "file_path"])
-    lines = scratch_table(judged, "judged-lines", partition_by=["source_table"])
-    tables = {name: accepted_rows(lines, source) for source, name in DELIVERED_TABLES.items()}
-    build = partial(run_feature_job, RawTables(**tables), output)
-    quarantine = partial(store, rejected_lines(lines), f"{output}/features_quarantine")
-    return run_together(lines.sparkSession, [build, quarantine])[0]
+    """The feature job over the CSV files of one stored version; no other object is read."""
+    load = CsvLoad.by_position(datasets.files_of(version))
+    return run_feature_job(accounted(load, output), output)
 
 
 def run_audit_job(raw: RawTables, output: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs that turn deliveries into typed tables. Every row ends in the table or in quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,14 @@ from lapsewatch.modeling.requests import (
     distinct_requests,
     rejected_requests,
     validate_requests,
+    without_valid_bodies,
 )
 from lapsewatch.operators.reshape import union_all
 from lapsewatch.operators.skew import use_all_cores
-from lapsewatch.plans.outputs import replace_together, store_with_quarantine
+from lapsewatch.plans.outputs import store, store_with_quarantine
 from lapsewatch.schemas import FEATURES
-from lapsewatch.session import materialize
-from lapsewatch.sources.tables import PartitionedTable, Table
+from lapsewatch.session import materialize, run_together
+from lapsewatch.sources.tables import PartitionedTable
 from lapsewatch.versioning.lines import (
     accepted_rows,
     delivered_schema,
@@ -42,24 +45,20 @@ def run_csv_load(files: DataFrame, source_table: str, output: str) -> DataFrame:
 
     Returns every data line with its status, and its typed values if it was loaded.
     """
-    spark, version = files.sparkSession, F.col("version_no")
+    table = PartitionedTable(files.sparkSession, f"{output}/{source_table}", F.col("version_no"))
     own = use_all_cores(files.where(F.col("source_table") == source_table))
     lines = judged_lines(own, ["version_no", "file_id", "file_path"])
-    typed, rejected = replace_together(
-        {
-            PartitionedTable(spark, f"{output}/{source_table}", version): accepted_rows(
-                lines, source_table, ["version_no", "file_id", "line_no"]
-            ),
-            Table(spark, f"{output}/{source_table}_quarantine"): rejected_lines(lines),
-        }
-    )
+    accepted = accepted_rows(lines, source_table, ["version_no", "file_id", "line_no"])
+    quarantine = partial(store, rejected_lines(lines), f"{table.location}_quarantine")
+    _, rejected = run_together(table.spark, [partial(table.replace, accepted), quarantine])
+    typed = table.read()
     columns = delivered_schema(source_table).names
     return _with_status(typed, OK, rejected).select("file_id", "line_no", "status", *columns)
 
 
 def run_request_validation(requests: DataFrame, output: str) -> DataFrame:
     """Write valid requests, typed, to `<output>/records`. Returns every request's verdict."""
-    validated = materialize(validate_requests(distinct_requests(requests)))
+    validated = materialize(without_valid_bodies(validate_requests(distinct_requests(requests))))
     valid = validated.where(F.col("status") == VALID).select("request_id", "received_at", *FEATURES)
     typed, rejected = store_with_quarantine(
         valid, rejected_requests(validated), f"{output}/records"

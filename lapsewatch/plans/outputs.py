@@ -1,30 +1,49 @@
-"""Writing a job's result tables under its output folder."""
+"""Writing a job's results as plain Parquet folders, which any reader can open.
 
+A result is written aside and takes its place only when it is complete. Jobs delete nothing, so the
+folder that it replaces is kept in `_replaced` beside it, where Parquet readers do not look.
+"""
+
+import uuid
+from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.session import run_together
-from lapsewatch.sources.tables import Table
+from lapsewatch.sources import files
+
+_NOTE = "_written.json"
+
+
+@dataclass(frozen=True)
+class Written:
+    """Tells one state of a result from all others, and what its job made it from."""
+
+    write_id: str
+    made_from: str | None
 
 
-def store(rows: DataFrame, location: str) -> DataFrame:
-    """Replace the table at `location` by `rows` and return what was written."""
-    table = Table(rows.sparkSession, location)
-    table.replace(rows)
-    return table.read()
+def store(rows: DataFrame, location: str, made_from: str | None = None) -> DataFrame:
+    """Replace the Parquet folder at `location` by `rows` and return what was written."""
+    spark, note = rows.sparkSession, Written(uuid.uuid4().hex, made_from)
+    parent, _, name = files.qualified(spark, location).rpartition("/")
+    draft = f"{parent}/_drafts/{name}-{note.write_id}"
+    rows.write.parquet(draft)
+    files.create_json(spark, f"{draft}/{_NOTE}", asdict(note))
+    if files.exists(spark, location):
+        files.rename(spark, location, f"{parent}/_replaced/{name}-{note.write_id}")
+    files.rename(spark, draft, location)
+    return spark.read.schema(rows.schema).parquet(location)
 
 
-def replace_together(contents: dict[Table, DataFrame]) -> list[DataFrame]:
-    """Replace several tables side by side and return what each now holds."""
-    spark = next(iter(contents)).spark
-    run_together(spark, [partial(table.replace, rows) for table, rows in contents.items()])
-    return [table.read() for table in contents]
+def last_write(spark: SparkSession, location: str) -> Written | None:
+    """The note of the result at `location`, or None if none has been completed there."""
+    note = f"{location}/{_NOTE}"
+    return Written(**files.read_json(spark, note)) if files.exists(spark, note) else None
 
 
 def store_with_quarantine(good: DataFrame, bad: DataFrame, location: str) -> list[DataFrame]:
-    """Replace the tables `<location>` and `<location>_quarantine`, and return both."""
-    spark = good.sparkSession
-    return replace_together(
-        {Table(spark, location): good, Table(spark, f"{location}_quarantine"): bad}
-    )
+    """Replace `<location>` and `<location>_quarantine` side by side, and return both."""
+    writes = [partial(store, good, location), partial(store, bad, f"{location}_quarantine")]
+    return run_together(good.sparkSession, writes)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.features.queries import feature_table
 from lapsewatch.features.table import history_between
-from lapsewatch.modeling.grids import Grid
+from lapsewatch.modeling.grids import Grid, Setting
 from lapsewatch.modeling.runs import DEFAULT_EXPERIMENT, RunLog
 from lapsewatch.modeling.search import GridSearch
 from lapsewatch.modeling.splits import TEST, TRAIN
@@ -15,12 +15,16 @@ from lapsewatch.modeling.training import Holdout, train_fixed
 from lapsewatch.operators.reshape import union_all
 from lapsewatch.plans import feature_jobs, ingest_jobs, scoring_jobs
 from lapsewatch.plans.merge_jobs import FeatureStore, ListeningLog, MemberTable
+from lapsewatch.plans.promotion import CANDIDATE_SETTING, Promotion
+from lapsewatch.plans.raw_inputs import load_raw
 from lapsewatch.plans.raw_to_scores import RawToScores
+from lapsewatch.plans.run_import import import_runs, logged_runs
 from lapsewatch.plans.training_job import run_training_job
 from lapsewatch.session import scratch_folder
+from lapsewatch.sources.folders import Folder
 from lapsewatch.sources.raw import read_raw, read_table
-from lapsewatch.sources.tables import Table, read_stored
-from lapsewatch.versioning.store import DatasetStore, newest_version, summarize_versions
+from lapsewatch.versioning.digests import summarize_versions
+from lapsewatch.versioning.store import DatasetStore, hash_files, newest_version, object_path
 
 SNAPSHOT_MONTHS = (201610, 201611, 201612, 201701, 201702, 201703)
 # The last day of each delivery of history but the final one, which takes the rest.
@@ -33,25 +37,69 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, audit and write the feature table, and return it as written."""
     output = scratch_folder(spark, "features")
     feature_jobs.run_feature_job(read_raw(spark, data_dir), output)
-    return read_stored(spark, f"{output}/features")
+    return spark.read.parquet(f"{output}/features")
 
 
 def versioned_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the newest dataset version by content and build the feature table from the store."""
     files, output = read_table(spark, data_dir, "dataset_files"), scratch_folder(spark, "features")
     version, datasets = newest_version(files), DatasetStore(spark, f"{output}/store")
-    datasets.add(files.where(F.col("version_no") == version))
+    datasets.add_texts(files.where(F.col("version_no") == version))
     feature_jobs.run_versioned_feature_job(datasets, version, output)
-    return read_stored(spark, f"{output}/features")
+    return spark.read.parquet(f"{output}/features")
 
 
 def dataset_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put all dataset versions into a store and return each one's size and digest."""
     datasets = DatasetStore(spark, scratch_folder(spark, "store"))
-    datasets.add(read_table(spark, data_dir, "dataset_files"))
+    datasets.add_texts(read_table(spark, data_dir, "dataset_files"))
     return summarize_versions(datasets.manifest.read())
 
 
+def _landed_delivery(spark: SparkSession, data_dir: str) -> Folder:
+    """The large files that `raw_csv_blocks` holds in blocks, put together in a new folder."""
+    folder = Folder(spark, scratch_folder(spark, "delivery"))
+    text = F.concat("block_text", F.lit("\n"))
+    folder.write(read_table(spark, data_dir, "raw_csv_blocks"), text, ["block_no", "block_id"])
+    return folder
+
+
+def csv_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature job over a folder of large header CSV files, with columns found by name."""
+    delivery, output = _landed_delivery(spark, data_dir), scratch_folder(spark, "features")
+    feature_jobs.run_feature_job(load_raw(spark, delivery.location, "csv", output), output)
+    return spark.read.parquet(f"{output}/features")
+
+
+def large_file_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a folder of large files as a version, check it out again and describe those copies."""
+    datasets = DatasetStore(spark, scratch_folder(spark, "store"))
+    datasets.add_folder(_landed_delivery(spark, data_dir), version=1)
+    copy = Folder(spark, scratch_folder(spark, "checkout")).create()
+    datasets.check_out(1, copy)
+    return hash_files(copy.listing()).drop("location").withColumn("object_path", object_path())
+
+
+def shared_run_log_job(spark: SparkSession, data_dir: str, writers: int = 4) -> DataFrame:
+    """A run log as read back after several writers have logged the earlier runs, some twice."""
+    runs, trials = (read_table(spark, data_dir, name) for name in ("model_runs", "cv_trials"))
+    location = scratch_folder(spark, "run-log")
+    import_runs(runs, trials, location, writers)
+    import_runs(runs, trials, location, writers=1)
+    return logged_runs(RunLog(spark, location))
+
+
+def retrain_and_promote_job(
+    spark: SparkSession, data_dir: str, setting: Setting = CANDIDATE_SETTING
+) -> DataFrame:
+    """For each dataset version, how its model and the served one did, and which is served now."""
+    output = scratch_folder(spark, "promotion")
+    datasets = DatasetStore(spark, f"{output}/store")
+    datasets.add_texts(read_table(spark, data_dir, "dataset_files"))
+    promotion = Promotion(RunLog(spark, f"{output}/run_log"))
+    return promotion.catch_up(datasets, setting).drop("served_run")
+
+
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the rows and users at each stage of the feature job."""
     return feature_jobs.run_audit_job(read_raw(spark, data_dir), scratch_folder(spark, "audit"))
@@ -138,7 +186,7 @@ def resumable_grid_search(
 ) -> DataFrame:
     """Every trial of a logged, cross-validated search on the train side."""
     holdout = Holdout.by_user(feature_table(spark, data_dir))
-    trials = Table(spark, scratch_folder(spark, "trials"))
+    trials = RunLog(spark, scratch_folder(spark, "run-log")).trials
     search = GridSearch(holdout.examples(TRAIN), holdout.pos_weight, grid, trials, "search")
     return search.run().to_frame(spark)
 
@@ -171,4 +219,4 @@ def raw_to_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run features, training and scoring from an empty work folder, and return the scores."""
     job = RawToScores(spark, data_dir, scratch_folder(spark, "work"))
     job.run()
-    return job.scores.read().drop("run_id")
+    return spark.read.parquet(job.scores).drop("run_id")

@@ -12,8 +12,8 @@ from lapsewatch.modeling.runs import DEFAULT_EXPERIMENT, RunLog
 from lapsewatch.modeling.splits import key_side
 from lapsewatch.modeling.training import Holdout, train_fixed
 from lapsewatch.plans.feature_jobs import run_feature_job
-from lapsewatch.sources.raw import read_raw
-from lapsewatch.sources.tables import Receipt, Table
+from lapsewatch.plans.outputs import last_write, store
+from lapsewatch.plans.raw_inputs import load_raw
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +39,8 @@ class RawToScores:
     ):
         self._spark, self._source, self._input_format = spark, source, input_format
         self._work, self._experiment, self._setting = work, experiment, setting
-        self.features = Table(spark, f"{work}/features")
+        self.features, self.scores = f"{work}/features", f"{work}/scores"
         self.run_log = RunLog(spark, f"{work}/run_log")
-        self.scores = Table(spark, f"{work}/scores")
 
     def run(self) -> list[str]:
         """Run the stages that are not done, and return their names."""
@@ -60,28 +59,33 @@ class RawToScores:
 
     def _is_done(self, stage: str) -> bool:
         if stage == "features":
-            return self.features.exists()
+            return last_write(self._spark, self.features) is not None
         if stage == "train":
             return self.run_log.is_finished(self._run_id())
-        return self.scores.has_applied(self._scoring_receipt())
+        scores = last_write(self._spark, self.scores)
+        return scores is not None and scores.made_from == self._scoring_inputs()
 
     def _run_id(self) -> str:
-        return f"{self._experiment}-features-{self.features.head().number}"
+        features = last_write(self._spark, self.features)
+        if features is None:
+            raise FileNotFoundError(f"no feature table has been written to {self.features}")
+        return f"{self._experiment}-features-{features.write_id}"
 
-    def _scoring_receipt(self) -> Receipt:
-        return Receipt(self._run_id(), self.run_log.runs.head().number)
+    def _scoring_inputs(self) -> str:
+        return f"{self._run_id()} scored by {self.run_log.run_to_serve(self._experiment)}"
 
     def _build(self) -> None:
-        run_feature_job(read_raw(self._spark, self._source, self._input_format), self._work)
+        raw = load_raw(self._spark, self._source, self._input_format, self._work)
+        run_feature_job(raw, self._work)
 
     def _train(self) -> None:
         if not self._is_done("train"):
-            holdout = Holdout.by_user(self.features.read())
+            holdout = Holdout.by_user(self._spark.read.parquet(self.features))
             train_fixed(holdout, self.run_log, self._experiment, self._setting, self._run_id())
 
     def _score(self) -> None:
         run_id = self.run_log.run_to_serve(self._experiment)
-        scored = self.run_log.load_model(run_id).score(self.features.read())
+        scored = self.run_log.load_model(run_id).score(self._spark.read.parquet(self.features))
         scores = scored.select(
             "msno",
             "is_churn",
@@ -91,4 +95,4 @@ class RawToScores:
             "prediction",
             F.lit(run_id).alias("run_id"),
         )
-        self.scores.replace(scores, self._scoring_receipt())
+        store(scores, self.scores, self._scoring_inputs())

@@ -15,6 +15,7 @@ from lapsewatch.modeling.requests import (
     distinct_requests,
     rejected_requests,
     validate_requests,
+    without_valid_bodies,
 )
 from lapsewatch.modeling.runs import RunLog
 from lapsewatch.modeling.splits import TRAIN, key_side
@@ -32,7 +33,7 @@ def run_request_scoring(
 ) -> DataFrame:
     """Answer every request with a logged run's model into `<output>/answers`, and return that."""
     model = run_log.load_model(run_id)
-    validated = materialize(validate_requests(distinct_requests(requests)))
+    validated = materialize(without_valid_bodies(validate_requests(distinct_requests(requests))))
     answers = answer_requests(validated, model).withColumn("run_id", F.lit(run_id))
     return store_with_quarantine(answers, rejected_requests(validated), f"{output}/answers")[0]
 

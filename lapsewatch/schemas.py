@@ -60,6 +60,7 @@ TABLES = {
     "dataset_files": schema_of(
         file_id=LONG, version_no=INT, source_table=TEXT, file_path=TEXT, csv_text=TEXT
     ),
+    "raw_csv_blocks": schema_of(block_id=LONG, file_path=TEXT, block_no=LONG, block_text=TEXT),
     "model_runs": schema_of(
         run_id=TEXT,
         experiment=TEXT,

@@ -30,6 +30,15 @@ def make_folder(spark: SparkSession, location: str) -> None:
     system.mkdirs(path)
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a new place, which must be free."""
+    system, path = _locate(spark, location)
+    _, new_path = _locate(spark, new_location)
+    system.mkdirs(new_path.getParent())
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise OSError(f"could not rename {location} to {new_location}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly within a folder; none if it is absent."""
     system, path = _locate(spark, folder)

@@ -1,22 +1,33 @@
-"""Folders of whole text files, as rows of a relative `file_path` and its `csv_text`.
+"""Folders of plain files of any size and name, which the executors list, read and write.
 
-A file is one value, so it must be below 2 GB; larger CSV files are for `sources.raw.read_csv`.
-As everywhere in Spark, names that start with a dot or an underscore are hidden.
+Spark's own sources pass over empty files and names that start with a dot or an underscore, and
+hold a binary file in one cell. Here a file is a row with its `location`, and its bytes only ever
+pass through a task a chunk at a time.
 """
 
+import hashlib
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from lapsewatch.operators.reshape import names_frame, union_all
+from lapsewatch.schemas import BOOLEAN, LONG, TEXT, schema_of
+from lapsewatch.session import materialize
 from lapsewatch.sources import files
 
-_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+CHUNK_BYTES = 4 << 20
+_ENTRY = schema_of(location=TEXT, n_bytes=LONG, is_file=BOOLEAN)
+_LEAVES_ITS_FOLDER = r"(\A|/)(\.\.?)?(/|\z)"
 
 
 def _open(location: str) -> tuple[FileSystem, str]:
@@ -26,6 +37,76 @@ def _open(location: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
 
 
+def open_file(location: str) -> pa.NativeFile:
+    """A file to read from at any position, inside a task."""
+    system, path = _open(location)
+    return system.open_input_file(path)
+
+
+def is_file(location: str) -> bool:
+    """Whether a file is there, inside a task."""
+    system, path = _open(location)
+    return system.get_file_info(path).is_file
+
+
+def read_chunks(location: str) -> Iterator[bytes]:
+    """A file's bytes, a chunk at a time."""
+    with open_file(location) as file:
+        yield from iter(partial(file.read, min(file.size(), CHUNK_BYTES)), b"")
+
+
+def md5_of(chunks: Iterable[bytes]) -> str:
+    """The hexadecimal MD5 of all the chunks."""
+    digest = hashlib.md5(usedforsecurity=False)
+    for chunk in chunks:
+        digest.update(chunk)
+    return digest.hexdigest()
+
+
+def create_file(location: str, chunks: Iterable[bytes]) -> None:
+    """Write a file so that it appears whole or not at all. One that is already there stays."""
+    system, path = _open(location)
+    if system.get_file_info(path).is_file:
+        return
+    folder = path.rpartition("/")[0]
+    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
+    system.create_dir(folder)
+    stream = system.open_output_stream(draft)
+    try:
+        with stream:
+            stream.writelines(chunks)
+    except Exception:
+        system.delete_file(draft)
+        raise
+    system.move(draft, path)
+
+
+def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (record for batch in batches for record in batch.to_pylist())
+
+
+def map_records(
+    rows: DataFrame,
+    work: Callable[[Iterator[dict]], Iterator[dict]],
+    schema: StructType,
+    batch_rows: int = 1024,
+) -> DataFrame:
+    """Run `work` on each partition's rows as dictionaries, for work that opens a file for each."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = work(_records(batches))
+        while some := list(islice(results, batch_rows)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def spread(listing: DataFrame) -> DataFrame:
+    """Deal rows over all cores. Each is small but stands for much work, which Spark cannot see."""
+    return listing.repartition(listing.sparkSession.sparkContext.defaultParallelism)
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Session settings for reading very many small files.
 
@@ -38,64 +119,65 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-class TextFolder:
-    """A folder whose files the executors read and write byte for byte."""
+def _list_children(folders: Iterator[dict]) -> Iterator[dict]:
+    for folder in folders:
+        system, path = _open(folder["location"])
+        for child in system.get_file_info(FileSelector(path)):
+            location = f"{folder['location']}/{child.base_name}"
+            yield {"location": location, "n_bytes": child.size, "is_file": child.is_file}
+
+
+def _write_parts(parts: Iterator[dict]) -> Iterator[dict]:
+    for location, own_parts in groupby(parts, itemgetter("location")):
+        create_file(location, map(itemgetter("content"), own_parts))
+        yield {"location": location}
+
+
+class Folder:
+    """A folder whose files are named by their `file_path` relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = files.qualified(spark, location)
 
-    def scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The files as a batch or a stream. Spark's scans yield no row for an empty file."""
-        whole_files = reader.format("binaryFile").schema(_FILE_COLUMNS)
-        return whole_files.load(self.location, recursiveFileLookup=True).select(
-            F.substr("path", F.lit(len(self.location) + 2)).alias("file_path"),
-            F.col("content").cast("string").alias("csv_text"),
-        )
-
-    def empty_files(self) -> DataFrame:
-        """The files that `scan` leaves out. The tasks share the listing of the subfolders."""
-        location, entries = self.location, files.list_names(self.spark, self.location)
-
-        def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = _open(location)
-            for at in (at for batch in batches for at in batch["id"].to_pylist()):
-                found = system.get_file_info([f"{root}/{entries[at]}"])
-                if not found[0].is_file:
-                    below = FileSelector(found[0].path, allow_not_found=True, recursive=True)
-                    found = system.get_file_info(below)
-                paths = [f.path[len(root) + 1 :] for f in found if f.is_file and f.size == 0]
-                yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
-
-        n_tasks = min(len(entries), self.spark.sparkContext.defaultParallelism) or 1
-        return (
-            self.spark.range(len(entries), numPartitions=n_tasks)
-            .mapInArrow(list_empty, "file_path string")
-            .where(~F.col("file_path").rlike("(^|/)[._]"))
-            .withColumn("csv_text", F.lit(""))
-        )
-
-    def read(self) -> DataFrame:
-        """All files, the empty ones included."""
-        return self.scan(self.spark.read).unionByName(self.empty_files())
-
-    def write(self, texts: DataFrame) -> int:
-        """Write files so that each appears whole or not at all, and return how many."""
-        location = self.location
-
-        def write_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = _open(location)
-            for batch in batches:
-                for file in batch.to_pylist():
-                    path = f"{root}/{file['file_path']}"
-                    folder = path.rpartition("/")[0]
-                    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-                    system.create_dir(folder)
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(file["csv_text"].encode())
-                    system.move(draft, path)
-                yield batch.select(["file_path"])
-
-        files.make_folder(self.spark, location)
-        contents = texts.select("file_path", "csv_text")
-        return contents.mapInArrow(write_each, "file_path string").count()
+    def location_of(self, file_path: Column) -> Column:
+        """Where a file lies. A path that would lead out of the folder fails the job."""
+        refused = F.raise_error(F.concat(file_path, F.lit(" is no path within a folder")))
+        inside = F.concat(F.lit(f"{self.location}/"), file_path)
+        return F.when(file_path.rlike(_LEAVES_ITS_FOLDER), refused).otherwise(inside)
+
+    def path_of(self, location: Column | str) -> Column:
+        """The reverse of `location_of`."""
+        return F.substr(location, F.lit(len(self.location) + 2))
+
+    def create(self) -> "Folder":
+        """Make the folder unless it is there, and return it."""
+        files.make_folder(self.spark, self.location)
+        return self
+
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or holds nothing."""
+        return not files.list_names(self.spark, self.location)
+
+    def listing(self) -> DataFrame:
+        """Every file's `file_path`, `location` and `n_bytes`; tasks share each level's folders."""
+        folders = names_frame(self.spark, "location", [self.location])
+        levels = []
+        while not folders.isEmpty():
+            levels.append(materialize(map_records(spread(folders), _list_children, _ENTRY)))
+            folders = levels[-1].where("NOT is_file")
+        found = union_all(levels).where("is_file")
+        return found.select(self.path_of("location").alias("file_path"), "location", "n_bytes")
+
+    def write(self, rows: DataFrame, content: Column | str, order: Iterable[str] = ()) -> int:
+        """Write each `file_path` that is not there yet, and return how many paths there are.
+
+        With an `order`, a file consists of all its rows' contents, and may be of any size.
+        """
+        self.create()
+        if order:
+            cores = self.spark.sparkContext.defaultParallelism
+            rows = rows.repartition(cores, "file_path").sortWithinPartitions("file_path", *order)
+        parts = rows.select(self.location_of(F.col("file_path")), content).toDF("location", "text")
+        as_bytes = parts.select("location", F.col("text").cast("binary").alias("content"))
+        return map_records(as_bytes, _write_parts, schema_of(location=TEXT)).count()

@@ -1,15 +1,10 @@
 """Typed scans of the input tables."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.schemas import DELIVERED_TABLES, TABLES, TEXT, schema_of
-
-INPUT_FORMATS = ("parquet", "csv", "catalog")
-# Titles in CSV headers that differ from the name of their column.
-CSV_TITLES = {"date": "log_date"}
+from lapsewatch.schemas import DELIVERED_TABLES, TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,23 +12,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_csv(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Header CSV files of any size under a table's declared types, columns found by name.
-
-    Declaring the types saves the extra pass that inference needs and keeps them the same from
-    one delivery to the next. Other columns are ignored and a value that does not fit its type is
-    read as null. A missing column, or files that disagree on a column's place, fail the job.
-    """
-    kinds = {column.name: column.dataType for column in TABLES[name]}
-    titles = spark.read.csv(location, header=True).columns
-    names = {title: CSV_TITLES.get(title, title) for title in titles}
-    if missing := [column for column in kinds if column not in names.values()]:
-        raise ValueError(f"{location} lacks the columns {missing}")
-    schema = schema_of(**{title: kinds.get(names[title], TEXT) for title in titles})
-    rows = spark.read.schema(schema).csv(location, header=True, enforceSchema=False)
-    return rows.withColumnsRenamed(names).select(*kinds)
-
-
 @dataclass(frozen=True)
 class RawTables:
     """The four inputs of the feature job."""
@@ -44,33 +22,12 @@ class RawTables:
     user_logs: DataFrame
 
 
-def read_raw(spark: SparkSession, location: str, input_format: str = "parquet") -> RawTables:
-    """The four raw tables from one place.
-
-    `parquet` reads `<location>/train_labels.parquet` and so on, `catalog` the tables of those
-    names in the database `location`, and `csv` the files or folders `train.csv`, `members.csv`,
-    `transactions.csv` and `user_logs.csv`.
-    """
-
-    def read(delivered: str, name: str) -> DataFrame:
-        if input_format == "parquet":
-            return read_table(spark, location, name)
-        if input_format == "csv":
-            return read_csv(spark, f"{location}/{delivered}.csv", name)
-        if input_format == "catalog":
-            return spark.table(f"{location}.{name}").to(TABLES[name])
-        raise ValueError(f"input format {input_format!r} is not one of {INPUT_FORMATS}")
-
-    return RawTables(**{name: read(source, name) for source, name in DELIVERED_TABLES.items()})
-
+def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
+    """The four raw tables from `<data_dir>/train_labels.parquet` and so on."""
+    return RawTables(**{n: read_table(spark, data_dir, n) for n in DELIVERED_TABLES.values()})
 
-def read_raw_by_digest(spark: SparkSession, folder: str, digests: Mapping[str, str]) -> RawTables:
-    """The four raw tables from CSV files of any size that are named by their MD5.
 
-    `digests` gives the MD5 for `train`, `members`, `transactions` and `user_logs`. The file with
-    the digest `abcdef` is `<folder>/ab/cdef`.
-    """
-    if set(digests) != set(DELIVERED_TABLES):
-        raise ValueError(f"give one digest for each of {list(DELIVERED_TABLES)}")
-    paths = {DELIVERED_TABLES[name]: f"{folder}/{d[:2]}/{d[2:]}" for name, d in digests.items()}
-    return RawTables(**{name: read_csv(spark, path, name) for name, path in paths.items()})
+def read_raw_catalog(spark: SparkSession, database: str) -> RawTables:
+    """The four raw tables from the catalog tables of those names."""
+    names = DELIVERED_TABLES.values()
+    return RawTables(**{n: spark.table(f"{database}.{n}").to(TABLES[n]) for n in names})

@@ -1,23 +1,14 @@
 """Starting a stream from history that is already stored as tables."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.operators.skew import estimated_bytes
-from lapsewatch.session import run_together, scratch_folder, session_settings
+from lapsewatch.session import run_together, scratch_folder
 from lapsewatch.sources.raw import read_table
 from lapsewatch.streaming.runner import StreamJob, read_stream
 
 BACKFILL_BATCHES = 3
-# Every state partition writes files in every batch, so each should get at least this much input.
-MIN_PARTITION_BYTES = 256 << 10
-
-
-def _partitions_for(rows: DataFrame) -> int:
-    allowed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(allowed, 1 + math.ceil(estimated_bytes(rows) / MIN_PARTITION_BYTES))
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,16 +16,12 @@ def replay_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     rows, folder = read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet"
     files_per_batch = len(rows.inputFiles()) // BACKFILL_BATCHES
     if not files_per_batch:
-        folder, files_per_batch = scratch_folder(spark, name), math.ceil(_partitions_for(rows) / 2)
+        folder, files_per_batch = scratch_folder(spark, name), spark.sparkContext.defaultParallelism
         rows.repartition(BACKFILL_BATCHES * files_per_batch).write.parquet(folder)
     return read_stream(spark, folder, name, files_per_batch)
 
 
 def backfill(job: StreamJob, data_dir: str) -> DataFrame:
     """Stream a job's input tables through it, whole and unchanged, and return its result."""
-    spark = job.spark
-    replays = [partial(replay_table, spark, data_dir, name) for name in job.inputs]
-    streams = run_together(spark, replays)
-    partitions = max(_partitions_for(read_table(spark, data_dir, name)) for name in job.inputs)
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
-        return job.catch_up(*streams)
+    replays = [partial(replay_table, job.spark, data_dir, name) for name in job.inputs]
+    return job.catch_up(*run_together(job.spark, replays))

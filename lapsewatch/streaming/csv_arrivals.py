@@ -10,37 +10,42 @@ from lapsewatch.operators.reshape import union_all
 from lapsewatch.operators.skew import use_all_cores
 from lapsewatch.schemas import DELIVERED_TABLES
 from lapsewatch.session import run_together
-from lapsewatch.sources.folders import TextFolder
+from lapsewatch.sources import files
+from lapsewatch.sources.folders import Folder
 from lapsewatch.sources.tables import PartitionedTable, Receipt, Table
 from lapsewatch.streaming.runner import StreamJob, cached, file_source
 from lapsewatch.versioning.lines import accepted_rows, judged_lines, rejected_lines
 
 _LANDED = rf"^(-?\d+)/({'|'.join(DELIVERED_TABLES)})/(-?\d+)\.csv$"
 _IDENTITY = ["file_id", "version_no", "source_table"]
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+MISNAMED, HIDDEN = "misnamed", "hidden"
 
 
-def land_files(dataset_files: DataFrame, landing: TextFolder) -> int:
+def land_files(dataset_files: DataFrame, landing: Folder) -> int:
     """Write the raw tables' files into a landing folder, and return how many there are."""
     known = dataset_files.where(F.col("source_table").isin(*DELIVERED_TABLES))
     path = F.format_string("%d/%s/%d.csv", "version_no", "source_table", "file_id")
-    return landing.write(use_all_cores(known.withColumn("file_path", path)))
+    return landing.write(use_all_cores(known.withColumn("file_path", path)), "csv_text")
 
 
 def _identified(landed: DataFrame) -> DataFrame:
-    """The files with what their paths say about them; any that are named otherwise are left."""
+    """The files with what their paths say about them, and whether they are `well_named`."""
     version, table, number = (F.regexp_extract("file_path", _LANDED, part) for part in (1, 2, 3))
     identity = (number.try_cast("long"), version.try_cast("int"), table)
-    return landed.withColumns(dict(zip(_IDENTITY, identity))).dropna(subset=_IDENTITY)
+    well_named = F.col("file_id").isNotNull() & F.col("version_no").isNotNull()
+    return landed.withColumns(dict(zip(_IDENTITY, identity))).withColumn("well_named", well_named)
 
 
 class CsvArrivals(StreamJob):
     """Four typed tables by version, a quarantine of bad lines, and a ledger of every file."""
 
-    def __init__(self, spark: SparkSession, location: str, landing: TextFolder):
+    def __init__(self, spark: SparkSession, location: str, landing: Folder):
         super().__init__(spark, location)
         self.landing = landing
         self.table = Table(spark, f"{location}/ledger")
         self.quarantine = Table(spark, f"{location}/quarantine")
+        self.misnamed = Table(spark, f"{location}/misnamed")
         self.typed = {
             name: PartitionedTable(spark, f"{location}/{name}", F.col("version_no"))
             for name in DELIVERED_TABLES
@@ -48,28 +53,49 @@ class CsvArrivals(StreamJob):
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream of new files in the landing folder."""
-        return self.landing.scan(file_source(self.spark, files_per_batch))
+        reader = file_source(self.spark, files_per_batch).format("binaryFile").schema(_FILE_COLUMNS)
+        return reader.load(self.landing.location, recursiveFileLookup=True).select(
+            self.landing.path_of("path").alias("file_path"),
+            F.col("content").cast("string").alias("csv_text"),
+        )
 
     def changes(self, landed: DataFrame) -> DataFrame:
-        return _identified(landed)
+        return _identified(landed).where("well_named")
 
     def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
-        with cached(batch):
-            lines = judged_lines(batch, ["file_id", "version_no"])
-            contents = {self.quarantine: rejected_lines(lines)} | {
-                table: accepted_rows(lines, name, ["version_no", "file_id", "line_no"])
-                for name, table in self.typed.items()
+        arrived = _identified(self._files_of(receipt))
+        with cached(judged_lines(batch, ["file_id", "version_no"])) as lines:
+            contents = {
+                self.quarantine: rejected_lines(lines),
+                self.misnamed: arrived.where("NOT well_named").select("file_path"),
             }
+            for name, table in self.typed.items():
+                contents[table] = accepted_rows(lines, name, ["version_no", "file_id", "line_no"])
             appends = [partial(table.append, rows, receipt) for table, rows in contents.items()]
             run_together(self.spark, appends)
             statuses = (OK, FIELD_COUNT, BAD_VALUE)
             counts = (F.count_if(F.col("status") == s).alias(f"{s}_lines") for s in statuses)
-            entries = union_all([lines, batch.select(_IDENTITY), self._unlisted_empty_files()])
+            entries = union_all([lines, arrived.where("well_named")])
             self.table.append(entries.groupBy(_IDENTITY).agg(*counts), receipt)
 
-    def _unlisted_empty_files(self) -> DataFrame:
-        """Files of no bytes that the ledger lacks. They start a batch but yield no row in it."""
-        empty = _identified(self.landing.empty_files()).select(_IDENTITY)
-        if not self.table.exists():
-            return empty
-        return empty.join(self.table.read(), "file_id", "left_anti")
+    def passed_over(self) -> DataFrame:
+        """The landed files that were not ingested, with the `reason`; this lists the whole folder.
+
+        A name that starts with a dot or an underscore hides a file until it is renamed.
+        """
+        hidden = self.landing.listing().where(F.col("file_path").rlike("(^|/)[._]"))
+        reasons = {MISNAMED: self.misnamed.read(), HIDDEN: hidden}
+        return union_all(
+            rows.select("file_path", F.lit(why).alias("reason")) for why, rows in reasons.items()
+        )
+
+    def _files_of(self, receipt: Receipt | None) -> DataFrame:
+        """A batch's files as Spark logged them, since an empty file yields no row in the batch."""
+        number = receipt.batch if receipt else -1
+        logs = (f"{self.checkpoint}/sources/0/{number}{ending}" for ending in ("", ".compact"))
+        written = [log for log in logs if files.exists(self.spark, log)]
+        logged = self.spark.read.schema("path string, batchId long").json(written)
+        decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        location = F.regexp_replace(decoded, "^file:/+", "file:/")
+        own = logged.where(F.col("batchId") == number)
+        return own.select(self.landing.path_of(location).alias("file_path"))

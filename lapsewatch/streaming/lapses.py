@@ -12,26 +12,29 @@ from lapsewatch.features.subscriptions import (
     purchases,
 )
 from lapsewatch.functions.dates import as_date, day_number
-from lapsewatch.operators.skew import lookup_join
-from lapsewatch.sources.tables import Receipt, Table
-from lapsewatch.streaming.runner import UpsertStream
+from lapsewatch.sources.tables import KeyedTable, Receipt
+from lapsewatch.streaming.runner import UpsertStream, cached
 
+_LAST_DAY = 99991231
 
-def lapse_alerts(bought: DataFrame, cutoff: int) -> DataFrame:
-    """Each churned expiry, the day on which its grace period was over, and any later return."""
-    alert_date = day_number(F.date_add(as_date("expire_date"), GRACE_DAYS + 1))
-    return (
-        label_expiries(earliest_purchases(bought), cutoff)
-        .where("is_churn = 1")
-        .withColumns({"alert_date": alert_date, "returned_on": F.col("extended_on")})
-        .select("msno", "expire_date", "alert_date", "returned_on")
+
+def judge_expiries(bought: DataFrame) -> DataFrame:
+    """Each expiry and, if it lapsed, the day on which its grace period was over and any return."""
+    lapsed = F.col("is_churn") == 1
+    grace_over = day_number(F.date_add(as_date("expire_date"), GRACE_DAYS + 1))
+    return label_expiries(earliest_purchases(bought), _LAST_DAY).select(
+        "msno",
+        "expire_date",
+        F.when(lapsed, grace_over).alias("alert_date"),
+        F.when(lapsed, F.col("extended_on")).alias("returned_on"),
     )
 
 
 class LapseAlerts(UpsertStream):
     """Alerts for expiries up to `cutoff`, corrected or withdrawn as late payments arrive.
 
-    Only users with new purchases are judged again, and only alerts that differ are written.
+    Stream state holds each user's distinct pairs of purchase and expiry dates. A batch judges only
+    the users who bought in it, and reads no stored table. Lapses beyond the cutoff wait in `later`.
     """
 
     inputs = ("user_transactions",)
@@ -40,37 +43,26 @@ class LapseAlerts(UpsertStream):
     def __init__(self, spark: SparkSession, location: str, cutoff: int = TRAINING_CUTOFF):
         super().__init__(spark, location)
         self.cutoff = cutoff
-        self.purchases = Table(spark, f"{location}/purchases")
+        self.later = KeyedTable(spark, f"{location}/later_alerts", self.keys)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With a later cutoff, the expiries that have come due are judged first.
+        """Start or resume. With a later cutoff, the alerts that have come due are raised first.
 
         A lapsed user sends no payment, so nothing in the stream would bring them up.
         """
         receipt = Receipt("cutoff", self.cutoff)
-        if self.table.exists() and not self.table.has_applied(receipt):
-            judged_until = self.table.head().applied.get(receipt.source, 0)
-            come_due = F.col("expire_date").between(judged_until + 1, self.cutoff)
-            self._judge_buyers(self.purchases.read().where(come_due), receipt)
+        if self.later.exists() and not self.later.has_applied(receipt):
+            come_due = self.later.read(F.col("expire_date") <= self.cutoff)
+            self.table.upsert(come_due, receipt)
+            self.later.upsert(come_due, receipt, withdrawn=True)
         return super().start(*streams, every=every)
 
     def changes(self, transactions: DataFrame) -> DataFrame:
-        return purchases(transactions).select("msno", "transaction_date", "expire_date")
+        dates = F.collect_set(F.struct("transaction_date", "expire_date"))
+        return purchases(transactions).groupBy("msno").agg(dates.alias("dates"))
 
     def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
-        self.purchases.append(earliest_purchases(batch), receipt)
-        self._judge_buyers(batch, receipt)
-
-    def _judge_buyers(self, bought: DataFrame, receipt: Receipt | None) -> None:
-        buyers = bought.select("msno").distinct()
-
-        def of_buyers(table: Table) -> DataFrame:
-            return lookup_join(table.read(), buyers, ["msno"], "left_semi")
-
-        alerts = lapse_alerts(of_buyers(self.purchases), self.cutoff)
-        if self.table.exists():
-            dates = F.struct("alert_date", "returned_on")
-            raised = of_buyers(self.table).select(*self.keys, dates.alias("raised"))
-            compared = alerts.join(raised, list(self.keys), "full")
-            alerts = compared.where(~dates.eqNullSafe(F.col("raised"))).drop("raised")
-        self.table.upsert(alerts, receipt, withdrawn=F.isnull("alert_date"))
+        due, renewed = F.col("expire_date") <= self.cutoff, F.isnull("alert_date")
+        with cached(judge_expiries(batch.select("msno", F.inline("dates")))) as judged:
+            self.later.upsert(judged.where(~due), receipt, withdrawn=renewed)
+            self.table.upsert(judged.where(due), receipt, withdrawn=renewed)

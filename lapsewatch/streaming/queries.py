@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.features.queries import feature_table
 from lapsewatch.modeling.training import Holdout
 from lapsewatch.session import scratch_folder, session_settings
-from lapsewatch.sources.folders import TextFolder, small_file_settings
+from lapsewatch.sources.folders import Folder, small_file_settings
 from lapsewatch.sources.raw import read_table
 from lapsewatch.streaming.backfill import BACKFILL_BATCHES, backfill
 from lapsewatch.streaming.csv_arrivals import CsvArrivals, land_files
@@ -56,7 +56,7 @@ def lapse_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_arrival_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after every delivered CSV file has landed in a folder and been ingested."""
-    landing = TextFolder(spark, scratch_folder(spark, "landing"))
+    landing = Folder(spark, scratch_folder(spark, "landing"))
     n_files = land_files(read_table(spark, data_dir, "dataset_files"), landing)
     job = CsvArrivals(spark, scratch_folder(spark, "ingested"), landing)
     with session_settings(spark, small_file_settings(spark)):

@@ -45,6 +45,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self.checkpoint = f"{location}/checkpoint"
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
@@ -67,8 +68,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: with `every`, such as "1 minute", for good, else until caught up."""
-        checkpoint = f"{self.location}/checkpoint"
-        source = self._stream_id(checkpoint)
+        source = self._stream_id()
 
         def handle(batch: DataFrame, number: int) -> None:
             receipt = Receipt(source, number)
@@ -80,7 +80,7 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(handle)
-        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
+        return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, *streams: DataFrame) -> DataFrame:
         """Take all that has arrived, stop, and return the result, which may be an empty table."""
@@ -89,9 +89,9 @@ class StreamJob(ABC):
             self.store(small_frame(self.spark, [], self.changes(*streams).schema), None)
         return self.read()
 
-    def _stream_id(self, checkpoint: str) -> str:
+    def _stream_id(self) -> str:
         """A name that lasts as long as the checkpoint, and so as long as its batch numbers."""
-        location = f"{checkpoint}/stream-id.json"
+        location = f"{self.checkpoint}/stream-id.json"
         if not files.exists(self.spark, location):
             files.create_json(self.spark, location, f"stream-{uuid.uuid4().hex}")
         return files.read_json(self.spark, location)

@@ -9,7 +9,8 @@ from lapsewatch.functions.dates import as_date, day_number
 from lapsewatch.functions.numbers import bit_at
 from lapsewatch.operators.reshape import union_all
 from lapsewatch.operators.skew import lookup_join
-from lapsewatch.sources.tables import Receipt, Table
+from lapsewatch.session import materialize
+from lapsewatch.sources.tables import PartitionedTable, Receipt
 from lapsewatch.streaming.runner import UpsertStream
 
 # A payment answers a score if it comes 1 to this many days later; at most `_BLOCK_DAYS`.
@@ -44,9 +45,9 @@ def _calendars(payments: DataFrame) -> DataFrame:
     )
 
 
-def _near(blocks: set[int], step: int) -> Column:
-    """Whether a row lies in one of the blocks or in its neighbour `step` further on."""
-    return F.col("block").isin(blocks | {block + step for block in blocks})
+def _near(blocks: set[int], step: int) -> set[int]:
+    """The blocks and their neighbours `step` further on."""
+    return blocks | {block + step for block in blocks}
 
 
 def _days_to_payment() -> Column:
@@ -60,15 +61,17 @@ class ScoreOutcomes(UpsertStream):
 
     Payment days are turned into bit masks over overlapping blocks of days, so a score's whole
     follow-up period lies in a single row. The range join becomes a lookup, and a busy account's
-    scores are never paired with its payments. A batch reads only the stored blocks that it touches.
+    scores are never paired with its payments. Scores and payments are stored in one part for each
+    block, and a batch opens only the parts that it touches.
     """
 
     inputs = ("score_log", "user_transactions")
-    table_name, keys = "outcomes", ("block", "score_id")
+    table_name, keys = "outcomes", ("score_id",)
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.payments = Table(spark, f"{location}/payments")
+        self.scores = PartitionedTable(spark, f"{location}/scores", F.col("block"))
+        self.payments = PartitionedTable(spark, f"{location}/payments", F.col("block"))
 
     def changes(self, score_log: DataFrame, transactions: DataFrame) -> DataFrame:
         scores = usable_scores(score_log).withColumn("day", F.to_date("scored_at"))
@@ -79,27 +82,23 @@ class ScoreOutcomes(UpsertStream):
     def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         is_score = F.col("score_id").isNotNull()
         blocks = batch.select("block", is_score).distinct().collect()
-        payments = batch.where(~is_score).select("msno", "day", "block")
-        self.payments.append(payments, receipt)
-        changed = [self._new_scores(batch.where(is_score), {b for b, scored in blocks if scored})]
-        if self.table.exists():
-            changed.append(self._answered(payments, {b for b, scored in blocks if not scored}))
-        outcomes = union_all(changed).withColumn("days_to_payment", _days_to_payment())
-        paid_on = day_number(F.date_add("day", "days_to_payment"))
-        self.table.upsert(outcomes.withColumn("paid_on", paid_on).drop("paid_days"), receipt)
-
-    def read(self) -> DataFrame:
-        outcomes = self.table.read()
-        return outcomes.select("score_id", "run_id", "msno", "score", "paid_on", "days_to_payment")
-
-    def _new_scores(self, scores: DataFrame, blocks: set[int]) -> DataFrame:
-        """The scores, which fall in `blocks`, with all `paid_days` that are known so far."""
-        in_time = self.payments.read().where(_near(blocks, +1))
+        scores, payments = batch.where(is_score), batch.where(~is_score).select(*_BLOCK, "day")
+        self.scores.append(scores.hint("rebalance", "block"), receipt)
+        self.payments.append(payments.distinct().hint("rebalance", "block"), receipt)
+
+        answerable = _near({block for block, scored in blocks if not scored}, -1)
+        answered = lookup_join(self.scores.read_parts(answerable), _calendars(payments), _BLOCK)
+        changed = union_all([scores, answered.where(_days_to_payment() > 0).drop("paid_days")])
+        affected = answerable | {block for block, scored in blocks if scored}
+        self.table.upsert(self._outcomes(materialize(changed.distinct()), affected), receipt)
+
+    def _outcomes(self, scores: DataFrame, blocks: set[int]) -> DataFrame:
+        """The scores, which fall in `blocks`, with the next of all payments known so far."""
+        in_time = self.payments.read_parts(_near(blocks, +1))
         known = lookup_join(in_time, scores.select("msno").distinct(), ["msno"], "left_semi")
-        return lookup_join(scores, _calendars(known), _BLOCK, "left")
-
-    def _answered(self, payments: DataFrame, blocks: set[int]) -> DataFrame:
-        """The stored scores that new payments, made in `blocks`, answer sooner than before."""
-        stored = self.table.read(_near(blocks, -1))
-        sooner = _days_to_payment() < F.coalesce("days_to_payment", F.lit(FOLLOW_UP_DAYS + 1))
-        return lookup_join(stored, _calendars(payments), _BLOCK).where(sooner)
+        wait = _days_to_payment()
+        return lookup_join(scores, _calendars(known), _BLOCK, "left").select(
+            *("score_id", "run_id", "msno", "score"),
+            day_number(F.date_add("day", wait)).alias("paid_on"),
+            wait.alias("days_to_payment"),
+        )

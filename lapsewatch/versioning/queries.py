@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.operators.skew import use_all_cores
 from lapsewatch.sources.raw import read_table
 from lapsewatch.versioning.changes import file_changes, fingerprint_tables, row_changes
+from lapsewatch.versioning.digests import tree_digests
 from lapsewatch.versioning.lines import infer_column_types
 from lapsewatch.versioning.store import describe_files
 
@@ -14,6 +15,11 @@ def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_files(read_table(spark, data_dir, "dataset_files"))
 
 
+def dataset_tree_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tree of digests over each version's listing, which shows where two versions differ."""
+    return tree_digests(dataset_manifest(spark, data_dir))
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each CSV column's type in each version, to show type changes before they break a job."""
     return infer_column_types(use_all_cores(read_table(spark, data_dir, "dataset_files")))

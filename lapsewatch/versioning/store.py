@@ -1,36 +1,27 @@
-"""Dataset versions kept as two tables: contents addressed by their MD5, and a manifest of paths."""
+"""Dataset versions kept as plain files, named by their MD5, and a manifest of their paths."""
 
 import hashlib
 from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.numbers import quotient
-from lapsewatch.operators.skew import lookup_join
-from lapsewatch.schemas import TABLES
-from lapsewatch.session import scratch_table
-from lapsewatch.sources.folders import TextFolder
+from lapsewatch.schemas import LONG, TEXT, schema_of
+from lapsewatch.session import materialize, scratch_table
+from lapsewatch.sources.csv_files import source_table_of
+from lapsewatch.sources.folders import (
+    Folder,
+    create_file,
+    is_file,
+    map_records,
+    md5_of,
+    read_chunks,
+    spread,
+)
 from lapsewatch.sources.tables import Table
 
-# Copies of one content that add up to more than this are read by several tasks.
-SPLIT_BYTES = 32 << 20
-LINES_PER_PAGE = 4096
-
-
-def read_delivery(folder: TextFolder, version: int) -> DataFrame:
-    """A folder's files as one dataset version.
-
-    A path starts with the name of its table, as in `train.csv` or `user_logs/march.csv`.
-    """
-    return folder.read().select(
-        F.xxhash64(F.lit(version), "file_path").alias("file_id"),
-        F.lit(version).alias("version_no"),
-        F.regexp_extract("file_path", "^[^./]*", 0).alias("source_table"),
-        "file_path",
-        "csv_text",
-    )
+MANIFEST_COLUMNS = ("version_no", "source_table", "file_path", "n_bytes", "digest")
+_HASHED = schema_of(file_path=TEXT, location=TEXT, n_bytes=LONG, digest=TEXT)
 
 
 def newest_version(files: DataFrame) -> int | None:
@@ -50,84 +41,87 @@ def describe_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _hash_listings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    digests = {}
-    for batch in batches:
-        for version, text in zip(batch["version_no"].to_pylist(), batch["text"].to_pylist()):
-            if version not in digests:
-                digests[version] = hashlib.md5(usedforsecurity=False)
-            digests[version].update(text.encode())
-    versions = pa.array(digests, pa.int32())
-    texts = pa.array((digest.hexdigest() for digest in digests.values()), pa.string())
-    yield pa.record_batch({"version_no": versions, "version_md5": texts})
+def object_path(digest: Column | str = "digest") -> Column:
+    """Where the content with the digest `abcdef` is kept: `ab/cdef`."""
+    return F.concat(F.substring(digest, 1, 2), F.lit("/"), F.substr(digest, F.lit(3)))
 
 
-def _listing_digests(manifest: DataFrame) -> DataFrame:
-    """The MD5 of each version's listing of digests and paths, in path order.
+def hash_files(listing: DataFrame) -> DataFrame:
+    """Add each listed file's MD5 `digest`. Every file is read once, a chunk at a time."""
 
-    The lines are sorted and joined into pages in parallel. MD5 cannot be taken in parts, so one
-    task then streams a version's pages through the hash, without holding them in memory.
-    """
-    line = F.concat("digest", F.lit(" "), "file_path", F.lit("\n"))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
-    return (
-        manifest.orderBy("version_no", "file_path", "digest")
-        .select("version_no", F.monotonically_increasing_id().alias("position"), line.alias("line"))
-        .groupBy("version_no", quotient("position", LINES_PER_PAGE).alias("page"))
-        .agg(F.array_join(in_order, "").alias("text"))
-        .repartition("version_no")
-        .sortWithinPartitions("version_no", "page")
-        .mapInArrow(_hash_listings, "version_no int, version_md5 string")
-    )
+    def add_digest(listed: Iterator[dict]) -> Iterator[dict]:
+        return ({**file, "digest": md5_of(read_chunks(file["location"]))} for file in listed)
 
+    return materialize(map_records(spread(listing), add_digest, _HASHED))
 
-def summarize_versions(manifest: DataFrame) -> DataFrame:
-    """Each version's files, bytes, distinct and first-seen contents, and overall digest."""
-    sizes = manifest.groupBy("version_no").agg(
-        F.count("*").alias("n_files"),
-        F.sum("n_bytes").alias("total_bytes"),
-        F.count_distinct("digest").alias("n_objects"),
-    )
-    introduced = (
-        manifest.groupBy("digest")
-        .agg(F.min("version_no").alias("version_no"))
-        .groupBy("version_no")
-        .agg(F.count("*").alias("new_objects"))
-    )
-    counted = sizes.join(introduced, "version_no", "left").fillna({"new_objects": 0})
-    return counted.join(_listing_digests(manifest), "version_no")
+
+def _verified_chunks(location: str, expected: str) -> Iterator[bytes]:
+    if not is_file(location):
+        raise FileNotFoundError(f"{location}, the content with the digest {expected}, is missing")
+    digest = hashlib.md5(usedforsecurity=False)
+    for chunk in read_chunks(location):
+        digest.update(chunk)
+        yield chunk
+    if digest.hexdigest() != expected:
+        raise ValueError(f"{location} does not match its digest {expected}")
+
+
+def _copy_files(sources: DataFrame, target: Column) -> None:
+    """Copy each `location` to its target, which appears only if the bytes match the `digest`."""
+
+    def copy(listed: Iterator[dict]) -> Iterator[dict]:
+        for file in listed:
+            create_file(file["target"], _verified_chunks(file["location"], file["digest"]))
+            yield file
+
+    map_records(spread(sources.withColumn("target", target)), copy, schema_of(target=TEXT)).count()
 
 
 class DatasetStore:
-    """Holds every version of the raw files while storing each distinct content once."""
+    """Holds every version of the raw files while storing each distinct content once.
+
+    Contents go in before the manifest, so a listed file can always be resolved. Adding again stores
+    only what is missing, and a path that a version already lists is not changed.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.objects = Table(spark, f"{location}/objects")
+        self.objects = Folder(spark, f"{location}/objects")
         self.manifest = Table(spark, f"{location}/manifest")
 
-    def add(self, files: DataFrame) -> None:
-        """Store what is missing of `files`. A path that a version already lists is not changed.
-
-        Contents go in before the manifest, so a listed file can always be resolved.
-        """
-        entries = describe_files(files)
-        if self.manifest.exists():
-            entries = entries.join(self.manifest.read(), ["version_no", "file_path"], "left_anti")
-        entries = scratch_table(entries, "new-files")
-        if self.manifest.exists() and entries.isEmpty():
-            return
-        missing = entries.groupBy("digest").agg(F.min("file_id").alias("file_id"))
-        if self.objects.exists():
-            missing = missing.join(self.objects.read(), "digest", "left_anti")
+    def add_folder(self, folder: Folder, version: int) -> None:
+        """Store all files of a folder, whatever their size or name, as one version."""
+        versioned = {"version_no": F.lit(version), "source_table": source_table_of("file_path")}
+        entries = hash_files(self._unlisted(folder.listing().withColumns(versioned)))
+        one_of_each = entries.groupBy("digest").agg(F.min("location").alias("location"))
+        _copy_files(one_of_each, self.objects.location_of(object_path()))
+        self._list(entries.withColumns(versioned))
+
+    def add_texts(self, files: DataFrame) -> None:
+        """Store files that are given as rows of `dataset_files`."""
+        entries = scratch_table(self._unlisted(describe_files(files)), "new-files")
+        one_of_each = entries.groupBy("digest").agg(F.min("file_id").alias("file_id"))
         # The list of files is the side to hash or broadcast, never the contents.
-        chosen = files.join(missing, "file_id", "left_semi")
-        self.objects.append(chosen.select(F.md5("csv_text").alias("digest"), "csv_text"))
-        self.manifest.append(entries)
+        chosen = files.join(one_of_each, "file_id", "left_semi")
+        addressed = chosen.withColumn("file_path", object_path(F.md5("csv_text")))
+        self.objects.write(addressed, "csv_text")
+        self._list(entries)
 
-    def checkout(self, version: int | None) -> DataFrame:
-        """The files of one version, their contents found by digest."""
+    def files_of(self, version: int | None) -> DataFrame:
+        """One version's manifest, with the `location` of each content; no content is read."""
         listed = self.manifest.read().where(F.col("version_no") == version)
-        files = lookup_join(
-            listed, self.objects.read(), ["digest"], load=F.col("n_bytes"), split_load=SPLIT_BYTES
-        )
-        return files.select(*TABLES["dataset_files"].names)
+        return listed.withColumn("location", self.objects.location_of(object_path()))
+
+    def check_out(self, version: int, target: Folder) -> None:
+        """Copy a version's files into an empty folder; a missing or damaged object is an error."""
+        if not target.is_empty():
+            raise FileExistsError(f"{target.location} is not empty")
+        _copy_files(self.files_of(version), target.location_of(F.col("file_path")))
+
+    def _unlisted(self, entries: DataFrame) -> DataFrame:
+        if not self.manifest.exists():
+            return entries
+        return entries.join(self.manifest.read(), ["version_no", "file_path"], "left_anti")
+
+    def _list(self, entries: DataFrame) -> None:
+        if not (self.manifest.exists() and entries.isEmpty()):
+            self.manifest.append(entries.select(*MANIFEST_COLUMNS))
