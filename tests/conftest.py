@@ -1,14 +1,13 @@
 """The shared session, the folders of input tables, and a way to run test cases side by side."""
 
 import inspect
-import os
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from lapsewatch.session import build_session
 from tests.hostile import hostile_tables
-from tests.support import write_tables
+from tests.support import InputFolders, write_tables
 
 CASES_AT_ONCE = 8
 _OUTCOME = pytest.StashKey[Future]()
@@ -58,9 +57,7 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def inputs(tmp_path_factory):
     """Folders of input tables by kind: three delivered sizes, odd rows, and no rows."""
-    sizes = {"tiny": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}
-    return {
-        **{kind: os.path.join(os.environ["TEST_DATA_DIR"], name) for kind, name in sizes.items()},
-        "hostile": write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+    return InputFolders(
+        hostile=write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )

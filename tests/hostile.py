@@ -9,7 +9,7 @@ import json
 import random
 from math import inf, nan
 
-from lapsewatch.schemas import FEATURES
+from lapsewatch.schemas import DELIVERED_TABLES, FEATURES, TABLES
 
 HOT_USER = "venue"
 USERS = [f"user{n}" for n in range(40)] + ["", " ", "User1", "user1 ", "é", "e\u0301", "～", "😀"]
@@ -133,6 +133,27 @@ class _Maker(random.Random):
             rows += [(version, table, path, text) for path, (table, text) in current.items()]
         return [(number, *row) for number, row in enumerate(rows)]
 
+    def named_lines(self, table, make):
+        """A header with an extra column, in an order of its own, and lines that follow it."""
+        titles = [*(name.removeprefix("log_") for name in TABLES[table].names), "note"]
+        order = self.sample(range(len(titles)), len(titles))
+        header = ",".join(titles[at] for at in order)
+        rows = ((*make(), self.choice(['"a, b"', '""', "c"])) for _ in range(60))
+        lines = (self.csv_line(row[at] for at in order) for row in rows)
+        return [self.choice([header, "\ufeff" + header.upper()]), *lines]
+
+    def raw_csv_blocks(self):
+        makers = (self.label, self.member, self.transaction, self.log)
+        files = {"_notes.txt": ["the same"], "old/.notes.txt": ["the same"]}
+        for (folder, table), make in zip(DELIVERED_TABLES.items(), makers):
+            files |= {f"{folder}/{name}.csv": self.named_lines(table, make) for name in "aé"}
+        blocks = [
+            (path, 3 * start, self.choice(["\n", "\r\n"]).join(lines[start : start + 7]))
+            for path, lines in files.items()
+            for start in range(0, len(lines), 7)
+        ]
+        return [(number, *block) for number, block in enumerate(self.sample(blocks, len(blocks)))]
+
     def with_copies(self, rows):
         rows = rows + self.choices(rows, k=len(rows) // 5)
         self.shuffle(rows)
@@ -153,4 +174,5 @@ def hostile_tables(seed=1):
         "dataset_files": make.dataset_files(),
         "model_runs": [make.run(n) for n in range(30)],
         "cv_trials": [make.trial(n) for n in range(200)],
+        "raw_csv_blocks": make.raw_csv_blocks(),
     }

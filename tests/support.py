@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
+import os
 from contextlib import contextmanager
 
 import duckdb
@@ -15,6 +16,17 @@ from lapsewatch.definitions import sql_definition
 from lapsewatch.schemas import TABLES
 from lapsewatch.sources import files
 
+DELIVERED_SIZES = {"tiny": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}
+
+
+class InputFolders(dict):
+    """Generated tables by kind; the delivered sizes are looked up only when a test asks for one."""
+
+    def __missing__(self, kind):
+        if "TEST_DATA_DIR" not in os.environ:
+            raise LookupError(f"set TEST_DATA_DIR to the folder that holds {DELIVERED_SIZES[kind]}")
+        return os.path.join(os.environ["TEST_DATA_DIR"], DELIVERED_SIZES[kind])
+
 
 def as_if_large(spark):
     """A session that plans as for large data: no broadcasts, and shuffles keep their partitions."""
@@ -52,6 +64,26 @@ def write_tables(folder, **tables):
     return str(folder)
 
 
+def write_files(folder, contents):
+    """A folder with the given bytes under each relative path."""
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
+def contents_of(folder):
+    """The reverse of `write_files`."""
+    found = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in found}
+
+
+def executed_plan(rows):
+    """The physical plan that ran to collect the rows."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:
@@ -126,7 +158,7 @@ def stopping_before_commit(table_name):
     create = files.create_json
 
     def create_or_stop(spark, location, value):
-        if f"/{table_name}/commits/" in location:
+        if f"/{table_name}/commits/" in location or f"/_drafts/{table_name}-" in location:
             raise Stop(f"stopped before {location}")
         create(spark, location, value)
 

@@ -9,8 +9,15 @@ import pytest
 from lapsewatch.cli.main import main
 from lapsewatch.definitions import sql_definition
 from lapsewatch.schemas import TABLES
-from lapsewatch.sources.tables import Table, read_stored
-from tests.support import assert_same_rows, defined, run_sql, stopping_before_commit, tuples
+from lapsewatch.sources.tables import read_stored
+from tests.support import (
+    assert_same_rows,
+    contents_of,
+    defined,
+    run_sql,
+    stopping_before_commit,
+    tuples,
+)
 
 STUMPS = "--setting 2,1,0.3,1.0"
 
@@ -94,6 +101,8 @@ def test_from_a_folder_of_csv_files_to_plain_parquet(spark, inputs, tmp_path):
         (tmp_path / "delivery" / path).write_bytes(text.encode())
     store = f"--store {tmp_path}/store"
     run(f"add-version --source {tmp_path}/delivery {store} --version 1")
+    run(f"check-out {store} --output {tmp_path}/copy")
+    assert contents_of(tmp_path / "copy") == contents_of(tmp_path / "delivery")
     run(f"versioned-features {store} --output {tmp_path}")
     run(f"export --table {tmp_path}/features --output {tmp_path}/plain")
     expected = defined(inputs["hostile"], "versioned_feature_table")
@@ -106,12 +115,12 @@ def test_from_a_folder_of_csv_files_to_plain_parquet(spark, inputs, tmp_path):
 
 def test_from_a_stopped_run_to_served_models(spark, inputs, source, tmp_path, capsys):
     hostile, run_log = f"--source {inputs['hostile']}", f"--run-log {tmp_path}/run_log"
-    finished = [Table(spark, f"{tmp_path}/{name}") for name in ("features", "run_log/runs")]
+    finished = [tmp_path / name for name in ("features", "run_log/runs")]
     with stopping_before_commit("scores"):
         run(f"raw-to-scores {hostile} --output {tmp_path} {STUMPS}")
-    commits = [table.head() for table in finished]
+    written = list(map(contents_of, finished))
     run(f"raw-to-scores {hostile} --output {tmp_path} {STUMPS}")
-    assert [table.head() for table in finished] == commits
+    assert all(written) and list(map(contents_of, finished)) == written
     scores = read_stored(spark, f"{tmp_path}/scores")
     assert scores.count() == defined(inputs["hostile"], "feature_table").num_rows
 

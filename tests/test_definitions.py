@@ -33,6 +33,7 @@ NAMED_LIKE_THEIR_DEFINITION = [
     quality.raw_rule_violations,
     quality.label_reconciliation,
     versioning.dataset_manifest,
+    versioning.dataset_tree_digest,
     versioning.csv_schema_inference,
     versioning.dataset_version_diff,
     versioning.dataset_row_changes,
@@ -46,6 +47,7 @@ NAMED_LIKE_THEIR_DEFINITION = [
     insights.cohort_churn_rates,
     insights.subscription_survival,
     insights.usage_by_plan,
+    insights.usage_before_expiry,
     modeling.class_balance,
     modeling.feature_vectors,
     modeling.skipped_row_report,
@@ -69,6 +71,9 @@ DEFINITIONS = {query: query.__name__ for query in NAMED_LIKE_THEIR_DEFINITION} |
     plans.feature_table_job: "feature_table",
     plans.versioned_feature_job: "versioned_feature_table",
     plans.dataset_version_job: "dataset_versions",
+    plans.csv_feature_job: "csv_feature_table",
+    plans.large_file_version_job: "stored_files",
+    plans.shared_run_log_job: "logged_runs",
     plans.csv_typed_load: "typed_log_lines",
     plans.incremental_feature_refresh: "features_by_delivery",
     plans.user_logs_merge: "merged_user_logs",

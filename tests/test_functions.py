@@ -120,3 +120,15 @@ def test_requests_are_judged_like_a_strict_parser_would(spark):
     judged = tuples(validate_requests(requests).drop("request_id", "received_at"))
     assert len(judged) == len(bodies)
     assert [row for row in judged if row[1:] != verdict(row[0])] == []
+
+
+def test_the_parser_refuses_valid_bodies_only_beyond_its_guards(spark):
+    def bodies(depth, digits, name_length):
+        nested, number = "[" * depth + "]" * depth, f"[{'7' * digits}]"
+        members = [f'"x": {nested}', f'"x": {number}', f'"{"x" * name_length}": 1']
+        return [f"{{{member}, {FLAGS}}}" for member in members]
+
+    texts = [*bodies(990, 1_000, 50_000), *bodies(1_100, 1_200, 60_000)]
+    requests = frame(spark, "score_requests", [(n, START, body) for n, body in enumerate(texts)])
+    statuses = [row.status for row in validate_requests(requests).orderBy("request_id").collect()]
+    assert statuses == ["valid"] * 3 + ["malformed"] * 3

@@ -1,8 +1,8 @@
 """Batch jobs account for every row, and can be stopped, run again and replayed."""
 
-import hashlib
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,13 +11,12 @@ from lapsewatch.plans.merge_jobs import FeatureStore, ListeningLog, MemberTable
 from lapsewatch.schemas import TOTALS
 from lapsewatch.sources.raw import RawTables, read_raw, read_table
 from lapsewatch.sources.tables import read_stored
-from lapsewatch.versioning.store import LINES_PER_PAGE, DatasetStore, summarize_versions
 from tests.support import (
     as_if_large,
     assert_same_rows,
     defined,
+    executed_plan,
     frame,
-    run_sql,
     stopping_before_commit,
     tuples,
 )
@@ -51,11 +50,14 @@ def few_users(spark):
     )
 
 
-def test_the_feature_job_after_a_stop(spark, few_users, output):
+def test_two_runs_and_a_stop_leave_one_plain_feature_table(spark, few_users, output):
+    fewer = replace(few_users, train_labels=few_users.train_labels.where("msno = 'a'"))
+    feature_jobs.run_feature_job(fewer, output)
     with stopping_before_commit("features"):
         feature_jobs.run_feature_job(few_users, output)
+    assert pq.read_table(f"{output}/features")["msno"].to_pylist() == ["a"]
     assert list(feature_jobs.run_feature_job(few_users, output).values()) == [5, 4, 2, 5, 5, 7]
-    features = read_stored(spark, f"{output}/features")
+    features = spark.read.parquet(f"{output}/features")
     expected = [
         ("a", 1, 1, 60, 149, 15, 1, 3600.75, 13, 2, None, 1, 0),
         ("b", 0, 1, 410, 1788, *[None] * 5, 5, 0, 1),
@@ -106,6 +108,15 @@ def test_plays_are_merged_once(spark, hostile, output):
     assert {folder[-6:] for folder in merged - loaded} == {"197001", "201703", "201704"}
 
 
+def test_a_merge_scans_and_shuffles_the_stored_months_once(spark, hostile, output):
+    session, plans = as_if_large(spark), []
+    stored = ListeningLog(session, f"{output}/log")
+    stored.load(read_table(session, hostile, "user_logs"))
+    stored.table.replace_parts = lambda rows, *_: plans.append(executed_plan(rows))
+    stored.merge_plays("april", read_table(session, hostile, "play_events"))
+    assert sum("FileScan" in step and "merge_action" in step for step in plans[0].split("\n")) == 1
+
+
 def test_members_are_upserted_once(spark, hostile, output):
     members, files = (read_table(spark, hostile, name) for name in ("members", "dataset_files"))
     stored = MemberTable(spark, output)
@@ -120,32 +131,6 @@ def test_members_are_upserted_once(spark, hostile, output):
     assert 0 < len(refused) == len(set(refused))
 
 
-def test_the_dataset_store_adds_only_what_is_missing(spark, hostile, output):
-    files, datasets = read_table(spark, hostile, "dataset_files"), DatasetStore(spark, output)
-    datasets.add(files.where("version_no = 2"))
-    with stopping_before_commit("manifest"):
-        datasets.add(files)
-    datasets.add(files)
-    commits = datasets.objects.head(), datasets.manifest.head()
-    datasets.add(files)
-    assert (datasets.objects.head(), datasets.manifest.head()) == commits
-    contents = run_sql(hostile, "SELECT DISTINCT md5(csv_text), csv_text FROM dataset_files")
-    assert_same_rows(datasets.objects.read(), contents)
-    assert_same_rows(datasets.checkout(3), files.where("version_no = 3"))
-
-
-def test_a_listing_of_many_pages_is_hashed_in_path_order(spark):
-    manifest = (
-        as_if_large(spark)
-        .range(20 * LINES_PER_PAGE)
-        .selectExpr("1 AS version_no", "string(id) AS file_path", "0 AS n_bytes")
-        .withColumn("digest", F.md5("file_path"))
-    )
-    listing = "".join(f"{digest} {path}\n" for _, path, _, digest in sorted(tuples(manifest)))
-    (version,) = summarize_versions(manifest).collect()
-    assert version.version_md5 == hashlib.md5(listing.encode()).hexdigest()
-
-
 def test_bad_lines_are_quarantined_whole(spark, hostile, output):
     ingest_jobs.run_csv_load(read_table(spark, hostile, "dataset_files"), "transactions", output)
     expected = [
@@ -170,5 +155,6 @@ def test_every_log_row_is_compacted_or_quarantined(spark, hostile, output):
     days = ingest_jobs.run_log_compaction(logs, output)
     refused = read_stored(spark, f"{output}/daily_log_quarantine").count()
     assert refused > 0 and days.agg(F.sum("source_rows")).first()[0] + refused == logs.count()
+    compacted = tuples(days.drop("source_rows"))
     again = ingest_jobs.run_log_compaction(days.drop("source_rows"), output)
-    assert_same_rows(again.drop("source_rows"), days.drop("source_rows"))
+    assert_same_rows(again.drop("source_rows"), compacted)

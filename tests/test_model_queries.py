@@ -9,10 +9,14 @@ import pytest
 from lapsewatch.modeling import queries as modeling
 from lapsewatch.modeling.grids import Grid, Setting
 from lapsewatch.modeling.linear import RIDGE_PENALTY
+from lapsewatch.modeling.runs import RunLog
 from lapsewatch.plans import queries as plans
+from lapsewatch.plans.promotion import Promotion
 from lapsewatch.schemas import FEATURES
-from lapsewatch.session import run_together
+from lapsewatch.session import run_together, scratch_folder
+from lapsewatch.sources.raw import read_table
 from lapsewatch.streaming import queries as streaming
+from lapsewatch.versioning.store import DatasetStore
 from tests.support import assert_same_rows, brute_force_auc, defined, run_sql, tuples
 
 GOOD_AUC = 0.78
@@ -144,10 +148,41 @@ def check_out_of_time_backtest(spark, data_dir):
         assert auc >= 0.62
 
 
+def check_promotion(spark, data_dir):
+    files, folder = read_table(spark, data_dir, "dataset_files"), scratch_folder(spark, "promotion")
+    datasets, run_log = DatasetStore(spark, f"{folder}/store"), RunLog(spark, f"{folder}/run_log")
+    datasets.add_texts(files.where("version_no = 1"))
+    (first,) = Promotion(run_log).catch_up(datasets, Setting(4, 3, 0.3, 1.0)).collect()
+    datasets.add_texts(files)
+    decisions = sorted(Promotion(run_log).catch_up(datasets, Setting(1, 0, 0.3, 1.0)).collect())
+    assert decisions[0] == first and first.promoted and first.incumbent_auc is None
+    for later in decisions[1:]:
+        assert later.candidate_auc == 0.5 < later.incumbent_auc
+        assert (later.promoted, later.served_version) == (False, 1)
+    assert Promotion(run_log).run_to_serve() == first.served_run
+    digests = defined(data_dir, "dataset_versions").select(["version_no", "version_md5"])
+    assert_same_rows(run_log.runs().select("version_no", "version_md5"), digests)
+    weak = Promotion(run_log, "weak start")
+    second = Promotion(run_log).decisions.read().where("version_no = 2")
+    weak.decisions.append(second.replace(first.served_run, "churn-version-2"))
+    assert max(weak.catch_up(datasets, Setting(4, 3, 0.3, 1.0)).collect()).served_version == 3
+
+
+def test_the_queries_default_to_their_full_settings():
+    def default(query):
+        return query.__defaults__[0]
+
+    full = Setting(n_estimators=100, max_depth=5, learning_rate=0.1, subsample=0.8)
+    assert default(plans.model_training_job) == Grid((100,), (5,), (0.1, 0.05), (0.8,), 3)
+    assert default(plans.resumable_grid_search) == Grid((100,), (5,), (0.1, 0.01), (1.0,), 4)
+    assert default(modeling.boosting_rounds_curve) == default(plans.retrain_and_promote_job) == full
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "check",
     [
+        check_promotion,
         check_model_training_job,
         check_request_scoring,
         check_raw_to_scores_job,

@@ -4,13 +4,14 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from itertools import permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lapsewatch.modeling.examples import MissingClassError
+from lapsewatch.modeling.examples import MissingClassError, count_classes
 from lapsewatch.modeling.explain import shuffle_each_feature
 from lapsewatch.modeling.grids import PRESET_GRIDS, Grid, Setting
 from lapsewatch.modeling.model import VECTOR, TrainingSet
@@ -21,8 +22,15 @@ from lapsewatch.modeling.training import Holdout, train_fixed
 from lapsewatch.modeling.trees import feature_contributions, leaves_by_tree, staged_log_odds
 from lapsewatch.modeling.validation import cross_fitted_scores
 from lapsewatch.schemas import FEATURES
-from lapsewatch.sources.tables import Table
-from tests.support import Stop, as_if_large, assert_same_rows, brute_force_auc, rows_of, tuples
+from lapsewatch.session import run_together
+from tests.support import (
+    Stop,
+    as_if_large,
+    assert_same_rows,
+    brute_force_auc,
+    rows_of,
+    tuples,
+)
 
 SMALL = Setting(n_estimators=3, max_depth=3, learning_rate=0.3, subsample=1.0)
 STUMPS = Setting(n_estimators=2, max_depth=1, learning_rate=0.3, subsample=1.0)
@@ -67,6 +75,43 @@ def test_the_model_ranks_unseen_users(model, holdout):
     assert held_out_auc(model, holdout.examples(TEST)) > 0.85
 
 
+def training_set(rows, **options):
+    return TrainingSet(rows, *count_classes(rows, True), features=["a", "b"], **options)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_rows", [2_000, 20_000])
+def test_separable_rows_are_learnt_however_often_they_repeat(spark, n_rows):
+    columns = ("id % 15 AS a", "id div 15 % 10 AS b", "int(a + b > 16) AS is_churn")
+    rows = spark.range(n_rows).selectExpr(*columns)
+    fitted = training_set(rows, n_tasks=2).fit(replace(SMALL, subsample=0.8))
+    assert held_out_auc(fitted, rows.distinct()) > 0.95
+
+
+def test_a_tree_of_depth_15_grows_beyond_one_of_depth_10(spark):
+    noise = ("hash(id) AS a", "hash(id, 1) AS b", "pmod(hash(id, 2), 2) AS is_churn")
+    training = training_set(spark.range(3_000).selectExpr(*noise), n_tasks=2)
+    shallow, deep = (training.fit(Setting(1, depth, 0.1, 1.0)).trees.trees[0] for depth in (10, 15))
+    assert (shallow.depth, deep.depth) == (10, 15) and deep.numNodes > 1.5 * shallow.numNodes
+
+
+def test_the_class_weight_makes_rare_churners_count_as_much_as_stayers(spark):
+    rows = spark.range(1_000).selectExpr("1 AS a", "1 AS b", "int(id < 100) AS is_churn")
+    weighted, plain = training_set(rows), training_set(rows, pos_weight=1.0)
+    fitted = weighted.fit(STUMPS)
+    assert fitted.score(rows).first().probability == pytest.approx(0.5)
+    assert weighted.losses(fitted) == pytest.approx([math.log(2)] * 2)
+    assert plain.fit(STUMPS).score(rows).first().probability < 0.2
+
+
+def test_the_loss_after_the_last_tree_is_that_of_the_scores(model, holdout):
+    rows = holdout.examples(TRAIN)
+    chance, label = np.array(tuples(model.score(rows).select("probability", "is_churn"))).T
+    losses, weights = -np.log(np.where(label, chance, 1 - chance)), holdout.pos_weight**label
+    training = TrainingSet(rows, holdout.train, holdout.pos_weight)
+    assert training.losses(model)[-1] == pytest.approx(np.average(losses, weights=weights))
+
+
 def test_only_rows_with_a_gap_go_without_a_score(model, features):
     scores = chances(model, features)
     assert len(scores) == 605
@@ -139,7 +184,7 @@ def test_a_folds_labels_do_not_reach_its_own_scores(features):
 
 def test_a_stopped_search_fits_only_what_is_missing(spark, holdout, tmp_path, monkeypatch):
     grid, examples = Grid((1, 2), (1,), (0.3,), (1.0,), n_folds=2), holdout.examples(TRAIN)
-    trials, fit, fitted = Table(spark, str(tmp_path)), TrainingSet.fit, []
+    trials, fit, fitted = RunLog(spark, str(tmp_path)).trials, TrainingSet.fit, []
 
     def fit_or_stop(training, setting):
         if len(fitted) == allowed:
@@ -159,6 +204,29 @@ def test_a_stopped_search_fits_only_what_is_missing(spark, holdout, tmp_path, mo
     assert result.aucs[STUMPS] == pytest.approx(direct)
 
 
+def test_other_examples_or_another_weight_force_new_trials(spark, holdout, tmp_path):
+    grid, examples = Grid((1,), (1,), (0.3,), (1.0,), n_folds=2), holdout.examples(TRAIN)
+    trials, zeroed = RunLog(spark, str(tmp_path)).trials, dict.fromkeys(FEATURES, F.lit(0.0))
+
+    def search(rows, weight):
+        result = GridSearch(rows, weight, grid, trials, "search").run()
+        return result.mean_auc(result.best) > 0.5, trials.read().count()
+
+    assert search(examples, 2.0) == search(examples.repartition(3), 2.0) == (True, 2)
+    assert search(examples.withColumns(zeroed), 2.0) == (False, 4)
+    assert search(examples, 3.0) == (True, 6)
+
+
+def test_several_jobs_log_their_runs_at_the_same_time(spark, model, tmp_path):
+    def job(run_id):
+        with RunLog(spark, str(tmp_path)).recording("churn", run_id=run_id) as run:
+            run.model = model
+
+    run_together(spark, [partial(job, run_id) for run_id in "abcd"])
+    logged = RunLog(spark, str(tmp_path)).runs().select("run_id", "run_status")
+    assert_same_rows(logged, [(run_id, FINISHED) for run_id in "abcd"])
+
+
 def test_the_best_setting_has_the_highest_mean_and_then_the_least_values():
     slow, fast, unjudged = (replace(SMALL, learning_rate=rate) for rate in (0.05, 0.1, 0.01))
     assert SearchResult([], {fast: [0.5, 1.0], slow: [0.75, None], unjudged: [None]}).best == slow
@@ -183,5 +251,5 @@ def test_only_runs_with_a_saved_model_are_served(spark, model, features, tmp_pat
         with run_log.recording("churn", run_id=run_id) as run:
             run.model, run.figures["auc_on_test_set"] = model, auc
     assert run_log.run_to_serve("churn") == "better"
-    statuses = Counter(row.run_status for row in run_log.runs.read().collect())
+    statuses = Counter(row.run_status for row in run_log.runs().collect())
     assert statuses == {FAILED: 1, RUNNING: 1, FINISHED: 2}

@@ -12,7 +12,7 @@ from lapsewatch.modeling import queries as modeling
 from lapsewatch.quality import queries as quality
 from lapsewatch.sources.raw import read_raw
 from lapsewatch.versioning import queries as versioning
-from tests.support import as_if_large
+from tests.support import as_if_large, executed_plan
 
 
 @pytest.fixture
@@ -49,13 +49,18 @@ def test_history_is_pruned_and_summed_before_its_only_shuffle(plan_of):
     assert plan.count("Exchange") == 1 and "partial_sum" in plan and "num_25" not in plan
 
 
-def test_the_feature_table_reads_each_input_once_and_pushes_its_cutoff_down(plan_of):
+def test_the_feature_table_pushes_its_cutoff_down(plan_of):
     plan = plan_of(features.features_at_cutoff)
-    assert plan.count("FileScan") == 4
     assert "LessThanOrEqual(transaction_date,20170228)" in plan
     assert "LessThanOrEqual(log_date,20170228)" in plan
 
 
+@pytest.mark.parametrize("query", [features.features_at_cutoff, modeling.random_split])
+def test_the_feature_table_has_four_scans_and_at_most_four_shuffles(spark, inputs, query):
+    plan = executed_plan(query(as_if_large(spark), inputs["tiny"]))
+    assert plan.count("FileScan") == 4 and 0 < plan.count(" Exchange ") <= 4
+
+
 def test_a_delivery_skips_earlier_history_at_the_scan(plan_of):
     plan = plan_of(lambda *place: history_between(read_raw(*place), 20170131, None).user_logs)
     assert "GreaterThan(log_date,20170131)" in plan

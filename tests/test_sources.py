@@ -5,11 +5,36 @@ from types import SimpleNamespace
 
 import pytest
 
+from lapsewatch.plans.feature_jobs import run_feature_job
+from lapsewatch.plans.raw_inputs import load_by_digest, load_raw
 from lapsewatch.schemas import DELIVERED_TABLES
 from lapsewatch.session import SHARED_FOLDER_SETTING, shared_folder
-from lapsewatch.sources.folders import TextFolder
-from lapsewatch.sources.raw import read_csv, read_raw, read_raw_by_digest, read_table
-from tests.support import assert_same_rows, rows_of, run_sql, tuples
+from lapsewatch.sources.csv_files import CsvLoad, source_table_of
+from lapsewatch.sources.folders import Folder
+from lapsewatch.sources.raw import read_table
+from tests.support import (
+    InputFolders,
+    assert_same_rows,
+    contents_of,
+    rows_of,
+    run_sql,
+    tuples,
+    write_files,
+)
+
+# The files, with their deliberately broken lines, are made up for the tests.
+DIRTY_DELIVERY = {
+    "train/a.csv": b'msno,is_churn\n"a,1",1\n\njunk line\nmsno,is_churn\n,0',
+    "train/b.csv": b'\xef\xbb\xbfIS_CHURN,Batch,"MSNO"\r\n0,not judged,b\r\n',
+    "train/_draft.csv": b"msno,is_churn\nhidden,1\n",
+    "members.csv": b"gender,msno,bd\rmale,b,30\r,c,30.0\r,d,old\r",
+    "transactions/a.csv": (
+        b"msno,actual_amount_paid,transaction_date,payment_plan_days\n"
+        b'b,149.5,20170102,30\nb,"",,7\nb,1,2017-01-02,30\nb,1,20170102,3000000000\n'
+    ),
+    "user_logs/empty.csv": b"",
+    "notes.txt": b"no table",
+}
 
 
 def csv_text(data_dir, name):
@@ -22,9 +47,10 @@ def csv_text(data_dir, name):
 def assert_holds_the_tables(raw, data_dir):
     """CSV cannot tell an empty text from a null, so the two are taken as the same."""
     for name in DELIVERED_TABLES.values():
+        table = getattr(raw, name)
         read, written = (
             [[None if value == "" else value for value in row] for row in tuples(rows)]
-            for rows in (getattr(raw, name), run_sql(data_dir, f"FROM {name}"))
+            for rows in (table, run_sql(data_dir, f"FROM {name}").select(table.columns))
         )
         assert_same_rows(read, written)
 
@@ -40,7 +66,8 @@ def cluster_session(settings):
 def test_csv_files_read_back_as_the_tables(spark, inputs, tmp_path):
     for delivered, name in DELIVERED_TABLES.items():
         (tmp_path / f"{delivered}.csv").write_text(csv_text(inputs["tiny"], name), "utf-8")
-    assert_holds_the_tables(read_raw(spark, str(tmp_path), "csv"), inputs["tiny"])
+    raw = load_raw(spark, str(tmp_path), "csv", f"{tmp_path}/output")
+    assert_holds_the_tables(raw, inputs["tiny"])
 
 
 def test_csv_files_are_found_by_digest(spark, inputs, tmp_path):
@@ -50,47 +77,94 @@ def test_csv_files_are_found_by_digest(spark, inputs, tmp_path):
         digest = digests[delivered] = hashlib.md5(content).hexdigest()
         (tmp_path / digest[:2]).mkdir(exist_ok=True)
         (tmp_path / digest[:2] / digest[2:]).write_bytes(content)
-    assert_holds_the_tables(read_raw_by_digest(spark, str(tmp_path), digests), inputs["tiny"])
+    raw = load_by_digest(spark, str(tmp_path), digests, f"{tmp_path}/output")
+    assert_holds_the_tables(raw, inputs["tiny"])
     with pytest.raises(ValueError, match="one digest for each"):
-        read_raw_by_digest(spark, str(tmp_path), {"train": digests["train"]})
+        load_by_digest(spark, str(tmp_path), {"train": digests["train"]}, f"{tmp_path}/output")
 
 
-def test_catalog_tables_are_read_by_name(spark, inputs):
+def test_catalog_tables_are_read_by_name(spark, inputs, tmp_path):
     spark.sql("CREATE DATABASE delivered")
     for name in DELIVERED_TABLES.values():
         rows = read_table(spark, inputs["tiny"], name)
         rows.selectExpr("1 AS extra", *rows.columns[::-1]).write.saveAsTable(f"delivered.{name}")
-    assert_holds_the_tables(read_raw(spark, "delivered", "catalog"), inputs["tiny"])
+    assert_holds_the_tables(load_raw(spark, "delivered", "catalog", str(tmp_path)), inputs["tiny"])
 
 
-def test_csv_columns_are_found_by_name(spark, tmp_path):
-    # The file, with its unreadable age, is made up for the test.
-    text = "\ufeffgender,signed_up,msno,bd,city\r\nmale,2015,a,30,1\r\n,2016,b,old,2\r\n"
-    (tmp_path / "members.csv").write_bytes(text.encode())
-    members = read_csv(spark, str(tmp_path), "members")
-    assert_same_rows(members, [("a", 1, 30, "male"), ("b", 2, None, None)])
-    with pytest.raises(ValueError, match="is_churn"):
-        read_csv(spark, str(tmp_path), "train_labels")
-
-
-def test_csv_files_that_disagree_on_their_columns_fail(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("msno,is_churn\na,1\n")
-    (tmp_path / "b.csv").write_text("is_churn,msno\n0,b\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), "train_labels").collect()
+def test_every_line_and_file_of_a_delivery_is_accounted_for(spark, tmp_path):
+    delivery, output = write_files(tmp_path / "delivery", DIRTY_DELIVERY), str(tmp_path)
+    run_feature_job(load_raw(spark, delivery, "csv", output), output)
+    features, report, quarantine = (
+        spark.read.parquet(f"{output}/{name}")
+        for name in ("features", "csv_report", "csv_quarantine")
+    )
+    unknown = [*[None] * 9, 0, 0]
+    known = ("b", 0, 1, 37, 149.5, *[None] * 5, 30, 1, 0)
+    assert_same_rows(features, [("a,1", 1, *unknown), (None, 0, *unknown), known])
+    assert sorted(tuples(report)) == [
+        ("members.csv", "members", 1, 2),
+        ("notes.txt", None, 0, 0),
+        ("train/_draft.csv", None, 0, 0),
+        ("train/a.csv", "train", 2, 2),
+        ("train/b.csv", "train", 1, 0),
+        ("transactions/a.csv", "transactions", 2, 2),
+        ("user_logs/empty.csv", "user_logs", 0, 0),
+    ]
+    assert sorted(tuples(quarantine.select("line", "reason"))) == [
+        (",c,30.0", "bad_value"),
+        (",d,old", "bad_value"),
+        ("b,1,2017-01-02,30", "bad_value"),
+        ("b,1,20170102,3000000000", "bad_value"),
+        ("junk line", "field_count"),
+        ("msno,is_churn", "bad_value"),
+    ]
 
 
-def test_a_folder_of_texts_reads_back_byte_for_byte(spark, tmp_path):
-    texts = [
-        ("train.csv", "\ufeffmsno,is_churn\r\na,1"),
-        ("empty.csv", ""),
-        ("user logs/100% new.csv", "é\r\r\n\n"),
-        ("user logs/deeper/empty.csv", ""),
-    ]
-    folder = TextFolder(spark, str(tmp_path / "a delivery"))
-    rows = rows_of(spark, "file_path string, csv_text string", [*texts, ("_SUCCESS", "")])
-    assert folder.write(rows) == len(texts) + 1
-    assert_same_rows(folder.read(), texts)
+def test_inferred_types_hold_every_number(spark, tmp_path):
+    delivery = write_files(tmp_path / "delivery", DIRTY_DELIVERY)
+    raw = load_raw(spark, delivery, "csv-inferred", str(tmp_path))
+    kinds = dict(raw.members.dtypes + raw.user_transactions.dtypes)
+    widened = [kinds[name] for name in ("bd", "transaction_date", "payment_plan_days")]
+    assert widened == ["double", "int", "bigint"]
+    assert (raw.members.count(), raw.user_transactions.count()) == (2, 3)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("block_bytes", [1, 7, 6000])
+def test_blocks_of_any_size_hold_each_line_once(spark, tmp_path_factory, block_bytes):
+    users = ["é" * length for length in (1, 2, 3, 2500, 5)]
+    text = "msno,is_churn" + "".join(f"{end}{user},1" for user in users for end in ("\n", "\r\n"))
+    delivery = write_files(tmp_path_factory.mktemp("blocks"), {"train.csv": text.encode()})
+    folder = Folder(spark, delivery)
+    listing = folder.listing().withColumn("source_table", source_table_of("file_path"))
+    load = CsvLoad.by_name(listing, block_bytes=block_bytes)
+    assert_same_rows(load.tables().train_labels, [(user, 1) for user in users] * 2)
+    assert load.rejected().isEmpty()
+
+
+@pytest.mark.parametrize("header", [b"msno,churned", b"msno,is_churn,IS_CHURN"])
+def test_a_header_must_name_each_needed_column_once(spark, tmp_path, header):
+    delivery = write_files(tmp_path / "delivery", {"train.csv": header + b"\na,1\n"})
+    with pytest.raises(Exception, match="header of train.csv must name 'is_churn' exactly once"):
+        load_raw(spark, delivery, "csv", str(tmp_path))
+
+
+def test_files_are_written_from_their_parts_and_only_within_the_folder(spark, tmp_path):
+    columns, folder = "file_path string, n int, text string", Folder(spark, str(tmp_path / "a b"))
+    parts = [("x/.y", 2, "é\r\n"), ("empty", 1, ""), ("x/.y", 1, "\ufeff")]
+    assert folder.write(rows_of(spark, columns, parts), "text", ["n"]) == 2
+    with pytest.raises(Exception, match="no path within a folder"):
+        folder.write(rows_of(spark, columns, [("x/../../outside", 1, "")]), "text")
+    assert contents_of(tmp_path) == {"a b/x/.y": "\ufeffé\r\n".encode(), "a b/empty": b""}
+    assert_same_rows(folder.listing().select("file_path", "n_bytes"), [("x/.y", 7), ("empty", 0)])
+
+
+def test_only_the_delivered_tables_need_their_folder_named(monkeypatch):
+    monkeypatch.delenv("TEST_DATA_DIR", raising=False)
+    folders = InputFolders(empty="somewhere")
+    assert folders["empty"] == "somewhere"
+    with pytest.raises(LookupError, match="set TEST_DATA_DIR"):
+        folders["tiny"]
 
 
 def test_a_cluster_must_name_its_shared_folder():

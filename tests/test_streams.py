@@ -2,15 +2,20 @@
 
 import pytest
 
-from lapsewatch.sources.folders import TextFolder
+from lapsewatch.features.queries import feature_table
+from lapsewatch.modeling.grids import Setting
+from lapsewatch.modeling.requests import answer_requests, validate_requests
+from lapsewatch.modeling.training import Holdout
+from lapsewatch.sources.folders import Folder
 from lapsewatch.sources.raw import read_table
+from lapsewatch.sources.tables import Table
 from lapsewatch.streaming.csv_arrivals import CsvArrivals, land_files
 from lapsewatch.streaming.lapses import LapseAlerts
-from lapsewatch.streaming.requests import RequestHealth
+from lapsewatch.streaming.requests import RequestHealth, RequestScoring
 from lapsewatch.streaming.scores import LatestScores, ScoreOutcomes
 from lapsewatch.streaming.usage import DailyUsage, RunningTotals
-from tests.hostile import hostile_tables
-from tests.support import Stop, assert_same_rows, defined, tuples, write_rows
+from tests.hostile import START, hostile_tables
+from tests.support import Stop, assert_same_rows, defined, tuples, write_files, write_rows
 
 DEFINITIONS = {
     ScoreOutcomes: "score_outcomes",
@@ -36,24 +41,94 @@ def run_until_stopped(job, streams, after_writing):
         job.catch_up(*streams)
 
 
-@pytest.mark.side_by_side
-@pytest.mark.parametrize("kind", DEFINITIONS)
-def test_a_stream_resumes_after_two_stops(spark, inputs, tmp_path_factory, kind):
-    folder, tables = tmp_path_factory.mktemp(kind.__name__), hostile_tables()
+def finish_after_two_stops(kind, spark, folder, *arguments):
+    """The job, after the odd tables arrived in two halves and it was stopped within each."""
+    tables = hostile_tables()
     for part, after_writing in enumerate([True, False]):
         for name in kind.inputs:
             file = folder / f"{name}.parquet" / f"{part}.parquet"
             write_rows(file, name, tables[name][part::2])
-        job = kind(spark, str(folder / "output"))
+        job = kind(spark, str(folder / "output"), *arguments)
         run_until_stopped(job, job.read_inputs(str(folder)), after_writing)
-    job = kind(spark, str(folder / "output"))
-    result = job.catch_up(*job.read_inputs(str(folder)))
-    assert_same_rows(result, defined(inputs["hostile"], DEFINITIONS[kind]))
+    job = kind(spark, str(folder / "output"), *arguments)
+    job.catch_up(*job.read_inputs(str(folder)))
+    return job
+
+
+def payment(user, bought_on, expiry):
+    return user, 30, 149.0, 149.0, 0, bought_on, expiry, 0
+
+
+@pytest.fixture
+def scanned(monkeypatch):
+    """The folders of stored tables that have been opened for reading."""
+    folders, scan = [], Table._scan
+
+    def note_and_scan(table, commit, names):
+        folders.extend(f"{table.location}/{name}" for name in names)
+        return scan(table, commit, names)
+
+    monkeypatch.setattr(Table, "_scan", note_and_scan)
+    return folders
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("kind", DEFINITIONS)
+def test_a_stream_resumes_after_two_stops(spark, inputs, tmp_path_factory, kind):
+    job = finish_after_two_stops(kind, spark, tmp_path_factory.mktemp(kind.__name__))
+    assert_same_rows(job.read(), defined(inputs["hostile"], DEFINITIONS[kind]))
+    if kind is DailyUsage:
+        plays = "sum(num_25 + num_50 + num_75 + num_985 + num_100)"
+        (counted,) = job.read().selectExpr(plays).first()
+        refused = job.quarantine.read().where("reason IS NOT NULL").count()
+        assert refused > 0 and counted + refused == len(set(hostile_tables()["play_events"]))
+
+
+def test_each_request_is_answered_and_quarantined_once_across_stops(spark, inputs, tmp_path):
+    model = Holdout.by_user(feature_table(spark, inputs["hostile"])).fit(Setting(2, 1, 0.3, 1.0))
+    job = finish_after_two_stops(RequestScoring, spark, tmp_path, model)
+    requests = read_table(spark, inputs["hostile"], "score_requests").distinct()
+    assert_same_rows(job.read(), answer_requests(validate_requests(requests), model))
+    verdicts = tuples(defined(inputs["hostile"], "request_validation"))
+    refused = [verdict[:3] for verdict in verdicts if verdict[1] != "valid"]
+    assert_same_rows(job.quarantine.read().select("request_id", "reason", "bad_fields"), refused)
+
+
+def test_a_batch_lists_no_folder_and_misses_no_file(spark, tmp_path, monkeypatch):
+    paths = [f"1/train/{number}.csv" for number in range(3)]
+    contents = dict(zip(paths, [b"", b"msno,is_churn\na,1", b""]))
+    others = {"1/train/march+1 %.csv": "misnamed", "1/train/_7.csv": "hidden", "x": "misnamed"}
+    landing = write_files(tmp_path / "an inbox+", contents | dict.fromkeys(others, b"a\nb,1"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.fileSource.log.compactInterval", "2")
+    job = CsvArrivals(session, str(tmp_path / "output"), Folder(session, landing))
+    with monkeypatch.context() as patch:
+        patch.delattr(Folder, "listing")
+        ledger = job.catch_up(job.arrivals(files_per_batch=2))
+    assert_same_rows(ledger.select("file_id", "ok_lines"), [(0, 0), (1, 1), (2, 0)])
+    assert_same_rows(job.passed_over(), others.items())
+
+
+def test_a_small_batch_opens_only_the_stored_blocks_around_it(spark, tmp_path, scanned):
+    job = ScoreOutcomes(spark, str(tmp_path / "output"))
+    payments = tmp_path / "user_transactions.parquet"
+    years = range(2013, 2018)
+    scores = [(year, "run", "a", START.replace(year=year), 0.5) for year in years]
+    write_rows(tmp_path / "score_log.parquet" / "0.parquet", "score_log", scores)
+    history = [payment("a", year * 10000 + 121, 20200101) for year in years]
+    write_rows(payments / "0.parquet", "user_transactions", history)
+    job.catch_up(*job.read_inputs(str(tmp_path)))
+    write_rows(payments / "1.parquet", "user_transactions", [payment("a", 20170104, 20200101)])
+    scanned.clear()
+    job.start(*job.read_inputs(str(tmp_path))).awaitTermination()
+    assert len({int(folder.rpartition("part=")[2]) for folder in scanned}) == 2
+    waits = job.read().select("score_id", "days_to_payment")
+    assert_same_rows(waits, [(year, 3 if year == 2017 else 20) for year in years])
 
 
 def test_landed_files_are_ingested_once_across_a_stop(spark, inputs, tmp_path):
     files = read_table(spark, inputs["hostile"], "dataset_files")
-    landing, output = TextFolder(spark, str(tmp_path / "landing")), str(tmp_path / "output")
+    landing, output = Folder(spark, str(tmp_path / "landing")), str(tmp_path / "output")
     land_files(files.where("version_no = 7"), landing)
     job = CsvArrivals(spark, output, landing)
     run_until_stopped(job, [job.arrivals()], after_writing=False)
@@ -70,13 +145,17 @@ def test_landed_files_are_ingested_once_across_a_stop(spark, inputs, tmp_path):
     assert_same_rows(stored, zip(places, lines.file_id, lines.line_no))
 
 
-def test_alerts_follow_late_renewals_and_a_moving_cutoff(spark, tmp_path):
+def test_alerts_follow_late_renewals_and_a_moving_cutoff(spark, tmp_path, scanned):
     job = LapseAlerts(spark, str(tmp_path / "output"))
 
     def alerts_after_buying(bought_on, expiry):
         file = tmp_path / "user_transactions.parquet" / f"{bought_on}.parquet"
-        write_rows(file, "user_transactions", [("a", 30, 149.0, 149.0, 0, bought_on, expiry, 0)])
-        return tuples(job.catch_up(*job.read_inputs(str(tmp_path))))
+        write_rows(file, "user_transactions", [payment("a", bought_on, expiry)])
+        batches = job.start(*job.read_inputs(str(tmp_path)))
+        scanned.clear()
+        batches.awaitTermination()
+        assert not scanned
+        return tuples(job.read())
 
     assert alerts_after_buying(20161201, 20170101) == [("a", 20170101, 20170201, None)]
     assert alerts_after_buying(20170201, 20170301) == [("a", 20170101, 20170201, 20170201)]
