@@ -7,12 +7,14 @@ passages that can occur in it. So a text passes a few automata, however large th
    equal anchors and neighbours mostly share one, so counting anchors rules out most text cheaply.
 2. **Confirm.** The stretches under a recurring anchor meet, and are compared word by word. That
    gives the recurring passages, each with its *owner*, the first document that has it.
-3. **Locate.** Each block compiles its passages and streams all its documents through them.
+3. **Locate.** A block is told one place of each of its passages. It compiles them, and streams all
+   its documents through the automata to find every occurrence.
 
 Blocks send each distinct anchor and stretch once, so a passage that a third of the corpus shares
 costs one row for each block.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -26,16 +28,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewatch.llm.batches import bounds_of, byte_strings, lists_of, text_ranges
+from lapsewatch.llm.batches import bounds_of, byte_strings, lists_of, ranges_of_weight
 from lapsewatch.llm.words import Words, phrase_hashes
 
 BLOCK_BYTES = 2 << 20
-AUTOMATON_BYTES = 3 << 19
+AUTOMATON_WORDS = 750_000
 CROWDED_ANCHOR = 4096
 
 _ANCHORS = "block long, anchor long, uses long"
-_STRETCHES = "block long, route long, passage binary, first_doc long, last_doc long"
-_PASSAGES = "block long, passage binary, owner long"
+_STRETCHES = "block long, route long, text binary, start long, first_doc long, last_doc long"
+_PASSAGES = "block long, start long, length long, owner long"
 _OUTCOME = "n_words long, n_removed long, removed_spans array<struct<start: long, length: long>>"
 _NO_DOCUMENT = np.iinfo(np.int64).min
 
@@ -49,10 +51,19 @@ def _runs(starts: np.ndarray, keys: np.ndarray, longest: int) -> tuple[np.ndarra
     return firsts, np.diff(firsts, append=len(starts))
 
 
-def _spell(words: Words, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    line, spaces = words.spaced()
-    ends = zip(spaces[starts].tolist(), (spaces[starts + lengths] + 1).tolist())
-    return pa.array([line[start:stop] for start, stop in ends], pa.binary())
+def _ordered(block: pa.Table) -> pa.Table:
+    """The rows in a fixed order, so that a word's number means the same in every step."""
+    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+
+
+def _as_symbols(numbers: np.ndarray) -> str:
+    """Two characters for each word, from two alphabets, so that a match cannot be out of step.
+
+    That makes an automaton a third of the size that the words' own letters would.
+    """
+    base = math.isqrt(numbers.max(initial=0)) + 1
+    high, low = np.divmod(numbers, base)
+    return np.column_stack([high + 1, low + 1 + base]).astype("<u2").tobytes().decode("utf-16-le")
 
 
 def _in_block(block: pa.Table, rows: pa.Table) -> pa.Table:
@@ -86,7 +97,7 @@ class _Steps:
 
     window: int
     anchor: int
-    automaton_bytes: int
+    automaton_words: int
 
     @property
     def _longest_run(self) -> int:
@@ -114,6 +125,7 @@ class _Steps:
         A crowded anchor may lie in any number of different windows, so each of those goes its
         own way.
         """
+        block = _ordered(block)
         words, hashes, starts, anchors = self._windows(block)
         found = pc.index_in(anchors, recurring["anchor"].combine_chunks()).fill_null(-1).to_numpy()
         starts, anchors, found = starts[found >= 0], anchors[found >= 0], found[found >= 0]
@@ -123,13 +135,14 @@ class _Steps:
         stretches = pa.table(
             {
                 "route": routes[firsts],
-                "passage": _spell(words, starts[firsts], sizes + self.window - 1),
+                "text": words.spell(starts[firsts], sizes + self.window - 1),
+                "start": starts[firsts],
                 "doc": block["doc_id"].take(words.text_of[starts[firsts]]),
             }
         )
-        copies = stretches.group_by(["route", "passage"], use_threads=False)
-        distinct = copies.aggregate([("doc", "min"), ("doc", "max")])
-        names = {"doc_min": "first_doc", "doc_max": "last_doc"}
+        copies = stretches.group_by(["route", "text"], use_threads=False)
+        distinct = copies.aggregate([("start", "min"), ("doc", "min"), ("doc", "max")])
+        names = {"start_min": "start", "doc_min": "first_doc", "doc_max": "last_doc"}
         return _in_block(block, distinct.rename_columns(names))
 
     def confirm(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,12 +156,12 @@ class _Steps:
             rows = pa.concat_batches([*carried, batch])
             yield self._owned_passages(rows)
             last = rows.filter(pc.equal(rows["route"], rows["route"][-1]))
-            last = last.take(pc.index_in(last["passage"].unique(), last["passage"]))
+            last = last.take(pc.index_in(last["text"].unique(), last["text"]))
             answered = {**last.to_pydict(), "last_doc": [_NO_DOCUMENT] * len(last)}
             carried = [pa.record_batch(answered, rows.schema)]
 
     def _owned_passages(self, stretches: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(stretches["passage"])
+        words = Words(stretches["text"])
         starts = words.phrase_starts(self.window)
         stretch = words.text_of[starts]
         spellings = sliding_window_view(words.numbered()[0], self.window)[starts]
@@ -159,31 +172,34 @@ class _Steps:
         repeated = owners[phrase] < stretches["last_doc"].to_numpy()[stretch]
         starts, owners = starts[repeated], owners[phrase[repeated]]
         firsts, sizes = _runs(starts, owners, self._longest_run)
+        stretch = words.text_of[starts[firsts]]
+        offsets = starts[firsts] - words.bounds[stretch]
         return pa.record_batch(
             {
-                "block": stretches["block"].take(words.text_of[starts[firsts]]),
-                "passage": _spell(words, starts[firsts], sizes + self.window - 1),
+                "block": stretches["block"].take(stretch),
+                "start": stretches["start"].to_numpy()[stretch] + offsets,
+                "length": sizes + self.window - 1,
                 "owner": owners[firsts],
             }
         )
 
     def _occurrences(self, words: Words, passages: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
         """For each automaton: the first word, the word after the last and the owner of its hits."""
-        line, spaces = words.spaced()
-        stream = line.decode("latin-1")
-        for shard in text_ranges(passages["passage"], self.automaton_bytes):
-            phrases = passages["passage"][shard]
+        stream = _as_symbols(words.numbered()[0])
+        starts, lengths = passages["start"].to_numpy(), passages["length"].to_numpy()
+        places = list(map(slice, (2 * starts).tolist(), (2 * (starts + lengths)).tolist()))
+        for shard in ranges_of_weight(lengths, self.automaton_words):
             automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-            for number, phrase in enumerate(phrases.to_numpy()):
-                automaton.add_word(phrase.decode("latin-1"), number)
+            for number, place in enumerate(places[shard], shard.start):
+                automaton.add_word(stream[place], number)
             automaton.make_automaton()
             hits = np.fromiter(chain.from_iterable(automaton.iter(stream)), np.int64)
-            last_bytes, numbers = hits.reshape(-1, 2).T
-            first_bytes = last_bytes + 1 - pc.binary_length(phrases).to_numpy()[numbers]
-            owners = passages["owner"][shard].to_numpy()[numbers]
-            yield np.searchsorted(spaces, first_bytes), np.searchsorted(spaces, last_bytes), owners
+            last_symbols, numbers = hits.reshape(-1, 2).T
+            stops = last_symbols // 2 + 1
+            yield stops - lengths[numbers], stops, passages["owner"].to_numpy()[numbers]
 
     def remove_passages(self, block: pa.Table, passages: pa.Table) -> pa.Table:
+        block = _ordered(block)
         texts = block["text"].combine_chunks()
         words, doc_ids = Words(texts), block["doc_id"].fill_null(_NO_DOCUMENT).to_numpy()
         covered_to = np.zeros(len(words.starts), np.int64)
@@ -222,7 +238,7 @@ def remove_repeated_passages(
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
-    automaton_bytes: int = AUTOMATON_BYTES,
+    automaton_words: int = AUTOMATON_WORDS,
     crowded_anchor: int = CROWDED_ANCHOR,
 ) -> DataFrame:
     """Remove each word within `window_words` words that a document with a smaller id also has.
@@ -238,7 +254,7 @@ def remove_repeated_passages(
     """
     if min(window_words, anchor_words) < 1:
         raise ValueError("windows and anchors need at least one word")
-    steps = _Steps(window_words, min(anchor_words, window_words), automaton_bytes)
+    steps = _Steps(window_words, min(anchor_words, window_words), automaton_words)
     rows = _in_blocks(docs, id_column, text_column, block_bytes)
     # All three steps read the same shuffle of the documents.
     blocks = rows.groupBy("block")

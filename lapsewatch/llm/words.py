@@ -58,15 +58,8 @@ class Words:
         last = self.text_of[length - 1 :]
         return np.flatnonzero(self.text_of[: len(last)] == last)
 
-    def spaced(self) -> tuple[bytes, np.ndarray]:
-        """All words with single spaces around them, and the places of those spaces.
-
-        `line[spaces[a]:spaces[b] + 1]` spells the words from `a` up to `b`, so that it can only
-        be found again at word boundaries.
-        """
-        spaces = bounds_of(self.lengths + 1)
-        line = np.full(spaces[-1] + 1, 0x20, np.uint8)
-        is_letter = np.ones(len(line), bool)
-        is_letter[spaces] = False
-        line[is_letter] = self._letters
-        return line.tobytes(), spaces
+    def spell(self, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+        """The text of the `counts` words from each of `firsts` on."""
+        data, lasts = self.data.tobytes(), firsts + counts - 1
+        ends = zip(self.starts[firsts].tolist(), (self.starts + self.lengths)[lasts].tolist())
+        return pa.array([data[start:stop] for start, stop in ends], pa.binary())
