@@ -19,7 +19,7 @@ from lapsewatch.operators.skew import count_copies, repeat_rows
 from lapsewatch.schemas import FEATURES
 from lapsewatch.session import materialize
 
-# Eleven smooth features need few trees, and every level of every tree is a pass over the rows.
+# Where the validation curve in the README peaks; more or deeper trees rank unseen users worse.
 DEFAULT_SETTING = Setting(n_estimators=12, max_depth=3, learning_rate=0.25, subsample=1.0)
 
 VECTOR, LEAVES = "model_vector", "model_leaves"
