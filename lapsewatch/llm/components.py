@@ -44,7 +44,7 @@ class Forest:
         return self.parents().filter(pa.array(self.ids != self.ids[self._root]))
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _merge_locally(links: DataFrame) -> DataFrame:
     """Bring each node's links together and replace each batch of them by its forest.
 
     A node has at most one link from each earlier forest, so even the largest component stays
@@ -81,7 +81,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has a `node` and a smaller `parent`, as a `Forest` gives them. Every pass at least
     halves the chains of links, and is stored in the shared folder.
     """
-    links = _contract(links.select("node", "parent"))
+    links = _merge_locally(links.select("node", "parent"))
     while not _are_stars(links):
-        links = _contract(_skip_to_grandparents(links))
+        links = _merge_locally(_skip_to_grandparents(links))
     return links.toDF("node", "component")

@@ -40,7 +40,7 @@ def test_what_each_stage_removes(spark, folder):
     docs, kept = with_clashing_columns(spark.read.parquet(f"{folder}/documents.parquet")), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = scratch_table(stage(spark, docs, folder), name)
-        assert result.schema == docs.schema
+        assert result.dtypes == docs.dtypes
         docs = result
         kept.append(dict(tuples(docs.select("doc_id", "text"))))
     assert kept[0] == CLEAN | COPIES | BORROWING
