@@ -131,6 +131,8 @@ def test_from_a_stopped_run_to_served_models(spark, inputs, source, tmp_path, ca
     expected = run_sql(inputs["hostile"], "SELECT DISTINCT request_id, 'mine' FROM score_requests")
     answers = read_stored(spark, f"{tmp_path}/answers")
     assert_same_rows(answers.select("request_id", "run_id"), expected)
+    refused = spark.read.parquet(f"{tmp_path}/answers_quarantine").select("request_id")
+    assert_same_rows(refused, answers.where("status = 'rejected'").select("request_id"))
     run(f"stream-scores --source {source} {run_log} --run-id mine --output {tmp_path}/live")
     expected = run_sql(inputs["tiny"], "SELECT DISTINCT request_id FROM score_requests")
     assert_same_rows(read_stored(spark, f"{tmp_path}/live/answers").select("request_id"), expected)

@@ -168,6 +168,17 @@ def check_promotion(spark, data_dir):
     assert max(weak.catch_up(datasets, Setting(4, 3, 0.3, 1.0)).collect()).served_version == 3
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("kind", "versions"), [("hostile", [2, 3, 7]), ("empty", [])])
+def test_every_version_gets_a_decision(spark, inputs, kind, versions):
+    decided = plans.retrain_and_promote_job(spark, inputs[kind], Setting(1, 1, 0.3, 1.0))
+    decisions, served = sorted(decided.collect()), None
+    assert [decision.version_no for decision in decisions] == versions
+    for decision in decisions:
+        served = decision.version_no if decision.promoted else served
+        assert decision.served_version == served
+
+
 def test_the_queries_default_to_their_full_settings():
     def default(query):
         return query.__defaults__[0]

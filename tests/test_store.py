@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.plans.feature_jobs import run_versioned_feature_job
+from lapsewatch.sources import csv_files
 from lapsewatch.sources.folders import CHUNK_BYTES, Folder
 from lapsewatch.sources.raw import read_table
 from lapsewatch.versioning.digests import LINES_PER_PAGE, summarize_versions
@@ -16,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     contents_of,
     defined,
+    executed_plan,
     run_sql,
     stopping_before_commit,
     tuples,
@@ -93,6 +95,19 @@ def test_texts_are_added_once_and_a_version_needs_no_other(
     run_versioned_feature_job(datasets, 7, str(tmp_path))
     expected = defined(inputs["hostile"], "versioned_feature_table")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/features"), expected)
+    lines = defined(inputs["hostile"], "judged_lines").to_pandas()
+    bad = lines.query("version_no == 7 and status != 'ok'")
+    refused = zip(bad.file_path, bad.source_table, bad.line, bad.status)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/csv_quarantine"), refused)
+
+
+def test_no_content_of_a_version_is_shuffled_or_broadcast(spark, datasets, tmp_path, monkeypatch):
+    delivery = write_files(tmp_path / "delivery", {"train.csv": b"msno,is_churn\na,1"})
+    datasets.add_folder(Folder(spark, delivery), 1)
+    monkeypatch.setattr(csv_files, "scratch_table", lambda rows, purpose: rows)
+    plan = executed_plan(csv_files.CsvLoad.by_position(datasets.files_of(1)).lines)
+    after_reading, reading, _ = plan.partition("MapInArrow")
+    assert reading and "Exchange" not in after_reading
 
 
 def test_a_listing_of_many_pages_is_hashed_in_path_order(spark):
