@@ -4,6 +4,7 @@ The trees are fitted by Spark ML on a bounded sample and then written as one SQL
 parsing, features, rules and scores all stay inside the JVM.
 """
 
+import math
 import re
 import string
 from collections.abc import Iterator, Mapping, Sequence
@@ -27,6 +28,7 @@ UNWANTED_TERMS = (
 
 # How many labels at the end of a host make a suffix whose share of blocked URLs is a feature.
 SUFFIX_LEVELS = (1, 2, 3)
+_EXAMPLES_PER_TASK = 50_000
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -168,7 +170,9 @@ def fit_url_model(
     label = F.col(label_column).cast("boolean").cast("double").alias("label")
     examples = labelled_urls.select(*_parsed(url_column), label).where("label IS NOT NULL")
     suffixes = scratch_table(_suffix_statistics(examples), "url-suffixes")
-    sample = materialize(bounded_sample(examples, "url", max_urls).repartition("url"))
+    # Every level of every tree is a job, so its tasks follow the sample and not the whole table.
+    n_tasks = math.ceil(max_urls / _EXAMPLES_PER_TASK)
+    sample = materialize(bounded_sample(examples, "url", max_urls).repartition(n_tasks))
     if sample.isEmpty():
         return UrlModel("0D", suffixes)
 
@@ -176,7 +180,7 @@ def fit_url_model(
     assembler = VectorAssembler(inputCols=names, outputCol="features")
     vectors = assembler.transform(_with_features(sample, suffixes, 1 - _url_half()))
     booster = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, maxBins=64, seed=0)
-    model = booster.fit(materialize(vectors.select("features", "label")))
+    model = booster.fit(materialize(vectors.select("features", "label").coalesce(n_tasks)))
     return UrlModel(probability_sql(model, names), suffixes)
 
 
