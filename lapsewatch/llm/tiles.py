@@ -3,13 +3,16 @@
 A crowded bucket is dealt into blocks, and every two blocks meet in a *tile* of their own. So each
 pair of a bucket's entries is in exactly one tile, and no task holds a whole crowded bucket. The
 pairs only exist inside a task, a bounded number at a time.
+
+An entry is shuffled once for every block of its bucket. So when there are enough tiles to keep a
+cluster busy, the blocks grow instead of their number, up to a bound that a task can hold.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +21,8 @@ from lapsewatch.operators.skew import lookup_join
 from lapsewatch.session import scratch_table
 
 BLOCK_ROWS = 512
+ENOUGH_BLOCKS = 64
+MAX_BLOCK_GROWTH = 8
 PAIRS_AT_ONCE = 1 << 16
 
 
@@ -26,12 +31,18 @@ def signed(mask: int) -> int:
     return mask - ((mask >> 63) << 64)
 
 
+def count_blocks(size: Column, block_size: int) -> Column:
+    """Into how many blocks to deal `size`, none above `MAX_BLOCK_GROWTH` times `block_size`."""
+    fewest = F.greatest(F.ceil(size / (block_size * MAX_BLOCK_GROWTH)), F.lit(ENOUGH_BLOCKS))
+    return F.least(F.ceil(size / block_size), fewest)
+
+
 def in_tiles(entries: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Replace the `bucket` of entries by a `tile` and a `side`; their `id` picks their block.
 
     Within a tile, side 0 meets itself and side -1 meets side 1.
     """
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sizes = entries.groupBy("bucket").agg(count_blocks(F.count("*"), block_rows).alias("blocks"))
     crowded = scratch_table(sizes.where("blocks > 1"), "crowded-buckets")
     blocks = F.coalesce("blocks", F.lit(1))
     copies = lookup_join(entries, crowded, ["bucket"], "left").select(
