@@ -4,10 +4,12 @@ Every block of queries meets every block of candidates in one task, which stores
 dimension by dimension. Scores grow a few dimensions at a time. The dimensions that remain can add
 at most the product of the two remaining norms, so a candidate that cannot reach the k-th best score
 even then is dropped, and the survivors are compacted.
+
+On a large table the blocks grow, so that each vector is shuffled less often. A task then works
+through its candidates part by part, and the k-th best score so far bounds the next part.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.batches import padded_matrix
+from lapsewatch.llm.tiles import count_blocks
 
 BLOCK_COMPONENTS = 1 << 20
 DIMENSION_STEPS = 4
@@ -24,6 +27,7 @@ MAX_SQUARED_NORM = 2.0**62
 _EXACT_IN_DOUBLES = 2.0**52
 _ROUNDING_MARGIN = 1 + 1e-9
 _LEADERS_PER_PLACE = 4
+_NO_HITS = np.empty((0, 3), np.int64)
 
 
 def quantize(vector: Column | str, scale: int = 256) -> Column:
@@ -57,8 +61,13 @@ class ColumnStore:
         leaders = alive[np.argpartition(scores, -n_leaders)[-n_leaders:]]
         return np.sort(query @ self._columns[:, leaders])[-k]
 
-    def survivors(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the candidates that were not ruled out of the best `k`."""
+    def survivors(
+        self, query: np.ndarray, k: int, known: int | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and scores of the candidates that were not ruled out of the best `k`.
+
+        `known` is a score that `k` candidates elsewhere have reached.
+        """
         query = query[self._order].astype(self._columns.dtype)
         alive, scores = np.arange(len(self._ids)), np.zeros(len(self._ids), query.dtype)
         for step, own, theirs in zip(self._steps, self._remaining_norms(query), self._remaining):
@@ -66,26 +75,41 @@ class ColumnStore:
             scores += query[step] @ self._columns[step, active]
             if len(alive) > k:
                 headroom = np.ceil(own * _ROUNDING_MARGIN * theirs[active]).astype(query.dtype)
-                hopeful = scores + headroom >= self._score_to_reach(query, alive, scores, k)
+                needed = self._score_to_reach(query, alive, scores, k) if known is None else known
+                hopeful = scores + headroom >= needed
                 # Gathering scattered columns only pays once most of them are out.
                 if 2 * np.count_nonzero(hopeful) <= len(alive):
                     alive, scores = alive[hopeful], scores[hopeful]
         return self._ids[alive], scores.astype(np.int64)
 
+    def improve(self, hits: np.ndarray, query_id: int, query: np.ndarray, k: int) -> np.ndarray:
+        """The best `k` of `hits` and these candidates, as ranked rows of two ids and a score."""
+        known = hits[-1, -1] if len(hits) == k else None
+        ids, scores = self.survivors(query, k + np.count_nonzero(self._ids == query_id), known)
+        found = np.column_stack([np.full(len(ids), query_id), ids, scores])
+        hits = np.concatenate([hits, found[ids != query_id]])
+        _, ids, scores = hits.T
+        return hits[np.lexsort([ids, -scores])[:k]]
+
+
+def _greatest_norm(vectors: np.ndarray) -> float:
+    return math.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0))
+
 
-def _best_in_block(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np.ndarray]:
-    """For each query, rows of its id, a candidate's id and their score."""
+def _best_in_tile(queries: pa.Table, candidates: pa.Table, k: int, part_size: int) -> pa.Table:
+    """Each query's best `k` candidates; about `part_size` of their numbers are stored at a time."""
     sides = [side["vector"] for side in (queries, candidates)]
     width = max(1, *(pc.max(pc.list_value_length(side)).as_py() or 0 for side in sides))
-    asked, stored = (padded_matrix(side, width) for side in sides)
-    reach = math.prod(np.linalg.norm(side, axis=1).max(initial=0) for side in (asked, stored))
-    candidate_ids = candidates["id"].to_numpy()
-    store = ColumnStore(candidate_ids, stored, float if reach < _EXACT_IN_DOUBLES else np.int64)
-    for query_id, query in zip(queries["id"].to_numpy(), asked):
-        ids, scores = store.survivors(query, k + np.count_nonzero(candidate_ids == query_id))
-        ranked = np.lexsort([ids, -scores])
-        best = ranked[ids[ranked] != query_id][:k]
-        yield np.column_stack([np.full(len(best), query_id), ids[best], scores[best]])
+    query_ids, asked = queries["id"].to_numpy(), padded_matrix(queries["vector"], width)
+    best, longest = [_NO_HITS] * len(asked), _greatest_norm(asked)
+    n_parts = max(len(candidates) * width // part_size, 1)
+    for rows in np.array_split(np.arange(len(candidates)), n_parts):
+        part = candidates.take(rows)
+        stored = padded_matrix(part["vector"], width)
+        number_type = float if longest * _greatest_norm(stored) < _EXACT_IN_DOUBLES else np.int64
+        store = ColumnStore(part["id"].to_numpy(), stored, number_type)
+        best = [store.improve(*query, k) for query in zip(best, query_ids, asked)]
+    return pa.table(list(np.concatenate([_NO_HITS, *best]).T), ["query_id", "vec_id", "score"])
 
 
 def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -98,8 +122,8 @@ def _usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame
 
 
 def _count_blocks(rows: DataFrame, block_components: int) -> int:
-    n_rows, width = rows.agg(F.count("*"), F.max(F.size("vector"))).first()
-    return n_rows * (width or 1) // block_components + 1
+    components = F.count("*") * F.max(F.size("vector"))
+    return rows.agg(count_blocks(components, block_components)).first()[0] or 1
 
 
 def _dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
@@ -138,9 +162,7 @@ def top_k_by_inner_product(
     distinct = asked.groupBy("id").agg(F.min("vector").alias("vector"))
 
     def search(some_queries: pa.Table, some_candidates: pa.Table) -> pa.Table:
-        found = _best_in_block(some_queries, some_candidates, k)
-        hits = np.concatenate([np.empty((0, 3), np.int64), *found])
-        return pa.table(list(hits.T), ["query_id", "vec_id", "score"])
+        return _best_in_tile(some_queries, some_candidates, k, block_components)
 
     tile = ("query_block", "candidate_block")
     left = _dealt(distinct, "query_block", n_asked, "candidate_block", n_stored).groupBy(*tile)

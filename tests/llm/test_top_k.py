@@ -43,6 +43,27 @@ def test_ties_repeats_and_huge_scores_in_any_blocks(spark, magnitude, block_comp
     assert sorted(tuples(found)) == sorted(by_brute_force(asked.items(), rows, 5))
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("magnitude", [1, 99, 5 * 10**8])
+def test_grown_blocks_are_searched_part_by_part(spark, magnitude):
+    draw = np.random.default_rng(magnitude)
+    rows = list(enumerate(draw.integers(-magnitude, magnitude + 1, (4_000, 8)).tolist()))
+    vectors = vectors_of(spark, rows)
+    queries = vectors.where("vec_id % 400 = 0")
+    found = top_k_by_inner_product(queries, vectors, 3, block_components=80)
+    assert sorted(tuples(found)) == sorted(by_brute_force(rows[::400], rows, 3))
+
+
+def test_a_known_score_rules_out_no_candidate_that_ties_with_it():
+    vectors = np.random.default_rng(0).integers(-1, 2, (2_000, 8))
+    exact = vectors @ vectors[0]
+    store = ColumnStore(np.arange(2_000), vectors, float)
+    for known in range(exact.max() + 2):
+        ids, _ = store.survivors(vectors[0], 5, known)
+        assert set(np.flatnonzero(exact >= known)) <= set(ids)
+    assert len(ids) <= 5
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1e30, 1.0], [1e8, 1.0]]
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (None, [1.0, 1.0]), *enumerate(unusable, 2)]
