@@ -111,30 +111,33 @@ def _run_machine(turns: DataFrame, template: ChatTemplate, turns_per_stretch: in
     """Add each turn's `turn_no` in its conversation and the `state` in which it finds the machine.
 
     A long conversation is run in stretches of turn numbers, side by side. Only their sizes and
-    last states meet, to tell each stretch where it starts.
+    last states meet, to tell each `stretch` where it starts, unless it `is_whole`.
     """
     number = F.floor(F.col("turn") / turns_per_stretch).alias("number")
     states = turns.withColumns(
         {"stretch": F.struct("conv_id", number), "after": template.state_after(F.col("role"))}
     )
-    by_stretch = Window.partitionBy("stretch.conv_id").orderBy(F.asc_nulls_last("stretch.number"))
+    by_stretch = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("number"))
     entries = (
-        states.groupBy("stretch")
+        states.groupBy("conv_id", number)
         .agg(F.count("*").alias("size"), F.max_by("after", F.struct("turn", "role")).alias("exit"))
         .select(
-            "stretch",
+            F.struct("conv_id", "number").alias("stretch"),
             (F.sum("size").over(by_stretch) - F.col("size")).alias("turns_before"),
-            F.lag("exit", 1, _START).over(by_stretch).alias("entry"),
+            F.lag("exit").over(by_stretch).alias("entry"),
+            F.lead("size").over(by_stretch).alias("next_size"),
         )
+        .where("turns_before > 0 OR next_size > 0")
     )
-    by_turn = Window.partitionBy("stretch").orderBy("turn", "role", "text")
-    within = {"place": F.row_number().over(by_turn) - 1, "before": F.lag("after").over(by_turn)}
-    return (
-        states.withColumns(within)
-        .join(entries, "stretch")
-        .selectExpr(
-            *turns.columns, "turns_before + place AS turn_no", "coalesce(before, entry) AS state"
-        )
+    placed = states.join(entries, "stretch", "left")
+    # As a key of the window, `is_whole` can be filtered on before the turns are sorted.
+    by_turn = Window.partitionBy("stretch", "is_whole").orderBy("turn", "role", "text")
+    return placed.withColumn("is_whole", F.isnull("turns_before")).select(
+        *turns.columns,
+        "stretch",
+        "is_whole",
+        (F.coalesce("turns_before", F.lit(0)) + F.row_number().over(by_turn) - 1).alias("turn_no"),
+        F.coalesce(F.lag("after").over(by_turn), "entry", F.lit(_START)).alias("state"),
     )
 
 
@@ -151,7 +154,8 @@ def format_segments(
 
     `in_order` tells whether the machine allowed the turn, and `may_close` whether the conversation
     may end with it. A turn that is out of order is written all the same, and the machine goes on
-    from its role. No conversation is gathered in one task.
+    from its role. No conversation is gathered in one task: a `stretch` is the part of it that one
+    task wrote, and `is_whole` tells that there is no other.
 
     A null text or role is empty. Null turn numbers come last, equal ones go by role and then by
     text, and a repeated row is a further turn. The rows with a null id are one conversation. Other
@@ -186,6 +190,8 @@ def format_segments(
         F.inline(F.array(*segments)),
         template.allows(F.col("state"), role).alias("in_order"),
         role.isin(closing).alias("may_close"),
+        "stretch",
+        "is_whole",
     )
 
 
@@ -193,12 +199,15 @@ def join_segments(segments: DataFrame) -> DataFrame:
     """One row for each `conv_id`, which must fit in a row: its `text` and its ordered `segments`.
 
     `in_order` tells that the machine allowed every turn, and `complete` that it may stop there.
+    A conversation of one stretch is joined where it was written; only longer ones move again.
     """
-    gathered = segments.groupBy("conv_id").agg(
+    parts = (
         F.sort_array(F.collect_list(F.struct("segment_no", "text", "loss"))).alias("segments"),
         F.bool_and("in_order").alias("in_order"),
         F.max_by("may_close", "segment_no").alias("complete"),
     )
+    short = segments.where("is_whole").groupBy("stretch", "conv_id").agg(*parts).drop("stretch")
+    gathered = short.union(segments.where("NOT is_whole").groupBy("conv_id").agg(*parts))
     return gathered.withColumn("text", F.array_join("segments.text", ""))
 
 

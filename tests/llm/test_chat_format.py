@@ -82,6 +82,15 @@ def test_odd_and_imitating_turns_read_back_unchanged(spark, template):
     assert not expected
 
 
+def test_short_conversations_are_joined_without_a_second_shuffle(spark):
+    rows = [(n, at, ROLES[role], "hello") for n in range(50) for at, role in enumerate("uaua")]
+    joined = join_segments(format_segments(turns_of(as_if_large(spark), rows), USUAL))
+    assert len(joined.collect()) == 50
+    steps = re.findall(r"Exchange|partial_collect_list|Window", plan_of(joined))
+    assert steps[:2] == ["partial_collect_list", "Window"]
+    assert steps.count("partial_collect_list") == 1
+
+
 def test_no_turns_give_no_rows(spark):
     assert join_segments(format_segments(turns_of(spark, []), USUAL)).count() == 0
 
