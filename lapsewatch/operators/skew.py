@@ -1,7 +1,7 @@
 """Joins and row multiplication for tables in which one key may hold a large share of the rows."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -101,17 +101,18 @@ def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Let each key of a stream through once; rows with equal keys must be copies.
 
     Spark sends every copy to the one task that remembers the key. So copies that are read together
-    are dropped first, and a storm of redeliveries shrinks to a trickle before the shuffle.
+    are dropped first, and a storm of redeliveries shrinks to a trickle before the shuffle. Only the
+    keys leave the JVM for that.
     """
 
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            numbered = rows.select(keys).append_column("_row", [np.arange(len(rows))])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield from rows.take(firsts["_row_min"]).to_batches()
+    @F.arrow_udf("boolean")
+    def is_first_nearby(key: pa.Array) -> pa.Array:
+        rows = np.arange(len(key))
+        numbered = pa.Table.from_struct_array(key).append_column("_row", [rows])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(rows, firsts["_row_min"]))
 
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates(keys)
+    return stream.where(is_first_nearby.asNondeterministic()(F.struct(*keys))).dropDuplicates(keys)
 
 
 def repeat_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

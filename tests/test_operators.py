@@ -10,12 +10,19 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.isotonic import isotonic_rates
 from lapsewatch.operators.ordering import SLICE, in_slices, running_totals
 from lapsewatch.operators.roc import binned_auc, exact_auc, outcome_columns
-from lapsewatch.operators.skew import COPIES_PER_RUN, count_copies, lookup_join, repeat_rows
+from lapsewatch.operators.skew import (
+    COPIES_PER_RUN,
+    count_copies,
+    first_arrivals,
+    lookup_join,
+    repeat_rows,
+)
 from tests.support import (
     as_if_large,
     assert_same_rows,
     brute_force_auc,
     brute_force_isotonic,
+    executed_plan,
     rows_of,
     tuples,
 )
@@ -114,3 +121,12 @@ def test_many_copies_are_written_out_by_several_tasks(large):
     repeated = repeat_rows(count_copies(rows), ["key"])
     assert sorted(tuples(repeated)) == [*((0, n) for n in range(n_copies)), (1, 0), (2, 0)]
     assert largest_share(repeated) < 0.35
+
+
+def test_redeliveries_are_dropped_by_their_keys_alone(spark):
+    distinct = [(1, "a", "one"), (1, None, "two"), (None, None, "three"), (2, "a", "four")]
+    rows = rows_of(spark, "id long, kind string, body string", distinct * 500)
+    firsts = first_arrivals(rows, ["id", "kind"])
+    assert_same_rows(firsts, distinct)
+    (call,) = (line for line in executed_plan(firsts).splitlines() if "ArrowEvalPython" in line)
+    assert "body" not in call
