@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -49,13 +50,19 @@ def _tree_scales(model: ChurnModel) -> np.ndarray:
     return 2 * np.array(model.trees.treeWeights)
 
 
-def leaves_by_tree(spark: SparkSession, model: ChurnModel) -> list[list[Leaf]]:
-    """Each tree's leaves with the ways to them."""
+def leaves_by_tree(spark: SparkSession, model: ChurnModel) -> Iterator[list[Leaf]]:
+    """Each tree's leaves with the ways to them; the nodes are fetched one tree at a time."""
     scales = _tree_scales(model).tolist()
-    trees: list[dict[int, Row]] = [{} for _ in scales]
-    for node in _nodes(spark, model).collect():
-        trees[node.treeID][node.id] = node
-    return [list(_leaves_below(nodes, 0, scale, {})) for nodes, scale in zip(trees, scales)]
+    in_order = _nodes(spark, model).orderBy("treeID").toLocalIterator()
+    for tree, nodes in groupby(in_order, lambda node: node.treeID):
+        yield list(_leaves_below({node.id: node for node in nodes}, 0, scales[tree], {}))
+
+
+def _packed(leaves: Sequence[Leaf]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The leaves' log odds, all their tests as rows of four numbers, and where each leaf's end."""
+    tests = [(feature, *span) for leaf in leaves for feature, span in leaf.path.items()]
+    ends = np.cumsum([len(leaf.path) for leaf in leaves])
+    return np.array([leaf.log_odds for leaf in leaves]), np.array(tests), ends
 
 
 def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -112,20 +119,19 @@ def feature_contributions(spark: SparkSession, model: ChurnModel, vector: str) -
     "Consistent Individualized Feature Attribution for Tree Ensembles" (2018).
     """
     width = len(model.features)
-    paths = [
-        (leaf.log_odds, list(leaf.path), *np.array(list(leaf.path.values())).T[:, :, None])
-        for leaves in leaves_by_tree(spark, model)
-        for leaf in leaves
-        if leaf.path
-    ]
+    packed = [_packed(leaves) for leaves in leaves_by_tree(spark, model) if len(leaves) > 1]
+    # A leaf has at most one test for each feature, so this is bounded by the model, not the data.
+    trees = spark.sparkContext.broadcast(packed)
 
     @F.arrow_udf("array<double>")
     def contributions(vectors: pa.Array) -> pa.Array:
         values = np.ascontiguousarray(_as_matrix(vectors, width).T)
         totals = np.zeros_like(values)
-        for log_odds, tested, low, high, shares in paths:
-            matches = (values[tested] > low) & (values[tested] <= high)
-            totals[tested] += log_odds * _leaf_shapley(matches, shares)
+        for leaf_odds, tests, ends in trees.value:
+            for log_odds, path in zip(leaf_odds, np.split(tests, ends)):
+                tested, (low, high, shares) = path[:, 0].astype(int), path.T[1:, :, None]
+                matches = (values[tested] > low) & (values[tested] <= high)
+                totals[tested] += log_odds * _leaf_shapley(matches, shares)
         return _as_lists(totals.T)
 
     return contributions(vector)
