@@ -54,6 +54,14 @@ def check_out(spark: SparkSession, store: str, output: str, version: int | None
     datasets.check_out(_stored_version(datasets, version), Folder(spark, output))
 
 
+def retire_versions(spark: SparkSession, store: str, keep: int, output: str) -> DataFrame:
+    """Retire old versions, and list the objects that no other needs as OUTPUT/unused_objects."""
+    datasets = DatasetStore(spark, store)
+    datasets.retire_all_but(keep)
+    unused = outputs.store(datasets.object_use().where("can_be_freed"), f"{output}/unused_objects")
+    return unused.selectExpr("count(*) AS n_objects", "coalesce(sum(n_bytes), 0) AS n_bytes")
+
+
 def versioned_features(
     spark: SparkSession, store: str, output: str, version: int | None = None
 ) -> None:
@@ -137,6 +145,7 @@ COMMANDS = (
     features,
     add_version,
     check_out,
+    retire_versions,
     versioned_features,
     refresh_features,
     audit,

@@ -37,6 +37,7 @@ OPTIONS = {
     "delivery": {"help": "a name for this delivery; one that was already applied is ignored"},
     "store": {"help": "the folder of the dataset store"},
     "version": {"type": int, "help": "the number of a dataset version"},
+    "keep": {"type": int, "help": "how many of the newest dataset versions stay"},
     "source_table": {"choices": list(DELIVERED_TABLES), "help": "whose files to load"},
     "run_log": {"help": "the folder of logged runs, their trials and their models"},
     "run_id": {"help": "the id of a logged run"},

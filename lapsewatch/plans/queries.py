@@ -56,6 +56,14 @@ def dataset_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_versions(datasets.manifest.read())
 
 
+def dataset_retirement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retire all but the two newest dataset versions, and tell which objects are still needed."""
+    datasets = DatasetStore(spark, scratch_folder(spark, "store"))
+    datasets.add_texts(read_table(spark, data_dir, "dataset_files"))
+    datasets.retire_all_but(2)
+    return datasets.object_use().drop("location")
+
+
 def _landed_delivery(spark: SparkSession, data_dir: str) -> Folder:
     """The large files that `raw_csv_blocks` holds in blocks, put together in a new folder."""
     folder = Folder(spark, scratch_folder(spark, "delivery"))

@@ -87,6 +87,7 @@ class DatasetStore:
     def __init__(self, spark: SparkSession, location: str):
         self.objects = Folder(spark, f"{location}/objects")
         self.manifest = Table(spark, f"{location}/manifest")
+        self.retired = Table(spark, f"{location}/retired")
 
     def add_folder(self, folder: Folder, version: int) -> None:
         """Store all files of a folder, whatever their size or name, as one version."""
@@ -117,6 +118,37 @@ class DatasetStore:
             raise FileExistsError(f"{target.location} is not empty")
         _copy_files(self.files_of(version), target.location_of(F.col("file_path")))
 
+    def retire_all_but(self, n_kept: int) -> None:
+        """Take all but the `n_kept` newest versions out of the manifest; no object is touched.
+
+        Their entries are noted as retired first, so a stop loses track of no object.
+        """
+        if n_kept < 1:
+            raise ValueError("at least one version must be kept")
+        listed, version = self.manifest.read(), F.col("version_no")
+        newest = listed.select(version).distinct().orderBy(version.desc()).take(n_kept + 1)
+        if len(newest) > n_kept:
+            is_old = version <= newest[-1].version_no
+            noted = self.retired.read() if self.retired.exists() else listed.limit(0)
+            self.retired.append(listed.where(is_old).subtract(noted))
+            self.manifest.replace(listed.where(~is_old))
+
+    def object_use(self) -> DataFrame:
+        """Each object's size, last version, number of `kept_files` and `location`.
+
+        One that no listed version needs `can_be_freed`, as long as no version is being added.
+        """
+        entries = self.manifest.read().withColumn("is_kept", F.lit(True))
+        if self.retired.exists():
+            entries = entries.union(self.retired.read().withColumn("is_kept", F.lit(False)))
+        uses = entries.groupBy("digest").agg(
+            F.max("n_bytes").alias("n_bytes"),
+            F.max("version_no").alias("last_version"),
+            F.count_if("is_kept").alias("kept_files"),
+            F.bool_and(~F.col("is_kept")).alias("can_be_freed"),
+        )
+        return uses.withColumn("location", self.objects.location_of(object_path()))
+
     def _unlisted(self, entries: DataFrame) -> DataFrame:
         if not self.manifest.exists():
             return entries

@@ -111,6 +111,11 @@ def test_from_a_folder_of_csv_files_to_plain_parquet(spark, inputs, tmp_path):
     assert read_stored(spark, f"{tmp_path}/imputed_features").count() == expected.num_rows
     with pytest.raises(LookupError, match="no version 2"):
         run(f"versioned-features {store} --version 2 --output {tmp_path}")
+    run(f"add-version --source {tmp_path}/copy {store} --version 2")
+    run(f"retire-versions {store} --keep 1 --output {tmp_path}")
+    assert spark.read.parquet(f"{tmp_path}/unused_objects").isEmpty()
+    with pytest.raises(LookupError, match="no version 1"):
+        run(f"check-out {store} --version 1 --output {tmp_path}/retired")
 
 
 def test_from_a_stopped_run_to_served_models(spark, inputs, source, tmp_path, capsys):

@@ -73,6 +73,7 @@ DEFINITIONS = {query: query.__name__ for query in NAMED_LIKE_THEIR_DEFINITION} |
     plans.dataset_version_job: "dataset_versions",
     plans.csv_feature_job: "csv_feature_table",
     plans.large_file_version_job: "stored_files",
+    plans.dataset_retirement_job: "object_use",
     plans.shared_run_log_job: "logged_runs",
     plans.csv_typed_load: "typed_log_lines",
     plans.incremental_feature_refresh: "features_by_delivery",

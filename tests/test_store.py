@@ -101,6 +101,27 @@ def test_texts_are_added_once_and_a_version_needs_no_other(
     assert_same_rows(spark.read.parquet(f"{tmp_path}/csv_quarantine"), refused)
 
 
+def test_retiring_lists_only_what_no_kept_version_needs(spark, datasets, objects, tmp_path):
+    versions = {1: {"a": b"old", "b": b"moved"}, 5: {"a": b"new!", "c": b"moved", "d": b"moved"}}
+    for version, contents in versions.items():
+        datasets.add_folder(Folder(spark, write_files(tmp_path / str(version), contents)), version)
+    stored = contents_of(objects)
+    datasets.retire_all_but(2)
+    with stopping_before_commit("manifest"):
+        datasets.retire_all_but(1)
+    assert datasets.object_use().where("can_be_freed").isEmpty()
+    for _ in range(2):
+        datasets.retire_all_but(1)
+    uses = datasets.object_use().drop("digest", "location")
+    assert_same_rows(uses, [(3, 1, 0, True), (5, 5, 2, False), (4, 5, 1, False)])
+    assert_same_rows(datasets.retired.read().select("file_path"), [("a",), ("b",)])
+    assert datasets.files_of(1).isEmpty() and contents_of(objects) == stored
+    datasets.check_out(5, Folder(spark, str(tmp_path / "copy")))
+    assert contents_of(tmp_path / "copy") == versions[5]
+    with pytest.raises(ValueError):
+        datasets.retire_all_but(0)
+
+
 def test_no_content_of_a_version_is_shuffled_or_broadcast(spark, datasets, tmp_path, monkeypatch):
     delivery = write_files(tmp_path / "delivery", {"train.csv": b"msno,is_churn\na,1"})
     datasets.add_folder(Folder(spark, delivery), 1)
