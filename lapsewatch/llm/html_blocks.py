@@ -59,12 +59,17 @@ _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 # Classes such as `has-sidebar` tell what lies beside an element, not what it is.
 _STATE_CLASS = re.compile(r"\b(?:has|no|with|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits as a number; eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 N_GAPS = 6
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with what it inherits: the `tags` and `regions` around it, and the nearest one."""
+    """An element with what it inherits: the `tags` and `regions` around it, and the nearest one.
+
+    Within one of the `UNSHOWN_TAGS` it is `sealed`: its blocks do not end those outside.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -72,6 +77,7 @@ class Element:
     regions: frozenset[str] = frozenset()
     region: str = "none"
     shown: bool = True
+    sealed: bool = False
     in_link: bool = False
     first_block: int = 0
     stop_block: float = float("inf")
@@ -112,22 +118,24 @@ class _BlockReader(HTMLParser):
         self._link_length = self._gap = 0
 
     def handle_starttag(self, tag, attrs):
-        if tag in BLOCK_TAGS:
+        sealed = self._open[-1].sealed
+        if tag in BLOCK_TAGS and not sealed:
             self.end_block()
             while self._container.tag in ("p", *ENDED_BY.get(tag, ())):
                 self.handle_endtag(self._container.tag)
         if tag == "br":
-            self._pieces.append(" ")
+            self.handle_data(" ")
         if tag in VOID_TAGS:
             return
         outer, attributes = self._open[-1], dict(attrs)
         region = _own_region(tag, attributes)
         element = Element(tag, self._container, in_link=outer.in_link or tag == "a")
         element.shown = outer.shown and tag not in UNSHOWN_TAGS and not _is_hidden(attributes)
+        element.sealed = sealed or tag in UNSHOWN_TAGS
         self._open.append(element)
         self._open_tags[tag] += 1
         # An advert is a block of its own even if its tag is an inline one.
-        if tag in BLOCK_TAGS or region == "advert":
+        if (tag in BLOCK_TAGS or region == "advert") and not element.sealed:
             if self._pieces:
                 self.end_block()
             element.region = region or self._container.region
@@ -137,6 +145,9 @@ class _BlockReader(HTMLParser):
             self._container = element
 
     def handle_endtag(self, tag):
+        # Browsers read a stray `</p>` as an empty paragraph, and `</br>` as a line break.
+        if tag in ("p", "br") and not self._open_tags[tag]:
+            self.handle_starttag(tag, [])
         still_open = self._open_tags[tag]
         while still_open and self._open_tags[tag] == still_open:
             if self._open[-1] is self._container:
@@ -165,7 +176,7 @@ class _BlockReader(HTMLParser):
 def leaf_blocks(html: str | None) -> list[Block]:
     """The blocks that a reader sees, in page order, with references decoded and spaces merged."""
     reader = _BlockReader()
-    reader.feed(html or "")
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html or ""))
     reader.close()
     reader.end_block()
     return reader.blocks

@@ -109,3 +109,23 @@ def test_held_out_pages_of_the_sample(spark, inputs):
     fitted = fit_extractor(labelled.where("page_id % 2 = 0"))
     held = extract_main_text(labelled.where("page_id % 2 = 1"), fitted).collect()
     assert held and all(page.text == page.main_text and "©" not in page.text for page in held)
+
+
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p>one <video><p>no player</p></video> two</p>", ["one two"]),
+        ("<p>one<noscript><div>scripts are off</div></noscript><p>two", ["one", "two"]),
+        ("<ul><li>one<template><li>row</template><li>two</ul>", ["one", "two"]),
+        ("<p>one <iframe class=ad></iframe> two", ["one two"]),
+        ("<p hidden>none<p>one", ["one"]),
+        ("<div>one</p>two</br>three</div>", ["one", "two three"]),
+    ],
+)
+def test_fallback_content_and_stray_end_tags(page, texts):
+    assert [block.text for block in leaf_blocks(page)] == texts
+
+
+def test_references_of_thousands_of_digits_are_decoded():
+    (block,) = leaf_blocks(f"<p>a &#{'0' * 5_000}66; &#{'7' * 5_000}; c")
+    assert block.text == "a B \N{REPLACEMENT CHARACTER} c"
