@@ -21,6 +21,8 @@ from lapsewatch.session import materialize
 
 # Where the validation curve in the README peaks; more or deeper trees rank unseen users worse.
 DEFAULT_SETTING = Setting(n_estimators=12, max_depth=3, learning_rate=0.25, subsample=1.0)
+# A laid-out row takes some 300 bytes, and a task reads and caches all of its rows as one block.
+ROWS_PER_TASK = 500_000
 
 VECTOR, LEAVES = "model_vector", "model_leaves"
 _INPUT_PREFIX, _CHANCES = "model_input_", "model_chances"
@@ -111,6 +113,7 @@ class TrainingSet:
     Rows are hashed and sorted by value and by their number among equal rows. That makes a fit
     independent of the input's order and files, and spreads a repeated user over all tasks. Every
     level of every tree is a job of `n_tasks` tasks, by default one for each core of the session.
+    Where those would get more than `ROWS_PER_TASK` rows each, it has several waves of them.
     """
 
     def __init__(
@@ -124,6 +127,7 @@ class TrainingSet:
     ):
         counts.require_both("the training rows")
         n_tasks = n_tasks or examples.sparkSession.sparkContext.defaultParallelism
+        n_tasks *= -(-counts.n_rows // (n_tasks * ROWS_PER_TASK))
         self._stages = _input_stages(features, fills or {})
         clean, assemble = self._stages
         values = [*assemble.getInputCols(), "is_churn"]

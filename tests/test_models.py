@@ -88,6 +88,14 @@ def test_separable_rows_are_learnt_however_often_they_repeat(spark, n_rows):
     assert held_out_auc(fitted, rows.distinct()) > 0.95
 
 
+@pytest.mark.parametrize(("n_rows", "n_tasks"), [(1_000, 2), (1_200_000, 4)])
+def test_more_training_rows_get_more_tasks_not_larger_ones(spark, n_rows, n_tasks):
+    rows = spark.range(n_rows).selectExpr("id % 7 AS a", "1 AS b", "int(id % 2) AS is_churn")
+    laid_out = training_set(rows, n_tasks=2)._rows
+    sizes = [size for _, size in tuples(laid_out.groupBy(F.spark_partition_id()).count())]
+    assert (len(sizes), sum(sizes)) == (n_tasks, n_rows) and max(sizes) <= 500_000
+
+
 def test_a_tree_of_depth_15_grows_beyond_one_of_depth_10(spark):
     noise = ("hash(id) AS a", "hash(id, 1) AS b", "pmod(hash(id, 2), 2) AS is_churn")
     training = training_set(spark.range(3_000).selectExpr(*noise), n_tasks=2)
