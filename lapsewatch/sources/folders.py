@@ -6,27 +6,35 @@ pass through a task a chunk at a time.
 """
 
 import hashlib
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from lapsewatch.functions.numbers import column
+from lapsewatch.operators.ordering import SLICE, sum_before
 from lapsewatch.operators.reshape import names_frame, union_all
 from lapsewatch.schemas import BOOLEAN, LONG, TEXT, schema_of
 from lapsewatch.session import materialize
 from lapsewatch.sources import files
 
 CHUNK_BYTES = 4 << 20
+# How much of the files' contents one task sorts and writes, on average.
+SLICE_BYTES = 32 << 20
 _ENTRY = schema_of(location=TEXT, n_bytes=LONG, is_file=BOOLEAN)
+_PIECE = schema_of(location=TEXT, piece_no=LONG, piece=TEXT, n_bytes=LONG)
+_WRITTEN = schema_of(location=TEXT)
 _LEAVES_ITS_FOLDER = r"(\A|/)(\.\.?)?(/|\z)"
 
 
@@ -133,6 +141,63 @@ def _write_parts(parts: Iterator[dict]) -> Iterator[dict]:
         yield {"location": location}
 
 
+def _write_pieces(drafts: str, parts: Iterator[dict]) -> Iterator[dict]:
+    """Write a slice's share of each file. Every attempt of a task takes names of its own."""
+    for (location, number), own_parts in groupby(parts, itemgetter("location", SLICE)):
+        piece = f"{drafts}/{uuid.uuid4().hex}"
+        system, path = _open(piece)
+        with system.open_output_stream(path) as stream:
+            n_bytes = sum(stream.write(part["content"]) for part in own_parts)
+        yield {"location": location, "piece_no": number, "piece": piece, "n_bytes": n_bytes}
+
+
+def _writes_at_offsets(location: str) -> bool:
+    """Whether several tasks can write into one file, which HDFS and object stores do not allow."""
+    return location.startswith("file:")
+
+
+def _place_pieces(pieces: Iterator[dict]) -> Iterator[dict]:
+    """Copy each piece to its offset in its file's draft; doing so again changes nothing."""
+    for piece in pieces:
+        _, path = _open(piece["draft"])
+        with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as draft:
+            draft.seek(piece["offset"])
+            draft.writelines(read_chunks(piece["piece"]))
+        yield piece
+
+
+def _publish_drafts(drafts: Iterator[dict]) -> Iterator[dict]:
+    for draft in drafts:
+        system, path = _open(draft["location"])
+        if not system.get_file_info(path).is_file:
+            system.create_dir(path.rpartition("/")[0])
+            system.move(_open(draft["draft"])[1], path)
+        yield draft
+
+
+def _append_pieces(pieces: Iterator[dict]) -> Iterator[dict]:
+    for location, own in groupby(pieces, itemgetter("location")):
+        create_file(location, (chunk for piece in own for chunk in read_chunks(piece["piece"])))
+        yield {"location": location}
+
+
+def _join_pieces(pieces: DataFrame, drafts: str) -> int:
+    """Make whole files of the pieces, and return how many. Only the pieces' names are shuffled."""
+    if not _writes_at_offsets(drafts):
+        cores = pieces.sparkSession.sparkContext.defaultParallelism
+        ordered = pieces.repartition(cores, "location").sortWithinPartitions("location", "piece_no")
+        return map_records(ordered, _append_pieces, _WRITTEN).count()
+    placed = pieces.withColumns(
+        {
+            "draft": F.concat(F.lit(f"{drafts}/"), F.sha2("location", 256)),
+            "offset": sum_before("n_bytes", Window.partitionBy("location").orderBy("piece_no")),
+        }
+    )
+    map_records(spread(placed), _place_pieces, _WRITTEN).count()
+    whole = placed.select("location", "draft").distinct()
+    return map_records(whole, _publish_drafts, _WRITTEN).count()
+
+
 class Folder:
     """A folder whose files are named by their `file_path` relative to it."""
 
@@ -172,12 +237,31 @@ class Folder:
     def write(self, rows: DataFrame, content: Column | str, order: Iterable[str] = ()) -> int:
         """Write each `file_path` that is not there yet, and return how many paths there are.
 
-        With an `order`, a file consists of all its rows' contents, and may be of any size.
+        With an `order`, a file consists of all its rows' contents, and may be of any size: the
+        ordered rows are cut into slices, which tasks sort and write as pieces side by side. A file
+        appears only once all its pieces are joined.
         """
         self.create()
-        if order:
-            cores = self.spark.sparkContext.defaultParallelism
-            rows = rows.repartition(cores, "file_path").sortWithinPartitions("file_path", *order)
-        parts = rows.select(self.location_of(F.col("file_path")), content).toDF("location", "text")
-        as_bytes = parts.select("location", F.col("text").cast("binary").alias("content"))
-        return map_records(as_bytes, _write_parts, schema_of(location=TEXT)).count()
+        location = self.location_of(F.col("file_path")).alias("location")
+        as_bytes = column(content).cast("binary").alias("content")
+        if not order:
+            return map_records(rows.select(location, as_bytes), _write_parts, _WRITTEN).count()
+        n_bytes = rows.agg(F.sum(F.length(as_bytes))).first()[0] or 0
+        n_slices = max(self.spark.sparkContext.defaultParallelism, -(-n_bytes // SLICE_BYTES))
+        keys = ["file_path", *order]
+        sliced = rows.repartitionByRange(n_slices, *keys).sortWithinPartitions(*keys)
+        parts = sliced.select(location, as_bytes, F.spark_partition_id().alias(SLICE))
+        with self._drafts() as drafts:
+            pieces = materialize(map_records(parts, partial(_write_pieces, drafts), _PIECE))
+            return _join_pieces(pieces, drafts)
+
+    @contextmanager
+    def _drafts(self) -> Iterator[str]:
+        """Make a new, hidden folder for the unfinished files of one write, and remove it after."""
+        drafts = f"{self.location}/.{uuid.uuid4().hex}.draft"
+        system, path = _open(drafts)
+        system.create_dir(path)
+        try:
+            yield drafts
+        finally:
+            system.delete_dir(path)

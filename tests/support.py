@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from lapsewatch.definitions import sql_definition
 from lapsewatch.schemas import TABLES
-from lapsewatch.sources import files
+from lapsewatch.sources import files, folders
 
 DELIVERED_SIZES = {"tiny": "sf0.001", "sample": "sf0.01", "large": "sf0.1"}
 
@@ -84,6 +84,22 @@ def executed_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def bytes_by_writing_task():
+    """A list that gets the size of the contents that each task is given to write into a folder."""
+    run, sizes = folders.map_records, []
+
+    def measure_and_run(rows, *arguments):
+        if "content" in rows.columns:
+            parts = rows.selectExpr("spark_partition_id() AS task", "length(content) AS n_bytes")
+            sizes.extend(size for _, size in tuples(parts.groupBy("task").sum("n_bytes")))
+        return run(rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "map_records", measure_and_run)
+        yield sizes
+
+
 def run_sql(data_dir, statement):
     """The result of a DuckDB statement over the folder's tables, as an Arrow table."""
     with duckdb.connect() as connection:

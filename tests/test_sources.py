@@ -9,12 +9,14 @@ from lapsewatch.plans.feature_jobs import run_feature_job
 from lapsewatch.plans.raw_inputs import load_by_digest, load_raw
 from lapsewatch.schemas import DELIVERED_TABLES
 from lapsewatch.session import SHARED_FOLDER_SETTING, shared_folder
+from lapsewatch.sources import folders
 from lapsewatch.sources.csv_files import CsvLoad, source_table_of
 from lapsewatch.sources.folders import Folder
 from lapsewatch.sources.raw import read_table
 from tests.support import (
     InputFolders,
     assert_same_rows,
+    bytes_by_writing_task,
     contents_of,
     rows_of,
     run_sql,
@@ -159,6 +161,42 @@ def test_files_are_written_from_their_parts_and_only_within_the_folder(spark, tm
     assert_same_rows(folder.listing().select("file_path", "n_bytes"), [("x/.y", 7), ("empty", 0)])
 
 
+def numbered_lines(spark, n_lines):
+    """The lines of one file, last first, and the file that they make."""
+    columns = ("'x/long' AS file_path", "id AS n", "concat(id, 'é\\n') AS text")
+    content = "".join(f"{n}é\n" for n in range(n_lines)).encode()
+    return spark.range(n_lines - 1, -1, -1).selectExpr(*columns), content
+
+
+def test_no_task_is_given_a_large_file_whole(spark, tmp_path, monkeypatch):
+    lines, content = numbered_lines(spark, 4_000)
+    monkeypatch.setattr(folders, "SLICE_BYTES", len(content) // 40, raising=False)
+    with bytes_by_writing_task() as sizes:
+        assert Folder(spark, str(tmp_path)).write(lines, "text", ["n"]) == 1
+    assert contents_of(tmp_path) == {"x/long": content}
+    assert sum(sizes) == len(content) and max(sizes) < len(content) / 16
+
+
+@pytest.mark.parametrize("at_offsets", [True, False])
+def test_pieces_are_joined_in_order_and_replace_no_file(spark, tmp_path, monkeypatch, at_offsets):
+    monkeypatch.setattr(folders, "_writes_at_offsets", lambda location: at_offsets)
+    lines, content = numbered_lines(spark, 500)
+    odd = [("tied", 2, "b"), ("tied", None, "a"), ("tied", 2, "b"), ("old", 1, "new"), ("e", 1, "")]
+    rows = lines.union(rows_of(spark, "file_path string, n long, text string", odd))
+    assert Folder(spark, write_files(tmp_path, {"old": b"kept"})).write(rows, "text", ["n"]) == 4
+    assert contents_of(tmp_path) == {"x/long": content, "tied": b"abb", "old": b"kept", "e": b""}
+
+
+def test_a_write_that_stops_before_its_end_leaves_nothing(spark, tmp_path, monkeypatch):
+    def stop(drafts):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(folders, "_publish_drafts", stop)
+    with pytest.raises(Exception, match="stopped"):
+        Folder(spark, str(tmp_path)).write(numbered_lines(spark, 500)[0], "text", ["n"])
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_only_the_delivered_tables_need_their_folder_named(monkeypatch):
     monkeypatch.delenv("TEST_DATA_DIR", raising=False)
     folders = InputFolders(empty="somewhere")
