@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.plans.feature_jobs import run_versioned_feature_job
-from lapsewatch.sources import csv_files
+from lapsewatch.plans.queries import large_file_version_job
+from lapsewatch.sources import csv_files, folders
 from lapsewatch.sources.folders import CHUNK_BYTES, Folder
 from lapsewatch.sources.raw import read_table
 from lapsewatch.versioning.digests import LINES_PER_PAGE, summarize_versions
@@ -15,6 +16,7 @@ from lapsewatch.versioning.store import DatasetStore
 from tests.support import (
     as_if_large,
     assert_same_rows,
+    bytes_by_writing_task,
     contents_of,
     defined,
     executed_plan,
@@ -22,6 +24,7 @@ from tests.support import (
     stopping_before_commit,
     tuples,
     write_files,
+    write_tables,
 )
 
 DELIVERY = {
@@ -63,6 +66,18 @@ def test_a_folder_is_stored_once_and_checked_out_unchanged(spark, datasets, obje
         datasets.check_out(1, delivery)
 
 
+def test_a_file_that_many_tasks_land_keeps_its_digest(spark, tmp_path, monkeypatch):
+    blocks = [(n, "_large", -(n // 2), f"{n},é\r") for n in range(1_000)]
+    in_order = sorted(blocks, key=lambda block: (block[2], block[0]))
+    content = "".join(f"{text}\n" for *_, text in in_order).encode()
+    monkeypatch.setattr(folders, "SLICE_BYTES", len(content) // 10, raising=False)
+    with bytes_by_writing_task() as sizes:
+        stored = large_file_version_job(spark, write_tables(tmp_path, raw_csv_blocks=blocks))
+    digest = hashlib.md5(content).hexdigest()
+    assert tuples(stored) == [("_large", len(content), digest, object_path(content))]
+    assert sum(sizes) == len(content) and max(sizes) < len(content) / 4
+
+
 @pytest.mark.parametrize(
     ("damage", "message"),
     [(Path.unlink, "is missing"), (lambda path: path.write_text("x"), "does not match its digest")],
