@@ -18,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lapsewatch.operators.skew import lookup_join
+from lapsewatch.operators.skew import key_bucket, lookup_join
 from lapsewatch.sources import files
 
 # A table that consists of more writes than this has its small ones folded together.
 MAX_WRITES = 24
+# Spark cannot split what one task sends under one key, so a part's rows are sent under this many.
+KEYS_PER_PART = 16
 
 
 @dataclass(frozen=True)
@@ -182,9 +184,16 @@ class PartitionedTable(Table):
         return int(name.rpartition("=")[2])
 
     def _write(self, rows: DataFrame) -> list[str]:
+        """Deal the rows out in shares of the session's advisory size, and write them by part.
+
+        A task sorts all its rows by part before it writes any, and a split of a Parquet file takes
+        many times its size in memory.
+        """
         name = uuid.uuid4().hex
         folder = self._data_folder(name)
-        rows.withColumn("part", self.part).write.partitionBy("part").parquet(folder)
+        keys = {"part": self.part, "_share": key_bucket(rows.columns, KEYS_PER_PART)}
+        dealt = rows.withColumns(keys).hint("rebalance", *keys).drop("_share")
+        dealt.write.partitionBy("part").parquet(folder)
         children = files.list_names(self.spark, folder)
         return [f"{name}/{child}" for child in children if child.startswith("part=")]
 

@@ -83,8 +83,8 @@ class ScoreOutcomes(UpsertStream):
         is_score = F.col("score_id").isNotNull()
         blocks = batch.select("block", is_score).distinct().collect()
         scores, payments = batch.where(is_score), batch.where(~is_score).select(*_BLOCK, "day")
-        self.scores.append(scores.hint("rebalance", "block"), receipt)
-        self.payments.append(payments.distinct().hint("rebalance", "block"), receipt)
+        self.scores.append(scores, receipt)
+        self.payments.append(payments.distinct(), receipt)
 
         answerable = _near({block for block, scored in blocks if not scored}, -1)
         answered = lookup_join(self.scores.read_parts(answerable), _calendars(payments), _BLOCK)

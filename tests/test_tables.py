@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.sources import files
 from lapsewatch.sources.tables import KeyedTable, PartitionedTable, Receipt, Table, read_stored
-from tests.support import assert_same_rows, rows_of, stopping_before_commit
+from tests.support import assert_same_rows, rows_of, stopping_before_commit, tuples
 
 
 @pytest.fixture
@@ -46,6 +46,20 @@ def test_replacing_parts_keeps_the_others(spark, location, pairs):
     assert_same_rows(table.read_parts({1, 3}), [(1, "a")])
 
 
+@pytest.mark.parametrize("n_parts", [1, 6])
+def test_no_task_sorts_a_whole_split_by_part(spark, location, n_parts):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    split = session.range(20_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS value")
+    table = PartitionedTable(session, location, F.col("id") % n_parts)
+    table.replace(split)
+    assert_same_rows(table.read(), split)
+    writing_task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)
+    assert max(size for _, size in tuples(table.read().groupBy(writing_task).count())) < 5_000
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(("n_others", "n_folders"), [(0, 2), (5000, 3)])
 def test_upserts_survive_folding(spark, tmp_path_factory, n_others, n_folders):
