@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.numbers import quotient
 from lapsewatch.session import materialize
 
 SLICE = "_slice"
@@ -66,6 +67,38 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     return counted.withColumnsRenamed(names).drop("_one")
 
 
+def _slice_ends(rows: DataFrame, key: Column, load: Column, slice_load: int) -> DataFrame:
+    """One row with `_ends`, the sorted keys at which the running load fills another slice."""
+    loads = rows.groupBy(key.alias("key")).agg(F.sum(load).alias("load"))
+    totals = running_totals(loads.withColumn("all", F.lit(0)), ["all"], ["key"], ["load"])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    share = F.least(F.lit(slice_load), quotient("load_total", cores) + 1)
+    fills = quotient(F.col("load_before") + F.col("load"), share) > quotient("load_before", share)
+    return materialize(totals.where(fills).agg(F.sort_array(F.collect_list("key")).alias("_ends")))
+
+
+def sort_in_even_slices(
+    rows: DataFrame, order: Sequence[str], load: Column, slice_load: int
+) -> DataFrame:
+    """Sort rows of very different weight, with one task for each `SLICE` of the `order`.
+
+    Spark's own ranges hold equal numbers of rows, so heavy rows that lie together meet in one task.
+    Here a slice's `load` exceeds `slice_load` by that of its last key at most; a small input gets
+    smaller slices, to use all cores. The cuts are found from keys and loads alone, and whole rows
+    are shuffled once.
+    """
+    key = F.struct(*order)
+    ends = _slice_ends(rows, key, load, slice_load)
+    n_ends = ends.select(F.size("_ends")).first()[0]
+    sliced = rows.crossJoin(F.broadcast(ends)).withColumn(SLICE, F.lit(0))
+    # A binary search for the number of ends that lie before the row's key.
+    for power in reversed(range(n_ends.bit_length())):
+        further = F.col(SLICE) + (1 << power)
+        is_past = F.try_element_at("_ends", further) < key
+        sliced = sliced.withColumn(SLICE, F.when(is_past, further).otherwise(F.col(SLICE)))
+    return sliced.drop("_ends").repartitionById(n_ends + 1, SLICE).sortWithinPartitions(*order)
+
+
 def decile(measure: str) -> Column:
     """The tenth, 1 to 10, in which a row of `running_totals` starts."""
     return F.expr(f"int(1 + (10 * {measure}_before) div {measure}_total)")

@@ -23,14 +23,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapsewatch.functions.numbers import column
-from lapsewatch.operators.ordering import SLICE, sum_before
+from lapsewatch.operators.ordering import SLICE, sort_in_even_slices, sum_before
 from lapsewatch.operators.reshape import names_frame, union_all
 from lapsewatch.schemas import BOOLEAN, LONG, TEXT, schema_of
 from lapsewatch.session import materialize
 from lapsewatch.sources import files
 
 CHUNK_BYTES = 4 << 20
-# How much of the files' contents one task sorts and writes, on average.
+# How much of the files' contents one task sorts and writes at most, apart from its last part.
 SLICE_BYTES = 32 << 20
 _ENTRY = schema_of(location=TEXT, n_bytes=LONG, is_file=BOOLEAN)
 _PIECE = schema_of(location=TEXT, piece_no=LONG, piece=TEXT, n_bytes=LONG)
@@ -238,19 +238,17 @@ class Folder:
         """Write each `file_path` that is not there yet, and return how many paths there are.
 
         With an `order`, a file consists of all its rows' contents, and may be of any size: the
-        ordered rows are cut into slices, which tasks sort and write as pieces side by side. A file
-        appears only once all its pieces are joined.
+        ordered rows are cut into slices by their bytes, which tasks sort and write as pieces side
+        by side. A file appears only once all its pieces are joined.
         """
         self.create()
         location = self.location_of(F.col("file_path")).alias("location")
         as_bytes = column(content).cast("binary").alias("content")
         if not order:
             return map_records(rows.select(location, as_bytes), _write_parts, _WRITTEN).count()
-        n_bytes = rows.agg(F.sum(F.length(as_bytes))).first()[0] or 0
-        n_slices = max(self.spark.sparkContext.defaultParallelism, -(-n_bytes // SLICE_BYTES))
-        keys = ["file_path", *order]
-        sliced = rows.repartitionByRange(n_slices, *keys).sortWithinPartitions(*keys)
-        parts = sliced.select(location, as_bytes, F.spark_partition_id().alias(SLICE))
+        n_bytes = F.length(as_bytes) + F.octet_length("file_path")
+        sliced = sort_in_even_slices(rows, ["file_path", *order], n_bytes, SLICE_BYTES)
+        parts = sliced.select(location, as_bytes, SLICE)
         with self._drafts() as drafts:
             pieces = materialize(map_records(parts, partial(_write_pieces, drafts), _PIECE))
             return _join_pieces(pieces, drafts)

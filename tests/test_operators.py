@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.isotonic import isotonic_rates
-from lapsewatch.operators.ordering import SLICE, in_slices, running_totals
+from lapsewatch.operators.ordering import SLICE, in_slices, running_totals, sort_in_even_slices
 from lapsewatch.operators.roc import binned_auc, exact_auc, outcome_columns
 from lapsewatch.operators.skew import (
     COPIES_PER_RUN,
@@ -60,6 +60,19 @@ def test_running_totals_cross_slices(large):
     assert max(slices.values()) < len(rows) / 4
 
 
+@pytest.mark.parametrize("n_keys", [0, 1, 900])
+def test_even_slices_keep_the_order_and_bound_the_load(large, n_keys):
+    draw = random.Random(5)
+    keys = [(name, at) for name in (None, "a", "é") for at in (None, *range(299))][:n_keys]
+    rows = [(name, at, 400 if at in range(20) else draw.randrange(3)) for name, at in keys]
+    twice = [row for row in rows for _ in range(2)]
+    mixed = rows_of(large, "name string, at int, n long", draw.sample(twice, len(twice)))
+    sliced = sort_in_even_slices(mixed, ["name", "at"], F.col("n"), 1_000)
+    assert tuples(sliced.drop(SLICE)) == twice
+    tasks = sliced.withColumn("task", F.spark_partition_id()).groupBy("task", SLICE).sum("n")
+    assert all(task == number and n < 1_000 + 2 * 400 for task, number, n in tuples(tasks))
+
+
 def test_exact_auc_counts_every_pair(large):
     draw = random.Random(2)
     scored = [(s, int(draw.random() < s)) for s in (draw.random() for _ in range(800))]

@@ -78,6 +78,22 @@ def test_a_file_that_many_tasks_land_keeps_its_digest(spark, tmp_path, monkeypat
     assert sum(sizes) == len(content) and max(sizes) < len(content) / 4
 
 
+@pytest.mark.parametrize("path_of_short", ["large", "other"])
+def test_long_blocks_among_many_short_ones_are_shared(spark, tmp_path, monkeypatch, path_of_short):
+    blocks = [(n, "large", n, f"{n:02}é" * 2_500) for n in range(40)]
+    blocks += [(n, path_of_short, n, str(n)) for n in range(40, 3_000)]
+    contents = {
+        path: "".join(f"{text}\n" for _, own, _, text in blocks if own == path).encode()
+        for path in ("large", path_of_short)
+    }
+    monkeypatch.setattr(folders, "SLICE_BYTES", 30_000)
+    with bytes_by_writing_task() as sizes:
+        stored = large_file_version_job(spark, write_tables(tmp_path, raw_csv_blocks=blocks[::-1]))
+    expected = [(path, len(content), object_path(content)) for path, content in contents.items()]
+    assert_same_rows(stored.drop("digest"), expected)
+    assert sum(sizes) == sum(map(len, contents.values())) and max(sizes) <= 30_000 + 10_001
+
+
 @pytest.mark.parametrize(
     ("damage", "message"),
     [(Path.unlink, "is missing"), (lambda path: path.write_text("x"), "does not match its digest")],
