Stop re-reading batches and history for score outcomes

Symptom: score_outcome_stream read 20.5 million rows for an input of 2.0 million, and every batch cost more than the one before.
Evidence: Each batch was scanned five times, and twice a batch all 53 blocks of stored payments were read, although most lie near no score.
Fix: Keep the batch while it is stored, and search only the blocks that hold earlier scores, so that only payments around a score are read and joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 971 -> 791 s, shuffle 7.41 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 7.10 -> 5.47 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 328 -> 180 MB; at 6 GB of input CPU 3088 -> 2337 s, shuffle 43.18 -> 22.92 GB, spill 0.00 -> 0.00 GB, read 32.92 -> 27.89 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 947 -> 872 s, shuffle 7.41 -> 4.41 GB, spill 0.00 -> 0.00 GB, read 7.11 -> 5.48 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 337 -> 181 MB.

@@ -166,6 +166,10 @@ class PartitionedTable(Table):
         super().__init__(spark, location)
         self.part = part
 
+    def parts(self) -> set[int]:
+        """The parts that hold rows, as the newest commit names them; no data is read."""
+        return {self._part_of(name) for name in self.head().folders}
+
     def read_parts(self, parts: Collection[int]) -> DataFrame:
         """The rows of some parts; the files of the others are not even listed."""
         head = self.head()

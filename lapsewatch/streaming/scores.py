@@ -11,7 +11,7 @@ from lapsewatch.operators.reshape import union_all
 from lapsewatch.operators.skew import lookup_join
 from lapsewatch.session import materialize
 from lapsewatch.sources.tables import PartitionedTable, Receipt
-from lapsewatch.streaming.runner import UpsertStream
+from lapsewatch.streaming.runner import UpsertStream, cached
 
 # A payment answers a score if it comes 1 to this many days later; at most `_BLOCK_DAYS`.
 FOLLOW_UP_DAYS = 30
@@ -36,10 +36,11 @@ def _day_in_block() -> Column:
     return (F.unix_date("day") - F.col("block") * _BLOCK_DAYS).cast("int")
 
 
-def _calendars(payments: DataFrame) -> DataFrame:
+def _calendars(payments: DataFrame, blocks: set[int]) -> DataFrame:
     """For each user and block, one bit for each of the 64 days from its start: did they pay?"""
     return (
         payments.withColumn("block", F.explode(F.array(F.col("block") - 1, "block")))
+        .where(F.col("block").isin(blocks))
         .groupBy(_BLOCK)
         .agg(F.bit_or(bit_at(_day_in_block())).alias("paid_days"))
     )
@@ -62,7 +63,7 @@ class ScoreOutcomes(UpsertStream):
     Payment days are turned into bit masks over overlapping blocks of days, so a score's whole
     follow-up period lies in a single row. The range join becomes a lookup, and a busy account's
     scores are never paired with its payments. Scores and payments are stored in one part for each
-    block, and a batch opens only the parts that it touches.
+    block, and a batch opens only the parts around the scores that it brings or may answer.
     """
 
     inputs = ("score_log", "user_transactions")
@@ -81,23 +82,30 @@ class ScoreOutcomes(UpsertStream):
 
     def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
         is_score = F.col("score_id").isNotNull()
-        blocks = batch.select("block", is_score).distinct().collect()
-        scores, payments = batch.where(is_score), batch.where(~is_score).select(*_BLOCK, "day")
-        self.scores.append(scores, receipt)
-        self.payments.append(payments.distinct(), receipt)
-
-        answerable = _near({block for block, scored in blocks if not scored}, -1)
-        answered = lookup_join(self.scores.read_parts(answerable), _calendars(payments), _BLOCK)
-        changed = union_all([scores, answered.where(_days_to_payment() > 0).drop("paid_days")])
+        with cached(batch):
+            blocks = batch.select("block", is_score).distinct().collect()
+            scores, payments = batch.where(is_score), batch.where(~is_score).select(*_BLOCK, "day")
+            # New scores get an outcome anyway, so only those stored before them are searched.
+            paid = {block for block, scored in blocks if not scored}
+            answerable = _near(paid, -1) & self.scores.parts()
+            answered = [self._answered(payments, answerable)] if answerable else []
+            changed = materialize(union_all([scores, *answered]).distinct())
+            self.scores.append(scores, receipt)
+            self.payments.append(payments.distinct(), receipt)
         affected = answerable | {block for block, scored in blocks if scored}
-        self.table.upsert(self._outcomes(materialize(changed.distinct()), affected), receipt)
+        self.table.upsert(self._outcomes(changed, affected), receipt)
+
+    def _answered(self, payments: DataFrame, blocks: set[int]) -> DataFrame:
+        """The stored scores in `blocks` that one of the payments follows in time."""
+        paired = lookup_join(self.scores.read_parts(blocks), _calendars(payments, blocks), _BLOCK)
+        return paired.where(_days_to_payment() > 0).drop("paid_days")
 
     def _outcomes(self, scores: DataFrame, blocks: set[int]) -> DataFrame:
         """The scores, which fall in `blocks`, with the next of all payments known so far."""
         in_time = self.payments.read_parts(_near(blocks, +1))
         known = lookup_join(in_time, scores.select("msno").distinct(), ["msno"], "left_semi")
         wait = _days_to_payment()
-        return lookup_join(scores, _calendars(known), _BLOCK, "left").select(
+        return lookup_join(scores, _calendars(known, blocks), _BLOCK, "left").select(
             *("score_id", "run_id", "msno", "score"),
             day_number(F.date_add("day", wait)).alias("paid_on"),
             wait.alias("days_to_payment"),

@@ -126,6 +126,41 @@ def test_a_small_batch_opens_only_the_stored_blocks_around_it(spark, tmp_path, s
     assert_same_rows(waits, [(year, 3 if year == 2017 else 20) for year in years])
 
 
+def test_outcomes_read_a_batch_once_and_no_payments_far_from_a_score(spark, tmp_path, scanned):
+    job = ScoreOutcomes(spark, str(tmp_path / "output"))
+    scores = [(1, "run", "a", START, 0.5)]
+    write_rows(tmp_path / "score_log.parquet" / "0.parquet", "score_log", scores)
+    rows_read = []
+    for day in (121, 104):
+        paid = [payment("a", year * 10000 + day, 20200101) for year in range(2013, 2018)]
+        file = tmp_path / "user_transactions.parquet" / f"{day}.parquet"
+        write_rows(file, "user_transactions", paid)
+        batches = job.start(*job.read_inputs(str(tmp_path)))
+        batches.awaitTermination()
+        rows_read.append(sum(progress.numInputRows for progress in batches.recentProgress))
+    assert rows_read == [6, 5]
+    # The score's own block and the next one.
+    assert len({folder.rpartition("part=")[2] for folder in scanned}) == 2
+    assert tuples(job.read()) == [(1, "run", "a", 0.5, 20170104, 3)]
+
+
+def test_outcomes_survive_repeats_null_keys_and_one_sided_batches(spark, tmp_path):
+    job = ScoreOutcomes(spark, str(tmp_path / "output"))
+    scores = [(number, "run", user, START, 0.5) for number, user in enumerate(["a", "", "c", None])]
+    deliveries = [
+        ([], [payment(user, 20170131, 20200101) for user in ("a", "a", None)]),
+        (scores * 2, []),
+        ([], []),
+        (scores[:1], [payment("", 20170102, 20200101), payment("c", 20170201, 20200101)]),
+    ]
+    for number, delivery in enumerate(deliveries):
+        for name, rows in zip(job.inputs, delivery):
+            write_rows(tmp_path / f"{name}.parquet" / f"{number}.parquet", name, rows)
+        job.catch_up(*job.read_inputs(str(tmp_path)))
+    waits = job.read().select("score_id", "days_to_payment")
+    assert_same_rows(waits, [(0, 30), (1, 1), (2, None)])
+
+
 def test_landed_files_are_ingested_once_across_a_stop(spark, inputs, tmp_path):
     files = read_table(spark, inputs["hostile"], "dataset_files")
     landing, output = Folder(spark, str(tmp_path / "landing")), str(tmp_path / "output")
