Shuffle and store lapse alerts by user instead of by expiry

Symptom: lapse_alert_stream shuffled 227 MB for 13 MB of transactions.
Evidence: A row for every expiry was shuffled twice to be judged (124 MB) and, renewed or not, stored and shuffled twice more when the alerts were read (75 MB).
Fix: Shuffle one row for each user, into as many tasks as the batch needs, and replace a user's alerts together so that renewed expiries are not stored; existing alert tables are rewritten once at start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1018 -> 740 s, shuffle 2.80 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.07 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 169 -> 120 MB; at 6 GB of input CPU 2045 -> 2278 s, shuffle 16.44 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 6.46 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 503 -> 176 MB; with hot keys, at 1 GB of input CPU 912 -> 810 s, shuffle 2.82 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.08 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 169 -> 120 MB.

@@ -208,13 +208,22 @@ class KeyedTable(Table):
     The first folder is the base. Each later one holds changed rows, which hide all earlier rows
     of their key. When there are too many of these they are folded into one, or into the base once
     they have grown to a quarter of its size. Keys of changes must not be null.
+
+    A change keeps one row for each key, or all its rows if the table is `grouped`. The stored
+    schema says which, so a reader need not know.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], max_writes: int = MAX_WRITES
+        self,
+        spark: SparkSession,
+        location: str,
+        keys: Sequence[str],
+        max_writes: int = MAX_WRITES,
+        grouped: bool = False,
     ):
         super().__init__(spark, location, max_writes)
         self.keys = list(keys)
+        self._grouped = grouped
 
     def read(self, among: Column | str = "true") -> DataFrame:
         """The current rows of the keys that meet `among`, a condition that reaches every scan."""
@@ -222,8 +231,8 @@ class KeyedTable(Table):
         rows = self._scan(head, head.folders[:1]).where(among)
         if len(head.folders) > 1:
             changes = self._newest_changes(head).where(among)
-            changed_keys = self._scan(head, head.folders[1:]).select(*self.keys).where(among)
-            untouched = lookup_join(rows, changed_keys, self.keys, "left_anti")
+            changed_keys = self._scan(head, head.folders[1:]).select(*head.keys).where(among)
+            untouched = lookup_join(rows, changed_keys, head.keys, "left_anti")
             rows = changes.unionByName(untouched)
         return rows.where("NOT _withdrawn").drop("_change_no", "_withdrawn")
 
@@ -233,16 +242,18 @@ class KeyedTable(Table):
     def upsert(
         self, rows: DataFrame, receipt: Receipt | None = None, withdrawn: Column | bool = False
     ) -> None:
-        """Make each of `rows` the only row of its key, or remove the key where `withdrawn`."""
+        """Replace all that the keys of `rows` hold by those of `rows` that are not `withdrawn`."""
         self.append(self._as_change(rows, F.lit(withdrawn)), receipt)
 
     def _as_change(self, rows: DataFrame, withdrawn: Column) -> DataFrame:
-        return rows.withColumns({"_change_no": F.lit(self.head().number), "_withdrawn": withdrawn})
+        number = F.lit(self.head().number).alias("_change_no", metadata={"grouped": self._grouped})
+        return rows.select("*", number, withdrawn.alias("_withdrawn"))
 
     def _newest_changes(self, commit: Commit) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_change_no"))
+        newest_first = Window.partitionBy(*commit.keys).orderBy(F.desc("_change_no"))
         changes = self._scan(commit, commit.folders[1:])
-        ranked = changes.withColumn("_age", F.row_number().over(newest_first))
+        age = F.rank() if changes.schema["_change_no"].metadata.get("grouped") else F.row_number()
+        ranked = changes.withColumn("_age", age.over(newest_first))
         return ranked.where("_age = 1").drop("_age")
 
     def _fold_writes(self, head: Commit) -> None:

@@ -12,9 +12,12 @@ from lapsewatch.features.subscriptions import (
     purchases,
 )
 from lapsewatch.functions.dates import as_date, day_number
+from lapsewatch.functions.numbers import sum_or_zero
 from lapsewatch.sources.tables import KeyedTable, Receipt
-from lapsewatch.streaming.runner import UpsertStream, cached
+from lapsewatch.streaming.runner import StreamJob, cached
 
+# A task both groups and sorts its purchases, so a larger batch gets more tasks, not larger ones.
+PURCHASES_PER_TASK = 100_000
 _LAST_DAY = 99991231
 
 
@@ -30,31 +33,46 @@ def judge_expiries(bought: DataFrame) -> DataFrame:
     )
 
 
-class LapseAlerts(UpsertStream):
+def _lapses(buyers: DataFrame) -> DataFrame:
+    """The lapsed expiries among each buyer's `dates`. The last of a user is always one of them.
+
+    One shuffle of a row for each user serves both the grouping and the window over expiries.
+    """
+    (n_purchases,) = buyers.agg(sum_or_zero(F.size("dates"))).first()
+    by_user = buyers.repartition(n_purchases // PURCHASES_PER_TASK + 1, "msno")
+    return judge_expiries(by_user.select("msno", F.inline("dates"))).where("alert_date IS NOT NULL")
+
+
+class LapseAlerts(StreamJob):
     """Alerts for expiries up to `cutoff`, corrected or withdrawn as late payments arrive.
 
     Stream state holds each user's distinct pairs of purchase and expiry dates. A batch judges only
     the users who bought in it, and reads no stored table. Lapses beyond the cutoff wait in `later`.
+
+    A user's alerts are replaced together, so a renewed expiry needs no row to withdraw its alert.
     """
 
     inputs = ("user_transactions",)
-    table_name, keys = "alerts", ("msno", "expire_date")
+    table: KeyedTable
 
     def __init__(self, spark: SparkSession, location: str, cutoff: int = TRAINING_CUTOFF):
         super().__init__(spark, location)
         self.cutoff = cutoff
-        self.later = KeyedTable(spark, f"{location}/later_alerts", self.keys)
+        self.table = KeyedTable(spark, f"{location}/alerts", ["msno"], grouped=True)
+        self.later = KeyedTable(spark, f"{location}/later_alerts", ["msno"], grouped=True)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. With a later cutoff, the alerts that have come due are raised first.
 
-        A lapsed user sends no payment, so nothing in the stream would bring them up.
+        A lapsed user sends no payment, so nothing in the stream would bring them up. Tables that
+        are still keyed by user and expiry are rewritten once.
         """
+        for table in (self.later, self.table):
+            if table.exists() and table.head().keys != table.keys:
+                table.replace(table.read())
         receipt = Receipt("cutoff", self.cutoff)
         if self.later.exists() and not self.later.has_applied(receipt):
-            come_due = self.later.read(F.col("expire_date") <= self.cutoff)
-            self.table.upsert(come_due, receipt)
-            self.later.upsert(come_due, receipt, withdrawn=True)
+            self._raise_due(receipt)
         return super().start(*streams, every=every)
 
     def changes(self, transactions: DataFrame) -> DataFrame:
@@ -62,7 +80,17 @@ class LapseAlerts(UpsertStream):
         return purchases(transactions).groupBy("msno").agg(dates.alias("dates"))
 
     def store(self, batch: DataFrame, receipt: Receipt | None) -> None:
-        due, renewed = F.col("expire_date") <= self.cutoff, F.isnull("alert_date")
-        with cached(judge_expiries(batch.select("msno", F.inline("dates")))) as judged:
-            self.later.upsert(judged.where(~due), receipt, withdrawn=renewed)
-            self.table.upsert(judged.where(due), receipt, withdrawn=renewed)
+        due = F.col("expire_date") <= self.cutoff
+        with cached(batch), cached(_lapses(batch)) as lapses:
+            self.later.upsert(lapses, receipt, withdrawn=due)
+            self.table.upsert(lapses, receipt, withdrawn=~due)
+
+    def _raise_due(self, receipt: Receipt) -> None:
+        """Move the waiting lapses up to the cutoff beside the alerts that their users have."""
+        due, waiting = F.col("expire_date") <= self.cutoff, self.later.read()
+        alerts = waiting.where(due)
+        users = alerts.select("msno")
+        if self.table.exists():
+            alerts = alerts.unionByName(self.table.read().join(users, "msno", "left_semi"))
+        self.table.upsert(alerts.dropDuplicates(["msno", "expire_date"]), receipt)
+        self.later.upsert(waiting.join(users, "msno", "left_semi"), receipt, withdrawn=due)

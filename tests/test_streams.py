@@ -8,14 +8,26 @@ from lapsewatch.modeling.requests import answer_requests, validate_requests
 from lapsewatch.modeling.training import Holdout
 from lapsewatch.sources.folders import Folder
 from lapsewatch.sources.raw import read_table
-from lapsewatch.sources.tables import Table
+from lapsewatch.sources.tables import KeyedTable, Table, read_stored
 from lapsewatch.streaming.csv_arrivals import CsvArrivals, land_files
 from lapsewatch.streaming.lapses import LapseAlerts
 from lapsewatch.streaming.requests import RequestHealth, RequestScoring
 from lapsewatch.streaming.scores import LatestScores, ScoreOutcomes
 from lapsewatch.streaming.usage import DailyUsage, RunningTotals
 from tests.hostile import START, hostile_tables
-from tests.support import Stop, assert_same_rows, defined, tuples, write_files, write_rows
+from tests.support import (
+    Stop,
+    as_if_large,
+    assert_same_rows,
+    defined,
+    executed_plan,
+    frame,
+    rows_of,
+    stopping_before_commit,
+    tuples,
+    write_files,
+    write_rows,
+)
 
 DEFINITIONS = {
     ScoreOutcomes: "score_outcomes",
@@ -198,3 +210,56 @@ def test_alerts_follow_late_renewals_and_a_moving_cutoff(spark, tmp_path, scanne
     job = LapseAlerts(spark, job.location, cutoff=20170331)
     alerts = job.catch_up(*job.read_inputs(str(tmp_path)))
     assert tuples(alerts) == [("a", 20170302, 20170402, None)]
+
+
+def test_a_batch_of_buyers_is_shuffled_once_and_stores_no_renewed_expiry(spark, tmp_path):
+    session, written = as_if_large(spark), []
+    job = LapseAlerts(session, str(tmp_path))
+    monthly = [payment("a", day, day + 100) for day in range(20160101, 20161201, 100)]
+    batch = job.changes(frame(session, "user_transactions", monthly))
+    job.table.append = lambda rows, _: written.append((executed_plan(rows), rows.count()))
+    job.store(session.createDataFrame(batch.toArrow()), None)
+    assert [(plan.count(" Exchange "), n_rows) for plan, n_rows in written] == [(1, 1)]
+
+
+def test_a_larger_batch_of_buyers_is_judged_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("lapsewatch.streaming.lapses.PURCHASES_PER_TASK", 10)
+    job, n_tasks = LapseAlerts(spark, str(tmp_path)), []
+    job.table.append = lambda rows, _: n_tasks.append(rows.rdd.getNumPartitions())
+    for n_users in (5, 35):
+        bought = [payment(str(user), 20160101, 20160201) for user in range(n_users)]
+        job.store(job.changes(frame(spark, "user_transactions", bought)), None)
+    assert n_tasks == [1, 4]
+
+
+def test_a_users_alerts_outlast_odd_rows_a_withdrawal_and_a_stopped_cutoff(spark, tmp_path):
+    output = str(tmp_path / "output")
+
+    def expiries_after(name, payments, cutoff):
+        file = tmp_path / "user_transactions.parquet" / f"{name}.parquet"
+        write_rows(file, "user_transactions", payments)
+        job = LapseAlerts(spark, output, cutoff)
+        job.catch_up(*job.read_inputs(str(tmp_path)))
+        return sorted(expiry for _, expiry, *_ in tuples(read_stored(spark, f"{output}/alerts")))
+
+    days = [year * 10000 + 101 for year in range(2013, 2018)]
+    yearly = [payment(user, day, day) for user in ("a", "a", None) for day in (*days, None)]
+    assert expiries_after("yearly", yearly, days[2]) == days[:3]
+    with stopping_before_commit("later_alerts"):
+        expiries_after("empty", [], days[3])
+    assert expiries_after("empty", [], days[3] + 1) == days[:4]
+    assert read_stored(spark, f"{output}/later_alerts").count() == 1
+    assert expiries_after("renewal", [payment("a", days[0], days[1])], days[3]) == days[1:4]
+
+
+def test_alerts_that_were_stored_by_expiry_are_kept(spark, tmp_path):
+    job = LapseAlerts(spark, str(tmp_path / "output"))
+    by_expiry = KeyedTable(spark, job.table.location, ["msno", "expire_date"])
+    columns = "msno string, expire_date int, alert_date int, returned_on int"
+    alerts = [("a", day, day + 100, None) for day in (20150101, 20160101)]
+    for alert in alerts:
+        by_expiry.upsert(rows_of(spark, columns, [alert]))
+    file = tmp_path / "user_transactions.parquet" / "0.parquet"
+    write_rows(file, "user_transactions", [payment("b", 20161201, 20170101)])
+    stored = job.catch_up(*job.read_inputs(str(tmp_path)))
+    assert_same_rows(stored, [*alerts, ("b", 20170101, 20170201, None)])

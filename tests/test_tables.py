@@ -81,6 +81,18 @@ def test_upserts_survive_folding(spark, tmp_path_factory, n_others, n_folders):
     assert len(table.current_folders()) == n_folders
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_others", [0, 5000])
+@pytest.mark.parametrize(("grouped", "n_kept"), [(True, 2), (False, 1)])
+def test_only_grouped_changes_repeat_a_key(spark, tmp_path_factory, grouped, n_kept, n_others):
+    location = str(tmp_path_factory.mktemp("grouped"))
+    table = KeyedTable(spark, location, ["key"], max_writes=2, grouped=grouped)
+    others = [(None, "keyless"), *((key, f"value {key}") for key in range(10, 10 + n_others))]
+    for rows in ([(1, "a"), *others], [(1, "b"), (1, "c")], [(1, "d")] * 2):
+        table.upsert(rows_of(spark, "key int, value string", rows).coalesce(1))
+    assert_same_rows(read_stored(spark, location), [(1, "d")] * n_kept + others)
+
+
 def test_an_unwritten_table_cannot_be_read(spark, location):
     with pytest.raises(FileNotFoundError):
         Table(spark, location).read()
