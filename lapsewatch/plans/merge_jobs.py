@@ -1,6 +1,6 @@
 """Jobs that merge deliveries into stored tables, each delivery once and in one step."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.features.history import add_up, all_activity
@@ -63,19 +63,18 @@ class ListeningLog:
         receipt, keys = Receipt(delivery), ["msno", "log_date"]
         if self.table.has_applied(receipt):
             return
-        changes = scratch_table(roll_up_plays(plays), "rolled-up-plays")
-        months = {row[0] for row in changes.select(self.table.part).distinct().collect()}
-        # Under a key that is never null, both uses of the join share its scan and its shuffle.
+        seen = Observation()
+        days = roll_up_plays(plays).observe(seen, F.collect_set(self.table.part).alias("months"))
+        changes = scratch_table(days, "rolled-up-plays")
+        months = set(seen.get["months"])
+        # The key is never null and alone tells a match, so both uses of the join are planned alike
+        # and share the scans and shuffles of its two sides.
         user_day = F.struct(*keys).alias("user_day")
-        marked = lookup_join(
-            self.table.read_parts(months).select("*", user_day),
-            changes.select(user_day, F.lit(True).alias("gains_plays")),
-            ["user_day"],
-            "left",
-        ).drop("user_day")
-        touched, untouched = (
-            marked.where(f"gains_plays IS {test}").drop("gains_plays") for test in ("TRUE", "NULL")
-        )
+        stored, gaining = self.table.read_parts(months), changes.select(user_day)
+        marked = lookup_join(stored.select("*", user_day), gaining, ["user_day"], "left")
+        gains_plays = marked["user_day"].eqNullSafe(gaining["user_day"])
+        touched = marked.where(gains_plays).drop("user_day")
+        untouched = marked.where(~gains_plays).drop("user_day")
         action = F.when(F.count("merge_action") > 0, UPDATED).otherwise(INSERTED)
         merged = (
             union_all([changes, touched])

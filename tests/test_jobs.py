@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.skew import SPLIT_ROWS
 from lapsewatch.plans import feature_jobs, ingest_jobs
 from lapsewatch.plans.merge_jobs import FeatureStore, ListeningLog, MemberTable
 from lapsewatch.schemas import TOTALS
 from lapsewatch.sources.raw import RawTables, read_raw, read_table
 from lapsewatch.sources.tables import read_stored
+from tests.hostile import START
 from tests.support import (
     as_if_large,
     assert_same_rows,
@@ -117,6 +119,32 @@ def test_a_merge_scans_and_shuffles_the_stored_months_once(spark, hostile, outpu
     assert sum("FileScan" in step and "merge_action" in step for step in plans[0].split("\n")) == 1
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_devices", [2, 2 * SPLIT_ROWS])
+def test_a_merge_scans_the_keys_of_its_plays_once(spark, tmp_path_factory, n_devices):
+    session, written = as_if_large(spark), []
+    stored = ListeningLog(session, str(tmp_path_factory.mktemp("log")))
+    others = [(user, 20170101, *[1] * 6, None) for user in (None, None, "", "b", "b")]
+    stored.load(frame(session, "user_logs", [("a", 20170101, *[0] * 6, 1.0)] * n_devices + others))
+    stored.table.replace_parts = lambda rows, *_: written.append(rows)
+    plays = [(1, "a", 7, START, START, 1000, 1000), (2, None, 7, START, START, 1000, 1000)]
+    stored.merge_plays("january", frame(session, "play_events", plays * 2))
+    updated = ("a", 20170101, 0, 0, 0, 0, 1, 1, n_devices + 1.0, "updated")
+    assert_same_rows(written[0], [updated, *((*row, "kept") for row in others)])
+    # The stored months, and the keys and the measures of the plays.
+    assert executed_plan(written[0]).count("FileScan") == 3
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("among", ["false", "play_id < -1", "msno IS NULL"])
+def test_a_delivery_without_usable_plays_changes_no_month(spark, inputs, tmp_path_factory, among):
+    stored = ListeningLog(spark, str(tmp_path_factory.mktemp("log")))
+    stored.load(read_table(spark, inputs["hostile"], "user_logs"))
+    loaded = stored.table.current_folders()
+    stored.merge_plays("april", read_table(spark, inputs["hostile"], "play_events").where(among))
+    assert stored.table.current_folders() == loaded and "april" in stored.table.head().applied
+
+
 def test_members_are_upserted_once(spark, hostile, output):
     members, files = (read_table(spark, hostile, name) for name in ("members", "dataset_files"))
     stored = MemberTable(spark, output)
